@@ -18,7 +18,7 @@ from deskwatch.operators.rules import (
 from deskwatch.schemas import DATE, DATED_BREACH, POSITION_KEY, TEXT, TRADE, TRADER_DAY, record
 from deskwatch.sources.files import Location
 from deskwatch.sources.inputs import with_trade_date
-from deskwatch.streaming.job import StreamJob, cached
+from deskwatch.streaming.job import StreamJob
 from deskwatch.streaming.tables import AppendTable, UpsertTable, matching
 
 
@@ -53,6 +53,7 @@ class PositionMonitor(StreamJob):
     def __init__(self, folder: Location, limits: Limits = DEFAULT_LIMITS):
         super().__init__(folder)
         self.limits = limits
+        self.positions = UpsertTable(folder / "positions", DATED_BREACH, POSITION_KEY)
         self.breaches = UpsertTable(folder / "open_breaches", DATED_BREACH, POSITION_KEY)
 
     def transform(self, trades: DataFrame) -> DataFrame:
@@ -60,10 +61,10 @@ class PositionMonitor(StreamJob):
         return positions.withColumn("threshold", limit_of_rule(self.limits))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            within_limit = batch.where(~is_breach())
-            unwound = self.breaches.lookup(within_limit, batch_id, "trade_date")
-            self.breaches.upsert(batch.where(is_breach()), batch_id, remove=unwound)
+        self.positions.upsert(batch, batch_id)
+        changed = self.positions.read_batch(batch_id)
+        unwound = self.breaches.lookup(changed.where(~is_breach()), batch_id, "trade_date")
+        self.breaches.upsert(changed.where(is_breach()), batch_id, remove=unwound)
 
     def result(self) -> DataFrame:
         return self.breaches.rows()

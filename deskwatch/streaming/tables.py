@@ -77,6 +77,10 @@ class UpsertTable:
     def has_batch(self, batch_id: int) -> bool:
         return (self.folder / f"{BATCH}={batch_id}").exists()
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch has set."""
+        return self._changes.read_batch(batch_id).where(~F.col(REMOVED)).drop(REMOVED)
+
     def rows(self) -> DataFrame:
         return self._merged(self._changes.read())
 
