@@ -1,29 +1,35 @@
 """The end-of-day close: load, risk and report, in that order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from deskwatch.jobs.load import load_trades
-from deskwatch.jobs.report import backfill_reports
-from deskwatch.jobs.risk import backfill_risk
+from deskwatch.jobs.report import report_days
+from deskwatch.jobs.risk import log_days
 from deskwatch.jobs.runs import resumable_run
 from deskwatch.limits import DEFAULT_LIMITS, Limits
-from deskwatch.operators.calendar import days_in
+from deskwatch.operators.calendar import trades_per_day
+from deskwatch.operators.rules import find_breaches
+from deskwatch.sources.inputs import with_trade_date
 from deskwatch.sources.warehouse import Warehouse
 
 
 def close_days(
     warehouse: Warehouse, new_trades: DataFrame, source: str, limits: Limits = DEFAULT_LIMITS
 ) -> None:
-    """Load ``new_trades``, then log the breaches of the days they span and report on those days.
+    """Load ``new_trades``, then log the breaches of the days they fall on and report on those days.
 
-    Each stage reads what the one before it stored. A restart resumes at the unfinished stage.
+    Each stage reads what the one before it stored. A restart with the same ``source`` resumes at
+    the unfinished stage.
     """
     with resumable_run(warehouse, "close", source, limits) as run:
-        days = days_in(new_trades)
-        run.step("load", lambda: load_trades(warehouse, new_trades, source, run.id))
-        if not days:
-            return
-        trades, log = warehouse.trades.read(), warehouse.breach_log
-        first, last = days[0], days[-1]
-        run.step("risk", lambda: backfill_risk(warehouse, trades, first, last, limits))
-        run.step("report", lambda: backfill_reports(warehouse, trades, log.read(), first, last))
+        load_trades(warehouse, new_trades, source, run.id)
+        sizes = trades_per_day(with_trade_date(new_trades))
+        trades = warehouse.trades.read(sizes.keys())
+
+        find = partial(find_breaches, limits=limits)
+        run.step_through("risk", sizes, lambda days: log_days(warehouse, trades, days, find, run))
+
+        log = warehouse.breach_log.read()
+        run.step_through("report", sizes, lambda days: report_days(warehouse, trades, log, days))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.jobs.runs import resumable_run
+from deskwatch.jobs.runs import Run, resumable_run
 from deskwatch.operators.calendar import days_in
 from deskwatch.operators.corrections import (
     RECENCY,
@@ -26,18 +26,25 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     Corrections can therefore come in any order, over any number of merges, and more than once.
     """
     with resumable_run(warehouse, "merge_corrections") as run:
-        changes = run.table("changes", lambda: _changes(warehouse, corrections))
-        remaining = with_correction_applied(changes).where(~F.col("cancelled"))
-        left = changes.select(F.col("stored_date").alias("trade_date"))
-        days = days_in(left.union(remaining.select("trade_date")))
-
-        untouched = warehouse.trades.read(days).join(changes, "trade_id", "left_anti")
-        amended = remaining.withColumn("amended", F.lit(True)).select(untouched.columns)
-        warehouse.trades.replace_days(untouched.union(amended), days)
-
-        today = F.current_date().alias("applied_date")
-        entries = changes.select(*_AS_BOOKED, *recency_of("correction"), today)
-        warehouse.correction_journal.append(entries, run.id)
+        _apply(warehouse, run.table("changes", lambda: _changes(warehouse, corrections)), run)
+    if run.resumed:
+        # That completed the merge that was stopped, which may not have known all these corrections.
+        merge_corrections(warehouse, corrections)
+
+
+def _apply(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
+    remaining = with_correction_applied(changes).where(~F.col("cancelled"))
+    left = changes.select(F.col("stored_date").alias("trade_date"))
+    days = days_in(left.union(remaining.select("trade_date")))
+
+    untouched = warehouse.trades.read(days).join(changes, "trade_id", "left_anti")
+    amended = remaining.withColumn("amended", F.lit(True)).select(untouched.columns)
+    # A correction can neither empty a field nor change an id, so there is nothing to check again.
+    warehouse.trades.unchecked().replace_days(untouched.union(amended), days, run.id)
+
+    today = F.current_date().alias("applied_date")
+    entries = changes.select(*_AS_BOOKED, *recency_of("correction"), today)
+    warehouse.correction_journal.append(entries, run.id)
 
 
 def _changes(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:

@@ -1,5 +1,12 @@
-"""Loading trades into the warehouse."""
+"""Loading trades into the warehouse.
 
+``source`` names a delivery. It is stored with each trade, and a stopped load is resumed by calling
+it again with the same delivery under the same name.
+"""
+
+from itertools import batched, chain
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +19,8 @@ from deskwatch.sources.files import Location
 from deskwatch.sources.inputs import with_trade_date
 from deskwatch.sources.warehouse import Warehouse
 
+FILES_PER_STEP = 10_000
+
 
 def _as_stored(trades: DataFrame, source: Column) -> DataFrame:
     stamps = {"created_at": F.localtimestamp(), "source": source, "amended": F.lit(False)}
@@ -60,20 +69,30 @@ def load_with_quarantine(warehouse: Warehouse, feed: DataFrame, source: str) ->
         warehouse.trades.append(trades, run.id)
 
 
-def load_files(warehouse: Warehouse, folder: Location, max_files: int | None = None) -> list[str]:
+def load_files(
+    warehouse: Warehouse,
+    folder: Location,
+    files_per_step: int = FILES_PER_STEP,
+    max_steps: int | None = None,
+) -> list[str]:
     """Store the CSV files of a drop folder that are not loaded yet. Returns their names.
 
-    Every trade is stored with the name of its file, and the files of one call go in together or not
-    at all. The table itself thus tells a restart which files are left. ``max_files`` stops the call
-    early and leaves the others for the next.
+    Every trade is stored with its folder and file name as its source, and the files of one step go
+    in together or not at all. The table itself thus tells a restart which files are left.
+    ``max_steps`` stops the call early and leaves the other files for the next.
+
+    Raises:
+        ConstraintViolation: if a trade is invalid, or its id is repeated or stored.
     """
     warehouse.prepare()
-    names = trade_file_names(folder)
-    loaded = set()
+    source = F.concat(F.lit(f"{folder.name}/"), "file_name")
+    waiting = trade_file_names(folder)
     if warehouse.trades.days():
-        sources = warehouse.trades.read().select("source").where(F.col("source").isin(names))
-        loaded = {source for (source,) in sources.distinct().collect()}
-    waiting = [name for name in names if name not in loaded][:max_files]
-    if waiting:
-        _append_new(warehouse, _as_stored(read_trade_files(folder, waiting), F.col("source")))
-    return waiting
+        files = folder.spark.createDataFrame(pa.table({"file_name": pa.array(waiting, "string")}))
+        loaded = warehouse.trades.read().select("source").distinct()
+        new_files = files.join(loaded, source == F.col("source"), "left_anti")
+        waiting = sorted(name for (name,) in new_files.collect())
+    steps = list(batched(waiting, files_per_step))[:max_steps]
+    for names in steps:
+        _append_new(warehouse, _as_stored(read_trade_files(folder, names), source))
+    return list(chain(*steps))

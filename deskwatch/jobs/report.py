@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import or_zero
 from deskwatch.functions.text import row_id
-from deskwatch.jobs.runs import DAYS_PER_STEP, resumable_run
-from deskwatch.operators.calendar import between_days, days_in
+from deskwatch.jobs.runs import TRADES_PER_STEP, resumable_run
+from deskwatch.operators.calendar import between_days, days_in, on_days, trades_per_day
 from deskwatch.operators.pnl import as_leaderboard, best_rows, daily_pnl, daily_report
 from deskwatch.schemas import PNL, REPORT, REPORT_KEY
 from deskwatch.sources.csv_files import export_reports
@@ -19,16 +20,17 @@ from deskwatch.sources.scratch import materialize
 from deskwatch.sources.warehouse import Warehouse
 
 
-def stamped_report(trades: DataFrame, log: DataFrame) -> DataFrame:
+def _stamped_report(trades: DataFrame, log: DataFrame) -> DataFrame:
     """The daily report as it is stored, with ``report_id`` and ``generated_at``."""
     stamps = {"report_id": row_id(*REPORT_KEY), "generated_at": F.localtimestamp()}
     return daily_report(trades, log).withColumns(stamps)
 
 
-def _report_days(
+def report_days(
     warehouse: Warehouse, trades: DataFrame, log: DataFrame, days: Sequence[date]
 ) -> None:
-    warehouse.reports.replace_days(stamped_report(between_days(trades, days[0], days[-1]), log))
+    """Replace the stored reports and the exports of ``days``, all of which must have trades."""
+    warehouse.reports.replace_days(_stamped_report(on_days(trades, days), log))
     export_reports(warehouse.reports.read(days), warehouse.exports)
 
 
@@ -39,12 +41,11 @@ def run_report(
 
     A rerun replaces the day's rows and its export. A day without trades writes nothing.
     """
-    day = day or date.today()
-    warehouse.reports.prepare()
-    if between_days(trades, day, day).isEmpty():
+    days = [day or date.today()]
+    if on_days(trades, days).isEmpty():
         return as_leaderboard(best_rows(warehouse.reports.read([])))
-    _report_days(warehouse, trades, log, [day])
-    return as_leaderboard(best_rows(warehouse.reports.read([day])))
+    report_days(warehouse, trades, log, days)
+    return as_leaderboard(best_rows(warehouse.reports.read(days)))
 
 
 def backfill_reports(
@@ -53,14 +54,13 @@ def backfill_reports(
     log: DataFrame,
     first: date | None = None,
     last: date | None = None,
-    days_per_step: int = DAYS_PER_STEP,
+    trades_per_step: int = TRADES_PER_STEP,
 ) -> None:
     """Store and export the report of every day with trades, by default of the whole history."""
     with resumable_run(warehouse, "report_backfill", first, last) as run:
-        traded = days_in(between_days(trades, first, last))
-        run.step_through(
-            traded, days_per_step, lambda days: _report_days(warehouse, trades, log, days)
-        )
+        sizes = trades_per_day(between_days(trades, first, last))
+        report = partial(report_days, warehouse, trades, log)
+        run.step_through("report", sizes, report, trades_per_step)
 
 
 def merge_reports(warehouse: Warehouse, trades: DataFrame, log: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def merge_reports(warehouse: Warehouse, trades: DataFrame, log: DataFrame) -> Da
     with resumable_run(warehouse, "merge_reports") as run:
         days = days_in(trades)
         former = run.table("former_keys", lambda: reports.read(days).select(*REPORT_KEY))
-        reports.replace_days(stamped_report(trades, log))
+        reports.replace_days(_stamped_report(trades, log))
     outcome = (
         F.when(~F.col("report_date").isin(days), "kept")
         .when(F.col("was_stored"), "updated")
@@ -99,7 +99,7 @@ def append_reports(warehouse: Warehouse, trades: DataFrame, log: DataFrame) -> D
         )
 
     with resumable_run(warehouse, "append_reports") as run:
-        fresh = run.table("fresh", lambda: stamped_report(trades, log))
+        fresh = run.table("fresh", lambda: _stamped_report(trades, log))
         verdicts = run.table("verdicts", judge_days)
         accepted = fresh.join(verdicts.where("appended"), "report_date", "left_semi")
         reports.append(accepted, run.id)
@@ -119,9 +119,9 @@ def restate_pnl(table: DayTable, trades: DataFrame, days: Sequence[date]) -> Dat
     Returns the rows that gained trades, with their net PnL before and after.
     """
     table.prepare()
-    before = table.read(days).select(*REPORT_KEY, F.struct("net_pnl", "trade_count").alias("before"))
-    after = daily_pnl(trades.where(F.col("trade_date").isin(list(days))))
-    restated = materialize(after.join(before, REPORT_KEY, "left"))
+    figures = F.struct("net_pnl", "trade_count").alias("before")
+    before = table.read(days).select(*REPORT_KEY, figures)
+    restated = materialize(daily_pnl(on_days(trades, days)).join(before, REPORT_KEY, "left"))
     table.replace_days(restated, days)
     return restated.select(
         *REPORT_KEY,

@@ -1,62 +1,84 @@
 """Remembering how far a job got, so that a restart resumes it."""
 
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from deskwatch.sources.files import Location
+from deskwatch.sources.scratch import scratch_scope
 from deskwatch.sources.warehouse import Warehouse
 
-DAYS_PER_STEP = 92
-
-
-def _digest(values: object) -> str:
-    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
+# Enough work to keep a large cluster busy for some minutes, and no more than a stop should cost.
+TRADES_PER_STEP = 5_000_000_000
 
 
 @dataclass(frozen=True)
 class Run:
-    """One run of a job. Its ``id`` stays the same across restarts."""
+    """One run of a job.
+
+    Attributes:
+        id: stays the same across restarts.
+        resumed: whether an earlier attempt at this run was stopped.
+    """
 
     id: str
     folder: Location
-
-    def step(self, name: str, action: Callable[[], object]) -> None:
-        """Do ``action`` unless this run has finished it. It must be safe to repeat."""
-        done = self.folder / "done" / name
-        if not done.exists():
-            action()
-            done.create()
+    resumed: bool
 
     def step_through(
-        self, days: Sequence[date], per_step: int, action: Callable[[Sequence[date]], object]
+        self,
+        stage: str,
+        trades_per_day: Mapping[date, int],
+        action: Callable[[Sequence[date]], object],
+        trades_per_step: int = TRADES_PER_STEP,
     ) -> None:
-        """Do ``action`` on ``per_step`` days at a time, leaving out the steps that are finished."""
-        for some_days in batched(days, per_step):
-            self.step(f"{some_days[0]}-{_digest(some_days)}", partial(action, some_days))
+        """Do ``action`` on a few days at a time, in order, from where this stage was stopped.
+
+        The step that a stop interrupts is done again, so ``action`` must be safe to repeat.
+        """
+        finished = self.folder / f"{stage}_done_through"
+        last_done = max(finished.names(), default="")
+        waiting = {day: size for day, size in trades_per_day.items() if str(day) > last_done}
+        for days in _in_steps(waiting, trades_per_step):
+            with scratch_scope():
+                action(days)
+            (finished / str(days[-1])).create()
 
     def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Rows computed once per run: a restart sees them as they were, whatever has changed."""
         table = self.folder / name
         if not table.exists():
-            table.publish(compute().write.parquet)
-        return table.spark.read.parquet(table.path)
+            with scratch_scope():
+                table.publish(compute().write.parquet)
+        return table.spark.read.parquet(table.pattern)
+
+
+def _in_steps(sizes: Mapping[date, int], step_size: int) -> Iterator[list[date]]:
+    """Runs of days whose sizes add up to at most ``step_size``. A larger day is a run by itself."""
+    days, total = [], 0
+    for day in sorted(sizes):
+        if days and total + sizes[day] > step_size:
+            yield days
+            days, total = [], 0
+        days.append(day)
+        total += sizes[day]
+    if days:
+        yield days
 
 
 @contextmanager
 def resumable_run(warehouse: Warehouse, job: str, *parameters: object) -> Iterator[Run]:
     """Resume the unfinished run of ``job`` with these parameters, or else begin a new one."""
     warehouse.prepare()
-    runs = warehouse.root / "runs" / f"{job}-{_digest(parameters)}"
-    number = len(runs.names())
-    if not number or (runs / str(number) / "finished").exists():
-        number += 1
-    run = Run(f"{runs.name}-{number}", (runs / str(number)).create())
+    digest = hashlib.sha256(repr(parameters).encode()).hexdigest()[:16]
+    runs = warehouse.root / "runs" / f"{job}-{digest}"
+    begun = len(runs.names())
+    resumed = begun > 0 and not (runs / str(begun) / "finished").exists()
+    number = begun if resumed else begun + 1
+    run = Run(f"{runs.name}-{number}", (runs / str(number)).create(), resumed)
     yield run
     (run.folder / "finished").create()

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.functions.clock import HOUR, time_of_day
-from deskwatch.functions.text import or_unknown
 from deskwatch.limits import DEFAULT_LIMITS, Limits
-from deskwatch.operators.management import with_desk
+from deskwatch.operators.desks import with_named_desk
+from deskwatch.operators.joins import with_group_totals
 from deskwatch.operators.ordered import numbered
 from deskwatch.operators.rules import find_breaches
 from deskwatch.schemas import HOLDING_KEY, POSITION_KEY, TRADER_DAY
@@ -66,15 +66,15 @@ def unusual_days(
     score is the length of that vector, and ``main_reason`` names its largest part. Traders with
     little history are judged mostly by their desk's norm.
     """
-    days = materialize(with_desk(daily_habits(trades), traders).withColumn("desk", or_unknown("desk")))
-    desks = days.groupBy("desk").agg(
+    days = materialize(with_named_desk(daily_habits(trades), traders))
+    desk_norms = (
         *(F.avg(habit).alias(f"{habit}_mean") for habit in _HABITS),
         *(F.avg(F.pow(habit, 2)).alias(f"{habit}_square") for habit in _HABITS),
     )
     departures = {f"{habit}_z": _departure(habit, spread) for habit, spread in _HABITS.items()}
     by_size = (F.struct(F.abs(f"{habit}_z"), F.lit(habit).alias("habit")) for habit in _HABITS)
     scored = (
-        days.join(desks, "desk")
+        with_group_totals(days, ["desk"], *desk_norms)
         .withColumns(departures)
         .withColumn("score", F.round(F.sqrt(sum(F.pow(name, 2) for name in departures)), 4))
         .withColumn("main_reason", F.greatest(*by_size)["habit"])
@@ -84,4 +84,5 @@ def unusual_days(
         find_breaches(trades, limits).select(*TRADER_DAY).distinct(), TRADER_DAY, "left_anti"
     )
     worst_first = materialize(unusual).withColumn("usualness", -F.col("score"))
-    return numbered(worst_first, ["desk"], ["usualness", *TRADER_DAY], "desk_rank").drop("usualness")
+    ranked = numbered(worst_first, ["desk"], ["usualness", *TRADER_DAY], "desk_rank")
+    return ranked.drop("usualness")

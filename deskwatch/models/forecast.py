@@ -40,10 +40,11 @@ def forecast_volumes(trades: DataFrame, first_forecast_day: date) -> DataFrame:
     """Learn from the days before a date; forecast each later trading day for the symbols seen."""
     counts = materialize(trades.groupBy("trade_date", "symbol").count())
     totals = dict(sorted(counts.groupBy("trade_date").sum("count").collect()))
+    expected = [expected_total(day, totals) for day in totals]
     calendar = F.arrays_zip(
         day_array(list(totals)).alias("trade_date"),
         F.lit(list(totals.values())).cast("array<bigint>").alias("total"),
-        F.lit([expected_total(day, totals) for day in totals]).cast("array<double>").alias("expected"),
+        F.lit(expected).cast("array<double>").alias("expected"),
     )
     is_past = F.col("trade_date") < first_forecast_day
     symbol_days = (

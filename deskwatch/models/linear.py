@@ -36,7 +36,7 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: str)
 
 
 def fit_blend(examples: DataFrame, estimates: Sequence[Column], actual: str) -> Column:
-    """The mix of several estimates that has the least squared error; without examples, their mean."""
+    """The mix of several estimates with the least squared error; without examples, their mean."""
     count = examples.count()
     if not count:
         return sum(estimates) / len(estimates)

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskwatch.functions.amounts import or_zero, signed_quantity
+from deskwatch.functions.amounts import signed_quantity
 from deskwatch.functions.clock import DAY
 from deskwatch.limits import RULES
 from deskwatch.operators.calendar import days_in, with_day_number
+from deskwatch.operators.joins import reshuffled, with_keys_of
 from deskwatch.operators.rules import FREQUENCY_WINDOW, is_breach
 from deskwatch.operators.trailing import trailing_sums
-from deskwatch.schemas import POSITION_KEY, TIME_ORDER, TRADER_DAY, WIDE_MONEY
+from deskwatch.schemas import HOLDING_KEY, POSITION_KEY, TIME_ORDER, TRADER_DAY, WIDE_MONEY
+from deskwatch.sources.scratch import materialize
 
 MIN_STREAK_DAYS = 3
 
@@ -76,28 +78,26 @@ def reconcile(log: DataFrame, breaches: DataFrame) -> DataFrame:
 
 
 def evidence(log: DataFrame, trades: DataFrame) -> DataFrame:
-    """For each entry with a known trade, its trader's last hour and position as of that trade."""
-    hours = trailing_sums(
-        trades.select(*POSITION_KEY, *TIME_ORDER, "trade_value"),
-        TRADER_DAY,
-        FREQUENCY_WINDOW,
-        {"hour_trades": F.lit(1), "hour_turnover": F.abs("trade_value")},
-    )
-    positions = trailing_sums(trades, POSITION_KEY, DAY, {"net_position": signed_quantity()})
+    """For each entry with a known trade, its trader's last hour and position as of that trade.
+
+    The named trades go through the windows a second time, as probes without amounts. Only these
+    are then joined to the log.
+    """
+    moment = [*POSITION_KEY, *TIME_ORDER]
+    probes = materialize(with_keys_of(trades.select(*moment), log, ["trade_id"]))
+    activity = trades.select(*moment, "trade_value", signed_quantity().alias("change"))
+    rows = activity.unionByName(probes, allowMissingColumns=True)
+    is_probe = F.col("change").isNull()
+
+    in_hour = {"hour_trades": F.when(~is_probe, 1), "hour_turnover": F.abs("trade_value")}
+    hours = trailing_sums(rows, TRADER_DAY, FREQUENCY_WINDOW, in_hour).where(is_probe)
+    positions = trailing_sums(rows, POSITION_KEY, DAY, {"net_position": F.col("change")})
+    facts = hours.join(positions.where(is_probe).select("trade_id", "net_position"), "trade_id")
     return (
         log.select("breach_id", "trade_id")
-        .join(hours, "trade_id")
-        .join(positions.select("trade_id", "net_position"), "trade_id")
-        .select(
-            "breach_id",
-            "trade_id",
-            "trader_id",
-            "symbol",
-            "trade_ts",
-            "hour_trades",
-            or_zero("hour_turnover").cast(WIDE_MONEY).alias("hour_turnover"),
-            "net_position",
-        )
+        .join(reshuffled(facts), "trade_id")
+        .select("breach_id", "trade_id", *HOLDING_KEY, "trade_ts", *in_hour, "net_position")
+        .withColumn("hour_turnover", F.col("hour_turnover").cast(WIDE_MONEY))
     )
 
 

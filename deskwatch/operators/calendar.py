@@ -12,6 +12,10 @@ def days_in(rows: DataFrame, column: str = "trade_date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
+def trades_per_day(trades: DataFrame) -> dict[date, int]:
+    return dict(trades.groupBy("trade_date").count().collect())
+
+
 def between_days(trades: DataFrame, first: date | None, last: date | None) -> DataFrame:
     """The trades from ``first`` to ``last``, both included. None leaves that end open."""
     if first:
@@ -21,6 +25,12 @@ def between_days(trades: DataFrame, first: date | None, last: date | None) -> Da
     return trades
 
 
+def on_days(trades: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The trades of some days. Their range is stated too, as only a range reaches a time column."""
+    in_range = between_days(trades, min(days, default=None), max(days, default=None))
+    return in_range.where(F.col("trade_date").isin(list(days)))
+
+
 def day_array(days: Sequence[date]) -> Column:
     return F.lit([day.isoformat() for day in days]).cast("array<date>")
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.clock import day_of
 from deskwatch.limits import DEFAULT_LIMITS, Limits
+from deskwatch.operators.joins import with_keys_of
 from deskwatch.operators.rules import breach_subject, find_breaches
-from deskwatch.schemas import TRADER_DAY
+from deskwatch.schemas import TRADE, TRADER_DAY
 from deskwatch.sources.inputs import with_trade_date
 from deskwatch.sources.scratch import materialize
 
@@ -46,12 +47,6 @@ def with_correction_applied(booked: DataFrame) -> DataFrame:
     return with_trade_date(booked.withColumns({**amended, "cancelled": cancelled}))
 
 
-def corrected_trades(booked: DataFrame, latest: DataFrame) -> DataFrame:
-    """The trades that remain once the ``latest_corrections`` are applied to them."""
-    corrected = with_correction_applied(booked.join(latest, "trade_id", "left"))
-    return corrected.where(~F.col("cancelled")).select(booked.columns)
-
-
 def restated_breaches(
     trades: DataFrame, corrections: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
@@ -64,9 +59,10 @@ def restated_breaches(
         trades.select("trade_id", *TRADER_DAY).join(latest_corrections(corrections), "trade_id")
     )
     days = F.explode(F.array("trade_date", day_of("correction.trade_ts"))).alias("trade_date")
-    touched = fixes.select(days, "trader_id").distinct()
-    before = trades.join(touched, TRADER_DAY, "left_semi")
-    after = corrected_trades(before, fixes.drop(*TRADER_DAY))
+    touched = with_keys_of(trades, fixes.select(days, "trader_id"), TRADER_DAY)
+    before = touched.join(fixes.drop(*TRADER_DAY), "trade_id", "left")
+    before = materialize(before.select(*TRADE.names, "trade_date", "correction"))
+    after = with_correction_applied(before).where(~F.col("cancelled"))
 
     def values(version: DataFrame, name: str) -> DataFrame:
         subject, value = breach_subject().alias("subject"), F.col("breach_value").alias(name)

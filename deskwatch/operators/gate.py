@@ -1,8 +1,8 @@
 """The three limits enforced before each trade, instead of checked after the day.
 
 A rejected trade affects neither positions nor counts, so every decision depends on those before it
-in the same trader's day. No window function can express that. Spark partitions and sorts the trades,
-and a small Python loop streams through them, remembering only the accepted ones.
+in the same trader's day. No window function can express that. Spark partitions and sorts the
+trades, and a small Python loop streams through them, remembering only the accepted ones.
 """
 
 from bisect import bisect_right, insort
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deskwatch.functions.amounts import signed_quantity
 from deskwatch.functions.clock import micros
 from deskwatch.limits import DEFAULT_LIMITS, EXPOSURE_CAP, POSITION_LIMIT, TRADE_FREQUENCY, Limits
-from deskwatch.operators.ordered import SLICE, HotGroups
+from deskwatch.operators.hot_groups import SLICE, HotGroups
 from deskwatch.operators.rules import FREQUENCY_WINDOW
 from deskwatch.schemas import DATE, LONG, POSITION_KEY, TEXT, TRADER_DAY, record
 from deskwatch.sources.scratch import materialize
@@ -27,6 +27,8 @@ DECISION = record(trade_id=TEXT, trader_id=TEXT, symbol=TEXT, decision=TEXT, pos
 GATE_RECORD = record(DECISION, trade_date=DATE, clock=LONG, change=LONG)
 
 _TURN = ["turn", "trade_id"]
+# A busy trader gets trades through about once an hour, which is roughly this share of a session.
+_LOOK_AHEAD = 1 / 6
 
 
 def gate(
@@ -54,7 +56,7 @@ def gate(
     if hot is None:
         return _decide(queue, passed, TRADER_DAY, limits).select(GATE_RECORD.names)
     whole = _decide(hot.others(queue), hot.others(passed), TRADER_DAY, limits)
-    sliced = _decide_in_slices(materialize(hot.sliced(queue)), hot.members(passed), hot, limits)
+    sliced = _decide_in_slices(hot.sliced(queue), hot.members(passed), hot, limits)
     return whole.unionByName(sliced.drop(SLICE)).select(GATE_RECORD.names)
 
 
@@ -68,28 +70,39 @@ def _decide_in_slices(
     """Decide trader-days that are too large for one task.
 
     The frequency limit lets few of a day's trades through, and given those, slices are independent.
-    So all open slices are tried in parallel against the trades known to have passed. The first one
-    to accept anything was right, because none before it did; that settles it and all before it.
+    So the next open slices of every group are tried in parallel against the trades known to have
+    passed. The first to accept anything was right, because none before it did; that settles it and
+    all before it. Once the passing trades are known, all slices are decided in one go.
     """
-    keys = [*TRADER_DAY, SLICE]
-    remembered = [*POSITION_KEY, "clock", "change"]
 
     def attempt(rows: DataFrame, known: DataFrame) -> DataFrame:
         before_slice = hot.copied_to_slices(known).where(F.col("passed_in") < F.col(SLICE))
-        return _decide(rows, before_slice, keys, limits)
-
-    known = materialize(passed.select(*remembered, F.lit(-1).cast("bigint").alias("passed_in")))
-    still_open = queue
-    while True:
-        proposed = _passed(attempt(still_open, known)).withColumnRenamed(SLICE, "passed_in")
-        proposed = materialize(proposed.select(known.columns))
-        if proposed.isEmpty():
-            return attempt(queue, known)
-        # One row per hot group, of which there are no more than there are slices.
-        first = F.broadcast(proposed.groupBy(*TRADER_DAY).agg(F.min("passed_in").alias("passed_in")))
-        known = materialize(known.unionByName(proposed.join(first, first.columns, "left_semi")))
-        later = queue.join(first, TRADER_DAY).where(F.col(SLICE) > F.col("passed_in"))
-        still_open = later.select(queue.columns)
+        return _decide(rows, before_slice, [*TRADER_DAY, SLICE], limits)
+
+    # Sorted by slice, so that Parquet statistics let a pass skip the slices it does not try.
+    queue = materialize(queue.sortWithinPartitions(SLICE))
+    before_all = F.lit(-1).cast("bigint").alias("passed_in")
+    known = materialize(passed.select(*POSITION_KEY, "clock", "change", before_all))
+    span = 1 + int(hot.most_slices * _LOOK_AHEAD)
+    open_slices = hot.slice_numbers()
+    while any(open_slices):
+        tried = [number for group in open_slices for number in group[:span]]
+        hopeful = queue.where(F.col(SLICE).isin(tried) & ~F.col("over_cap"))
+        proposed = _passed(attempt(hopeful, known)).withColumnRenamed(SLICE, "passed_in")
+        proposed = materialize(known.unionByName(proposed.select(known.columns)))
+        accepting = {number for (number,) in proposed.select("passed_in").distinct().collect()}
+        open_slices = [_still_open(group, span, accepting) for group in open_slices]
+        premature = [number for group in open_slices for number in group if number in accepting]
+        known = proposed.where(~F.col("passed_in").isin(premature))
+    return attempt(queue, known)
+
+
+def _still_open(slices: range, tried: int, accepting: set[int]) -> range:
+    """What is left of a group's slices after its first ``tried`` ones were tried."""
+    for settled, number in enumerate(slices[:tried], start=1):
+        if number in accepting:
+            return slices[settled:]
+    return slices[tried:]
 
 
 def _decide(queue: DataFrame, passed: DataFrame, keys: list[str], limits: Limits) -> DataFrame:
@@ -108,10 +121,13 @@ def _gatekeeper(keys: list[str], limits: Limits) -> Callable:
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_group, positions, times = None, {}, []
         for batch in batches:
-            groups = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in keys))
-            facts = (batch[name].to_pylist() for name in ("symbol", "clock", "change", "over_cap"))
+            values = {
+                name: batch[name].to_numpy(zero_copy_only=False).tolist()
+                for name in (*keys, "symbol", "clock", "change", "over_cap")
+            }
+            groups = zip(*(values.pop(name) for name in keys))
             decisions, positions_after = [], []
-            for group, symbol, clock, change, over_cap in zip(groups, *facts):
+            for group, symbol, clock, change, over_cap in zip(groups, *values.values()):
                 if group != current_group:
                     current_group, positions, times = group, {}, []
                 position = positions.get(symbol, 0)

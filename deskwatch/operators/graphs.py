@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import or_zero
+from deskwatch.operators.joins import reshuffled, with_group_totals
 from deskwatch.sources.scratch import materialize
 
 
@@ -32,16 +33,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _hook_larger_neighbours(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the least of it and its neighbours."""
     least = edges.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("least"))
-    rewired = edges.join(least, "other", "left")
+    rewired = edges.join(reshuffled(least), "other", "left")
     return rewired.select("node", F.coalesce("least", "other").alias("other"))
 
 
 def _hook_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    edges = with_group_totals(edges, ["node"], F.min("other").alias("least"))
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    rewired = edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("other"))
-    return rewired.distinct()
+    return edges.select(moved.alias("node"), F.col("least").alias("other")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -110,5 +110,5 @@ def _settle_circles(nodes: DataFrame, state: DataFrame, amounts: Sequence[str])
         .groupBy("circle")
         .agg(*(F.sum(name).alias(name) for name in amounts))
     )
-    circles = on_circle.join(component_totals, "circle").drop("circle")
+    circles = on_circle.join(reshuffled(component_totals), "circle").drop("circle")
     return state.where(~F.col("reached")).select("node", *amounts).unionByName(circles)

@@ -7,6 +7,7 @@ from deskwatch.functions.amounts import net_cash_flow, or_zero, turnover, value_
 from deskwatch.functions.clock import month_of
 from deskwatch.functions.text import or_unknown
 from deskwatch.operators.breach_log import findings_per_day
+from deskwatch.operators.desks import with_desk, with_named_desk
 from deskwatch.operators.graphs import totals_over_descendants
 from deskwatch.operators.ordered import Scan, scan_groups
 from deskwatch.schemas import BUY, HOLDING_KEY, SELL, TRADER_DAY, WIDE_MONEY
@@ -15,12 +16,6 @@ from deskwatch.sources.scratch import materialize
 _TRADER_MONTH = ["month", "trader_id"]
 
 
-def with_desk(rows: DataFrame, traders: DataFrame) -> DataFrame:
-    """Add the ``desk`` of each row's trader, null if unknown. Also works on a stream."""
-    desks = traders.select("trader_id", "desk")
-    return rows.join(desks, "trader_id", "left").select(*rows.columns, "desk")
-
-
 def scorecards(trades: DataFrame, log: DataFrame, traders: DataFrame) -> DataFrame:
     """Activity, PnL and logged breaches per month and trader, with the rank by PnL in the desk."""
     month = month_of("trade_date").alias("month")
@@ -67,9 +62,9 @@ def pnl_rollup(trades: DataFrame, traders: DataFrame, instruments: DataFrame) ->
         F.count("*").alias("trades"),
     )
     labelled = (
-        with_desk(holdings, traders)
+        with_named_desk(holdings, traders)
         .join(instruments.select("symbol", "sector"), "symbol", "left")
-        .withColumns({"desk": or_unknown("desk"), "sector": or_unknown("sector")})
+        .withColumn("sector", or_unknown("sector"))
     )
     level = (
         F.when(F.grouping("month") == 1, "total")

@@ -1,115 +1,19 @@
 """Running totals over ordered groups of any size.
 
-A window function gives each group to one task, which fails when one trader, symbol or day holds a
-large share of the rows. Here a sample finds such hot groups and cuts each into slices along its
-order. Slices are scanned in parallel, and each starts from the totals of the slices before it.
-The sample decides only where the cuts fall, never the result. All other groups go through a plain
-window, at the cost of one shuffle.
-
-A slice holds about half of an average shuffle partition, so the number of slices, and with it the
-size of everything broadcast here, is bounded by ``spark.sql.shuffle.partitions``.
+Ordinary groups go through a plain window, at the cost of one shuffle. The slices of hot groups are
+scanned in parallel, and each starts from the totals of the slices before it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from deskwatch.operators.hot_groups import SLICE, HotGroups
 from deskwatch.sources.scratch import materialize
 
-SLICE = "_slice"
-
-MIN_SLICE_ROWS_SETTING = "spark.deskwatch.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 50_000
-_SLICES_PER_PARTITION = 2
-_SAMPLES_PER_SLICE = 100
-_SEED = 1
-
-
-@dataclass(frozen=True)
-class HotGroups:
-    """The groups that are too large for one task, and the points at which each is cut."""
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    cuts: DataFrame
-    most_cuts: int
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self | None:
-        """Sample ``rows`` for hot groups. Returns None if there are none."""
-        spark = rows.sparkSession
-        slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-        total, largest = _estimate_sizes(rows, keys, min(1.0, _SAMPLES_PER_SLICE / min_rows))
-        slice_rows = max(min_rows, total / slices)
-        if largest <= slice_rows:
-            return None
-
-        # The sample yields about one cut per slice. Any subset of cuts gives the same result, so
-        # the limit only turns that expected size into a certain one.
-        points = _sample_cut_points(rows, keys, order, slice_rows).limit(2 * slices)
-        by_group = points.groupBy(F.struct(*keys).alias("_group")).agg(
-            F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts")
-        )
-        cuts = by_group.toArrow()
-        if not cuts.num_rows:
-            return None
-        most_cuts = max(len(group_cuts) for group_cuts in cuts["_cuts"])
-        first_slices = pa.array(range(0, cuts.num_rows * (most_cuts + 1), most_cuts + 1))
-        numbered = spark.createDataFrame(
-            cuts.append_column("_first_slice", first_slices),
-            by_group.withColumn("_first_slice", F.lit(0).cast("bigint")).schema,
-        )
-        return cls(keys, order, numbered, most_cuts)
-
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.cuts), F.struct(*self.keys) == F.col("_group"), how)
-
-    def others(self, rows: DataFrame) -> DataFrame:
-        """The rows of all other groups."""
-        return self._join(rows, "left_anti")
-
-    def members(self, rows: DataFrame) -> DataFrame:
-        """The rows of the hot groups."""
-        return self._join(rows, "left_semi")
-
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """The rows of the hot groups, each with the number of its slice, by binary search."""
-        found = self._join(rows, "inner").withColumn("_passed", F.lit(0))
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            guess = F.col("_passed") + 2**bit
-            is_passed = F.get("_cuts", guess - 1) <= F.struct(*self.order)
-            found = found.withColumn(
-                "_passed", F.when(is_passed, guess).otherwise(F.col("_passed"))
-            )
-        return found.select(*rows.columns, (F.col("_first_slice") + F.col("_passed")).alias(SLICE))
-
-    def copied_to_slices(self, rows: DataFrame) -> DataFrame:
-        """The rows of the hot groups, once for every slice of their group."""
-        slices = F.sequence("_first_slice", F.col("_first_slice") + F.size("_cuts"))
-        return self._join(rows, "inner").select(*rows.columns, F.explode(slices).alias(SLICE))
-
-
-def _estimate_sizes(rows: DataFrame, keys: Sequence[str], rate: float) -> tuple[float, float]:
-    """The number of rows in all and in the largest group."""
-    sizes = rows.select(*keys).sample(rate, _SEED).groupBy(*keys).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    return (total or 0) / rate, (largest or 0) / rate
-
-
-def _sample_cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: float
-) -> DataFrame:
-    rate = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    sample = rows.select(*keys, *order).sample(rate, _SEED).withColumn("_place", place)
-    return sample.where(F.col("_place") % round(rate * slice_rows) == 0)
-
-
 Amounts = Mapping[str, Column]
 Computation = Callable[[DataFrame, "Scan"], DataFrame]
 
@@ -166,6 +70,7 @@ class Scan:
         )
         earlier_slices = self._frame(self.keys, [SLICE], inclusive=False)
         carried = F.struct(*(aggregate(name).over(earlier_slices).alias(name) for name in amounts))
+        # One row per slice, so no more than twice the greatest number of cuts.
         carries = totals.select(SLICE, carried.alias("_carried"))
         return (
             scanned.join(F.broadcast(carries), SLICE)

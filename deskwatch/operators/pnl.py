@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from deskwatch.functions.amounts import or_zero, to_money, value_on_side
 from deskwatch.functions.clock import month_of
 from deskwatch.functions.text import align_left, align_right
+from deskwatch.operators.calendar import days_in, on_days
 from deskwatch.schemas import BUY, HOLDING_KEY, REPORT_KEY, SELL, WIDE_MONEY
 
 LEADERBOARD_SIZE = 15
 
+# The layout of a summary line: trader and symbol, then net PnL, trades and breaches.
+_INDENT = "  "
+_NAME_WIDTHS = (10, 12)
+_FIGURE_WIDTHS = (15, 8, 10)
+
 
 def pnl_entries(trades: DataFrame, sign: int = 1) -> DataFrame:
     """What each trade adds to its report row or, with ``sign`` -1, what its removal does."""
@@ -39,7 +45,7 @@ def add_up_pnl(entries: DataFrame) -> DataFrame:
 
 
 def daily_pnl(trades: DataFrame) -> DataFrame:
-    """Value bought, value sold and their difference per day, trader and symbol. Also on streams."""
+    """Value bought, value sold and their difference per day, trader and symbol."""
     return add_up_pnl(pnl_entries(trades))
 
 
@@ -76,23 +82,26 @@ def best_rows(pnl: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     return pnl.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= size)
 
 
-def summary_line() -> Column:
+def _summary_line() -> Column:
     """A report row as one line of fixed-width text."""
-    # Column widths of the printed summary.
-    fields = [
-        align_left(F.col("trader_id"), 10),
-        align_left(F.col("symbol"), 12),
-        align_right(F.format_number("net_pnl", 2), 15),
-        align_right(F.col("trade_count"), 8),
-        align_right(F.col("breach_count"), 10),
-    ]
-    return F.concat(F.lit("  "), F.concat_ws(" ", *fields))
+    names = map(F.col, HOLDING_KEY)
+    figures = [F.format_number("net_pnl", 2), F.col("trade_count"), F.col("breach_count")]
+    fields = [*map(align_left, names, _NAME_WIDTHS), *map(align_right, figures, _FIGURE_WIDTHS)]
+    return F.concat(F.lit(_INDENT), F.concat_ws(" ", *fields))
 
 
 def as_leaderboard(best: DataFrame) -> DataFrame:
     """Placed report rows with their summary lines."""
-    figures = ["net_pnl", "trade_count", "breach_count"]
-    return best.select("report_date", "place", *HOLDING_KEY, *figures, summary_line().alias("line"))
+    shown = ["report_date", "place", *HOLDING_KEY, "net_pnl", "trade_count", "breach_count"]
+    return best.select(*shown, _summary_line().alias("line"))
+
+
+def leaderboard_text(leaderboard: DataFrame) -> str:
+    """The few lines of one day's leaderboard under a heading, ready to print."""
+    names = map(str.ljust, ["trader", "symbol"], _NAME_WIDTHS)
+    figures = map(str.rjust, ["net PnL", "trades", "breaches"], _FIGURE_WIDTHS)
+    lines = [line for _, line in sorted(leaderboard.select("place", "line").collect())]
+    return "\n".join([_INDENT + " ".join([*names, *figures]), *lines])
 
 
 def monthly_statements(report: DataFrame) -> DataFrame:
@@ -106,8 +115,13 @@ def monthly_statements(report: DataFrame) -> DataFrame:
     )
 
 
-def compare_pnl(stored: DataFrame, actual: DataFrame) -> DataFrame:
-    """Stored against actual rows, each as 'missing', 'unfounded', 'agrees' or 'differs'."""
+def reconcile_reports(stored: DataFrame, trades: DataFrame) -> DataFrame:
+    """Stored rows against the trades, as 'missing', 'unfounded', 'agrees' or 'differs'.
+
+    Only days that have both a report and trades are compared, and only those are read.
+    """
+    trades = on_days(trades, days_in(stored, "report_date"))
+    stored, actual = stored.where(F.col("report_date").isin(days_in(trades))), daily_pnl(trades)
     figures = F.struct("net_pnl", "trade_count")
     both = stored.select(*REPORT_KEY, figures.alias("stored")).join(
         actual.select(*REPORT_KEY, figures.alias("actual")), REPORT_KEY, "full"

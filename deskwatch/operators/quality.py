@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.clock import booked_after_its_day, micros_between
 from deskwatch.limits import DEFAULT_LIMITS, Limits
+from deskwatch.operators.joins import with_group_totals
 from deskwatch.operators.quantiles import exact_percentiles
 from deskwatch.schemas import TRADE, WIDE_MONEY
 from deskwatch.sources.scratch import materialize
@@ -42,23 +43,20 @@ def price_band_outliers(trades: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def double_bookings(trades: DataFrame) -> DataFrame:
     """Trades that repeat all terms of a trade stored before them, with that original."""
-    suspects = _sharing_a_value(trades, F.xxhash64(*_TERMS))
+    suspects = _sharing_a_value(trades.select(*TRADE.names, "created_at"), F.xxhash64(*_TERMS))
     storage_order = F.struct(F.col("created_at").isNull(), "created_at", "trade_id")
-    groups = suspects.groupBy(*_TERMS).agg(
-        F.min(storage_order)["trade_id"].alias("original_trade_id"),
-        F.count("*").alias("group_size"),
-    )
+    original = F.min(storage_order)["trade_id"].alias("original_trade_id")
     return (
-        suspects.join(groups, _TERMS)
+        with_group_totals(suspects, _TERMS, original, F.count("*").alias("group_size"))
         .where(F.col("trade_id") != F.col("original_trade_id"))
         .select("trade_id", "original_trade_id", "trader_id", "symbol", "trade_value", "group_size")
     )
 
 
 def _sharing_a_value(rows: DataFrame, value: Column) -> DataFrame:
-    """The rows whose ``value`` occurs more than once, found by shuffling only that value."""
+    """The rows whose ``value`` occurs more than once, found by aggregating only that value."""
     shared = rows.groupBy(value.alias("shared")).count().where(F.col("count") > 1).drop("count")
-    return rows.join(materialize(shared), value == F.col("shared"), "left_semi")
+    return materialize(rows.join(materialize(shared), value == F.col("shared"), "left_semi"))
 
 
 def booking_delays(trades: DataFrame) -> DataFrame:

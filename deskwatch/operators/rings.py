@@ -6,7 +6,7 @@ sells in a deal, and they are *linked* once they have crossed at enough distinct
 Pairing all buyers of a deal with all its sellers would blow up on a crowded deal, such as an
 auction. So only deals with a short side are paired trader by trader, which costs a fixed multiple
 of their rows. In crowded deals, traders who always appear together are treated as one *cohort*, and
-links are found and counted between cohorts. The result is exact either way.
+only cohorts that are there often enough to be linked are paired. The result is exact either way.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import is_buy, moves_units
 from deskwatch.operators.graphs import connected_components
+from deskwatch.operators.joins import reshuffled, with_group_totals
 from deskwatch.sources.scratch import materialize
 
 MIN_CROSSINGS = 3
@@ -21,6 +22,7 @@ MAX_SHORT_SIDE = 8
 
 _DEAL = ["symbol", "trade_ts", "price", "quantity"]
 _PAIR = ["a", "b"]
+_COHORT_PAIR = ["lighter", "heavier"]
 
 
 def crossing_rings(trades: DataFrame, min_crossings: int = MIN_CROSSINGS) -> DataFrame:
@@ -35,10 +37,9 @@ def crossing_rings(trades: DataFrame, min_crossings: int = MIN_CROSSINGS) -> Dat
     ties = materialize(ties)
 
     rings = connected_components(ties).toDF("trader_id", "ring_id")
-    sizes = rings.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
+    rings = with_group_totals(rings, ["ring_id"], F.count("*").alias("ring_size"))
     partners = ties.groupBy(F.col("a").alias("trader_id")).agg(F.sum("partners").alias("partners"))
-    members = rings.join(partners, "trader_id").join(sizes, "ring_id")
-    return members.select("trader_id", "ring_id", "ring_size", "partners")
+    return rings.join(partners, "trader_id").select("trader_id", "ring_id", "ring_size", "partners")
 
 
 def _legs_of_two_sided_deals(trades: DataFrame) -> DataFrame:
@@ -67,13 +68,16 @@ def _linked(crossings: DataFrame, min_crossings: int) -> DataFrame:
 
 
 def _cohorts(legs: DataFrame) -> DataFrame:
-    """Group traders that have exactly the same legs; a ``cohort`` is named after its least one."""
+    """Group traders that have exactly the same legs; a ``cohort`` is named after its least one.
+
+    Each trader also gets the ``size`` of their cohort and the number of distinct ``times`` in it.
+    """
     halves = [F.sum(F.xxhash64(F.lit(half), *_DEAL, "buys").cast("decimal(20)")) for half in (0, 1)]
-    signatures = legs.groupBy("trader_id").agg(F.struct(*halves).alias("signature"))
-    cohorts = signatures.groupBy("signature").agg(
-        F.min("trader_id").alias("cohort"), F.count("*").alias("size")
+    signatures = legs.groupBy("trader_id").agg(
+        F.struct(*halves).alias("signature"), F.count_distinct("trade_ts").alias("times")
     )
-    return materialize(signatures.join(cohorts, "signature").drop("signature"))
+    cohort, size = F.min("trader_id").alias("cohort"), F.count("*").alias("size")
+    return materialize(with_group_totals(signatures, ["signature"], cohort, size).drop("signature"))
 
 
 def _ties_with_cohorts(crossings: DataFrame, crowded: DataFrame, min_crossings: int) -> DataFrame:
@@ -83,17 +87,15 @@ def _ties_with_cohorts(crossings: DataFrame, crowded: DataFrame, min_crossings:
     """
     members = _cohorts(crowded)
     heads = members.where(F.col("trader_id") == F.col("cohort"))
-    between_cohorts = materialize(_crossings(crowded.join(heads, "trader_id")).distinct())
-    cohort_links = materialize(_often_enough(between_cohorts, min_crossings))
+    cohort_legs = materialize(crowded.join(heads, "trader_id"))
+    regulars = cohort_legs.where(F.col("times") >= min_crossings)
+    cohort_links = materialize(_often_enough(_crossings(regulars), min_crossings))
 
     # Pairs of unlinked cohorts have few crossings, which may complete a link begun elsewhere.
-    cohort_pair = ["cohort_a", "cohort_b"]
-    for side in _PAIR:
-        cohort_of = members.select("trader_id", "cohort").toDF(side, f"cohort_{side}")
-        crossings = crossings.join(cohort_of, side, "left")
-    still_open = crossings.join(cohort_links.toDF(*cohort_pair), cohort_pair, "left_anti")
-    in_crowds = still_open.drop("trade_ts").distinct()
-    in_crowds = in_crowds.join(between_cohorts.toDF(*cohort_pair, "trade_ts"), cohort_pair)
+    still_open = _with_cohort_pair(crossings, members).join(
+        cohort_links.toDF(*_COHORT_PAIR), _COHORT_PAIR, "left_anti"
+    )
+    in_crowds = _crossings_in_crowds(still_open.drop("trade_ts").distinct(), cohort_legs)
     single_links = _linked(still_open.unionByName(in_crowds), min_crossings)
 
     # Every member of a cohort is linked to all members of the linked cohorts but themselves.
@@ -104,9 +106,30 @@ def _ties_with_cohorts(crossings: DataFrame, crowded: DataFrame, min_crossings:
         .agg(F.sum(others).alias("partners"))
         .where(F.col("partners") > 0)
     )
-    to_heads = members.join(partners_per_member, "cohort").select("trader_id", "cohort", "partners")
     return (
-        to_heads.toDF(*_PAIR, "partners")
+        members.join(reshuffled(partners_per_member), "cohort")
+        .select(F.col("trader_id").alias("a"), F.col("cohort").alias("b"), "partners")
         .unionByName(cohort_links.withColumn("partners", F.lit(0)))
         .unionByName(single_links.withColumn("partners", F.lit(1)))
     )
+
+
+def _with_cohort_pair(crossings: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the two traders' cohorts, if both have one. The ``lighter`` one has the fewer times."""
+    cohorts = members.select("trader_id", F.struct("times", "cohort"))
+    rows = crossings.join(cohorts.toDF("a", "of_a"), "a", "left")
+    rows = rows.join(cohorts.toDF("b", "of_b"), "b", "left")
+    both = F.col("of_a").isNotNull() & F.col("of_b").isNotNull()
+    return rows.select(
+        *crossings.columns,
+        F.when(both, F.least("of_a", "of_b")["cohort"]).alias("lighter"),
+        F.when(both, F.greatest("of_a", "of_b")["cohort"]).alias("heavier"),
+    )
+
+
+def _crossings_in_crowds(pairs: DataFrame, cohort_legs: DataFrame) -> DataFrame:
+    """The times at which given pairs met in crowded deals, looked up from the lighter side."""
+    lighter = cohort_legs.select(*_DEAL, "buys", F.col("cohort").alias("lighter"))
+    heavier = lighter.withColumn("buys", ~F.col("buys")).withColumnRenamed("lighter", "heavier")
+    met = pairs.join(lighter, "lighter").join(heavier, heavier.columns, "left_semi")
+    return met.select(*pairs.columns, "trade_ts")

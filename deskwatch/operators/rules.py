@@ -21,53 +21,76 @@ from deskwatch.limits import (
     TRADE_FREQUENCY,
     Limits,
 )
-from deskwatch.operators.trailing import trailing_sums
-from deskwatch.schemas import MONEY, POSITION_KEY, TIME_ORDER, TRADER_DAY
+from deskwatch.operators.trailing import CLOCK, trailing_sums
+from deskwatch.schemas import DATED_BREACH, MONEY, POSITION_KEY, TIME_ORDER, TRADER_DAY
 
 FREQUENCY_WINDOW = HOUR
 
 
-def net_positions(trades: DataFrame) -> DataFrame:
-    """End-of-day position and last trade per day, trader and symbol. Also works on a stream."""
-    quantity = F.col("quantity")
-    positions = trades.groupBy(*POSITION_KEY).agg(
-        F.sum(F.when(is_buy(), quantity).otherwise(0)).alias("bought_quantity"),
-        F.sum(F.when(is_buy(), 0).otherwise(quantity)).alias("sold_quantity"),
-        F.max(F.struct(*TIME_ORDER))["trade_id"].alias("last_trade_id"),
+def position_entries(trades: DataFrame) -> DataFrame:
+    """What each trade adds to its position."""
+    quantity = F.col("quantity").cast("bigint")
+    return trades.select(
+        *POSITION_KEY,
+        F.when(is_buy(), quantity).otherwise(0).alias("bought_quantity"),
+        F.when(is_buy(), 0).otherwise(quantity).alias("sold_quantity"),
+        F.struct(*TIME_ORDER).alias("last_trade"),
+    )
+
+
+def add_up_positions(entries: DataFrame) -> DataFrame:
+    """Add entries, or rows added up earlier, to one position per day, trader and symbol."""
+    bought, sold = F.sum("bought_quantity"), F.sum("sold_quantity")
+    return entries.groupBy(*POSITION_KEY).agg(
+        bought.alias("bought_quantity"),
+        sold.alias("sold_quantity"),
+        (bought - sold).alias("net_position"),
+        F.max("last_trade").alias("last_trade"),
     )
-    net = (F.col("bought_quantity") - F.col("sold_quantity")).alias("net_position")
-    return positions.select(*POSITION_KEY, "bought_quantity", "sold_quantity", net, "last_trade_id")
+
+
+def net_positions(trades: DataFrame) -> DataFrame:
+    """End-of-day position and last trade per day, trader and symbol."""
+    positions = add_up_positions(position_entries(trades))
+    return positions.withColumn("last_trade_id", F.col("last_trade.trade_id")).drop("last_trade")
 
 
 def rolling_counts(trades: DataFrame) -> DataFrame:
     """Each trade with the number of its trader's same-day trades in the trailing 60 minutes."""
-    rows = trades.select(*TRADER_DAY, *TIME_ORDER, "symbol")
+    rows = trades.select(*POSITION_KEY, *TIME_ORDER)
     return trailing_sums(rows, TRADER_DAY, FREQUENCY_WINDOW, {"rolling_count": F.lit(1)})
 
 
-def peak_windows(trades: DataFrame) -> DataFrame:
-    """Each trader's highest rolling count of each day, and the trade that first reached it."""
-    earliness = F.col("trade_date").cast("timestamp_ntz") - F.col("trade_ts")
+def highest_counts(counts: DataFrame) -> DataFrame:
+    """Of rows like those of ``rolling_counts``, the peak of each trader's day.
+
+    The earliest of equal counts wins and, among trades at that time, the greatest id.
+    """
     candidate = F.struct(
         F.col("rolling_count").alias("peak_count"),
-        earliness.alias("earliness"),
+        (-F.col(CLOCK)).alias("earliness"),
         F.col("trade_ts").alias("peak_ts"),
         "trade_id",
         "symbol",
     )
-    peaks = rolling_counts(trades).groupBy(*TRADER_DAY).agg(F.max(candidate).alias("peak"))
+    peaks = counts.groupBy(*TRADER_DAY).agg(F.max(candidate).alias("peak"))
     return peaks.select(*TRADER_DAY, "peak.*").drop("earliness")
 
 
+def peak_windows(trades: DataFrame) -> DataFrame:
+    """Each trader's highest rolling count of each day, and the trade that first reached it."""
+    return highest_counts(rolling_counts(trades))
+
+
 def _as_measures(rows: DataFrame, rule: str, value: Column) -> DataFrame:
-    named = ["trade_date", "trade_id", "symbol", "trader_id"]
+    named = [*POSITION_KEY, *TIME_ORDER]
     return rows.select(*named, F.lit(rule).alias("breach_type"), value.alias("breach_value"))
 
 
-def position_measures(trades: DataFrame) -> DataFrame:
-    """The size of every end-of-day position, long or short, naming its last trade."""
-    positions = net_positions(trades).withColumnRenamed("last_trade_id", "trade_id")
-    return _as_measures(positions, POSITION_LIMIT, to_money(F.abs("net_position")))
+def position_measures(positions: DataFrame) -> DataFrame:
+    """The size of every added-up position, long or short, naming its last trade."""
+    named = positions.select("*", "last_trade.*")
+    return _as_measures(named, POSITION_LIMIT, to_money(F.abs("net_position")))
 
 
 def exposure_measures(trades: DataFrame) -> DataFrame:
@@ -75,15 +98,16 @@ def exposure_measures(trades: DataFrame) -> DataFrame:
     return _as_measures(trades, EXPOSURE_CAP, F.col("trade_value"))
 
 
-def frequency_measures(trades: DataFrame) -> DataFrame:
-    """Every trader's busiest 60 minutes of each day, naming the trade that completed them."""
-    return _as_measures(peak_windows(trades), TRADE_FREQUENCY, F.col("peak_count").cast(MONEY))
+def frequency_measures(peaks: DataFrame) -> DataFrame:
+    """The count of every peak, naming the trade that completed it."""
+    named = peaks.withColumnRenamed("peak_ts", "trade_ts")
+    return _as_measures(named, TRADE_FREQUENCY, F.col("peak_count").cast(MONEY))
 
 
 _MEASURES = {
-    POSITION_LIMIT: position_measures,
+    POSITION_LIMIT: lambda trades: position_measures(add_up_positions(position_entries(trades))),
     EXPOSURE_CAP: exposure_measures,
-    TRADE_FREQUENCY: frequency_measures,
+    TRADE_FREQUENCY: lambda trades: frequency_measures(peak_windows(trades)),
 }
 
 
@@ -115,11 +139,16 @@ def breach_subject() -> Column:
     )
 
 
+def over_limit(measured: DataFrame, limits: Limits) -> DataFrame:
+    """The measures that are breaches, each with its limit as ``threshold``."""
+    return measured.withColumn("threshold", limit_of_rule(limits)).where(is_breach())
+
+
 def find_breaches(
     trades: DataFrame, limits: Limits = DEFAULT_LIMITS, rules: Sequence[str] = RULES
 ) -> DataFrame:
     """All breaches of the given rules. One trade can be named by each of them."""
-    return measures(trades, rules).withColumn("threshold", limit_of_rule(limits)).where(is_breach())
+    return over_limit(measures(trades, rules), limits).select(DATED_BREACH.names)
 
 
 def breach_counters() -> list[Column]:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskwatch.functions.text import or_unknown
-from deskwatch.operators.management import with_desk
+from deskwatch.operators.desks import with_named_desk
+from deskwatch.schemas import TRADER_DAY
 
 PICKS_PER_STRATUM = 5
 
@@ -24,11 +24,16 @@ def audit_sample(
     only ``picks`` rows per stratum and task ahead of the shuffle, so a large stratum is harmless.
     """
     flagged = log.select("trade_id").distinct()
-    unflagged = trades.select("trade_id", "trade_date", "trader_id").join(
-        flagged, "trade_id", "left_anti"
-    )
-    candidates = with_desk(unflagged, traders).withColumn("desk", or_unknown("desk"))
+    unflagged = trades.select("trade_id", *TRADER_DAY).join(flagged, "trade_id", "left_anti")
     lottery = Window.partitionBy(*_STRATUM).orderBy(F.xxhash64(F.lit(seed), "trade_id"), "trade_id")
-    drawn = candidates.withColumn("pick", F.row_number().over(lottery)).where(F.col("pick") <= picks)
-    sizes = candidates.groupBy(*_STRATUM).agg(F.count("*").alias("stratum_size"))
+    drawn = (
+        with_named_desk(unflagged, traders)
+        .withColumn("pick", F.row_number().over(lottery))
+        .where(F.col("pick") <= picks)
+    )
+    sizes = (
+        with_named_desk(unflagged.groupBy(*TRADER_DAY).count(), traders)
+        .groupBy(*_STRATUM)
+        .agg(F.sum("count").alias("stratum_size"))
+    )
     return drawn.join(sizes, _STRATUM).select(*_STRATUM, "pick", "trade_id", "stratum_size")

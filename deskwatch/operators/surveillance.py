@@ -119,7 +119,8 @@ def turnover_alerts(trades: DataFrame) -> DataFrame:
         moved = ((BASELINE_MEMORY_DAYS - 1) * baseline + counted) / BASELINE_MEMORY_DAYS
         return F.array_append(baselines, F.coalesce(moved, day["cents"]))
 
-    day = F.struct("trade_date", "turnover", (F.col("turnover") * 100).cast("double").alias("cents"))
+    cents = (F.col("turnover") * 100).cast("double").alias("cents")
+    day = F.struct("trade_date", "turnover", cents)
     no_baseline = F.array(F.lit(None).cast("double"))
     histories = (
         trades.groupBy(*TRADER_DAY)

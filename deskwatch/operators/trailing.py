@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import or_zero
 from deskwatch.functions.clock import micros
-from deskwatch.operators.ordered import Amounts, HotGroups, Scan
+from deskwatch.operators.hot_groups import ON_CUT, SLICE, HotGroups
+from deskwatch.operators.ordered import Amounts
 
-_CLOCK = "_clock"
+CLOCK = "clock"
+
+_PHASE = "_phase"
+_CELL = "_cell"
 
 
 def trailing_sums(
@@ -17,47 +21,62 @@ def trailing_sums(
 ) -> DataFrame:
     """Add to each trade at time t the sum of each amount over its group in (t - width, t].
 
-    ``width`` is in microseconds. Trades that share a time count each other.
+    ``keys`` must include the day. ``width`` is in microseconds, as is t, which is added as
+    ``CLOCK``. Trades that share a time count each other.
     """
-    rows = trades.withColumn(_CLOCK, micros("trade_ts"))
-    hot = HotGroups.find(rows, keys, [_CLOCK])
+    rows = trades.withColumn(CLOCK, micros("trade_ts"))
+    phased = rows.withColumn(_PHASE, F.pmod(CLOCK, F.lit(width)))
+    hot = HotGroups.find(phased, keys, [_PHASE])
     if hot is None:
-        return _over_whole_groups(rows, keys, width, amounts).drop(_CLOCK)
-    whole = _over_whole_groups(hot.others(rows), keys, width, amounts)
-    return whole.unionByName(_over_slices(hot.members(rows), hot, width, amounts)).drop(_CLOCK)
+        return rows.withColumns(_trailing(amounts, Window.partitionBy(*keys).orderBy(CLOCK), width))
+    return _over_slices(hot.located(phased), hot, width, amounts).select(*rows.columns, *amounts)
 
 
-def _over_whole_groups(
-    rows: DataFrame, keys: Sequence[str], width: int, amounts: Amounts
-) -> DataFrame:
+def _trailing(amounts: Amounts, window: WindowSpec, width: int) -> dict[str, Column]:
     """Subtract two growing frames. Spark would add a sliding frame up afresh for every row."""
-    by_time = Window.partitionBy(*keys).orderBy(_CLOCK)
-    entered = by_time.rangeBetween(Window.unboundedPreceding, 0)
-    left = by_time.rangeBetween(Window.unboundedPreceding, -width)
-    return rows.withColumns(
-        {
-            name: F.sum(amount).over(entered) - or_zero(F.sum(amount).over(left))
-            for name, amount in amounts.items()
-        }
-    )
+    entered = window.rangeBetween(Window.unboundedPreceding, 0)
+    left = window.rangeBetween(Window.unboundedPreceding, -width)
+    return {
+        name: or_zero(F.sum(amount).over(entered)) - or_zero(F.sum(amount).over(left))
+        for name, amount in amounts.items()
+    }
 
 
 def _over_slices(rows: DataFrame, hot: HotGroups, width: int, amounts: Amounts) -> DataFrame:
-    """Each trade enters the window at t and leaves at t + width; add these changes up in order.
+    """The same sums with the hot groups spread over many tasks, still in one shuffle of the rows.
 
-    The changes are netted per instant first, so any number of trades may share one time.
+    Hot groups are cut by *phase*: with a width of an hour, one slice may hold minutes 10 to 15 of
+    every hour. Both ends of a trade's window then lie in its own slice, where a window function
+    adds them up. Between the ends lie only whole *cells*, each one slice in one hour, and these are
+    added from a table of cell totals.
+
+    The instant of a cut is a cell of its own. Trades on it get their whole sum from that table and
+    need not meet in one task, so any number of them may share a time.
     """
-    instant = [*hot.keys, _CLOCK]
-    entering = F.struct(_CLOCK, *(amount.alias(name) for name, amount in amounts.items()))
-    leaving = F.struct(
-        (F.col(_CLOCK) + width).alias(_CLOCK),
-        *((-amount).alias(name) for name, amount in amounts.items()),
+    on_cut = F.col(ON_CUT)
+    cells_per_lap = 2 * hot.most_slices
+    lap = F.call_function("div", F.col(CLOCK) - F.col(_PHASE), F.lit(width))
+    rows = rows.withColumn(_CELL, lap * cells_per_lap + 2 * F.col(SLICE) - on_cut.cast("int"))
+
+    cells = (
+        rows.dropna(subset=SLICE)
+        .groupBy(*hot.keys, SLICE, ON_CUT, _CELL)
+        .agg(*(or_zero(F.sum(amount)).alias(name) for name, amount in amounts.items()))
     )
-    changes = (
-        rows.select(*hot.keys, F.inline(F.array(entering, leaving)))
-        .groupBy(*instant)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
+    by_cell = Window.partitionBy(*hot.keys).orderBy(_CELL)
+    last_lap = _trailing({name: F.col(name) for name in amounts}, by_cell, cells_per_lap)
+    whole_cells = [
+        F.when(on_cut, total).otherwise(total - F.col(name)).alias(name)
+        for name, total in last_lap.items()
+    ]
+    # A slice has two cells for each width that fits into a day, whatever the number of its rows.
+    between = F.broadcast(cells.select(SLICE, _CELL, F.struct(*whole_cells).alias("_between")))
+
+    in_slice = Window.partitionBy(*hot.keys, SLICE, "_alone").orderBy(CLOCK)
+    ends = {name: F.when(~on_cut, amount) for name, amount in amounts.items()}
+    return (
+        rows.withColumn("_alone", F.when(on_cut, F.col("trade_id")))
+        .withColumns(_trailing(ends, in_slice, width))
+        .join(between, [SLICE, _CELL], "left")
+        .withColumns({name: F.col(name) + or_zero(F.col("_between")[name]) for name in amounts})
     )
-    scan = Scan(hot.keys, hot.order, sliced=True)
-    totals = scan.sums(hot.sliced(changes), {name: F.col(name) for name in amounts})
-    return rows.join(totals.select(*instant, *amounts), instant)

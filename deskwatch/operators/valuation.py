@@ -1,4 +1,8 @@
-"""PnL and risk measured with prices: marks, matched lots, average cost, slippage, value at risk."""
+"""PnL and risk measured with prices: marks, matched lots, average cost, slippage, value at risk.
+
+Prices per day and symbol are stored before they are joined to positions. Spark then knows their
+size, and broadcasts them if they are few instead of shuffling the positions by symbol.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +18,7 @@ from deskwatch.functions.amounts import (
 from deskwatch.operators.calendar import days_in
 from deskwatch.operators.ordered import Scan, scan_groups
 from deskwatch.schemas import HOLDING_KEY, POSITION_KEY, TIME_ORDER, WIDE_MONEY
+from deskwatch.sources.scratch import materialize
 
 VAR_PERCENT = 95
 
@@ -34,7 +39,7 @@ def mark_to_market(trades: DataFrame) -> DataFrame:
         F.sum(signed_quantity()).alias("net_position"),
     )
     marked = (F.col("net_pnl") + F.col("net_position") * F.col("close_price")).cast(WIDE_MONEY)
-    return positions.join(closing_prices(trades), _SYMBOL_DAY, "left").select(
+    return positions.join(materialize(closing_prices(trades)), _SYMBOL_DAY, "left").select(
         *POSITION_KEY, "net_pnl", "net_position", "close_price", marked.alias("marked_pnl")
     )
 
@@ -121,26 +126,14 @@ def _log_ratio(part: Column, whole: Column) -> Column:
 
 def vwap_slippage(trades: DataFrame) -> DataFrame:
     """Each trader's weighted price per day, symbol and side, against that of the whole firm."""
-    fills = (
-        trades.where((F.col("price") > 0) & (F.col("quantity") > 0))
-        .groupBy(*POSITION_KEY, "trade_type")
-        .agg(
-            F.sum("quantity").alias("total_quantity"),
-            F.sum(F.col("price") * F.col("quantity")).alias("notional"),
-        )
-    )
-    market = fills.groupBy(*_SYMBOL_DAY).agg(
-        (F.sum("notional").cast("double") / F.sum("total_quantity")).alias("market_vwap")
-    )
-    average_price = F.col("notional").cast("double") / F.col("total_quantity")
-    return fills.join(market, _SYMBOL_DAY).select(
-        *POSITION_KEY,
-        "trade_type",
-        "total_quantity",
-        average_price.alias("average_price"),
-        "market_vwap",
-        (average_price / F.col("market_vwap")).alias("price_ratio"),
+    fills = trades.where((F.col("price") > 0) & (F.col("quantity") > 0))
+    weighted_price = F.sum(F.col("price") * F.col("quantity")).cast("double") / F.sum("quantity")
+    own = fills.groupBy(*POSITION_KEY, "trade_type").agg(
+        F.sum("quantity").alias("total_quantity"), weighted_price.alias("average_price")
     )
+    market = materialize(fills.groupBy(*_SYMBOL_DAY).agg(weighted_price.alias("market_vwap")))
+    ratio = (F.col("average_price") / F.col("market_vwap")).alias("price_ratio")
+    return own.join(market, _SYMBOL_DAY).select(*own.columns, "market_vwap", ratio)
 
 
 def historical_var(trades: DataFrame) -> DataFrame:
@@ -160,7 +153,7 @@ def historical_var(trades: DataFrame) -> DataFrame:
     losses = (
         # With a trader's holdings side by side, their scenarios add up without another shuffle.
         holdings.repartition("trader_id")
-        .join(moves, "symbol", "left")
+        .join(materialize(moves), "symbol", "left")
         .groupBy("trader_id", "trade_date")
         .agg(F.sum(F.col("holding") * F.col("unit_loss")).alias("loss"))
         .groupBy("trader_id")

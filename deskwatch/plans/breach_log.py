@@ -42,7 +42,8 @@ SELECT * FROM (
         if(l.trader_id <> t.trader_id, 'trader_mismatch', NULL),
         if(l.symbol <> t.symbol, 'symbol_mismatch', NULL),
         if(flagged_at < trade_ts, 'flagged_before_trade', NULL),
-        if(breach_type IN ('position_limit', 'exposure_cap', 'trade_frequency'), NULL, 'unknown_type'),
+        if(breach_type IN ('position_limit', 'exposure_cap', 'trade_frequency'),
+           NULL, 'unknown_type'),
         if(breach_value <= threshold, 'not_above_threshold', NULL)]) AS problem, l.trade_id
     FROM breach_log AS l LEFT JOIN trades AS t ON t.trade_id = l.trade_id)
 WHERE problem IS NOT NULL
@@ -88,7 +89,8 @@ def repeat_offender_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OFFENDER_STREAKS_SQL = f"""
 SELECT trader_id, min(trade_date) AS first_day, max(trade_date) AS last_day,
-       count(DISTINCT trade_date) AS streak_days, count(DISTINCT [trade_id, breach_type]) AS breaches
+       count(DISTINCT trade_date) AS streak_days,
+       count(DISTINCT [trade_id, breach_type]) AS breaches
 FROM (
     SELECT l.trader_id, trade_date, trade_id, breach_type,
            day_number - dense_rank() OVER (PARTITION BY l.trader_id ORDER BY trade_date) AS streak

@@ -1,9 +1,12 @@
 """What the ready-made queries share: their dates, scratch warehouse and pieces of SQL."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from deskwatch.sources.database import Database, embedded_database
 from deskwatch.sources.scratch import scratch_folder
 from deskwatch.sources.warehouse import Warehouse
 
@@ -11,12 +14,23 @@ RUN_DATE = date(2024, 6, 15)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A new warehouse without any rows."""
-    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    """A new warehouse without any rows, which takes the names and sides of trades as they are."""
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"), strict=False)
     warehouse.prepare()
     return warehouse
 
 
+@contextmanager
+def database_with_trades(trades: DataFrame) -> Iterator[Database]:
+    """The database in the session's settings, or else a new embedded one, given ``trades``."""
+    spark = trades.sparkSession
+    configured = Database.configured(spark)
+    with nullcontext(configured) if configured else embedded_database(spark) as database:
+        database.create_tables()
+        database.append_trades(trades)
+        yield database
+
+
 TRADE_FIELDS = "trade_id, symbol, trader_id, trade_type, quantity, price, trade_value, trade_ts"
 
 
@@ -25,7 +39,8 @@ def dated_sql(trades: str = "trades") -> str:
     return f"""(
     SELECT *, trade_ts::DATE AS trade_date,
            if(trade_type = 'BUY', 1, -1) * quantity::BIGINT AS signed_quantity,
-           CASE trade_type WHEN 'SELL' THEN trade_value WHEN 'BUY' THEN -trade_value ELSE 0 END AS cash
+           CASE trade_type WHEN 'SELL' THEN trade_value WHEN 'BUY' THEN -trade_value
+                           ELSE 0 END AS cash
     FROM {trades})"""
 
 

@@ -111,7 +111,8 @@ WITH held AS (
     SELECT trade_date, symbol, trader_id, sum(signed_quantity) AS units
     FROM {DATED_TRADES} GROUP BY ALL HAVING units <> 0),
 shares AS (
-    SELECT *, abs(units) / sum(abs(units)) OVER (PARTITION BY trade_date, symbol) AS share FROM held)
+    SELECT *, abs(units) / sum(abs(units)) OVER (PARTITION BY trade_date, symbol) AS share
+    FROM held)
 SELECT trade_date, symbol, count(*) AS holders,
        sum(greatest(units, 0))::BIGINT AS long_quantity,
        sum(greatest(-units, 0))::BIGINT AS short_quantity,

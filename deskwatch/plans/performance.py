@@ -7,7 +7,8 @@ from deskwatch.plans.common import DATED_TRADES
 from deskwatch.sources.inputs import read_table, read_trades
 
 _CLOSES = """(
-    SELECT trade_ts::DATE AS trade_date, symbol, last(price ORDER BY trade_ts, trade_id) AS close_price
+    SELECT trade_ts::DATE AS trade_date, symbol,
+           last(price ORDER BY trade_ts, trade_id) AS close_price
     FROM trades WHERE price > 0 GROUP BY ALL)"""
 
 
@@ -19,7 +20,8 @@ def trader_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRADER_SCORECARD_SQL = f"""
 WITH days AS (
-    SELECT trade_date, trader_id, count(*) AS trades, sum(abs(trade_value)) AS traded, sum(cash) AS pnl
+    SELECT trade_date, trader_id, count(*) AS trades, sum(abs(trade_value)) AS traded,
+           sum(cash) AS pnl
     FROM {DATED_TRADES} GROUP BY ALL),
 months AS (
     SELECT date_trunc('month', trade_date)::DATE AS month, trader_id, desk, count(*) AS active_days,
@@ -44,8 +46,8 @@ def pnl_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PNL_ROLLUP_SQL = f"""
-SELECT CASE grouping(month, desk, sector) WHEN 0 THEN 'sector' WHEN 1 THEN 'desk' WHEN 3 THEN 'month'
-            ELSE 'total' END AS level,
+SELECT CASE grouping(month, desk, sector) WHEN 0 THEN 'sector' WHEN 1 THEN 'desk'
+            WHEN 3 THEN 'month' ELSE 'total' END AS level,
        month, desk, sector,
        sum(if(trade_type = 'BUY', trade_value, 0)) AS total_bought,
        sum(if(trade_type = 'SELL', trade_value, 0)) AS total_sold,
@@ -53,7 +55,8 @@ SELECT CASE grouping(month, desk, sector) WHEN 0 THEN 'sector' WHEN 1 THEN 'desk
 FROM (
     SELECT t.*, date_trunc('month', trade_date)::DATE AS month,
            coalesce(desk, 'unknown') AS desk, coalesce(sector, 'unknown') AS sector
-    FROM {DATED_TRADES} AS t LEFT JOIN traders USING (trader_id) LEFT JOIN instruments USING (symbol))
+    FROM {DATED_TRADES} AS t
+    LEFT JOIN traders USING (trader_id) LEFT JOIN instruments USING (symbol))
 GROUP BY ROLLUP (month, desk, sector) HAVING trade_count > 0
 """
 
@@ -84,7 +87,8 @@ SUPERVISOR_ROLLUP_SQL = f"""
 WITH RECURSIVE teams (head, trader_id) AS (
     SELECT trader_id, trader_id FROM traders
     UNION
-    SELECT head, below.trader_id FROM teams JOIN traders AS below ON supervisor_id = teams.trader_id)
+    SELECT head, below.trader_id
+    FROM teams JOIN traders AS below ON supervisor_id = teams.trader_id)
 SELECT head AS trader_id, count(*) AS team_size, coalesce(sum(trades), 0)::BIGINT AS trade_count,
        coalesce(sum(pnl), 0) AS net_pnl, coalesce(sum(entries), 0)::BIGINT AS breach_count
 FROM teams
@@ -169,7 +173,8 @@ WITH moves AS (
     FROM {_CLOSES} WINDOW by_day AS (PARTITION BY symbol ORDER BY trade_date)),
 scenarios AS (
     SELECT *, unnest((SELECT list(DISTINCT trade_ts::DATE) FROM trades)) AS trade_date
-    FROM (SELECT trader_id, symbol, sum(signed_quantity) AS holding FROM {DATED_TRADES} GROUP BY ALL)),
+    FROM (SELECT trader_id, symbol, sum(signed_quantity) AS holding
+          FROM {DATED_TRADES} GROUP BY ALL)),
 losses AS (
     SELECT trader_id, trade_date, -sum(coalesce(holding * final_close * change, 0)) AS loss
     FROM scenarios LEFT JOIN moves USING (trade_date, symbol) GROUP BY ALL)

@@ -64,7 +64,7 @@ FROM (
     SELECT trade_ts::DATE AS trade_date, count(*) AS trade_count,
            count(*) FILTER (created_at IS NULL) AS undated_trades,
            count(*) FILTER (created_at::DATE > trade_ts::DATE) AS late_trades,
-           list_sort(list(epoch_us(created_at) - epoch_us(trade_ts)) FILTER (created_at IS NOT NULL))
-               AS delays
+           list_sort(list(epoch_us(created_at) - epoch_us(trade_ts))
+                     FILTER (created_at IS NOT NULL)) AS delays
     FROM trades GROUP BY ALL)
 """

@@ -6,7 +6,7 @@ Every query stops and restarts its job between batches, and returns the job's fi
 from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.functions.clock import arrival_time
-from deskwatch.limits import TRADE_FREQUENCY
+from deskwatch.limits import POSITION_LIMIT, TRADE_FREQUENCY
 from deskwatch.plans.common import CORRECTED_TRADES, breaches_sql, pnl_sql
 from deskwatch.plans.loading import TYPED_FIELDS, violations_sql
 from deskwatch.schemas import TRADE
@@ -18,7 +18,7 @@ from deskwatch.streaming.gate import PreTradeDecisions
 from deskwatch.streaming.ingest import TradeIngest
 from deskwatch.streaming.pnl import CorrectedPnl, LivePnl
 from deskwatch.streaming.replay import Recording, replay
-from deskwatch.streaming.risk import ExposureAlerts, LiveBreachLog, PositionMonitor
+from deskwatch.streaming.risk import ExposureAlerts, LiveBreachLog
 
 
 def _arriving_trades(spark: SparkSession, data_dir: str) -> Recording:
@@ -63,13 +63,13 @@ WHERE breach_type = 'exposure_cap'
 
 def stream_position_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open position breaches, raised and withdrawn as trades arrive."""
-    job = PositionMonitor(scratch_folder(spark, "positions"))
+    job = LiveBreachLog(scratch_folder(spark, "positions"), watched=[POSITION_LIMIT])
     return replay(job, _arriving_trades(spark, data_dir))
 
 
 def stream_frequency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One frequency alert per trader and day, moved to its peak as trades arrive."""
-    job = LiveBreachLog(scratch_folder(spark, "frequency"), rules=[TRADE_FREQUENCY])
+    job = LiveBreachLog(scratch_folder(spark, "frequency"), watched=[TRADE_FREQUENCY])
     return replay(job, _arriving_trades(spark, data_dir))
 
 

@@ -37,7 +37,8 @@ WITH gaps AS (
         PARTITION BY trader_id ORDER BY trade_ts) AS gap
     FROM trades),
 bursts AS (
-    SELECT *, count(*) FILTER (gap > 300000000) OVER (PARTITION BY trader_id ORDER BY trade_ts) AS burst
+    SELECT *, count(*) FILTER (gap > 300000000) OVER (
+        PARTITION BY trader_id ORDER BY trade_ts) AS burst
     FROM gaps)
 SELECT trader_id, min(trade_ts) AS start_ts, max(trade_ts) AS end_ts, count(*) AS trade_count,
        count(DISTINCT symbol) AS symbols, sum(abs(trade_value)) AS turnover
@@ -93,7 +94,8 @@ reach (trader_id, reached) AS (
     SELECT DISTINCT trader_id, trader_id FROM links
     UNION
     SELECT reach.trader_id, partner FROM reach JOIN links ON links.trader_id = reached)
-SELECT * FROM (SELECT trader_id, min(reached) AS ring_id, count(*) AS ring_size FROM reach GROUP BY ALL)
+SELECT *
+FROM (SELECT trader_id, min(reached) AS ring_id, count(*) AS ring_size FROM reach GROUP BY ALL)
 JOIN (SELECT trader_id, count(*) AS partners FROM links GROUP BY ALL) USING (trader_id)
 """
 

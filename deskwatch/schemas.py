@@ -30,7 +30,6 @@ BUY = "BUY"
 SELL = "SELL"
 SIDES = (BUY, SELL)
 MAX_NAME_LENGTH = 20
-MAX_BREACH_TYPE_LENGTH = 30
 
 TRADER_DAY = ["trade_date", "trader_id"]
 POSITION_KEY = ["trade_date", "trader_id", "symbol"]

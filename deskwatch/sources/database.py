@@ -1,7 +1,8 @@
 """Trades, breach log and reports in a relational database, through JDBC.
 
 Databases differ in how they compare text: many ignore case or trailing spaces. So text is never
-compared in the database here, and keys made of text are enforced through a hash of their bytes.
+compared in the database here. Row ids and audit times are left to the tables' own defaults, so the
+jobs also work on tables that another program created and still writes to.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -11,54 +12,68 @@ from itertools import pairwise
 from typing import Self
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from deskwatch.schemas import INPUT_TABLES, REPORT, TRADE
+from deskwatch.functions.text import row_id
+from deskwatch.schemas import BREACH, INPUT_TABLES, REPORT, TRADE
 from deskwatch.sources.constraints import ConstraintViolation
 from deskwatch.sources.inputs import with_trade_date
 from deskwatch.sources.scratch import scratch_folder
 
 URL_SETTING = "spark.deskwatch.database.url"
+TIME_COLUMN_SETTING = "spark.deskwatch.database.timeColumn"
 
-# Text columns are twice the allowed length, for databases that count UTF-16 units.
-_REPORT_COLUMNS = """
-    report_id CHAR(32) NOT NULL, report_date DATE NOT NULL,
-    trader_id VARCHAR(40) NOT NULL, symbol VARCHAR(40) NOT NULL,
-    total_bought DECIMAL(16,2), total_sold DECIMAL(16,2), net_pnl DECIMAL(16,2),
-    trade_count INT, breach_count INT, generated_at TIMESTAMP
-"""
 _DEFINITIONS = {
     "trades": [
         """CREATE TABLE trades (
-            trade_id VARCHAR(40) NOT NULL, symbol VARCHAR(40) NOT NULL,
-            trader_id VARCHAR(40) NOT NULL, trade_type VARCHAR(40) NOT NULL,
-            quantity INT NOT NULL, price DECIMAL(12,2) NOT NULL,
-            trade_value DECIMAL(16,2) NOT NULL, trade_ts TIMESTAMP NOT NULL, created_at TIMESTAMP
+            trade_id VARCHAR(255) NOT NULL, symbol VARCHAR(255) NOT NULL,
+            trader_id VARCHAR(255) NOT NULL, trade_type VARCHAR(255) NOT NULL,
+            quantity INT NOT NULL, price DECIMAL(12,2) NOT NULL, trade_value DECIMAL(16,2) NOT NULL,
+            {time_column} TIMESTAMP NOT NULL, created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP
         )""",
-        "CREATE INDEX trades_by_time ON trades (trade_ts)",
+        "CREATE INDEX trades_by_time ON trades ({time_column})",
     ],
     "breach_log": [
         """CREATE TABLE breach_log (
-            breach_id BIGINT NOT NULL, trade_id VARCHAR(40), symbol VARCHAR(40) NOT NULL,
-            trader_id VARCHAR(40) NOT NULL, breach_type VARCHAR(60) NOT NULL,
-            breach_value DECIMAL(16,2), threshold DECIMAL(16,2), flagged_at TIMESTAMP
+            breach_id BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, trade_id VARCHAR(255),
+            symbol VARCHAR(255) NOT NULL, trader_id VARCHAR(255) NOT NULL,
+            breach_type VARCHAR(255) NOT NULL, breach_value DECIMAL(16,2), threshold DECIMAL(16,2),
+            flagged_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP
         )"""
     ],
-    "pnl_report": [f"CREATE TABLE pnl_report ({_REPORT_COLUMNS}, PRIMARY KEY (report_id))"],
+    "pnl_report": [
+        """CREATE TABLE pnl_report (
+            report_id BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY,
+            report_date DATE NOT NULL, trader_id VARCHAR(255) NOT NULL,
+            symbol VARCHAR(255) NOT NULL, total_bought DECIMAL(16,2), total_sold DECIMAL(16,2),
+            net_pnl DECIMAL(16,2), trade_count INT, breach_count INT,
+            generated_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP
+        )""",
+        "CREATE INDEX reports_by_day ON pnl_report (report_date)",
+    ],
 }
-_STORED_REPORT = ["report_id", *REPORT.names, "generated_at"]
 _OPTIONS = {"preferTimestampNTZ": "true", "batchsize": "5000", "fetchsize": "5000"}
 
+# A scratch database need not survive a crash, and loads faster for it.
+_SCRATCH_DERBY_SETTINGS = {
+    "derby.system.durability": "test",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.pageCacheSize": "4000",
+    "derby.language.sequence.preallocator": "10000",
+}
+
 
 class Database:
-    """A database that holds the three tables.
+    """A database that holds the tables ``trades``, ``breach_log`` and ``pnl_report``.
 
     Args:
         url: a JDBC address. Spark's class path must hold the connector for it.
         options: further JDBC options, such as ``user`` and ``password``.
         connections: how many tasks may talk to the database at a time.
+        time_column: what the trade table calls the time of execution.
     """
 
     def __init__(
@@ -67,17 +82,20 @@ class Database:
         url: str,
         options: Mapping[str, str] | None = None,
         connections: int = 8,
+        time_column: str = "trade_ts",
     ):
         self.spark = spark
         self.url = url
         self.options = {**_OPTIONS, **(options or {})}
         self.connections = connections
+        self.time_column = time_column
 
     @classmethod
     def configured(cls, spark: SparkSession) -> Self | None:
         """The database that the session's settings name, if any."""
         url = spark.conf.get(URL_SETTING, None)
-        return cls(spark, url) if url else None
+        time_column = spark.conf.get(TIME_COLUMN_SETTING, "trade_ts")
+        return cls(spark, url, time_column=time_column) if url else None
 
     def create_tables(self) -> None:
         """Create the tables that are missing, and leave the others alone."""
@@ -87,76 +105,104 @@ class Database:
             while found.next():
                 existing.add(found.getString("TABLE_NAME").lower())
             for table in _DEFINITIONS.keys() - existing:
-                for statement in _DEFINITIONS[table]:
+                for definition in _DEFINITIONS[table]:
+                    statement = definition.format(time_column=self.time_column)
                     connection.createStatement().execute(statement)
 
     def append_trades(self, trades: DataFrame) -> None:
-        self._insert(trades.select(INPUT_TABLES["trades"].names), "trades")
+        """Insert trades. A task that Spark repeats may insert some twice, which reading undoes."""
+        rows = trades.select(INPUT_TABLES["trades"].names)
+        self._insert(rows.withColumnRenamed("trade_ts", self.time_column), "trades")
+
+    def import_breach_log(self, log: DataFrame) -> None:
+        """Take over an existing log with its ids. Later entries are numbered on from there."""
+        self._append_once(log.select(INPUT_TABLES["breach_log"].names), "breach_log")
+        _, last_id = self._breach_id_range()
+        self._execute(f"ALTER TABLE breach_log ALTER COLUMN breach_id RESTART WITH {last_id + 1}")
+
+    def append_breaches(self, breaches: DataFrame) -> None:
+        """Add breaches to the log, all or none."""
+        self._append_once(breaches.select(BREACH.names), "breach_log")
 
-    def append_breach_log(self, log: DataFrame) -> None:
-        entries = log.select(INPUT_TABLES["breach_log"].names)
-        self._insert(entries.dropna(subset="trade_id"), "breach_log")
-        # Spark sends null text as a large object, which some databases refuse for a VARCHAR.
-        self._insert(entries.where(F.col("trade_id").isNull()).drop("trade_id"), "breach_log")
+    def append_report(self, report: DataFrame, day: date) -> None:
+        """Add one day's report, wholly or not at all.
+
+        Raises:
+            ConstraintViolation: if the day has a report already.
+        """
+        self._append_once(report.select(REPORT.names), "pnl_report", unless_any=_is_report_of(day))
 
     def read_trades(self, day: date) -> DataFrame:
         """One day's trades. Each connection fetches its own range of times."""
         midnight, step = datetime.combine(day, time()), timedelta(days=1)
         bounds = [midnight + step * part / self.connections for part in range(self.connections + 1)]
         ranges = [
-            f"trade_ts >= {{ts '{start}'}} AND trade_ts < {{ts '{end}'}}"
+            f"{self.time_column} >= {{ts '{start}'}} AND {self.time_column} < {{ts '{end}'}}"
             for start, end in pairwise(bounds)
         ]
         rows = self._reader().jdbc(self.url, "trades", predicates=ranges)
-        return with_trade_date(_once(rows, TRADE.names))
+        trades = _columns(rows.withColumnRenamed(self.time_column, "trade_ts"), TRADE.names)
+        return with_trade_date(trades.distinct())
 
     def read_breach_log(self) -> DataFrame:
         """The whole log. Each connection fetches its own range of ids."""
-        bounds = "(SELECT MIN(breach_id) AS low, MAX(breach_id) AS high FROM breach_log) AS bounds"
-        low, high = self._reader().jdbc(self.url, bounds).first()
         rows = self._reader().jdbc(
-            self.url, "breach_log", "breach_id", low or 0, high or 0, self.connections
+            self.url, "breach_log", "breach_id", *self._breach_id_range(), self.connections
         )
-        return _once(rows, INPUT_TABLES["breach_log"].names)
+        return _columns(rows, INPUT_TABLES["breach_log"].names)
 
     def read_report(self, day: date) -> DataFrame:
         rows = self._reader().jdbc(self.url, "pnl_report", predicates=[_is_report_of(day)])
-        return rows.select([F.col(name).alias(name) for name in _STORED_REPORT])
+        return _columns(rows, INPUT_TABLES["stored_reports"].names)
 
-    def append_report(self, report: DataFrame, day: date) -> None:
-        """Add one day's report, wholly or not at all.
+    def _breach_id_range(self) -> tuple[int, int]:
+        bounds = "(SELECT MIN(breach_id) AS low, MAX(breach_id) AS high FROM breach_log) AS bounds"
+        low, high = self._reader().jdbc(self.url, bounds).first()
+        return low or 0, high or 0
 
-        Spark commits task by task, and may repeat a task. So the rows go to a table of their own
-        first, and from there into the report table in one transaction.
+    def _append_once(self, rows: DataFrame, table: str, unless_any: str = "1 = 0") -> None:
+        """Add distinct ``rows`` in one transaction, unless a stored row meets ``unless_any``.
 
-        Raises:
-            ConstraintViolation: if the day has a report already.
+        Spark commits task by task, and may repeat a task. So the rows go to a table of their own
+        first. There a hash of each row's bytes tells repeats from rows that merely collate alike.
         """
-        if not self.read_report(day).isEmpty():
-            raise ConstraintViolation(f"the report of {day} is stored already")
-        staging, columns = f"staged_report_{uuid4().hex}", ", ".join(_STORED_REPORT)
-        self._execute(f"CREATE TABLE {staging} ({_REPORT_COLUMNS})")
+        staging, columns = f"staged_{uuid4().hex}", ", ".join(rows.columns)
+        self._execute(
+            f"CREATE TABLE {staging} AS SELECT {columns}, CAST('' AS CHAR(32)) AS row_hash "
+            f"FROM {table} WITH NO DATA"
+        )
         try:
-            self._insert(report.select(_STORED_REPORT), staging)
-            self._execute(
-                f"INSERT INTO pnl_report ({columns}) SELECT DISTINCT {columns} FROM {staging}"
-            )
+            self._insert(rows.withColumn("row_hash", row_id(*rows.columns)), staging)
+            with self._transaction() as connection:
+                statement = connection.createStatement()
+                if statement.executeQuery(f"SELECT 1 FROM {table} WHERE {unless_any}").next():
+                    raise ConstraintViolation(f"{table} already holds rows with {unless_any}")
+                statement.execute(
+                    f"INSERT INTO {table} ({columns}) SELECT {columns} "
+                    f"FROM (SELECT DISTINCT row_hash, {columns} FROM {staging}) AS staged"
+                )
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _insert(self, rows: DataFrame, table: str) -> None:
+        parts = [rows]
+        if "breach_id" in rows.columns:
+            # Spark sends null text as a large object, which some databases refuse for a VARCHAR.
+            no_trade = F.col("trade_id").isNull()
+            parts = [rows.where(~no_trade), rows.where(no_trade).drop("trade_id")]
+        for part in parts:
+            writer = part.write.options(**self.options, numPartitions=self.connections)
+            writer.jdbc(self.url, table, mode="append")
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(**self.options)
 
-    def _insert(self, rows: DataFrame, table: str) -> None:
-        writer = rows.write.options(**self.options, numPartitions=self.connections)
-        writer.jdbc(self.url, table, mode="append")
-
     def _execute(self, statement: str) -> None:
         with self._transaction() as connection:
             connection.createStatement().execute(statement)
 
     @contextmanager
-    def _transaction(self) -> Iterator:
+    def _transaction(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.options.items():
@@ -164,6 +210,7 @@ class Database:
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         connection.setAutoCommit(False)
         try:
+            connection.setTransactionIsolation(java.sql.Connection.TRANSACTION_SERIALIZABLE)
             yield connection
             connection.commit()
         finally:
@@ -175,9 +222,9 @@ def _is_report_of(day: date) -> str:
     return f"report_date = {{d '{day}'}}"
 
 
-def _once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each row once, even if a task that was repeated after a failure inserted it twice."""
-    return rows.select([F.col(name).alias(name) for name in columns]).distinct()
+def _columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns, in lower case however the database spells them."""
+    return rows.select([F.col(name).alias(name) for name in names])
 
 
 @contextmanager
@@ -189,11 +236,14 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"executors cannot reach an embedded database: set {URL_SETTING}")
     path = scratch_folder(spark, "database").path.removeprefix("file:")
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-    database = Database(spark, f"jdbc:derby:{path}/data;create=true")
+    settings = {**_SCRATCH_DERBY_SETTINGS, "derby.stream.error.file": f"{path}/derby.log"}
+    for name, value in settings.items():
+        spark._jvm.System.setProperty(name, value)
     try:
-        yield database
+        yield Database(spark, f"jdbc:derby:{path}/data;create=true")
     finally:
         # Derby reports even an orderly shutdown as an exception.
         with suppress(Py4JJavaError):
             spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:{path}/data;shutdown=true")
+        for name in settings:
+            spark._jvm.System.clearProperty(name)

@@ -5,12 +5,13 @@ stale ones, a stop in the middle of the commit can lose a day, and an append tha
 a stop doubles its rows. So each change is written to a hidden folder, checked there, and only then
 moved into place. The result is an ordinary partitioned table that any Parquet reader understands.
 
-A table takes one writer at a time.
+A table takes one writer at a time, and readers should not run while a change is being published.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +45,23 @@ class DayTable:
             self._publish(change_id)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        rows = self._scan(self.folder)
-        return rows if days is None else rows.where(F.col(self.day_column).isin(list(days)))
+        """The rows as they stand now, of all days or of some. Other days are not even listed."""
+        if days is None:
+            return self._scan(self.folder)
+        stored = self._folder_names(days).intersection(self.folder.names())
+        if not stored:
+            return self.folder.spark.createDataFrame([], self.schema).where(F.lit(False))
+        return self._scan(self.folder, sorted(stored))
 
     def days(self) -> list[date]:
         """The days that hold rows, found without reading any."""
         values = (name.partition("=")[2] for name in self.folder.names())
         return [date.fromisoformat(value) for value in values if value != _UNDATED]
 
+    def unchecked(self) -> Self:
+        """The same table, for writing rows that have passed its constraints before."""
+        return replace(self, constraints=None)
+
     def has_change(self, change_id: str) -> bool:
         return (self.folder / "_applied" / change_id).exists()
 
@@ -67,28 +77,39 @@ class DayTable:
             change_id: names the change. If the table has had it before, nothing is added.
             audit: sees the rows as written but not yet visible, and raises to refuse them.
         """
-        self.prepare()
-        if change_id and self.has_change(change_id):
+        if self._has_had(change_id):
             return
         staged = self._stage(rows)
         if audit:
             audit(self._scan(staged))
         self._commit(staged, change_id or staged.name)
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: Iterable[date] = (), change_id: str | None = None
+    ) -> None:
         """Make ``rows`` the only content of their days, and empty any other of ``days``.
 
         The former rows are not deleted: they are kept under ``_applied``, as an audit trail.
         """
-        self.prepare()
+        if self._has_had(change_id):
+            return
         staged = self._stage(rows)
-        replaced = {f"{self.day_column}={day}" for day in days}.union(staged.names())
+        replaced = self._folder_names(days).union(staged.names())
         for day in replaced.intersection(self.folder.names()):
             (staged / "_to_retire" / day).create()
-        self._commit(staged, staged.name)
+        self._commit(staged, change_id or staged.name)
+
+    def _has_had(self, change_id: str | None) -> bool:
+        self.prepare()
+        return change_id is not None and self.has_change(change_id)
+
+    def _folder_names(self, days: Iterable[date]) -> set[str]:
+        return {f"{self.day_column}={day}" for day in days}
 
-    def _scan(self, folder: Location) -> DataFrame:
-        return folder.spark.read.schema(self.schema).parquet(folder.path).select(self.schema.names)
+    def _scan(self, folder: Location, day_folders: Sequence[str] = ()) -> DataFrame:
+        paths = [(folder / name).pattern for name in day_folders] or [folder.pattern]
+        reader = folder.spark.read.schema(self.schema).option("basePath", folder.path)
+        return reader.parquet(*paths).select(self.schema.names)
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         """Gather each day into few files, while a large day is still written by many tasks."""

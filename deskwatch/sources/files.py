@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach."""
 
+import re
 from collections.abc import Callable
 from typing import Self
 from uuid import uuid4
@@ -14,8 +15,8 @@ class Location:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def __truediv__(self, name: str) -> Self:
-        return type(self)(self.spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
 
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
@@ -25,9 +26,14 @@ class Location:
         return self.path.rpartition("/")[2]
 
     @property
-    def parent(self) -> Self:
+    def pattern(self) -> str:
+        """The path as Spark's readers need it, who would take brackets and stars for wildcards."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+
+    @property
+    def parent(self) -> "Location":
         file_system, path = self._resolve()
-        return type(self)(self.spark, file_system.makeQualified(path).getParent().toString())
+        return Location(self.spark, file_system.makeQualified(path).getParent().toString())
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/")
@@ -44,13 +50,6 @@ class Location:
             raise OSError(f"cannot create {self.path}")
         return self
 
-    def new_temporary_folder(self, label: str) -> Self:
-        """Make a folder with a new name inside this one. It goes when the application ends."""
-        folder = (self / f"{label}-{uuid4().hex}").create()
-        file_system, path = folder._resolve()
-        file_system.deleteOnExit(path)
-        return folder
-
     def names(self) -> list[str]:
         """What lies in this folder, sorted, apart from the entries that Spark treats as hidden."""
         file_system, path = self._resolve()
@@ -59,18 +58,18 @@ class Location:
         names = (entry.getPath().getName() for entry in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def move_to(self, target: Self) -> None:
+    def move_to(self, target: "Location") -> None:
         """Rename to ``target``, which must not exist but whose parent must."""
         file_system, path = self._resolve()
         _, target_path = target._resolve()
         if file_system.exists(target_path) or not file_system.rename(path, target_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def new_staging_path(self) -> Self:
+    def new_staging_path(self) -> "Location":
         """An unused path inside this folder that readers of the folder do not see."""
         return self / "_staging" / uuid4().hex
 
-    def supersede(self, target: Self) -> None:
+    def supersede(self, target: "Location") -> None:
         """Move into the place of ``target``. What was there is kept under ``_superseded``."""
         if target.exists():
             archive = (target.parent / "_superseded" / uuid4().hex).create()
@@ -82,3 +81,21 @@ class Location:
         staged = self.parent.new_staging_path()
         write(staged.path)
         staged.supersede(self)
+
+
+class TemporaryFolder(Location):
+    """A folder made under a new name inside ``parent``. It goes when the application ends.
+
+    Such folders are the only thing that the library ever deletes.
+    """
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex}")
+        file_system, path = self.create()._resolve()
+        file_system.deleteOnExit(path)
+
+    def discard(self) -> None:
+        """Delete the folder now."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

@@ -1,13 +1,18 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskwatch.sources.files import Location
+from deskwatch.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("folders_in_scope")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,8 +26,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A new, empty folder that all executors can reach and that lasts as long as the session."""
-    return Location(spark, _shared_folder(spark)).new_temporary_folder(label)
+    """A new, empty folder that all executors can reach.
+
+    It lasts until the application ends or, inside a ``scratch_scope``, until that does.
+    """
+    folder = TemporaryFolder(Location(spark, _shared_folder(spark)), label)
+    _folders_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch space that a step of a long job takes, as soon as the step is done."""
+    folders = []
+    outer = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,4 +57,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     table = scratch_folder(spark, "table") / "rows"
     rows.write.parquet(table.path)
-    return spark.read.schema(rows.schema).parquet(table.path)
+    return spark.read.schema(rows.schema).parquet(table.pattern)

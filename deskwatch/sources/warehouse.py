@@ -12,7 +12,6 @@ from deskwatch.schemas import (
     FLAG,
     INPUT_TABLES,
     LONG,
-    MAX_BREACH_TYPE_LENGTH,
     MAX_NAME_LENGTH,
     REPORT,
     REPORT_KEY,
@@ -26,24 +25,17 @@ from deskwatch.sources.constraints import Constraints
 from deskwatch.sources.day_table import DayTable
 from deskwatch.sources.files import Location
 
-_NAME_LENGTHS = dict.fromkeys(["trade_id", "symbol", "trader_id"], MAX_NAME_LENGTH)
-
-TRADE_CONSTRAINTS = Constraints(
-    unique=["trade_id"],
-    required=TRADE.names,
-    max_lengths=_NAME_LENGTHS,
+TRADE_KEY_CONSTRAINTS = Constraints(unique=["trade_id"], required=TRADE.names)
+TRADE_CONSTRAINTS = replace(
+    TRADE_KEY_CONSTRAINTS,
+    max_lengths=dict.fromkeys(["trade_id", "symbol", "trader_id"], MAX_NAME_LENGTH),
     allowed={"trade_type": SIDES},
 )
+# Breaches and reports take their names from trades, so their lengths need no second check.
 BREACH_CONSTRAINTS = Constraints(
-    unique=["breach_id"],
-    required=["breach_id", "symbol", "trader_id", "breach_type"],
-    max_lengths={**_NAME_LENGTHS, "breach_type": MAX_BREACH_TYPE_LENGTH},
-)
-REPORT_CONSTRAINTS = Constraints(
-    unique=REPORT_KEY,
-    required=["report_id", *REPORT_KEY],
-    max_lengths=dict.fromkeys(["symbol", "trader_id"], MAX_NAME_LENGTH),
+    unique=["breach_id"], required=["breach_id", "symbol", "trader_id", "breach_type"]
 )
+REPORT_CONSTRAINTS = Constraints(unique=REPORT_KEY, required=["report_id", *REPORT_KEY])
 
 STORED_TRADE = record(TRADE, created_at=TIME, source=TEXT, amended=FLAG, trade_date=DATE)
 LOG_ENTRY = record(DATED_BREACH, breach_id=TEXT, flagged_at=TIME, run_id=TEXT, imported_id=LONG)
@@ -61,6 +53,10 @@ _IMPORT = "import"
 class Warehouse:
     """The tables that the batch jobs maintain.
 
+    Args:
+        strict: whether typed trades are also refused for an unknown side or an overlong name.
+            Missing fields and repeated keys are refused either way.
+
     Attributes:
         trades: executed trades, each with the ``source`` it was loaded from.
         breach_log: breaches, filed under their trade's day. ``imported_id`` is the number that an
@@ -71,10 +67,11 @@ class Warehouse:
         exports: the folder of daily CSV reports.
     """
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, strict: bool = True):
+        trade_constraints = TRADE_CONSTRAINTS if strict else TRADE_KEY_CONSTRAINTS
         self.root = root
         self.spark = root.spark
-        self.trades = DayTable(root / "trades", STORED_TRADE, "trade_date", TRADE_CONSTRAINTS)
+        self.trades = DayTable(root / "trades", STORED_TRADE, "trade_date", trade_constraints)
         self.breach_log = DayTable(root / "breach_log", LOG_ENTRY, "trade_date", BREACH_CONSTRAINTS)
         self.reports = DayTable(
             root / "pnl_report", STORED_REPORT, "report_date", REPORT_CONSTRAINTS
@@ -108,7 +105,7 @@ class Warehouse:
     def import_trades(self, trades: DataFrame) -> None:
         """Take over, once, an existing trade table."""
         rows = trades.withColumns({"source": F.lit(_IMPORT), "amended": F.lit(False)})
-        _import(self.trades, rows)
+        self.trades.unchecked().append(rows, _IMPORT)
 
     def import_breach_log(self, log: DataFrame, trades: DataFrame) -> None:
         """Take over, once, an existing log. Entries that name no known trade get no day."""
@@ -117,14 +114,9 @@ class Warehouse:
             .withColumnRenamed("breach_id", "imported_id")
             .withColumns({"breach_id": row_id("imported_id"), "run_id": F.lit(_IMPORT)})
         )
-        _import(self.breach_log, rows)
+        self.breach_log.unchecked().append(rows, _IMPORT)
 
     def import_reports(self, reports: DataFrame) -> None:
         """Take over, once, an existing report table."""
         rows = reports.withColumn("report_id", row_id(*REPORT_KEY))
-        _import(self.reports, rows)
-
-
-def _import(table: DayTable, rows: DataFrame) -> None:
-    """Imported rows have been stored under constraints before, and are taken as they are."""
-    replace(table, constraints=None).append(rows, change_id=_IMPORT)
+        self.reports.unchecked().append(rows, _IMPORT)

@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep tables current as trades arrive."""
+"""Structured Streaming jobs that keep tables current as trades arrive.
+
+A trade counts however late it comes, so no watermark could ever close a day, and Spark's state
+store would grow for good. The jobs therefore keep what they know in tables partitioned by day. A
+batch reads only the days it touches, old days cost nothing, and a lost executor loses no state.
+"""

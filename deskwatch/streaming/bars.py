@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.functions.clock import HOUR, MINUTE, day_of, floor_time, micros_between
+from deskwatch.functions.clock import HOUR, MINUTE, floor_time, micros_between
 from deskwatch.schemas import DATE, INPUT_TABLES, LONG, PRICE, TEXT, TIME, TIME_ORDER, record
 from deskwatch.sources.files import Location
+from deskwatch.sources.inputs import with_trade_date
 from deskwatch.streaming.job import StreamJob
 from deskwatch.streaming.tables import AppendTable, UpsertTable
 
-_BAR_KEY = ["bar_date", "symbol", "bar_start"]
+_BAR_KEY = ["trade_date", "symbol", "bar_start"]
 _TICK = record(trade_ts=TIME, trade_id=TEXT, price=PRICE)
 _BAR = record(
-    bar_date=DATE,
+    trade_date=DATE,
     symbol=TEXT,
     bar_start=TIME,
     open=_TICK,
@@ -28,31 +29,33 @@ class SymbolBars(StreamJob):
     """Keeps a table of bars ``width`` microseconds wide, and sets trades aside that come too late.
 
     A trade is too late if it was stored more than ``max_delay`` after its execution. Unlike a
-    watermark, that test does not depend on what else has arrived, so neither do the bars. Each batch
-    is merged into the stored bars that it touches, and the job keeps no other state.
+    watermark, that test does not depend on what else has arrived, so neither do the bars.
     """
 
     def __init__(self, folder: Location, width: int = 5 * MINUTE, max_delay: int = HOUR):
         super().__init__(folder)
         self.width = width
         self.max_delay = max_delay
-        self.bars = UpsertTable(folder / "bars", _BAR, _BAR_KEY)
-        self.too_late = AppendTable(folder / "too_late", INPUT_TABLES["trades"])
+        self.bars = UpsertTable(folder / "bars", _BAR, "trade_date", _BAR_KEY)
+        late_trade = record(INPUT_TABLES["trades"], trade_date=DATE)
+        self.too_late = AppendTable(folder / "too_late", late_trade, "trade_date")
+
+    def transform(self, trades: DataFrame) -> DataFrame:
+        return with_trade_date(trades)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         delay = micros_between("trade_ts", "created_at")
         on_time = delay.isNull() | (delay <= self.max_delay)
-        self.too_late.write(batch.where(~on_time), batch_id)
+        self.too_late.append(batch.where(~on_time), batch_id)
 
         priced = (F.col("price") > 0) & (F.col("quantity") > 0)
         fresh = self._single_trade_bars(batch.where(on_time & priced))
-        stored = self.bars.lookup(fresh, batch_id, "bar_date")
-        self.bars.upsert(_merge_bars(stored.unionByName(fresh)), batch_id)
+        self.bars.upsert(self.bars.added_up(fresh, batch_id, _merge_bars), batch_id)
 
     def _single_trade_bars(self, trades: DataFrame) -> DataFrame:
         tick = F.struct(*TIME_ORDER, "price")
         return trades.select(
-            day_of("trade_ts").alias("bar_date"),
+            "trade_date",
             "symbol",
             floor_time("trade_ts", self.width).alias("bar_start"),
             tick.alias("open"),

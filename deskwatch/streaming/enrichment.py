@@ -1,19 +1,20 @@
 """Joining the stream of logged breaches to the stream of trades."""
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deskwatch.functions.clock import DAY, day_of, micros_between
 from deskwatch.operators.calendar import days_in
-from deskwatch.schemas import LONG, MONEY, TEXT, TIME, record
+from deskwatch.schemas import DATE, LONG, MONEY, TEXT, TIME, record
 from deskwatch.sources.files import Location
+from deskwatch.sources.inputs import with_trade_date
 from deskwatch.streaming.job import StreamJob
 from deskwatch.streaming.tables import AppendTable
 
 _ALERT = record(breach_id=LONG, breach_type=TEXT, flagged_at=TIME)
 _TRADE = record(trade_id=TEXT, trader_id=TEXT, symbol=TEXT, trade_value=MONEY, trade_ts=TIME)
+_MATCH = record(_ALERT, _TRADE)
 
 
 class BreachEnrichment(StreamJob):
@@ -21,42 +22,43 @@ class BreachEnrichment(StreamJob):
 
     Either side may come first, by any margin, so neither can be forgotten. A stream-to-stream join
     would hold every trade in the executors' state for good. Here both sides rest in tables, and a
-    batch reads only the range of times in which its rows can find a partner.
+    batch reads only the days on which its rows can find a partner.
     """
 
     def __init__(self, folder: Location, max_days: int = 7):
         super().__init__(folder)
         self.max_days = max_days
-        self.entries = AppendTable(folder / "entries", record(_ALERT, trade_id=TEXT))
-        self.trades = AppendTable(folder / "trades", _TRADE)
-        self.matches = AppendTable(folder / "matches", record(_ALERT, _TRADE))
+        entry = record(_ALERT, trade_id=TEXT, flag_date=DATE)
+        self.entries = AppendTable(folder / "entries", entry, "flag_date")
+        self.trades = AppendTable(folder / "trades", record(_TRADE, trade_date=DATE), "trade_date")
+        self.matches = AppendTable(folder / "matches", record(_MATCH, flag_date=DATE), "flag_date")
 
     def transform(self, log: DataFrame, trades: DataFrame) -> DataFrame:
-        entries = log.select(self.entries.schema.names).dropna(subset=["trade_id", "flagged_at"])
-        return entries.unionByName(trades.select(_TRADE.names), allowMissingColumns=True)
+        entries = log.dropna(subset=["trade_id", "flagged_at"])
+        entries = entries.withColumn("flag_date", day_of("flagged_at")).select(self.entries.columns)
+        trades = with_trade_date(trades).select(self.trades.columns)
+        return entries.unionByName(trades, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_entry = F.col("flagged_at").isNotNull()
-        self.entries.write(batch.where(is_entry), batch_id)
-        self.trades.write(batch.where(~is_entry), batch_id)
-        new_entries, new_trades = self.entries.read_batch(batch_id), self.trades.read_batch(batch_id)
+        new_entries = batch.dropna(subset="flag_date").select(self.entries.columns)
+        new_trades = batch.dropna(subset="trade_date").select(self.trades.columns)
+        self.entries.append(new_entries, batch_id)
+        self.trades.append(new_trades, batch_id)
+
+        flagged, traded = days_in(new_entries, "flag_date"), days_in(new_trades)
+        trade_days = [day for day in self.trades.stored.days() if self._in_reach([day], flagged)]
+        flag_days = [day for day in self.entries.stored.days() if self._in_reach(traded, [day])]
 
         # Each pair is found once: in the batch that brings the later of its two rows.
-        trades = self.trades.read(before=batch_id + 1)
-        trades = self._near(trades, "trade_ts", new_entries, "flagged_at")
-        entries = self.entries.read(before=batch_id)
-        entries = self._near(entries, "flagged_at", new_trades, "trade_ts")
-        pairs = new_entries.join(trades, "trade_id").unionByName(entries.join(new_trades, "trade_id"))
+        pairs = new_entries.join(self.trades.before(batch_id + 1, trade_days), "trade_id")
+        awaited = self.entries.before(batch_id, flag_days).join(new_trades, "trade_id")
         in_time = micros_between("trade_ts", "flagged_at").between(0, self.max_days * DAY)
-        self.matches.write(pairs.where(in_time), batch_id)
+        self.matches.append(pairs.unionByName(awaited).where(in_time), batch_id)
 
-    def _near(self, stored: DataFrame, time: str, arrived: DataFrame, arrived_time: str) -> DataFrame:
-        """The stored rows within ``max_days`` of the span of days that has arrived."""
-        days = days_in(arrived.select(day_of(arrived_time).alias("day")), "day")
-        if not days:
-            return stored.where(F.lit(False))
-        margin = timedelta(days=self.max_days)
-        return stored.where(day_of(time).between(days[0] - margin, days[-1] + margin))
+    def _in_reach(self, trade_days: list[date], flag_days: list[date]) -> bool:
+        """Whether an entry of one of ``flag_days`` can match a trade of one of ``trade_days``."""
+        delays = ((flagged - traded).days for traded in trade_days for flagged in flag_days)
+        return any(0 <= delay <= self.max_days for delay in delays)
 
     def result(self) -> DataFrame:
-        return self.matches.rows()
+        return self.matches.rows().select(_MATCH.names)

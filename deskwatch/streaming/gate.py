@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 
 from deskwatch.functions.clock import arrival_time
 from deskwatch.limits import DEFAULT_LIMITS, Limits
+from deskwatch.operators.calendar import days_in
 from deskwatch.operators.gate import DECISION, GATE_RECORD, gate
+from deskwatch.operators.joins import with_keys_of
 from deskwatch.schemas import TRADER_DAY
 from deskwatch.sources.files import Location
 from deskwatch.sources.inputs import with_trade_date
 from deskwatch.streaming.job import StreamJob
-from deskwatch.streaming.tables import AppendTable, matching
+from deskwatch.streaming.tables import AppendTable
 
 
 class PreTradeDecisions(StreamJob):
@@ -22,14 +24,14 @@ class PreTradeDecisions(StreamJob):
     def __init__(self, folder: Location, limits: Limits = DEFAULT_LIMITS):
         super().__init__(folder)
         self.limits = limits
-        self.decisions = AppendTable(folder / "decisions", GATE_RECORD)
+        self.decisions = AppendTable(folder / "decisions", GATE_RECORD, "trade_date")
 
     def transform(self, trades: DataFrame) -> DataFrame:
         return with_trade_date(trades)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = matching(self.decisions.read(before=batch_id), batch, TRADER_DAY, "trade_date")
-        self.decisions.write(gate(batch, self.limits, arrival_time(), earlier), batch_id)
+        earlier = with_keys_of(self.decisions.before(batch_id, days_in(batch)), batch, TRADER_DAY)
+        self.decisions.append(gate(batch, self.limits, arrival_time(), earlier), batch_id)
 
     def result(self) -> DataFrame:
         return self.decisions.rows().select(DECISION.names)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskwatch.functions.clock import day_of
 from deskwatch.operators.feed import judge_messages, typed_trades
-from deskwatch.schemas import INPUT_TABLES, LONG, TEXT, TRADE, record
+from deskwatch.schemas import DATE, INPUT_TABLES, LONG, TEXT, TRADE, record
 from deskwatch.sources.files import Location
 from deskwatch.streaming.job import StreamJob, cached
 from deskwatch.streaming.tables import UpsertTable
@@ -21,18 +22,20 @@ class TradeIngest(StreamJob):
         super().__init__(folder)
         self.trades = UpsertTable(
             folder / "trades",
-            record(TRADE, message_id=LONG),
+            record(TRADE, message_id=LONG, trade_date=DATE),
+            "trade_date",
             key=["trade_id"],
             precedence=lambda: F.bitwise_not("message_id"),
         )
         self.quarantine = UpsertTable(
             folder / "quarantine",
-            record(INPUT_TABLES["trade_messages"], reasons=TEXT),
+            record(INPUT_TABLES["trade_messages"], reasons=TEXT, received_date=DATE),
+            "received_date",
             key=["message_id"],
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return judge_messages(messages)
+        return judge_messages(messages).withColumn("received_date", day_of("received_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_valid = F.col("reasons") == ""
@@ -41,4 +44,4 @@ class TradeIngest(StreamJob):
             self.quarantine.upsert(batch.where(~is_valid), batch_id)
 
     def result(self) -> DataFrame:
-        return self.trades.rows()
+        return self.trades.rows().drop("trade_date")

@@ -8,18 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from deskwatch.sources.files import Location
+from deskwatch.sources.scratch import scratch_scope
+from deskwatch.streaming.tables import AppendTable
 
 
 class StreamJob(ABC):
-    """A streaming job that keeps its tables and its checkpoint under one folder."""
+    """A streaming job that keeps its tables and its checkpoint under one folder.
 
-    output_mode = "append"
+    Attributes:
+        compact_every: after how many batches their small files and superseded rows are merged.
+    """
+
+    compact_every = 100
 
     def __init__(self, folder: Location):
         self.folder = folder
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The part of the job that Spark runs incrementally. By default, nothing."""
+        """The steps that need nothing but the arriving rows. By default, none."""
         (stream,) = streams
         return stream
 
@@ -31,13 +37,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
+    @property
+    def tables(self) -> list[AppendTable]:
+        return [table for table in vars(self).values() if isinstance(table, AppendTable)]
+
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job, or resume it. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+        for table in self.tables:
+            table.stored.prepare()
         writer = (
             self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(self.store)
+            .writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
+            .foreachBatch(self._process)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -45,6 +56,14 @@ class StreamJob(ABC):
         """Work off what has arrived so far, then stop."""
         self.start(*streams, availableNow=True).awaitTermination()
 
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        # Earlier batches are committed by now and never repeated, so their rows may be merged.
+        if batch_id and batch_id % self.compact_every == 0:
+            for table in self.tables:
+                table.compact(range(batch_id - self.compact_every, batch_id))
+        with scratch_scope():
+            self.store(batch, batch_id)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskwatch.operators.corrections import (
+    RECENCY,
     is_newer_than,
     latest_corrections,
     recency_of,
@@ -14,30 +15,27 @@ from deskwatch.operators.pnl import add_up_pnl, daily_pnl, pnl_entries
 from deskwatch.schemas import DATE, FLAG, LONG, PNL, REPORT_KEY, TIME, TRADE, record
 from deskwatch.sources.files import Location
 from deskwatch.sources.inputs import with_trade_date
-from deskwatch.streaming.job import StreamJob, cached
+from deskwatch.sources.scratch import materialize
+from deskwatch.streaming.job import StreamJob
 from deskwatch.streaming.tables import UpsertTable
 
 _OPENING_BATCH = -1
 _TRADE_VERSION = record(TRADE, trade_date=DATE, cancelled=FLAG)
+_VERSION_KEY = ["booked_date", "trade_id"]
 
 
 class LivePnl(StreamJob):
-    """Keeps the daily PnL table current. However late a trade is, it counts.
-
-    Spark's state holds one small row per day, trader and symbol.
-    """
-
-    output_mode = "update"
+    """Keeps the daily PnL table current. However late a trade is, it counts."""
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self.pnl = UpsertTable(folder / "pnl", PNL, REPORT_KEY)
+        self.pnl = UpsertTable(folder / "pnl", PNL, "report_date", REPORT_KEY)
 
     def transform(self, trades: DataFrame) -> DataFrame:
-        return daily_pnl(with_trade_date(trades))
+        return pnl_entries(with_trade_date(trades))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.pnl.upsert(batch, batch_id)
+        self.pnl.upsert(self.pnl.added_up(batch, batch_id, add_up_pnl), batch_id)
 
     def result(self) -> DataFrame:
         return self.pnl.rows()
@@ -47,50 +45,52 @@ class CorrectedPnl(StreamJob):
     """Keeps trades and their daily PnL right under a stream of amendments and cancellations.
 
     The ``booked`` trades stay as they are, and the current versions of corrected trades lie over
-    them. PnL moves by the difference between a trade's former version and its new one.
+    them. PnL moves by the difference between a trade's former version and its new one. Corrections
+    do not say on which day their trade was booked, so each batch scans the booked trades once.
     """
 
     def __init__(self, folder: Location, booked: DataFrame):
         super().__init__(folder)
         self.booked = booked.select(*TRADE.names, "trade_date")
-        self.versions = UpsertTable(
-            folder / "corrected_trades",
-            record(_TRADE_VERSION, corrected_at=TIME, correction_id=LONG),
-            key=["trade_id"],
-        )
-        self.pnl = UpsertTable(folder / "pnl", PNL, REPORT_KEY)
+        version = record(_TRADE_VERSION, booked_date=DATE, corrected_at=TIME, correction_id=LONG)
+        self.versions = UpsertTable(folder / "versions", version, "booked_date", _VERSION_KEY)
+        self.pnl = UpsertTable(folder / "pnl", PNL, "report_date", REPORT_KEY)
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        if not self.pnl.has_batch(_OPENING_BATCH):
-            self.pnl.upsert(daily_pnl(self.booked), _OPENING_BATCH)
+        self.pnl.upsert(daily_pnl(self.booked), _OPENING_BATCH)
         return super().start(*streams, **trigger)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._changes(batch, batch_id)) as changes:
-            self.versions.upsert(changes, batch_id)
-            in_force = ~F.col("cancelled")
-            entries = pnl_entries(changes.where(in_force)).unionByName(
-                pnl_entries(changes.select("former.*").where(in_force), sign=-1)
-            )
-            stored = self.pnl.lookup(entries, batch_id, "report_date").select(entries.columns)
-            with cached(add_up_pnl(stored.unionByName(entries))) as rows:
-                is_empty = F.col("trade_count") == 0
-                self.pnl.upsert(rows.where(~is_empty), batch_id, remove=rows.where(is_empty))
+        changes = materialize(self._changes(batch, batch_id))
+        self.versions.upsert(changes, batch_id)
+        in_force = ~F.col("cancelled")
+        entries = pnl_entries(changes.where(in_force)).unionByName(
+            pnl_entries(changes.select("former.*").where(in_force), sign=-1)
+        )
+        rows = self.pnl.added_up(entries, batch_id, add_up_pnl)
+        is_empty = F.col("trade_count") == 0
+        self.pnl.append(rows.withColumn("removed", is_empty), batch_id)
 
     def _changes(self, corrections: DataFrame, batch_id: int) -> DataFrame:
         """The new version of each trade that the batch changes, with its ``former`` one."""
-        applied = self.versions.lookup(corrections, batch_id)
-        applied = applied.select("trade_id", F.struct("*").alias("applied"))
+        # Stored first, so that Spark sees how few they are and need not shuffle the booked trades.
+        latest = materialize(latest_corrections(corrections))
+        named = materialize(self.booked.join(latest, "trade_id"))
+        named = named.withColumn("booked_date", F.col("trade_date"))
+        applied = self.versions.lookup(named, batch_id).select(
+            "trade_id",
+            F.struct(*RECENCY).alias("applied"),
+            F.struct(*_TRADE_VERSION.names).alias("version"),
+        )
         as_booked = F.struct(*self.booked.columns, F.lit(False).alias("cancelled"))
-        as_applied = F.col("applied").dropFields("corrected_at", "correction_id")
         due = (
-            self.booked.join(latest_corrections(corrections), "trade_id")
-            .join(applied, "trade_id", "left")
+            named.join(applied, "trade_id", "left")
             .where(is_newer_than("applied"))
-            .withColumn("former", F.coalesce(as_applied, as_booked))
+            .withColumn("former", F.coalesce("version", as_booked))
+        )
+        return with_correction_applied(due).select(
+            *_TRADE_VERSION.names, "booked_date", *recency_of("correction"), "former"
         )
-        changed = with_correction_applied(due)
-        return changed.select(*_TRADE_VERSION.names, *recency_of("correction"), "former")
 
     def trades(self) -> DataFrame:
         """All trades as they stand after the corrections so far."""

@@ -1,25 +1,38 @@
 """The risk rules, applied to trades as they arrive. However late a trade is, it counts."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.limits import DEFAULT_LIMITS, EXPOSURE_CAP, POSITION_LIMIT, RULES, Limits
-from deskwatch.operators.management import with_desk
-from deskwatch.operators.rules import (
-    breach_subject,
-    find_breaches,
-    is_breach,
-    limit_of_rule,
-    position_measures,
+from deskwatch.functions.clock import add_micros, micros
+from deskwatch.limits import (
+    DEFAULT_LIMITS,
+    EXPOSURE_CAP,
+    POSITION_LIMIT,
+    RULES,
+    TRADE_FREQUENCY,
+    Limits,
 )
-from deskwatch.schemas import DATE, DATED_BREACH, POSITION_KEY, TEXT, TRADE, TRADER_DAY, record
+from deskwatch.operators import rules
+from deskwatch.operators.calendar import days_in
+from deskwatch.operators.desks import with_desk
+from deskwatch.operators.joins import reshuffled
+from deskwatch.operators.trailing import CLOCK
+from deskwatch.schemas import DATE, DATED_BREACH, LONG, POSITION_KEY, TEXT, TIME, TRADER_DAY, record
 from deskwatch.sources.files import Location
 from deskwatch.sources.inputs import with_trade_date
 from deskwatch.streaming.job import StreamJob
-from deskwatch.streaming.tables import AppendTable, UpsertTable, matching
+from deskwatch.streaming.tables import AppendTable, UpsertTable
+
+_KEY_FIELDS = record(trade_date=DATE, trader_id=TEXT, symbol=TEXT)
+_MOMENT = record(trade_ts=TIME, trade_id=TEXT)
+_POSITION = record(
+    _KEY_FIELDS, bought_quantity=LONG, sold_quantity=LONG, net_position=LONG, last_trade=_MOMENT
+)
+_LOG_KEY = [*TRADER_DAY, "breach_type", "subject"]
 
 
 class ExposureAlerts(StreamJob):
@@ -29,85 +42,90 @@ class ExposureAlerts(StreamJob):
         super().__init__(folder)
         self.traders = traders
         self.limits = limits
-        self.alerts = AppendTable(folder / "alerts", record(DATED_BREACH, desk=TEXT))
+        self.alerts = AppendTable(folder / "alerts", record(DATED_BREACH, desk=TEXT), "trade_date")
 
     def transform(self, trades: DataFrame) -> DataFrame:
-        breaches = find_breaches(with_trade_date(trades), self.limits, [EXPOSURE_CAP])
+        breaches = rules.find_breaches(with_trade_date(trades), self.limits, [EXPOSURE_CAP])
         return with_desk(breaches, self.traders)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.write(batch, batch_id)
+        self.alerts.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.rows()
 
 
-class PositionMonitor(StreamJob):
-    """Keeps a table of the positions over the limit, and withdraws those that are unwound.
-
-    Spark's state holds one small row per day, trader and symbol.
-    """
-
-    output_mode = "update"
-
-    def __init__(self, folder: Location, limits: Limits = DEFAULT_LIMITS):
-        super().__init__(folder)
-        self.limits = limits
-        self.positions = UpsertTable(folder / "positions", DATED_BREACH, POSITION_KEY)
-        self.breaches = UpsertTable(folder / "open_breaches", DATED_BREACH, POSITION_KEY)
-
-    def transform(self, trades: DataFrame) -> DataFrame:
-        positions = position_measures(with_trade_date(trades))
-        return positions.withColumn("threshold", limit_of_rule(self.limits))
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.positions.upsert(batch, batch_id)
-        changed = self.positions.read_batch(batch_id)
-        unwound = self.breaches.lookup(changed.where(~is_breach()), batch_id, "trade_date")
-        self.breaches.upsert(changed.where(is_breach()), batch_id, remove=unwound)
-
-    def result(self) -> DataFrame:
-        return self.breaches.rows()
-
-
 class LiveBreachLog(StreamJob):
     """Keeps a log that, after every batch, holds exactly the breaches of the trades so far.
 
-    A late trade can move a frequency peak to anywhere in its day, so judging it takes all times of
-    that trader's day. In Spark's state these would make one unbounded value in one task. They are
-    kept in a table instead, and the days of traders that a batch touches are judged afresh.
+    A position breach is withdrawn when the position is unwound, and a frequency breach moves when
+    its peak does. Each batch judges only what its trades can have changed.
+
+    Args:
+        watched: the rules to apply.
     """
 
     def __init__(
-        self, folder: Location, limits: Limits = DEFAULT_LIMITS, rules: Sequence[str] = RULES
+        self, folder: Location, limits: Limits = DEFAULT_LIMITS, watched: Sequence[str] = RULES
     ):
         super().__init__(folder)
         self.limits = limits
-        self.rules = rules
-        self.trades = AppendTable(folder / "trades", record(TRADE, trade_date=DATE))
-        self.log = UpsertTable(
-            folder / "breach_log",
-            record(DATED_BREACH, subject=TEXT),
-            key=[*TRADER_DAY, "breach_type", "subject"],
-        )
+        self.watched = watched
+        self.positions = UpsertTable(folder / "positions", _POSITION, "trade_date", POSITION_KEY)
+        self.times = AppendTable(folder / "times", record(_KEY_FIELDS, _MOMENT), "trade_date")
+        entry = record(DATED_BREACH, trade_ts=TIME, subject=TEXT)
+        self.log = UpsertTable(folder / "breach_log", entry, "trade_date", _LOG_KEY)
+
+    def transform(self, trades: DataFrame) -> DataFrame:
+        return with_trade_date(trades.drop("price", "created_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.trades.write(with_trade_date(batch), batch_id)
-        arrived = self.trades.read_batch(batch_id)
-        earlier = matching(self.trades.read(before=batch_id), arrived, TRADER_DAY, "trade_date")
-        whole_days = arrived.unionByName(earlier.select(arrived.columns))
-
-        # A trade's exposure depends on no other trade, so earlier ones need no second look.
-        entries = [
-            self._entries(arrived if rule == EXPOSURE_CAP else whole_days, rule)
-            for rule in self.rules
-        ]
-        # Only positions can fall back within their limit. Those still over it are set again.
-        may_lapse = self._entries(earlier, POSITION_LIMIT) if POSITION_LIMIT in self.rules else None
-        self.log.upsert(reduce(DataFrame.unionByName, entries), batch_id, remove=may_lapse)
-
-    def _entries(self, trades: DataFrame, rule: str) -> DataFrame:
-        return find_breaches(trades, self.limits, [rule]).withColumn("subject", breach_subject())
+        days = days_in(batch)
+        measures, lapsed = [], None
+        if EXPOSURE_CAP in self.watched:
+            measures.append(rules.exposure_measures(batch))
+        if TRADE_FREQUENCY in self.watched:
+            measures.append(rules.frequency_measures(self._new_peaks(batch, batch_id, days)))
+        if POSITION_LIMIT in self.watched:
+            measures.append(rules.position_measures(self._new_positions(batch, batch_id, days)))
+            # Only positions can fall back within their limit. Those still over it are set again.
+            lapsed = self._logged(POSITION_LIMIT, batch, batch_id, days)
+        breaches = rules.over_limit(reduce(DataFrame.unionByName, measures), self.limits)
+        self.log.upsert(breaches.withColumn("subject", rules.breach_subject()), batch_id, lapsed)
+
+    def _logged(self, rule: str, batch: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
+        """The entries of one rule that the batch's trades bear on, as they were before it."""
+        keys = batch.withColumn("breach_type", F.lit(rule))
+        return self.log.lookup(keys.withColumn("subject", rules.breach_subject()), batch_id, days)
+
+    def _new_positions(self, batch: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
+        entries = rules.position_entries(batch)
+        stored = self.positions.lookup(entries, batch_id, days).select(entries.columns)
+        self.positions.upsert(rules.add_up_positions(entries.unionByName(stored)), batch_id)
+        return self.positions.stored.read(days).where(F.col("batch") == batch_id)
+
+    def _new_peaks(self, batch: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
+        """Count afresh within an hour of the new trades; the logged peak stands for all the rest.
+
+        Counts at the early edge of that span come out too low. That does no harm, as their true
+        values are unchanged and have lost to the logged peak before.
+        """
+        arrived = batch.select(self.times.columns)
+        self.times.append(arrived, batch_id)
+        spans = arrived.groupBy(*TRADER_DAY).agg(
+            add_micros(F.min("trade_ts"), -rules.FREQUENCY_WINDOW).alias("span_start"),
+            add_micros(F.max("trade_ts"), rules.FREQUENCY_WINDOW).alias("span_end"),
+        )
+        nearby = (
+            self.times.before(batch_id, days)
+            .join(reshuffled(spans), TRADER_DAY)
+            .where(F.col("trade_ts").between(F.col("span_start"), F.col("span_end")))
+        )
+        counts = rules.rolling_counts(arrived.unionByName(nearby.select(arrived.columns)))
+        logged = self._logged(TRADE_FREQUENCY, batch, batch_id, days).withColumns(
+            {"rolling_count": F.col("breach_value").cast("bigint"), CLOCK: micros("trade_ts")}
+        )
+        return rules.highest_counts(counts.unionByName(logged.select(counts.columns)))
 
     def result(self) -> DataFrame:
-        return self.log.rows().drop("subject")
+        return self.log.rows().select(DATED_BREACH.names)

@@ -1,107 +1,101 @@
-"""Tables written by micro-batches.
+"""Day tables written by micro-batches.
 
-Each batch writes only its own rows, to a folder named after it. A batch that Spark repeats after a
-stop takes the place of its first attempt, so nothing is lost or doubled; and the cost of a batch
-follows its size, not that of the days it touches.
+A batch adds only its own rows, as one change named after it. When Spark repeats a batch after a
+stop, the tables that have had that change are left alone, so nothing is lost or doubled.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskwatch.operators.calendar import days_in
+from deskwatch.operators.joins import with_keys_of
 from deskwatch.schemas import FLAG, LONG, record
+from deskwatch.sources.day_table import DayTable
 from deskwatch.sources.files import Location
 
-BATCH = "batch"
-REMOVED = "removed"
 
-
-@dataclass(frozen=True)
 class AppendTable:
-    """A table to which batches add rows. It is plain Parquet, partitioned by batch."""
+    """A table to which batches add rows. Each stored row carries the number of its ``batch``."""
+
+    def __init__(self, folder: Location, schema: StructType, day_column: str):
+        self.columns = schema.names
+        self.stored = DayTable(folder, record(schema, batch=LONG), day_column)
 
-    folder: Location
-    schema: StructType
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        self.stored.append(rows.withColumn("batch", F.lit(batch_id)), f"batch_{batch_id}")
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        (self.folder / f"{BATCH}={batch_id}").publish(typed.write.parquet)
+    def rows(self) -> DataFrame:
+        """The table as it stands."""
+        return self._current(self.stored.read()).select(self.columns)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one, each with its ``batch``."""
-        reader = self.folder.spark.read.schema(record(self.schema, **{BATCH: LONG}))
-        rows = reader.parquet(self.folder.create().path)
-        return rows if before is None else rows.where(F.col(BATCH) < before)
+    def before(self, batch_id: int, days: Iterable[date]) -> DataFrame:
+        """The stored rows of some days that batches before the given one wrote."""
+        return self.stored.read(days).where(F.col("batch") < batch_id)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        batch = self.folder / f"{BATCH}={batch_id}"
-        return self.folder.spark.read.schema(self.schema).parquet(batch.path)
+    def compact(self, batches: range) -> None:
+        """Rewrite into few files the days that ``batches``, the latest ones, have added to."""
+        change_id = f"compaction_{batches.stop}"
+        if not self.stored.has_change(change_id):
+            recent = self.stored.read().where(F.col("batch") >= batches.start)
+            days = days_in(recent, self.stored.day_column)
+            self.stored.replace_days(self._current(self.stored.read(days)), days, change_id)
 
-    def rows(self) -> DataFrame:
-        return self.read().drop(BATCH)
+    def _current(self, stored_rows: DataFrame) -> DataFrame:
+        return stored_rows
 
 
 def _latest_change() -> Column:
-    return F.struct(BATCH, ~F.col(REMOVED))
+    return F.struct("batch", ~F.col("removed"))
 
 
-@dataclass(frozen=True)
-class UpsertTable:
+class UpsertTable(AppendTable):
     """A table in which batches set or remove the row of a key. Reading merges their changes.
 
-    Attributes:
+    Args:
         precedence: of the rows written for a key, the one for which this is greatest holds.
     """
 
-    folder: Location
-    schema: StructType
-    key: Sequence[str]
-    precedence: Callable[[], Column] = _latest_change
-
-    @property
-    def _changes(self) -> AppendTable:
-        return AppendTable(self.folder, record(self.schema, **{REMOVED: FLAG}))
+    def __init__(
+        self,
+        folder: Location,
+        schema: StructType,
+        day_column: str,
+        key: Sequence[str],
+        precedence: Callable[[], Column] = _latest_change,
+    ):
+        super().__init__(folder, record(schema, removed=FLAG), day_column)
+        self.columns = schema.names
+        self.key = key
+        self.precedence = precedence
 
     def upsert(self, rows: DataFrame, batch_id: int, remove: DataFrame | None = None) -> None:
-        """Remove the keys found in ``remove``, then set ``rows``."""
-        changes = rows.select(*self.schema.names, F.lit(False).alias(REMOVED))
+        """Remove the keys found in ``remove``, which must include the day; then set ``rows``."""
+        changes = rows.select(*self.columns, F.lit(False).alias("removed"))
         if remove is not None:
-            removals = remove.select(*self.key, F.lit(True).alias(REMOVED))
+            removals = remove.select(*self.key, F.lit(True).alias("removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._changes.write(changes, batch_id)
-
-    def has_batch(self, batch_id: int) -> bool:
-        return (self.folder / f"{BATCH}={batch_id}").exists()
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch has set."""
-        return self._changes.read_batch(batch_id).where(~F.col(REMOVED)).drop(REMOVED)
-
-    def rows(self) -> DataFrame:
-        return self._merged(self._changes.read())
-
-    def lookup(self, keys: DataFrame, before: int, day_column: str | None = None) -> DataFrame:
-        """The rows of the given keys, as they were before a batch."""
-        return self._merged(matching(self._changes.read(before), keys, self.key, day_column))
-
-    def _merged(self, changes: DataFrame) -> DataFrame:
-        values = [name for name in self._changes.schema.names if name not in self.key]
+        self.append(changes, batch_id)
+
+    def lookup(
+        self, keys: DataFrame, batch_id: int, days: Sequence[date] | None = None
+    ) -> DataFrame:
+        """The rows of the given keys, whose ``days`` may be known, as they were before a batch."""
+        days = days_in(keys, self.stored.day_column) if days is None else days
+        changes = with_keys_of(self.before(batch_id, days), keys, self.key)
+        return self._current(changes).select(self.columns)
+
+    def added_up(
+        self, entries: DataFrame, batch_id: int, add_up: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The rows that a batch's ``entries`` touch, once ``add_up`` has taken the entries in."""
+        return add_up(entries.unionByName(self.lookup(entries, batch_id).select(entries.columns)))
+
+    def _current(self, stored_rows: DataFrame) -> DataFrame:
+        values = [name for name in stored_rows.columns if name not in self.key]
         holding = F.max_by(F.struct(*values), self.precedence()).alias("row")
-        merged = changes.groupBy(*self.key).agg(holding).select(*self.key, "row.*")
-        return merged.where(~F.col(REMOVED)).select(self.schema.names)
-
-
-def matching(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], day_column: str | None = None
-) -> DataFrame:
-    """The stored rows that share their key with a row of ``batch``.
-
-    With the key's ``day_column`` named, Parquet statistics skip the files of all other days.
-    """
-    if day_column:
-        stored = stored.where(F.col(day_column).isin(days_in(batch, day_column)))
-    return stored.join(batch.select(*key).distinct(), list(key), "left_semi")
+        merged = stored_rows.groupBy(*self.key).agg(holding).select(*self.key, "row.*")
+        return merged.where(~F.col("removed"))
