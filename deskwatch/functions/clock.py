@@ -36,6 +36,17 @@ def add_micros(time: Column | str, amount: Column | int) -> Column:
     return _column(time) + F.expr(_MICROSECOND) * amount
 
 
+def to_instant(time: Column | str, zone: str) -> Column:
+    """The instant at which clocks in ``zone`` show ``time``."""
+    return F.timestamp_micros(micros(F.convert_timezone(F.lit(zone), F.lit("UTC"), time)))
+
+
+def to_clock_time(instant: Column | str, zone: str) -> Column:
+    """What clocks in ``zone`` show at ``instant``."""
+    in_utc = add_micros(F.expr(_EPOCH), F.unix_micros(instant))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
 def time_of_day(time: Column | str) -> Column:
     """Microseconds since midnight."""
     return F.pmod(micros(time), F.lit(DAY))

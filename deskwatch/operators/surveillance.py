@@ -26,9 +26,7 @@ def split_orders(
     """Same-side trades that each respect the exposure cap but exceed it together, at their peak."""
     order = [*POSITION_KEY, "trade_type"]
     value = F.col("trade_value")
-    pieces = trades.where((value > 0) & (value <= limits.exposure)).select(
-        *order, "trade_ts", value
-    )
+    pieces = trades.where((value > 0) & (value <= limits.exposure))
     totals = trailing_sums(pieces, order, within, {"total": value, "pieces": F.lit(1)})
     peak = F.min(F.struct(-F.col("total"), "trade_ts", "pieces"))
     return (

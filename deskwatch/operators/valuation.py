@@ -24,6 +24,7 @@ VAR_PERCENT = 95
 
 _SYMBOL_DAY = ["trade_date", "symbol"]
 _NEGLIGIBLE_PNL = 0.001
+_UNITS = "decimal(22,12)"
 
 
 def closing_prices(trades: DataFrame) -> DataFrame:
@@ -98,15 +99,17 @@ def average_cost(trades: DataFrame) -> DataFrame:
         rows = scan.sums(rows, {"position": change})
         rows = scan.backwards().sums(rows, {"log_left": log_spared}, inclusive=False)
         log_left = or_zero("log_left")
-        # Lots that were closed in full settle exactly, in decimals.
         lasting = F.when(log_left > float("-inf"), opened).otherwise(0)
-        settled_cash = F.sum((lasting - change) * price)
-        cost_released = F.sum(lasting * -F.expm1(log_left) * price)
         held = lasting * F.exp(log_left)
+        released = lasting * -F.expm1(log_left)
+        # Units closed by or out of each trade. They add up to zero but for the rounding of shares,
+        # and that remainder is taken out at the cost it was released at.
+        closed = (lasting - change).cast(_UNITS) - released.cast(_UNITS)
+        remainder = F.sum(closed) * or_zero(F.try_divide(F.sum(released * price), F.sum(released)))
         return rows.groupBy(*HOLDING_KEY).agg(
             F.sum(change).alias("final_position"),
             F.try_divide(F.sum(held * price), F.sum(held)).alias("average_cost"),
-            (settled_cash - cost_released).alias("realised_pnl"),
+            (F.sum(closed * price) - remainder).alias("realised_pnl"),
         )
 
     changes = trades.where(moves_units()).select(

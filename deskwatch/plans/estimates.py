@@ -57,6 +57,18 @@ def trader_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_traders(read_trades(spark, data_dir))
 
 
+TRADING_STYLES_SQL = """
+SELECT trader_id, ln(sum(trades) / count(DISTINCT day)) AS pace, sum(logs) / sum(trades) AS ticket,
+       coalesce(sum(abs(net)) / nullif(sum(units), 0), 0) AS one_sidedness
+FROM (
+    SELECT trader_id, symbol, trade_ts::DATE AS day, count(*) AS trades,
+           sum(ln(1 + abs(trade_value))) AS logs, sum(abs(quantity::BIGINT)) AS units,
+           sum(if(trade_type = 'BUY', 1, -1) * quantity::BIGINT) AS net
+    FROM trades GROUP BY ALL)
+GROUP BY trader_id
+"""
+
+
 def symbol_volume_forecast(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_SCORED_DAY
 ) -> DataFrame:

@@ -105,7 +105,7 @@ def mark_to_market_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MARK_TO_MARKET_SQL = f"""
-SELECT *, net_pnl + net_position::DECIMAL(24) * close_price AS marked_pnl
+SELECT *, (net_pnl + net_position::DECIMAL(24) * close_price)::DECIMAL(38,2) AS marked_pnl
 FROM (
     SELECT trade_date, trader_id, symbol, sum(cash)::DECIMAL(16,2) AS net_pnl,
            sum(signed_quantity)::BIGINT AS net_position

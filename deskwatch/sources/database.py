@@ -3,6 +3,9 @@
 Databases differ in how they compare text: many ignore case or trailing spaces. So text is never
 compared in the database here. Row ids and audit times are left to the tables' own defaults, so the
 jobs also work on tables that another program created and still writes to.
+
+JDBC reads and writes clock times in the time zone of the Java process. That zone must be the same
+across the cluster, and be UTC or the exchange's own, so that it skips no hour in which trades fall.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -17,6 +20,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from deskwatch.functions.clock import to_clock_time, to_instant
 from deskwatch.functions.text import row_id
 from deskwatch.schemas import BREACH, INPUT_TABLES, REPORT, TRADE
 from deskwatch.sources.constraints import ConstraintViolation
@@ -55,7 +59,7 @@ _DEFINITIONS = {
         "CREATE INDEX reports_by_day ON pnl_report (report_date)",
     ],
 }
-_OPTIONS = {"preferTimestampNTZ": "true", "batchsize": "5000", "fetchsize": "5000"}
+_OPTIONS = {"preferTimestampNTZ": "false", "batchsize": "5000", "fetchsize": "5000"}
 
 # A scratch database need not survive a crash, and loads faster for it.
 _SCRATCH_DERBY_SETTINGS = {
@@ -89,6 +93,7 @@ class Database:
         self.options = {**_OPTIONS, **(options or {})}
         self.connections = connections
         self.time_column = time_column
+        self._zone = spark._jvm.java.time.ZoneId.systemDefault().getId()
 
     @classmethod
     def configured(cls, spark: SparkSession) -> Self | None:
@@ -141,7 +146,7 @@ class Database:
             for start, end in pairwise(bounds)
         ]
         rows = self._reader().jdbc(self.url, "trades", predicates=ranges)
-        trades = _columns(rows.withColumnRenamed(self.time_column, "trade_ts"), TRADE.names)
+        trades = self._columns(rows.withColumnRenamed(self.time_column, "trade_ts"), TRADE.names)
         return with_trade_date(trades.distinct())
 
     def read_breach_log(self) -> DataFrame:
@@ -149,11 +154,11 @@ class Database:
         rows = self._reader().jdbc(
             self.url, "breach_log", "breach_id", *self._breach_id_range(), self.connections
         )
-        return _columns(rows, INPUT_TABLES["breach_log"].names)
+        return self._columns(rows, INPUT_TABLES["breach_log"].names)
 
     def read_report(self, day: date) -> DataFrame:
         rows = self._reader().jdbc(self.url, "pnl_report", predicates=[_is_report_of(day)])
-        return _columns(rows, INPUT_TABLES["stored_reports"].names)
+        return self._columns(rows, INPUT_TABLES["stored_reports"].names)
 
     def _breach_id_range(self) -> tuple[int, int]:
         bounds = "(SELECT MIN(breach_id) AS low, MAX(breach_id) AS high FROM breach_log) AS bounds"
@@ -185,15 +190,24 @@ class Database:
             self._execute(f"DROP TABLE {staging}")
 
     def _insert(self, rows: DataFrame, table: str) -> None:
+        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+        rows = rows.withColumns({name: to_instant(name, self._zone) for name in times})
         parts = [rows]
         if "breach_id" in rows.columns:
             # Spark sends null text as a large object, which some databases refuse for a VARCHAR.
+            # Only imported log entries can hold any.
             no_trade = F.col("trade_id").isNull()
             parts = [rows.where(~no_trade), rows.where(no_trade).drop("trade_id")]
         for part in parts:
             writer = part.write.options(**self.options, numPartitions=self.connections)
             writer.jdbc(self.url, table, mode="append")
 
+    def _columns(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The named columns, in lower case however the database spells them, with clock times."""
+        times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        rows = rows.withColumns({name: to_clock_time(name, self._zone) for name in times})
+        return rows.select([F.col(name).alias(name) for name in names])
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(**self.options)
 
@@ -222,11 +236,6 @@ def _is_report_of(day: date) -> str:
     return f"report_date = {{d '{day}'}}"
 
 
-def _columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The named columns, in lower case however the database spells them."""
-    return rows.select([F.col(name).alias(name) for name in names])
-
-
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A new Derby database in a scratch folder, run inside this process without a server or a port.
