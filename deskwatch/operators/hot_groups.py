@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.schemas import LONG, record
@@ -108,13 +108,15 @@ class HotGroups:
         return rows.join(F.broadcast(self.cuts), F.struct(*self.keys) == F.col("_group"), how)
 
     def _search(self, rows: DataFrame, how: str) -> DataFrame:
-        """Count the cuts that each row has passed, by a binary search of one projection per bit."""
+        """Count the cuts that each row has passed, by binary search."""
         point, passed = F.struct(*self.order), F.col("_passed")
-        found = self._join(rows, how).withColumn("_passed", F.lit(0))
-        for bit in reversed(range((self.most_slices - 1).bit_length())):
-            guess = passed + 2**bit
-            is_passed = F.get("_cuts", guess - 1) <= point
-            found = found.withColumn("_passed", F.when(is_passed, guess).otherwise(passed))
+        strides = [2**bit for bit in reversed(range((self.most_slices - 1).bit_length()))]
+
+        def advance(count: Column, stride: Column) -> Column:
+            return count + F.when(F.get("_cuts", count + stride - 1) <= point, stride).otherwise(0)
+
+        search = F.when(F.col("_cuts").isNotNull(), F.aggregate(F.lit(strides), F.lit(0), advance))
+        found = self._join(rows, how).withColumn("_passed", search)
         return found.select(
             *rows.columns,
             (F.col("_first_slice") + passed).alias(SLICE),

@@ -13,6 +13,7 @@ from deskwatch.limits import (
     TRADE_FREQUENCY,
     Limits,
 )
+from deskwatch.operators.joins import reshuffled
 from deskwatch.operators.rules import is_breach, is_rule, limit_of_rule, measures
 from deskwatch.schemas import DATED_BREACH, MONEY, TRADER_DAY
 
@@ -61,7 +62,7 @@ def find_breaches_of_own_limits(
     )
     return (
         measures(trades)
-        .join(periods, in_force, "left")
+        .join(reshuffled(periods), in_force, "left")
         .withColumn("threshold", F.coalesce("threshold", limit_of_rule(defaults)))
         .where(is_breach())
         .select(DATED_BREACH.names)

@@ -29,7 +29,7 @@ def trailing_sums(
     hot = HotGroups.find(phased, keys, [_PHASE])
     if hot is None:
         return rows.withColumns(_trailing(amounts, Window.partitionBy(*keys).orderBy(CLOCK), width))
-    return _over_slices(hot.located(phased), hot, width, amounts).select(*rows.columns, *amounts)
+    return _over_slices(phased, hot, width, amounts).select(*rows.columns, *amounts)
 
 
 def _trailing(amounts: Amounts, window: WindowSpec, width: int) -> dict[str, Column]:
@@ -56,11 +56,11 @@ def _over_slices(rows: DataFrame, hot: HotGroups, width: int, amounts: Amounts)
     on_cut = F.col(ON_CUT)
     cells_per_lap = 2 * hot.most_slices
     lap = F.call_function("div", F.col(CLOCK) - F.col(_PHASE), F.lit(width))
-    rows = rows.withColumn(_CELL, lap * cells_per_lap + 2 * F.col(SLICE) - on_cut.cast("int"))
+    cell = lap * cells_per_lap + 2 * F.col(SLICE) - on_cut.cast("int")
 
     cells = (
-        rows.dropna(subset=SLICE)
-        .groupBy(*hot.keys, SLICE, ON_CUT, _CELL)
+        hot.located(hot.members(rows))
+        .groupBy(*hot.keys, SLICE, ON_CUT, cell.alias(_CELL))
         .agg(*(or_zero(F.sum(amount)).alias(name) for name, amount in amounts.items()))
     )
     by_cell = Window.partitionBy(*hot.keys).orderBy(_CELL)
@@ -75,7 +75,8 @@ def _over_slices(rows: DataFrame, hot: HotGroups, width: int, amounts: Amounts)
     in_slice = Window.partitionBy(*hot.keys, SLICE, "_alone").orderBy(CLOCK)
     ends = {name: F.when(~on_cut, amount) for name, amount in amounts.items()}
     return (
-        rows.withColumn("_alone", F.when(on_cut, F.col("trade_id")))
+        hot.located(rows)
+        .withColumns({_CELL: cell, "_alone": F.when(on_cut, F.col("trade_id"))})
         .withColumns(_trailing(ends, in_slice, width))
         .join(between, [SLICE, _CELL], "left")
         .withColumns({name: F.col(name) + or_zero(F.col("_between")[name]) for name in amounts})
