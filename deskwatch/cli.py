@@ -1,5 +1,6 @@
 """The command line: one command per job, to be run by hand or by a scheduler."""
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -14,7 +15,7 @@ from deskwatch.jobs.close import close_days
 from deskwatch.jobs.corrections import merge_corrections
 from deskwatch.jobs.database import run_database_report, run_database_risk
 from deskwatch.jobs.report import backfill_reports, run_report
-from deskwatch.jobs.risk import RiskSummary, backfill_risk, run_risk
+from deskwatch.jobs.risk import RiskSummary, backfill_risk, log_by_hand, run_risk
 from deskwatch.limits import DEFAULT_LIMITS, RULES, Limits
 from deskwatch.operators.pnl import leaderboard_text
 from deskwatch.plans.catalog import ready_made_queries
@@ -50,6 +51,8 @@ _STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if a table refused its rows, else 0."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("deskwatch").setLevel(logging.INFO)
     spark = build_session(f"deskwatch {options.command}", dict(options.conf))
     try:
         options.run(spark, options)
@@ -105,6 +108,12 @@ def _risk(spark: SparkSession, options: Namespace) -> None:
     _print_summary(run_risk(warehouse, trades, options.date, _limits(options), options.append))
 
 
+def _log_entries(spark: SparkSession, options: Namespace) -> None:
+    """Add hand-made entries to the breach log, unless one is invalid or names an unknown trade."""
+    entries = read_parquet(spark, options.path, "breach_log")
+    log_by_hand(_warehouse(spark, options), entries, options.path)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Store and export one day's PnL report, and list its best rows."""
     warehouse = _warehouse(spark, options)
@@ -251,6 +260,7 @@ def _parser() -> ArgumentParser:
     command("correct", _correct, warehouse, path)
     risk = command("risk", _risk, warehouse, day, limits)
     risk.add_argument("--append", action="store_true", help="keep the day's earlier entries")
+    command("log-entries", _log_entries, warehouse, path)
     command("report", _report, warehouse, day)
     command("close", _close, warehouse, path, limits)
     backfill = command("backfill-risk", _backfill_risk, warehouse, days, limits)

@@ -1,6 +1,7 @@
 """Remembering how far a job got, so that a restart resumes it."""
 
 import hashlib
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from deskwatch.sources.warehouse import Warehouse
 # Enough work to keep a large cluster busy for some minutes, and no more than a stop should cost.
 TRADES_PER_STEP = 5_000_000_000
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -47,6 +50,7 @@ class Run:
             with scratch_scope():
                 action(days)
             (finished / str(days[-1])).create()
+            _logger.info("%s: %s is done through %s", self.id, stage, days[-1])
 
     def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Rows computed once per run: a restart sees them as they were, whatever has changed."""
@@ -80,5 +84,6 @@ def resumable_run(warehouse: Warehouse, job: str, *parameters: object) -> Iterat
     resumed = begun > 0 and not (runs / str(begun) / "finished").exists()
     number = begun if resumed else begun + 1
     run = Run(f"{runs.name}-{number}", (runs / str(number)).create(), resumed)
+    _logger.info("%s %s", "Resuming" if resumed else "Starting", run.id)
     yield run
     (run.folder / "finished").create()

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.schemas import LONG, record
@@ -22,7 +22,7 @@ from deskwatch.session import shuffle_partitions
 SLICE = "_slice"
 ON_CUT = "_on_cut"
 
-MAX_CUTS = 20_000
+MAX_CUTS = 32_000
 MIN_SLICE_ROWS_SETTING = "spark.deskwatch.minSliceRows"
 
 _DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -51,7 +51,7 @@ class HotGroups:
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self | None:
         """Sample ``rows`` for hot groups. Returns None if there are none."""
         spark = rows.sparkSession
-        slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS)
+        slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
         total, largest = _estimate_sizes(rows, keys, min(1.0, _SAMPLES_PER_SLICE / min_rows))
         slice_rows = max(min_rows, total / slices)
@@ -108,20 +108,23 @@ class HotGroups:
         return rows.join(F.broadcast(self.cuts), F.struct(*self.keys) == F.col("_group"), how)
 
     def _search(self, rows: DataFrame, how: str) -> DataFrame:
-        """Count the cuts that each row has passed, by binary search."""
-        point, passed = F.struct(*self.order), F.col("_passed")
-        strides = [2**bit for bit in reversed(range((self.most_slices - 1).bit_length()))]
-
-        def advance(count: Column, stride: Column) -> Column:
-            return count + F.when(F.get("_cuts", count + stride - 1) <= point, stride).otherwise(0)
+        """Count the cuts that each row has passed, by a binary search of one projection per bit.
 
-        search = F.when(F.col("_cuts").isNotNull(), F.aggregate(F.lit(strides), F.lit(0), advance))
-        found = self._join(rows, how).withColumn("_passed", search)
-        return found.select(
-            *rows.columns,
+        Projections are compiled together with the join and read the cuts in place. A higher-order
+        function is not, and would copy all cuts for every row.
+        """
+        point, passed = F.struct(*self.order), F.col("_passed")
+        found = self._join(rows, how).withColumn("_passed", F.lit(0))
+        for bit in reversed(range((self.most_slices - 1).bit_length())):
+            guess = passed + 2**bit
+            is_passed = F.get("_cuts", guess - 1) <= point
+            found = found.withColumn("_passed", F.when(is_passed, guess).otherwise(passed))
+        place = F.struct(
             (F.col("_first_slice") + passed).alias(SLICE),
             F.get("_cuts", passed - 1).eqNullSafe(point).alias(ON_CUT),
         )
+        # A filter pushed through the projections would triple in size at each. This stops it.
+        return found.select(*rows.columns, F.inline(F.array(place)))
 
 
 def _estimate_sizes(rows: DataFrame, keys: Sequence[str], rate: float) -> tuple[float, float]:

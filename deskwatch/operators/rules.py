@@ -38,7 +38,7 @@ def position_entries(trades: DataFrame) -> DataFrame:
     )
 
 
-def add_up_positions(entries: DataFrame) -> DataFrame:
+def add_up_positions(entries: DataFrame, *more_totals: Column) -> DataFrame:
     """Add entries, or rows added up earlier, to one position per day, trader and symbol."""
     bought, sold = F.sum("bought_quantity"), F.sum("sold_quantity")
     return entries.groupBy(*POSITION_KEY).agg(
@@ -46,6 +46,7 @@ def add_up_positions(entries: DataFrame) -> DataFrame:
         sold.alias("sold_quantity"),
         (bought - sold).alias("net_position"),
         F.max("last_trade").alias("last_trade"),
+        *more_totals,
     )
 
 

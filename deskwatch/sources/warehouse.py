@@ -1,9 +1,8 @@
 """The firm's stored tables, under one root folder."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskwatch.functions.text import row_id
 from deskwatch.schemas import (
@@ -12,6 +11,7 @@ from deskwatch.schemas import (
     FLAG,
     INPUT_TABLES,
     LONG,
+    MAX_BREACH_TYPE_LENGTH,
     MAX_NAME_LENGTH,
     REPORT,
     REPORT_KEY,
@@ -25,17 +25,24 @@ from deskwatch.sources.constraints import Constraints
 from deskwatch.sources.day_table import DayTable
 from deskwatch.sources.files import Location
 
-TRADE_KEY_CONSTRAINTS = Constraints(unique=["trade_id"], required=TRADE.names)
-TRADE_CONSTRAINTS = replace(
-    TRADE_KEY_CONSTRAINTS,
-    max_lengths=dict.fromkeys(["trade_id", "symbol", "trader_id"], MAX_NAME_LENGTH),
+_NAME_LENGTHS = dict.fromkeys(["trade_id", "symbol", "trader_id"], MAX_NAME_LENGTH)
+
+TRADE_CONSTRAINTS = Constraints(
+    unique=["trade_id"],
+    required=TRADE.names,
+    max_lengths=_NAME_LENGTHS,
     allowed={"trade_type": SIDES},
 )
-# Breaches and reports take their names from trades, so their lengths need no second check.
 BREACH_CONSTRAINTS = Constraints(
-    unique=["breach_id"], required=["breach_id", "symbol", "trader_id", "breach_type"]
+    unique=["breach_id"],
+    required=["breach_id", "symbol", "trader_id", "breach_type"],
+    max_lengths={**_NAME_LENGTHS, "breach_type": MAX_BREACH_TYPE_LENGTH},
+)
+REPORT_CONSTRAINTS = Constraints(
+    unique=REPORT_KEY,
+    required=["report_id", *REPORT_KEY],
+    max_lengths=dict.fromkeys(["symbol", "trader_id"], MAX_NAME_LENGTH),
 )
-REPORT_CONSTRAINTS = Constraints(unique=REPORT_KEY, required=["report_id", *REPORT_KEY])
 
 STORED_TRADE = record(TRADE, created_at=TIME, source=TEXT, amended=FLAG, trade_date=DATE)
 LOG_ENTRY = record(DATED_BREACH, breach_id=TEXT, flagged_at=TIME, run_id=TEXT, imported_id=LONG)
@@ -54,7 +61,7 @@ class Warehouse:
     """The tables that the batch jobs maintain.
 
     Args:
-        strict: whether typed trades are also refused for an unknown side or an overlong name.
+        strict: whether rows are also refused for an unknown side or an overlong name.
             Missing fields and repeated keys are refused either way.
 
     Attributes:
@@ -68,14 +75,16 @@ class Warehouse:
     """
 
     def __init__(self, root: Location, strict: bool = True):
-        trade_constraints = TRADE_CONSTRAINTS if strict else TRADE_KEY_CONSTRAINTS
+        def checked(name: str, schema: StructType, day: str, constraints: Constraints) -> DayTable:
+            if not strict:
+                constraints = Constraints(constraints.unique, constraints.required)
+            return DayTable(root / name, schema, day, constraints)
+
         self.root = root
         self.spark = root.spark
-        self.trades = DayTable(root / "trades", STORED_TRADE, "trade_date", trade_constraints)
-        self.breach_log = DayTable(root / "breach_log", LOG_ENTRY, "trade_date", BREACH_CONSTRAINTS)
-        self.reports = DayTable(
-            root / "pnl_report", STORED_REPORT, "report_date", REPORT_CONSTRAINTS
-        )
+        self.trades = checked("trades", STORED_TRADE, "trade_date", TRADE_CONSTRAINTS)
+        self.breach_log = checked("breach_log", LOG_ENTRY, "trade_date", BREACH_CONSTRAINTS)
+        self.reports = checked("pnl_report", STORED_REPORT, "report_date", REPORT_CONSTRAINTS)
         self.quarantine = DayTable(root / "quarantine", QUARANTINED_ROW, "received_date")
         self.correction_journal = DayTable(root / "corrections", JOURNAL_ENTRY, "applied_date")
         self.exports = root / "reports"

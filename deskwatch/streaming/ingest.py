@@ -25,7 +25,7 @@ class TradeIngest(StreamJob):
             record(TRADE, message_id=LONG, trade_date=DATE),
             "trade_date",
             key=["trade_id"],
-            precedence=lambda: F.bitwise_not("message_id"),
+            precedence=F.bitwise_not("message_id"),
         )
         self.quarantine = UpsertTable(
             folder / "quarantine",

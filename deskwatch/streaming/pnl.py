@@ -68,8 +68,7 @@ class CorrectedPnl(StreamJob):
             pnl_entries(changes.select("former.*").where(in_force), sign=-1)
         )
         rows = self.pnl.added_up(entries, batch_id, add_up_pnl)
-        is_empty = F.col("trade_count") == 0
-        self.pnl.append(rows.withColumn("removed", is_empty), batch_id)
+        self.pnl.upsert(rows, batch_id, remove_if=F.col("trade_count") == 0)
 
     def _changes(self, corrections: DataFrame, batch_id: int) -> DataFrame:
         """The new version of each trade that the batch changes, with its ``former`` one."""

@@ -30,7 +30,12 @@ from deskwatch.streaming.tables import AppendTable, UpsertTable
 _KEY_FIELDS = record(trade_date=DATE, trader_id=TEXT, symbol=TEXT)
 _MOMENT = record(trade_ts=TIME, trade_id=TEXT)
 _POSITION = record(
-    _KEY_FIELDS, bought_quantity=LONG, sold_quantity=LONG, net_position=LONG, last_trade=_MOMENT
+    _KEY_FIELDS,
+    bought_quantity=LONG,
+    sold_quantity=LONG,
+    net_position=LONG,
+    former_position=LONG,
+    last_trade=_MOMENT,
 )
 _LOG_KEY = [*TRADER_DAY, "breach_type", "subject"]
 
@@ -81,30 +86,30 @@ class LiveBreachLog(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = days_in(batch)
-        measures, lapsed = [], None
-        if EXPOSURE_CAP in self.watched:
-            measures.append(rules.exposure_measures(batch))
-        if TRADE_FREQUENCY in self.watched:
-            measures.append(rules.frequency_measures(self._new_peaks(batch, batch_id, days)))
-        if POSITION_LIMIT in self.watched:
-            measures.append(rules.position_measures(self._new_positions(batch, batch_id, days)))
-            # Only positions can fall back within their limit. Those still over it are set again.
-            lapsed = self._logged(POSITION_LIMIT, batch, batch_id, days)
-        breaches = rules.over_limit(reduce(DataFrame.unionByName, measures), self.limits)
-        self.log.upsert(breaches.withColumn("subject", rules.breach_subject()), batch_id, lapsed)
-
-    def _logged(self, rule: str, batch: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
-        """The entries of one rule that the batch's trades bear on, as they were before it."""
-        keys = batch.withColumn("breach_type", F.lit(rule))
-        return self.log.lookup(keys.withColumn("subject", rules.breach_subject()), batch_id, days)
-
-    def _new_positions(self, batch: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
-        entries = rules.position_entries(batch)
-        stored = self.positions.lookup(entries, batch_id, days).select(entries.columns)
-        self.positions.upsert(rules.add_up_positions(entries.unionByName(stored)), batch_id)
-        return self.positions.stored.read(days).where(F.col("batch") == batch_id)
+        measure = {
+            POSITION_LIMIT: lambda: rules.position_measures(self._positions(batch, batch_id, days)),
+            EXPOSURE_CAP: lambda: rules.exposure_measures(batch),
+            TRADE_FREQUENCY: lambda: rules.frequency_measures(self._peaks(batch, batch_id, days)),
+        }
+        judged = reduce(DataFrame.unionByName, (measure[rule]() for rule in self.watched))
+        judged = judged.withColumns(
+            {"threshold": rules.limit_of_rule(self.limits), "subject": rules.breach_subject()}
+        )
+        # Only positions can fall back within their limit.
+        changes = judged.where(rules.is_breach() | rules.is_rule(POSITION_LIMIT))
+        self.log.upsert(changes, batch_id, remove_if=~rules.is_breach())
 
-    def _new_peaks(self, batch: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
+    def _positions(self, batch: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
+        """Add the batch to its positions; return those that are over the limit or were before."""
+        entries = rules.position_entries(batch)
+        stored = self.positions.lookup(entries, batch_id, days)
+        parts = entries.unionByName(stored, allowMissingColumns=True)
+        former = F.sum("net_position").alias("former_position")
+        self.positions.upsert(rules.add_up_positions(parts, former), batch_id)
+        size = F.greatest(F.abs("net_position"), F.abs("former_position"))
+        return self.positions.written_by(batch_id, days).where(size > self.limits.position)
+
+    def _peaks(self, batch: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
         """Count afresh within an hour of the new trades; the logged peak stands for all the rest.
 
         Counts at the early edge of that span come out too low. That does no harm, as their true
@@ -122,10 +127,13 @@ class LiveBreachLog(StreamJob):
             .where(F.col("trade_ts").between(F.col("span_start"), F.col("span_end")))
         )
         counts = rules.rolling_counts(arrived.unionByName(nearby.select(arrived.columns)))
-        logged = self._logged(TRADE_FREQUENCY, batch, batch_id, days).withColumns(
+
+        keys = arrived.withColumn("breach_type", F.lit(TRADE_FREQUENCY))
+        logged = self.log.lookup(keys.withColumn("subject", rules.breach_subject()), batch_id, days)
+        logged_counts = logged.withColumns(
             {"rolling_count": F.col("breach_value").cast("bigint"), CLOCK: micros("trade_ts")}
         )
-        return rules.highest_counts(counts.unionByName(logged.select(counts.columns)))
+        return rules.highest_counts(counts.unionByName(logged_counts.select(counts.columns)))
 
     def result(self) -> DataFrame:
         return self.log.rows().select(DATED_BREACH.names)

@@ -36,6 +36,10 @@ class AppendTable:
         """The stored rows of some days that batches before the given one wrote."""
         return self.stored.read(days).where(F.col("batch") < batch_id)
 
+    def written_by(self, batch_id: int, days: Iterable[date]) -> DataFrame:
+        """The stored rows of some days that the given batch wrote."""
+        return self.stored.read(days).where(F.col("batch") == batch_id)
+
     def compact(self, batches: range) -> None:
         """Rewrite into few files the days that ``batches``, the latest ones, have added to."""
         change_id = f"compaction_{batches.stop}"
@@ -48,10 +52,6 @@ class AppendTable:
         return stored_rows
 
 
-def _latest_change() -> Column:
-    return F.struct("batch", ~F.col("removed"))
-
-
 class UpsertTable(AppendTable):
     """A table in which batches set or remove the row of a key. Reading merges their changes.
 
@@ -65,20 +65,16 @@ class UpsertTable(AppendTable):
         schema: StructType,
         day_column: str,
         key: Sequence[str],
-        precedence: Callable[[], Column] = _latest_change,
+        precedence: Column | str = "batch",
     ):
         super().__init__(folder, record(schema, removed=FLAG), day_column)
         self.columns = schema.names
         self.key = key
         self.precedence = precedence
 
-    def upsert(self, rows: DataFrame, batch_id: int, remove: DataFrame | None = None) -> None:
-        """Remove the keys found in ``remove``, which must include the day; then set ``rows``."""
-        changes = rows.select(*self.columns, F.lit(False).alias("removed"))
-        if remove is not None:
-            removals = remove.select(*self.key, F.lit(True).alias("removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.append(changes, batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int, remove_if: Column | bool = False) -> None:
+        """Make each row that of its key or, where ``remove_if`` holds, remove the key."""
+        self.append(rows.withColumn("removed", F.lit(remove_if)), batch_id)
 
     def lookup(
         self, keys: DataFrame, batch_id: int, days: Sequence[date] | None = None
@@ -96,6 +92,6 @@ class UpsertTable(AppendTable):
 
     def _current(self, stored_rows: DataFrame) -> DataFrame:
         values = [name for name in stored_rows.columns if name not in self.key]
-        holding = F.max_by(F.struct(*values), self.precedence()).alias("row")
+        holding = F.max_by(F.struct(*values), self.precedence).alias("row")
         merged = stored_rows.groupBy(*self.key).agg(holding).select(*self.key, "row.*")
         return merged.where(~F.col("removed"))

@@ -34,7 +34,8 @@ def test_a_day_is_fetched_to_the_microsecond(database):
         trade(2, symbol="", trade_ts=at("23:59:59.999999")),
     ]
     database.append_trades(trades_of([*inside, trade(3, trade_ts=at("00:00", NEXT_DAY))]))
-    assert values(database.read_trades(DAY), *TRADE.names) == values(trades_of(inside), *TRADE.names)
+    fetched = database.read_trades(DAY)
+    assert values(fetched, *TRADE.names) == values(trades_of(inside), *TRADE.names)
 
 
 def test_risk_then_report(database, folder):

@@ -88,6 +88,9 @@ def test_restating_rewrites_only_the_days_of_late_trades(folder):
     untouched = pnl.read([NEXT_DAY]).inputFiles()
 
     moved = report.restate_pnl(pnl, trades_of(on_time + late), [DAY])
-    assert values(moved) == [(DAY, "T1", "ACME", 1, 2, -100, 0), (DAY, "T1", "NEW", 1, 1, None, -100)]
+    assert values(moved) == [
+        (DAY, "T1", "ACME", 1, 2, -100, 0),
+        (DAY, "T1", "NEW", 1, 1, None, -100),
+    ]
     assert values(pnl.read()) == values(daily_pnl(trades_of(on_time + late)))
     assert pnl.read([NEXT_DAY]).inputFiles() == untouched

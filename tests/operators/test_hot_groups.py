@@ -29,6 +29,15 @@ def test_a_third_of_the_rows_is_cut_into_even_slices(spark):
     assert hot.others(rows).count() == 1_000_000
 
 
+def test_thousands_of_cuts_keep_the_plan_small(spark, sliced, monkeypatch, capsys):
+    monkeypatch.setattr("deskwatch.operators.hot_groups.shuffle_partitions", lambda spark: 2000)
+    rows = spark.range(40_000).withColumn("key", F.col("id") >= 0)
+    located = HotGroups.find(rows, ["key"], ["id"]).located(rows).where(F.col(SLICE) == 1234)
+    located.explain()
+    assert len(capsys.readouterr().out) < 20_000
+    assert column(located, "id") == list(range(12_339, 12_349))
+
+
 def test_even_rows_and_no_rows_have_no_hot_group(spark):
     rows = spark.range(1_500_000).withColumn("key", F.col("id") % 1000)
     assert HotGroups.find(rows, ["key"], ["id"]) is None

@@ -123,7 +123,8 @@ def test_an_older_correction_never_overrides_a_newer_one(folder):
     job = CorrectedPnl(folder / "job", trades_of([trade(1), trade(2, symbol="OTHER")]))
     inbox = Inbox(folder, "trade_corrections")
     job.catch_up(inbox.receive([correction(5, "#001", "CANCEL"), correction(2, "#002", "CANCEL")]))
-    job.catch_up(inbox.receive([correction(n + 2, f"#00{n}", "AMEND", trade_value=7) for n in (1, 2)]))
+    amendments = [correction(3, "#001", "AMEND"), correction(4, "#002", "AMEND", trade_value=7)]
+    job.catch_up(inbox.receive(amendments))
     assert values(job.trades(), "trade_id", "trade_value") == [("#002", 7)]
     assert values(job.result(), "symbol", "net_pnl") == [("OTHER", -7)]
 

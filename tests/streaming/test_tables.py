@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from deskwatch.schemas import DATE, LONG, TEXT, record
 from deskwatch.streaming.tables import UpsertTable
 from tests.support.compare import values
@@ -13,7 +15,7 @@ def tags(**prices: int):
 def test_upserts_removals_repeats_and_compaction(folder):
     table = UpsertTable(folder, PRICE_TAG, "day", ["day", "name"])
     table.upsert(tags(a=1, b=1, c=1), 0)
-    table.upsert(tags(a=2), 1, remove=tags(a=0, b=0))
+    table.upsert(tags(a=2, b=0), 1, remove_if=F.col("price") == 0)
     table.upsert(tags(a=99), 1)
     assert values(table.rows(), "name", "price") == [("a", 2), ("c", 1)]
     assert values(table.lookup(tags(a=0, b=0), 1), "name", "price") == [("a", 1), ("b", 1)]
@@ -22,7 +24,7 @@ def test_upserts_removals_repeats_and_compaction(folder):
     assert values(table.stored.read(), "name", "price") == [("a", 2), ("c", 1)]
     assert len(table.stored.read().inputFiles()) == 1
 
-    # A batch that is repeated after a stop begins with the same compaction, and must not see itself.
+    # A batch repeated after a stop begins with the same compaction, and must not see itself.
     table.upsert(tags(a=3), 2)
     table.compact(range(2))
     assert values(table.lookup(tags(a=0), 2), "price") == [(2,)]
