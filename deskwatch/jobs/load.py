@@ -61,12 +61,11 @@ def load_with_quarantine(warehouse: Warehouse, feed: DataFrame, source: str) ->
     with resumable_run(warehouse, "load_with_quarantine", source) as run:
         judged = run.table("judged", lambda: judge_rows(feed, warehouse.trades.read()))
         loads = F.col("reasons") == ""
-        set_aside = judged.where(~loads).withColumns(
-            {"source": F.lit(source), "received_date": day_of("received_at")}
-        )
-        warehouse.quarantine.append(set_aside.withColumn("run_id", F.lit(run.id)), run.id)
         trades = _as_stored(typed_trades(judged.where(loads)), F.lit(source))
         warehouse.trades.append(trades, run.id)
+        origin = {"source": F.lit(source), "run_id": F.lit(run.id)}
+        set_aside = judged.where(~loads).withColumn("received_date", day_of("received_at"))
+        warehouse.quarantine.append(set_aside.withColumns(origin), run.id)
 
 
 def load_files(

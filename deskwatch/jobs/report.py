@@ -72,7 +72,7 @@ def merge_reports(warehouse: Warehouse, trades: DataFrame, log: DataFrame) -> Da
     with resumable_run(warehouse, "merge_reports") as run:
         days = days_in(trades)
         former = run.table("former_keys", lambda: reports.read(days).select(*REPORT_KEY))
-        reports.replace_days(_stamped_report(trades, log))
+        reports.replace_days(_stamped_report(trades, log), change_id=run.id)
     outcome = (
         F.when(~F.col("report_date").isin(days), "kept")
         .when(F.col("was_stored"), "updated")
@@ -88,19 +88,9 @@ def append_reports(warehouse: Warehouse, trades: DataFrame, log: DataFrame) -> D
     Stored rows never change. Returns the verdict on every day with trades.
     """
     reports = warehouse.reports
-
-    def judge_days() -> DataFrame:
-        stored = reports.read().select(*REPORT_KEY, F.lit(True).alias("is_stored"))
-        days = fresh.join(stored, REPORT_KEY, "left").groupBy("report_date")
-        return days.agg(
-            F.count("*").alias("new_rows"),
-            F.count("is_stored").alias("conflicting_rows"),
-            (F.count("is_stored") == 0).alias("appended"),
-        )
-
     with resumable_run(warehouse, "append_reports") as run:
         fresh = run.table("fresh", lambda: _stamped_report(trades, log))
-        verdicts = run.table("verdicts", judge_days)
+        verdicts = run.table("verdicts", lambda: _judge_days(fresh, reports.read()))
         accepted = fresh.join(verdicts.where("appended"), "report_date", "left_semi")
         reports.append(accepted, run.id)
         export_reports(accepted, warehouse.exports)
@@ -108,6 +98,16 @@ def append_reports(warehouse: Warehouse, trades: DataFrame, log: DataFrame) -> D
     return verdicts.join(sizes, "report_date")
 
 
+def _judge_days(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    stored_keys = stored.select(*REPORT_KEY, F.lit(True).alias("is_stored"))
+    days = fresh.join(stored_keys, REPORT_KEY, "left").groupBy("report_date")
+    return days.agg(
+        F.count("*").alias("new_rows"),
+        F.count("is_stored").alias("conflicting_rows"),
+        (F.count("is_stored") == 0).alias("appended"),
+    )
+
+
 def pnl_table(folder: Location) -> DayTable:
     """A table of daily PnL without breach counts."""
     return DayTable(folder, PNL, "report_date")

@@ -30,7 +30,7 @@ class Run:
 
     id: str
     folder: Location
-    resumed: bool
+    resumed: bool = False
 
     def step_through(
         self,
@@ -43,7 +43,7 @@ class Run:
 
         The step that a stop interrupts is done again, so ``action`` must be safe to repeat.
         """
-        finished = self.folder / f"{stage}_done_through"
+        finished = self.folder / "done" / stage
         last_done = max(finished.names(), default="")
         waiting = {day: size for day, size in trades_per_day.items() if str(day) > last_done}
         for days in _in_steps(waiting, trades_per_step):
@@ -76,14 +76,24 @@ def _in_steps(sizes: Mapping[date, int], step_size: int) -> Iterator[list[date]]
 
 @contextmanager
 def resumable_run(warehouse: Warehouse, job: str, *parameters: object) -> Iterator[Run]:
-    """Resume the unfinished run of ``job`` with these parameters, or else begin a new one."""
+    """Resume the unfinished run of ``job`` with these parameters, or else begin a new one.
+
+    A run that was stopped before it changed anything is dropped: what it had worked out may be
+    stale by now.
+    """
     warehouse.prepare()
     digest = hashlib.sha256(repr(parameters).encode()).hexdigest()[:16]
     runs = warehouse.root / "runs" / f"{job}-{digest}"
-    begun = len(runs.names())
-    resumed = begun > 0 and not (runs / str(begun) / "finished").exists()
-    number = begun if resumed else begun + 1
-    run = Run(f"{runs.name}-{number}", (runs / str(number)).create(), resumed)
-    _logger.info("%s %s", "Resuming" if resumed else "Starting", run.id)
+    latest = len(runs.names())
+    run = Run(f"{runs.name}-{latest}", runs / str(latest), resumed=True)
+    if not _is_half_done(run, warehouse):
+        run = Run(f"{runs.name}-{latest + 1}", (runs / str(latest + 1)).create())
+    _logger.info("%s %s", "Resuming" if run.resumed else "Starting", run.id)
     yield run
     (run.folder / "finished").create()
+
+
+def _is_half_done(run: Run, warehouse: Warehouse) -> bool:
+    progress = run.folder.names()
+    has_effect = "done" in progress or any(table.has_change(run.id) for table in warehouse.tables)
+    return has_effect and "finished" not in progress

@@ -1,8 +1,9 @@
 """Trades, breach log and reports in a relational database, through JDBC.
 
-Databases differ in how they compare text: many ignore case or trailing spaces. So text is never
-compared in the database here. Row ids and audit times are left to the tables' own defaults, so the
-jobs also work on tables that another program created and still writes to.
+Databases differ in how they compare text: many ignore case or trailing spaces. So the database
+only narrows down what is fetched, and Spark has the last word on whether two texts are equal. Row
+ids and audit times are left to the tables' own defaults, so the jobs also work on tables that
+another program created and still writes to.
 
 JDBC reads and writes clock times in the time zone of the Java process. That zone must be the same
 across the cluster, and be UTC or the exchange's own, so that it skips no hour in which trades fall.
@@ -20,7 +21,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from deskwatch.functions.clock import to_clock_time, to_instant
+from deskwatch.functions.clock import DAY, SESSION_CLOSE, SESSION_OPEN, to_clock_time, to_instant
 from deskwatch.functions.text import row_id
 from deskwatch.schemas import BREACH, INPUT_TABLES, REPORT, TRADE
 from deskwatch.sources.constraints import ConstraintViolation
@@ -29,6 +30,7 @@ from deskwatch.sources.scratch import scratch_folder
 
 URL_SETTING = "spark.deskwatch.database.url"
 TIME_COLUMN_SETTING = "spark.deskwatch.database.timeColumn"
+OPTION_PREFIX = "spark.deskwatch.database.option."
 
 _DEFINITIONS = {
     "trades": [
@@ -46,7 +48,8 @@ _DEFINITIONS = {
             symbol VARCHAR(255) NOT NULL, trader_id VARCHAR(255) NOT NULL,
             breach_type VARCHAR(255) NOT NULL, breach_value DECIMAL(16,2), threshold DECIMAL(16,2),
             flagged_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP
-        )"""
+        )""",
+        "CREATE INDEX breaches_by_trade ON breach_log (trade_id)",
     ],
     "pnl_report": [
         """CREATE TABLE pnl_report (
@@ -100,7 +103,12 @@ class Database:
         """The database that the session's settings name, if any."""
         url = spark.conf.get(URL_SETTING, None)
         time_column = spark.conf.get(TIME_COLUMN_SETTING, "trade_ts")
-        return cls(spark, url, time_column=time_column) if url else None
+        options = {
+            name.removeprefix(OPTION_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(OPTION_PREFIX)
+        }
+        return cls(spark, url, options, time_column=time_column) if url else None
 
     def create_tables(self) -> None:
         """Create the tables that are missing, and leave the others alone."""
@@ -122,7 +130,7 @@ class Database:
     def import_breach_log(self, log: DataFrame) -> None:
         """Take over an existing log with its ids. Later entries are numbered on from there."""
         self._append_once(log.select(INPUT_TABLES["breach_log"].names), "breach_log")
-        _, last_id = self._breach_id_range()
+        _, last_id = self._id_range("breach_log", "breach_id")
         self._execute(f"ALTER TABLE breach_log ALTER COLUMN breach_id RESTART WITH {last_id + 1}")
 
     def append_breaches(self, breaches: DataFrame) -> None:
@@ -138,30 +146,39 @@ class Database:
         self._append_once(report.select(REPORT.names), "pnl_report", unless_any=_is_report_of(day))
 
     def read_trades(self, day: date) -> DataFrame:
-        """One day's trades. Each connection fetches its own range of times."""
-        midnight, step = datetime.combine(day, time()), timedelta(days=1)
-        bounds = [midnight + step * part / self.connections for part in range(self.connections + 1)]
+        """One day's trades."""
+        rows = self._read_by_time("trades", day).withColumnRenamed(self.time_column, "trade_ts")
+        return with_trade_date(self._columns(rows, TRADE.names).distinct())
+
+    def read_breach_log(self, day: date) -> DataFrame:
+        """The entries that name a trade of ``day``, and any whose trade id merely looks alike."""
+        dated = f"""(
+            SELECT l.*, t.{self.time_column}
+            FROM trades AS t JOIN breach_log AS l ON l.trade_id = t.trade_id) AS dated"""
+        rows = self._read_by_time(dated, day)
+        return self._columns(rows, INPUT_TABLES["breach_log"].names).distinct()
+
+    def read_report(self, day: date) -> DataFrame:
+        """One day's report. Each connection fetches its own range of ids."""
+        report = f"(SELECT * FROM pnl_report WHERE {_is_report_of(day)}) AS of_day"
+        low, high = self._id_range(report, "report_id")
+        rows = self._reader().jdbc(self.url, report, "report_id", low, high, self.connections)
+        return self._columns(rows, INPUT_TABLES["stored_reports"].names)
+
+    def _read_by_time(self, table: str, day: date) -> DataFrame:
+        """Each connection fetches an equal part of the session. The outer two add the night."""
+        step = (SESSION_CLOSE - SESSION_OPEN) // self.connections
+        cuts = [SESSION_OPEN + step * part for part in range(1, self.connections)]
+        midnight = datetime.combine(day, time())
+        bounds = [midnight + timedelta(microseconds=bound) for bound in (0, *cuts, DAY)]
         ranges = [
             f"{self.time_column} >= {{ts '{start}'}} AND {self.time_column} < {{ts '{end}'}}"
             for start, end in pairwise(bounds)
         ]
-        rows = self._reader().jdbc(self.url, "trades", predicates=ranges)
-        trades = self._columns(rows.withColumnRenamed(self.time_column, "trade_ts"), TRADE.names)
-        return with_trade_date(trades.distinct())
-
-    def read_breach_log(self) -> DataFrame:
-        """The whole log. Each connection fetches its own range of ids."""
-        rows = self._reader().jdbc(
-            self.url, "breach_log", "breach_id", *self._breach_id_range(), self.connections
-        )
-        return self._columns(rows, INPUT_TABLES["breach_log"].names)
-
-    def read_report(self, day: date) -> DataFrame:
-        rows = self._reader().jdbc(self.url, "pnl_report", predicates=[_is_report_of(day)])
-        return self._columns(rows, INPUT_TABLES["stored_reports"].names)
+        return self._reader().jdbc(self.url, table, predicates=ranges)
 
-    def _breach_id_range(self) -> tuple[int, int]:
-        bounds = "(SELECT MIN(breach_id) AS low, MAX(breach_id) AS high FROM breach_log) AS bounds"
+    def _id_range(self, table: str, column: str) -> tuple[int, int]:
+        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) AS bounds"
         low, high = self._reader().jdbc(self.url, bounds).first()
         return low or 0, high or 0
 

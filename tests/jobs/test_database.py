@@ -15,7 +15,17 @@ from deskwatch.sources.database import (
     embedded_database,
 )
 from tests.support.compare import column, values
-from tests.support.rows import DAY, NEXT_DAY, at, log_entry, table, trade, trades_of, triple_breach
+from tests.support.rows import (
+    DAY,
+    NEXT_DAY,
+    at,
+    log_entry,
+    next_day,
+    table,
+    trade,
+    trades_of,
+    triple_breach,
+)
 
 
 @pytest.fixture
@@ -40,10 +50,10 @@ def test_a_day_is_fetched_to_the_microsecond(database):
 
 def test_risk_then_report(database, folder):
     database.append_trades(trades_of(triple_breach()))
-    database.import_breach_log(table("breach_log", [log_entry(1, None), log_entry(2, "#001")]))
+    database.import_breach_log(table("breach_log", [log_entry(1, "#001"), log_entry(2, None)]))
     for _ in range(2):
         assert run_database_risk(database, DAY) == RiskSummary(11, 1, 1, 1, 3)
-    assert column(database.read_breach_log(), "breach_id") == [1, 2, 3, 4, 5]
+    assert column(database.read_breach_log(DAY), "breach_id") == [1, 3, 4, 5]
 
     assert column(run_database_report(database, DAY, folder), "breach_count") == [4]
     with pytest.raises(ConstraintViolation):
@@ -58,6 +68,11 @@ def test_risk_then_report(database, folder):
 def test_repeated_tasks_double_nothing_and_lookalike_names_stay_apart(database, monkeypatch):
     insert = database._insert
     monkeypatch.setattr(database, "_insert", lambda rows, name: insert(rows.union(rows), name))
-    database.append_trades(trades_of([trade(1), trade(2, symbol="ACME ")]))
+    lookalikes = [trade(1), trade(2, symbol="ACME "), next_day(trade(3, trade_id="#001 "))]
+    database.append_trades(trades_of(lookalikes))
+    database.import_breach_log(table("breach_log", [log_entry(1, "#001"), log_entry(2, "#001 ")]))
     run_database_report(database, DAY)
-    assert values(database.read_report(DAY), "symbol", "trade_count") == [("ACME", 1), ("ACME ", 1)]
+    assert values(database.read_report(DAY), "symbol", "trade_count", "breach_count") == [
+        ("ACME", 1, 1),
+        ("ACME ", 1, 0),
+    ]

@@ -45,7 +45,7 @@ def test_a_batch_load_stopped_between_two_days_completes_with_its_first_verdicts
 
 def test_every_feed_row_is_loaded_or_quarantined_once_despite_a_stop(warehouse):
     feed = feed_of([as_text(1), as_text(1), as_text(2, quantity=" 5")])
-    with stopped_at_move("/trades/_pending"):
+    with stopped_at_move("/quarantine/_pending"):
         load.load_with_quarantine(warehouse, feed, "monday")
     load.load_with_quarantine(warehouse, feed, "monday")
     assert values(warehouse.quarantine.read(), "feed_id", "quantity", "reasons") == [
@@ -56,6 +56,15 @@ def test_every_feed_row_is_loaded_or_quarantined_once_despite_a_stop(warehouse):
     assert stored_ids(warehouse) == ["#001"]
 
 
+def test_a_load_stopped_before_any_effect_sees_what_was_loaded_in_the_meantime(warehouse):
+    feed = feed_of([as_text(1), as_text(2)])
+    with stopped_at_move("/trades/_pending"):
+        load.load_with_quarantine(warehouse, feed, "monday")
+    load.load_trades(warehouse, trades_of([trade(1)]), "by hand")
+    load.load_with_quarantine(warehouse, feed, "monday")
+    assert stored_ids(warehouse) == ["#001", "#002"]
+
+
 def test_each_dropped_file_is_loaded_once(warehouse, folder):
     names = ["a+b 1%.csv", "b[2].csv", "c.csv"]
     for number, name in enumerate(names, 1):

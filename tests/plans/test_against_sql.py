@@ -87,10 +87,10 @@ STATED_IN_SQL = {
     streams.stream_symbol_bars: streams.SYMBOL_BARS_SQL,
 }
 
-pytestmark = pytest.mark.slow
 each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 
 
+@pytest.mark.sweep
 @each_query
 def test_on_the_given_tables(spark, given_tables, query):
     data_dir = given_tables / "sf0.001"

@@ -21,7 +21,7 @@ def test_every_query_is_documented():
     assert re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE) == list(QUERIES)
 
 
-@pytest.mark.slow
+@pytest.mark.sweep
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_findings(spark, tmp_path, name):
     write_tables(tmp_path, {"instruments": [{"symbol": "ACME", "price_low": 1, "price_high": 2}]})
