@@ -9,18 +9,13 @@ from deskwatch.functions.amounts import is_buy, or_zero
 from deskwatch.functions.clock import HOUR, SESSION_CLOSE, SESSION_OPEN, day_of, time_of_day
 from deskwatch.limits import RULES
 from deskwatch.models.linear import fit_probability
+from deskwatch.operators.reviews import verdicts
 from deskwatch.sources.scratch import materialize
 
 _MAX_LOG_EXCESS = 3.0
 _SESSION_EDGE = 3 * HOUR // 2
 
 
-def verdicts(reviews: DataFrame) -> DataFrame:
-    """The ``label`` of each reviewed entry: whether its latest closed review upheld it."""
-    latest = F.max_by("upheld", F.struct("reviewed_at", "review_id")).alias("label")
-    return reviews.dropna(subset="upheld").groupBy("breach_id").agg(latest)
-
-
 def _features() -> list[Column]:
     """How far an entry is over its limit, its kind, and its trade's side, size and time of day."""
     excess = F.try_divide(F.col("breach_value").cast("double"), F.col("threshold").cast("double"))
@@ -48,10 +43,11 @@ def score_breaches(
     The verdicts of scored entries are shown as ``label``, but play no part in any score.
     """
     named = trades.select("trade_id", "trade_type", "trade_value", "trade_ts")
+    labels = verdicts(reviews).select("breach_id", F.col("upheld").alias("label"))
     entries = materialize(
         log.dropna(subset="flagged_at")
         .join(named, "trade_id", "left")
-        .join(verdicts(reviews), "breach_id", "left")
+        .join(labels, "breach_id", "left")
     )
     is_past = day_of("flagged_at") < first_scored_day
     score = fit_probability(entries.where(is_past).dropna(subset="label"), _features(), "label")

@@ -37,23 +37,24 @@ def intraday_episodes(trades: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
     )
 
 
-def carried_breaches(trades: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Every trading day on which a holding, carried over from day to day, was over the limit.
+def carried_positions(trades: DataFrame, above: int = 0) -> DataFrame:
+    """Holdings carried over from day to day, on every trading day that ends with them ``above``.
 
-    Only holdings over the limit are spread over the days on which they were not traded.
+    Only holdings of that size are spread over the days on which they were not traded.
     """
     days = days_in(trades)
     by_day = Window.partitionBy(*HOLDING_KEY).orderBy("day_number")
     next_change = F.lead("day_number", default=len(days)).over(by_day)
+    changes = trades.groupBy(*POSITION_KEY).agg(F.sum(signed_quantity()).alias("change"))
     spells = (
-        with_day_number(net_positions(trades), days)
-        .withColumn("carried_position", F.sum("net_position").over(by_day))
+        with_day_number(changes, days)
+        .withColumn("carried_position", F.sum("change").over(by_day))
         .withColumn("days_held", next_change - F.col("day_number"))
-        .where(F.abs("carried_position") > limits.position)
+        .where(F.abs("carried_position") > above)
     )
     held_on = F.slice(day_array(days), F.col("day_number") + 1, F.col("days_held"))
     daily = spells.drop("trade_date").select("*", F.posexplode(held_on).alias("age", "trade_date"))
-    day_change = F.when(F.col("age") == 0, F.col("net_position")).otherwise(0)
+    day_change = F.when(F.col("age") == 0, F.col("change")).otherwise(0)
     return daily.select(*POSITION_KEY, "carried_position", day_change.alias("day_change"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.functions.amounts import is_buy, moves_units, turnover
+from deskwatch.functions.amounts import is_buy, moves_units, signed_quantity, turnover
 from deskwatch.functions.clock import (
     MINUTE,
     SESSION_CLOSE,
@@ -16,6 +16,7 @@ from deskwatch.operators.ordered import Scan, scan_groups
 from deskwatch.operators.trailing import trailing_sums
 from deskwatch.schemas import HOLDING_KEY, MONEY, POSITION_KEY, TIME_ORDER, TRADER_DAY, WIDE_MONEY
 
+CLOSE_GAP_PERCENT = 2
 TURNOVER_LEAP = 3
 BASELINE_MEMORY_DAYS = 10
 
@@ -85,6 +86,39 @@ def wash_trades(trades: DataFrame, within: int = MINUTE) -> DataFrame:
     return pairs.where(F.col("gap_us") <= within)
 
 
+def marked_closes(trades: DataFrame, min_percent: int = CLOSE_GAP_PERCENT) -> DataFrame:
+    """Closing prices set by a trader whose own position gains from them.
+
+    The day's last trade in a symbol must lie at least ``min_percent`` from the weighted price that
+    all other traders got that day: above it if its trader is long, below it if they are short.
+    """
+    symbol_day = ["trade_date", "symbol"]
+    positions = (
+        trades.where(moves_units() & (F.col("price") > 0))
+        .groupBy(*POSITION_KEY)
+        .agg(
+            F.sum(signed_quantity()).alias("net_position"),
+            F.sum("quantity").alias("units"),
+            F.sum(F.col("price") * F.col("quantity")).alias("value"),
+            F.max(F.struct(*TIME_ORDER, "price")).alias("last"),
+        )
+    )
+    closer = F.max(F.struct("last", "trader_id", "net_position", "units", "value"))
+    closes = positions.groupBy(*symbol_day).agg(
+        closer["trader_id"].alias("trader_id"),
+        closer["last"]["trade_id"].alias("trade_id"),
+        closer["net_position"].alias("net_position"),
+        closer["last"]["price"].alias("close_price"),
+        (F.sum("units") - closer["units"]).alias("other_units"),
+        (F.sum("value") - closer["value"]).alias("other_value"),
+    )
+    units, value = F.col("other_units"), F.col("other_value")
+    favour = (F.col("close_price") * units - value) * F.sign("net_position").cast("int")
+    suspect = closes.where((units > 0) & (favour * 100 >= value * min_percent))
+    others_price = value.cast("double") / units
+    return suspect.withColumn("others_price", others_price).drop("other_units", "other_value")
+
+
 def off_hours_activity(trades: DataFrame) -> DataFrame:
     """Trading before the open and after the close, for each trader and day that had any."""
     early = F.col("time_of_day") < SESSION_OPEN

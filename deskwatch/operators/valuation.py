@@ -17,7 +17,8 @@ from deskwatch.functions.amounts import (
 )
 from deskwatch.operators.calendar import days_in
 from deskwatch.operators.ordered import Scan, scan_groups
-from deskwatch.schemas import HOLDING_KEY, POSITION_KEY, TIME_ORDER, WIDE_MONEY
+from deskwatch.operators.positions import carried_positions
+from deskwatch.schemas import HOLDING_KEY, POSITION_KEY, TIME_ORDER, TRADER_DAY, WIDE_MONEY
 from deskwatch.sources.scratch import materialize
 
 VAR_PERCENT = 95
@@ -45,6 +46,39 @@ def mark_to_market(trades: DataFrame) -> DataFrame:
     )
 
 
+def attribute_pnl(trades: DataFrame) -> DataFrame:
+    """Each trader's daily gain at closing prices, split by where it came from.
+
+    ``carry_pnl`` is what the holdings of the night before gained as the close moved, and
+    ``trading_pnl`` what the day's trades gained from their price to the close. Over all days they
+    add up to the value of the final holdings less their cost. Only positive prices count.
+    """
+    priced = trades.where(F.col("price") > 0)
+    close = F.col("close_price")
+    by_day = Window.partitionBy("symbol").orderBy("trade_date")
+    closes = materialize(
+        closing_prices(priced)
+        .withColumn("next_day", F.lead("trade_date").over(by_day))
+        .withColumn("next_move", F.lead(close).over(by_day) - close)
+    )
+    carried = carried_positions(priced).join(closes.dropna(), _SYMBOL_DAY)
+    carry = carried.select(
+        F.col("next_day").alias("trade_date"),
+        "trader_id",
+        (F.col("carried_position") * F.col("next_move")).alias("carry"),
+    )
+    gain = (signed_quantity() * (close - F.col("price"))).alias("trading")
+    trading = priced.join(closes, _SYMBOL_DAY).select(*TRADER_DAY, gain)
+
+    from_carry, from_trading = or_zero(F.sum("carry")), or_zero(F.sum("trading"))
+    days = carry.unionByName(trading, allowMissingColumns=True).groupBy(*TRADER_DAY)
+    return days.agg(
+        from_carry.cast(WIDE_MONEY).alias("carry_pnl"),
+        from_trading.cast(WIDE_MONEY).alias("trading_pnl"),
+        (from_carry + from_trading).cast(WIDE_MONEY).alias("total_pnl"),
+    )
+
+
 def fifo_realised(trades: DataFrame) -> DataFrame:
     """Profit realised per day, trader and symbol when the n-th unit sold meets the n-th bought.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.jobs.risk import write_clean_log
-from deskwatch.operators import breach_log
+from deskwatch.operators import breach_log, reviews
 from deskwatch.operators.rules import find_breaches
 from deskwatch.plans.common import DATED_TRADES, breaches_sql
 from deskwatch.sources.inputs import read_table, read_trades
@@ -99,3 +99,24 @@ FROM (
         USING (trade_id))
 GROUP BY trader_id, streak HAVING streak_days >= 3
 """
+
+
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per desk and breach type, the entries upheld, dismissed and still waiting for a verdict."""
+    tables = ("breach_log", "breach_reviews", "traders")
+    return reviews.backlog(*(read_table(spark, data_dir, name) for name in tables))
+
+
+REVIEW_BACKLOG_SQL = """
+SELECT coalesce(desk, 'unknown') AS desk, breach_type, count(*) FILTER (upheld) AS upheld_entries,
+       count(*) FILTER (NOT upheld) AS dismissed_entries,
+       count(*) FILTER (upheld IS NULL) AS open_entries,
+       min(flagged_at) FILTER (upheld IS NULL) AS open_since,
+       avg(epoch_us(decided_at) - epoch_us(flagged_at)) / 3.6e9 AS mean_hours_to_verdict
+FROM breach_log LEFT JOIN traders USING (trader_id)
+LEFT JOIN (
+    SELECT breach_id, last(upheld ORDER BY reviewed_at, review_id) AS upheld,
+           min(reviewed_at) AS decided_at
+    FROM breach_reviews WHERE upheld IS NOT NULL GROUP BY ALL) USING (breach_id)
+GROUP BY ALL
+"""

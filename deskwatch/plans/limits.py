@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskwatch.limits import DEFAULT_LIMITS
 from deskwatch.operators import limit_setting, positions
 from deskwatch.plans.common import DATED_TRADES, measures_sql
 from deskwatch.sources.inputs import read_table, read_trades
@@ -89,7 +90,7 @@ FROM runs WHERE size > 5000 GROUP BY trade_date, trader_id, symbol, run
 
 def carried_position_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position limit applied to holdings that are carried from day to day."""
-    return positions.carried_breaches(read_trades(spark, data_dir))
+    return positions.carried_positions(read_trades(spark, data_dir), above=DEFAULT_LIMITS.position)
 
 
 CARRIED_BREACHES_SQL = f"""

@@ -114,6 +114,28 @@ LEFT JOIN {_CLOSES} USING (trade_date, symbol)
 """
 
 
+def pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trader's daily gain at closing prices, split into overnight carry and new trading."""
+    return valuation.attribute_pnl(read_trades(spark, data_dir))
+
+
+PNL_ATTRIBUTION_SQL = f"""
+WITH closes AS (
+    SELECT *, close_price - lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS move
+    FROM {_CLOSES}),
+holdings AS (
+    SELECT c.trade_date, trader_id, c.symbol, move,
+           sum(signed_quantity) FILTER (t.trade_date < c.trade_date) AS overnight,
+           sum(signed_quantity * (close_price - price)) FILTER (t.trade_date = c.trade_date) AS gain
+    FROM closes AS c
+    JOIN {DATED_TRADES} AS t ON t.symbol = c.symbol AND t.trade_date <= c.trade_date AND price > 0
+    GROUP BY ALL HAVING overnight <> 0 OR gain IS NOT NULL)
+SELECT trade_date, trader_id, coalesce(sum(overnight::BIGINT * move), 0) AS carry_pnl,
+       coalesce(sum(gain), 0) AS trading_pnl, carry_pnl + trading_pnl AS total_pnl
+FROM holdings GROUP BY trade_date, trader_id
+"""
+
+
 def fifo_realised_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit realised per day, trader and symbol, matching sales to purchases in order."""
     return valuation.fifo_realised(read_trades(spark, data_dir))

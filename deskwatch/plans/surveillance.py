@@ -62,6 +62,30 @@ QUALIFY row_number() OVER (PARTITION BY t.trade_id ORDER BY c.trade_ts DESC, c.t
 """
 
 
+def closing_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing prices that a trader set away from the market, in favour of their own position."""
+    return surveillance.marked_closes(read_trades(spark, data_dir))
+
+
+MARKED_CLOSES_SQL = f"""
+WITH fills AS (
+    FROM {DATED_TRADES} WHERE price > 0 AND quantity > 0 AND trade_type IN ('BUY', 'SELL')),
+closes AS (
+    FROM fills QUALIFY row_number() OVER (
+        PARTITION BY trade_date, symbol ORDER BY trade_ts DESC, trade_id DESC) = 1),
+sides AS (
+    SELECT trade_date, symbol, c.trader_id, c.trade_id,
+           (sum(f.signed_quantity) FILTER (f.trader_id = c.trader_id))::BIGINT AS net_position,
+           c.price AS close_price, sum(f.quantity) FILTER (f.trader_id <> c.trader_id) AS units,
+           sum(f.price * f.quantity::BIGINT) FILTER (f.trader_id <> c.trader_id) AS paid
+    FROM closes AS c JOIN fills AS f USING (trade_date, symbol) GROUP BY ALL)
+SELECT * EXCLUDE (units, paid), paid::DOUBLE / units AS others_price
+FROM sides
+WHERE net_position > 0 AND close_price * units::BIGINT * 100 >= paid * 102
+   OR net_position < 0 AND close_price * units::BIGINT * 100 <= paid * 98
+"""
+
+
 def off_hours_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading outside the market session, per trader and day."""
     return surveillance.off_hours_activity(read_trades(spark, data_dir))

@@ -59,6 +59,7 @@ STATED_IN_SQL = {
     breach_log.breach_log_reconciliation: breach_log.LOG_RECONCILIATION_SQL,
     breach_log.breach_evidence: breach_log.BREACH_EVIDENCE_SQL,
     breach_log.repeat_offender_streaks: breach_log.OFFENDER_STREAKS_SQL,
+    breach_log.review_backlog: breach_log.REVIEW_BACKLOG_SQL,
     quality.valuation_mismatches: quality.VALUATION_MISMATCHES_SQL,
     quality.price_band_outliers: quality.PRICE_BAND_OUTLIERS_SQL,
     quality.double_booked_trades: quality.DOUBLE_BOOKINGS_SQL,
@@ -66,6 +67,7 @@ STATED_IN_SQL = {
     surveillance.split_order_alerts: surveillance.SPLIT_ORDERS_SQL,
     surveillance.trading_bursts: surveillance.TRADING_BURSTS_SQL,
     surveillance.wash_trade_alerts: surveillance.WASH_TRADES_SQL,
+    surveillance.closing_price_alerts: surveillance.MARKED_CLOSES_SQL,
     surveillance.off_hours_activity: surveillance.OFF_HOURS_ACTIVITY_SQL,
     surveillance.crossing_rings: surveillance.CROSSING_RINGS_SQL,
     performance.trader_scorecard: performance.TRADER_SCORECARD_SQL,
@@ -73,6 +75,7 @@ STATED_IN_SQL = {
     performance.pnl_drawdown: performance.PNL_DRAWDOWN_SQL,
     performance.supervisor_rollup: performance.SUPERVISOR_ROLLUP_SQL,
     performance.mark_to_market_pnl: performance.MARK_TO_MARKET_SQL,
+    performance.pnl_attribution: performance.PNL_ATTRIBUTION_SQL,
     performance.fifo_realised_pnl: performance.FIFO_REALISED_SQL,
     performance.vwap_slippage: performance.VWAP_SLIPPAGE_SQL,
     performance.historical_var: performance.HISTORICAL_VAR_SQL,
