@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import or_zero, signed_quantity
 from deskwatch.schemas import POSITION_KEY
+from deskwatch.session import shuffle_partitions
 from deskwatch.sources.scratch import materialize
 
 SEGMENTS = 4
@@ -38,7 +39,7 @@ def trading_styles(trades: DataFrame) -> DataFrame:
 def segment_traders(trades: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Each trader's style and ``segment``, by k-means over the standardised figures."""
     # The seeded start of k-means depends on the order of rows, so that order is pinned down.
-    partitions = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(trades.sparkSession)
     styles = materialize(trading_styles(trades))
     in_fixed_order = styles.repartition(partitions, "trader_id").sortWithinPartitions("trader_id")
 

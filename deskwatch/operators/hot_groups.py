@@ -4,8 +4,9 @@ A window function gives each group to one task, which fails when one trader, sym
 large share of the rows. Here a sample finds such hot groups and picks points at which to cut each
 along its order. The sample decides only where the cuts fall, never a result.
 
-A slice holds about half of an average shuffle partition. However many rows there are, there are at
-most ``MAX_CUTS`` cuts, which bounds everything that is broadcast about hot groups.
+Cutting starts when a group outgrows an average shuffle partition, and a slice holds about half of
+one. However many rows there are, there are at most ``MAX_CUTS`` cuts, which bounds everything that
+is broadcast about hot groups.
 """
 
 from collections.abc import Sequence
@@ -54,10 +55,10 @@ class HotGroups:
         slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
         total, largest = _estimate_sizes(rows, keys, min(1.0, _SAMPLES_PER_SLICE / min_rows))
-        slice_rows = max(min_rows, total / slices)
-        if largest <= slice_rows:
+        if largest <= max(min_rows, _SLICES_PER_PARTITION * total / slices):
             return None
 
+        slice_rows = max(min_rows, total / slices)
         # The sample yields about one cut per slice. Any subset of cuts gives the same result, so
         # the limit only turns that expected size into a certain one.
         points = _sample_cut_points(rows, keys, order, slice_rows).limit(MAX_CUTS)

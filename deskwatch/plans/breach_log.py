@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskwatch.jobs.risk import write_clean_log
 from deskwatch.operators import breach_log, reviews
 from deskwatch.operators.rules import find_breaches
-from deskwatch.plans.common import DATED_TRADES, breaches_sql
+from deskwatch.plans.sql_parts import DATED_TRADES, breaches_sql
 from deskwatch.sources.inputs import read_table, read_trades
 from deskwatch.sources.scratch import scratch_folder
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.limits import DEFAULT_LIMITS
 from deskwatch.operators import limit_setting, positions
-from deskwatch.plans.common import DATED_TRADES, measures_sql
+from deskwatch.plans.sql_parts import DATED_TRADES, measures_sql
 from deskwatch.sources.inputs import read_table, read_trades
 
 _DEFAULTS = """(

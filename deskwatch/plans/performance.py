@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.operators import management, valuation
-from deskwatch.plans.common import DATED_TRADES
+from deskwatch.plans.sql_parts import DATED_TRADES
 from deskwatch.sources.inputs import read_table, read_trades
 
 _CLOSES = """(

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.functions.clock import arrival_time
 from deskwatch.limits import POSITION_LIMIT, TRADE_FREQUENCY
-from deskwatch.plans.common import CORRECTED_TRADES, breaches_sql, pnl_sql
 from deskwatch.plans.loading import TYPED_FIELDS, violations_sql
+from deskwatch.plans.sql_parts import CORRECTED_TRADES, breaches_sql, pnl_sql
 from deskwatch.schemas import TRADE
 from deskwatch.sources.inputs import read_table, read_trades
 from deskwatch.sources.scratch import scratch_folder

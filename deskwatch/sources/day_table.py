@@ -8,7 +8,8 @@ moved into place. The result is an ordinary partitioned table that any Parquet r
 A table takes one writer at a time, and readers should not run while a change is being published.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
@@ -79,10 +80,10 @@ class DayTable:
         """
         if self._has_had(change_id):
             return
-        staged = self._stage(rows)
-        if audit:
-            audit(self._scan(staged))
-        self._commit(staged, change_id or staged.name)
+        with self._staged(rows) as staged:
+            if audit:
+                audit(self._scan(staged))
+            self._commit(staged, change_id or staged.name)
 
     def replace_days(
         self, rows: DataFrame, days: Iterable[date] = (), change_id: str | None = None
@@ -93,11 +94,11 @@ class DayTable:
         """
         if self._has_had(change_id):
             return
-        staged = self._stage(rows)
-        replaced = self._folder_names(days).union(staged.names())
-        for day in replaced.intersection(self.folder.names()):
-            (staged / "_to_retire" / day).create()
-        self._commit(staged, change_id or staged.name)
+        with self._staged(rows) as staged:
+            replaced = self._folder_names(days).union(staged.names())
+            for day in replaced.intersection(self.folder.names()):
+                (staged / "_to_retire" / day).create()
+            self._commit(staged, change_id or staged.name)
 
     def _has_had(self, change_id: str | None) -> bool:
         self.prepare()
@@ -119,12 +120,13 @@ class DayTable:
         order = [self.day_column, *self.sort_by]
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    def _stage(self, rows: DataFrame) -> Location:
-        staged = self.folder.new_staging_path()
-        self._lay_out(rows).write.partitionBy(self.day_column).parquet(staged.path)
-        if self.constraints:
-            self.constraints.enforce(self._scan(staged))
-        return staged
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[Location]:
+        with self.folder.staging() as staged:
+            self._lay_out(rows).write.partitionBy(self.day_column).parquet(staged.path)
+            if self.constraints:
+                self.constraints.enforce(self._scan(staged))
+            yield staged
 
     def _commit(self, staged: Location, change_id: str) -> None:
         # From this rename on the change counts as made: a restart completes it.

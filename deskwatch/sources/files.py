@@ -1,7 +1,8 @@
 """Paths on any file system that Spark can reach."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Self
 from uuid import uuid4
 
@@ -65,9 +66,14 @@ class Location:
         if file_system.exists(target_path) or not file_system.rename(path, target_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def new_staging_path(self) -> "Location":
-        """An unused path inside this folder that readers of the folder do not see."""
-        return self / "_staging" / uuid4().hex
+    @contextmanager
+    def staging(self) -> Iterator["Location"]:
+        """An unused path in this folder that readers do not see. What is left there is dropped."""
+        hidden = TemporaryFolder(self / "_staging", "change")
+        try:
+            yield hidden / uuid4().hex
+        finally:
+            hidden.discard()
 
     def supersede(self, target: "Location") -> None:
         """Move into the place of ``target``. What was there is kept under ``_superseded``."""
@@ -78,9 +84,9 @@ class Location:
 
     def publish(self, write: Callable[[str], None]) -> None:
         """Fill this folder all at once: ``write`` gets a hidden path, which is then renamed."""
-        staged = self.parent.new_staging_path()
-        write(staged.path)
-        staged.supersede(self)
+        with self.parent.staging() as staged:
+            write(staged.path)
+            staged.supersede(self)
 
 
 class TemporaryFolder(Location):

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from deskwatch.plans import estimates
-from deskwatch.plans.common import measures_sql
+from deskwatch.plans.sql_parts import measures_sql
 from tests.support.compare import sql_rows, values
 
 
