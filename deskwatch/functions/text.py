@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 UNKNOWN = "unknown"
 
 
-def row_id(*key: Column | str) -> Column:
+def row_id(*key: str) -> Column:
     """A 128-bit id that depends on the row's key alone, so a retried task gives the same ids."""
-    return F.substring(F.sha2(F.to_json(F.struct(*key)), 256), 1, 32)
+    # The hash passes over nulls, so it is also told where they are.
+    parts = [*key, *(F.col(name).isNull() for name in key)]
+    return F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(half), *parts)), 16, "0") for half in (0, 1)))
 
 
 def align_left(value: Column, width: int) -> Column:

@@ -14,7 +14,10 @@ TRADER_SUMMARY = record(trade_date=DATE, symbol=TEXT, trade_count=LONG, traders=
 
 
 def write_blotter(trades: DataFrame, folder: Location) -> DayTable:
-    """Write each day's trades to a folder of their own, in time order and numbered without gaps."""
+    """Write each day's trades to a folder of their own, in time order and numbered without gaps.
+
+    A large day takes several files. Taken by name, they follow each other.
+    """
     blotter = DayTable(folder, BLOTTER, "trade_date", sort_by=["line_no"])
     rows = trades.select("trade_date", *TRADE.names)
     blotter.replace_days(numbered(rows, ["trade_date"], TIME_ORDER, "line_no"))

@@ -84,7 +84,7 @@ def _decide_in_slices(
     before_all = F.lit(-1).cast("bigint").alias("passed_in")
     known = materialize(passed.select(*POSITION_KEY, "clock", "change", before_all))
     span = 1 + int(hot.most_slices * _LOOK_AHEAD)
-    open_slices = hot.slice_numbers()
+    open_slices = hot.slices
     while any(open_slices):
         tried = [number for group in open_slices for number in group[:span]]
         hopeful = queue.where(F.col(SLICE).isin(tried) & ~F.col("over_cap"))

@@ -11,13 +11,14 @@ is broadcast about hot groups.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise, starmap
 from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskwatch.schemas import LONG, record
+from deskwatch.schemas import INT, record
 from deskwatch.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -36,29 +37,27 @@ _SEED = 1
 class HotGroups:
     """The hot groups of some rows, and the points at which each is cut.
 
-    Slices have numbers that are unique across groups, and consecutive within a group.
-
     Attributes:
         cuts: one row per hot group.
-        most_slices: the number of slices of the largest group.
+        slices: for each hot group, the numbers of its slices. They run on from group to group.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: DataFrame
-    most_slices: int
+    slices: Sequence[range]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self | None:
         """Sample ``rows`` for hot groups. Returns None if there are none."""
         spark = rows.sparkSession
-        slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
+        wanted = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
         total, largest = _estimate_sizes(rows, keys, min(1.0, _SAMPLES_PER_SLICE / min_rows))
-        if largest <= max(min_rows, _SLICES_PER_PARTITION * total / slices):
+        if largest <= max(min_rows, _SLICES_PER_PARTITION * total / wanted):
             return None
 
-        slice_rows = max(min_rows, total / slices)
+        slice_rows = max(min_rows, total / wanted)
         # The sample yields about one cut per slice. Any subset of cuts gives the same result, so
         # the limit only turns that expected size into a certain one.
         points = _sample_cut_points(rows, keys, order, slice_rows).limit(MAX_CUTS)
@@ -68,13 +67,16 @@ class HotGroups:
         cuts = by_group.toArrow()
         if not cuts.num_rows:
             return None
-        most_slices = 1 + max(len(group_cuts) for group_cuts in cuts["_cuts"])
-        first_slices = pa.array(range(0, cuts.num_rows * most_slices, most_slices))
+        firsts = list(accumulate((len(its_cuts) + 1 for its_cuts in cuts["_cuts"]), initial=0))
         numbered = spark.createDataFrame(
-            cuts.append_column("_first_slice", first_slices),
-            record(by_group.schema, _first_slice=LONG),
+            cuts.append_column("_first_slice", pa.array(firsts[:-1], pa.int32())),
+            record(by_group.schema, _first_slice=INT),
         )
-        return cls(keys, order, numbered, most_slices)
+        return cls(keys, order, numbered, list(starmap(range, pairwise(firsts))))
+
+    @property
+    def most_slices(self) -> int:
+        return max(map(len, self.slices))
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows of all other groups."""
@@ -100,11 +102,6 @@ class HotGroups:
         slices = F.sequence("_first_slice", F.col("_first_slice") + F.size("_cuts"))
         return self._join(rows, "inner").select(*rows.columns, F.explode(slices).alias(SLICE))
 
-    def slice_numbers(self) -> list[range]:
-        """For each hot group, the numbers of its slices."""
-        groups = self.cuts.select("_first_slice", F.size("_cuts")).collect()
-        return [range(first, first + cuts + 1) for first, cuts in groups]
-
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.cuts), F.struct(*self.keys) == F.col("_group"), how)
 

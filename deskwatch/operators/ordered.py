@@ -107,5 +107,14 @@ def running_sums(
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1, without gaps."""
-    return running_sums(rows, keys, order, {name: F.lit(1)})
+    """Number the rows of each group from 1, without gaps.
+
+    Each group ends up in one partition or, if it is hot, in consecutive ones by rising numbers.
+    """
+    one = {name: F.lit(1)}
+    hot = HotGroups.find(rows, keys, order)
+    if hot is None:
+        return Scan(keys, order).sums(rows, one)
+    whole = Scan(keys, order).sums(hot.others(rows), one)
+    in_sequence = hot.sliced(rows).repartitionById(hot.slices[-1].stop, SLICE)
+    return whole.unionByName(Scan(keys, order, sliced=True).sums(in_sequence, one).drop(SLICE))

@@ -30,7 +30,7 @@ class DayTable:
 
     Attributes:
         constraints: checked on the rows of each change.
-        sort_by: if given, each day's files, taken by name, hold its rows in this order.
+        sort_by: if given, rows stay in the partitions they come in, and each file is sorted by it.
     """
 
     folder: Location
@@ -117,8 +117,7 @@ class DayTable:
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         if not self.sort_by:
             return rows.hint("rebalance", self.day_column)
-        order = [self.day_column, *self.sort_by]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return rows.sortWithinPartitions(self.day_column, *self.sort_by)
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[Location]:

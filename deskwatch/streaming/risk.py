@@ -115,8 +115,8 @@ class LiveBreachLog(StreamJob):
         Counts at the early edge of that span come out too low. That does no harm, as their true
         values are unchanged and have lost to the logged peak before.
         """
-        arrived = batch.select(self.times.columns)
-        self.times.append(arrived, batch_id)
+        self.times.append(batch, batch_id)
+        arrived = self.times.written_by(batch_id, days).select(self.times.columns)
         spans = arrived.groupBy(*TRADER_DAY).agg(
             add_micros(F.min("trade_ts"), -rules.FREQUENCY_WINDOW).alias("span_start"),
             add_micros(F.max("trade_ts"), rules.FREQUENCY_WINDOW).alias("span_end"),

@@ -6,8 +6,7 @@ from tests.support.brute_force import by_time
 from tests.support.rows import trades_of
 
 
-def test_each_days_files_hold_its_trades_in_line_order(folder, tmp_path, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_each_days_files_hold_its_trades_in_line_order(folder, tmp_path, whole_or_sliced):
     trades = awkward_trades()
     for day in write_blotter(trades_of(trades), folder).days():
         files = sorted((tmp_path / f"trade_date={day}").glob("*.parquet"))
