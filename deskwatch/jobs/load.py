@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.clock import day_of
-from deskwatch.jobs.runs import resumable_run
+from deskwatch.jobs.runs import resumable_run, step_size
 from deskwatch.operators.feed import already_stored, judge_batches, judge_rows, typed_trades
 from deskwatch.sources.constraints import refuse_if_any
 from deskwatch.sources.csv_files import read_trade_files, trade_file_names
@@ -19,7 +19,7 @@ from deskwatch.sources.files import Location
 from deskwatch.sources.inputs import with_trade_date
 from deskwatch.sources.warehouse import Warehouse
 
-FILES_PER_STEP = 10_000
+MIN_FILES_PER_STEP = 10_000
 
 
 def _as_stored(trades: DataFrame, source: Column) -> DataFrame:
@@ -71,7 +71,7 @@ def load_with_quarantine(warehouse: Warehouse, feed: DataFrame, source: str) ->
 def load_files(
     warehouse: Warehouse,
     folder: Location,
-    files_per_step: int = FILES_PER_STEP,
+    files_per_step: int | None = None,
     max_steps: int | None = None,
 ) -> list[str]:
     """Store the CSV files of a drop folder that are not loaded yet. Returns their names.
@@ -91,7 +91,8 @@ def load_files(
         loaded = warehouse.trades.read().select("source").distinct()
         new_files = files.join(loaded, source == F.col("source"), "left_anti")
         waiting = sorted(name for (name,) in new_files.collect())
-    steps = list(batched(waiting, files_per_step))[:max_steps]
+    size = files_per_step or step_size(len(waiting), MIN_FILES_PER_STEP)
+    steps = list(batched(waiting, size))[:max_steps]
     for names in steps:
         _append_new(warehouse, _as_stored(read_trade_files(folder, names), source))
     return list(chain(*steps))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import or_zero
 from deskwatch.functions.text import row_id
-from deskwatch.jobs.runs import TRADES_PER_STEP, resumable_run
+from deskwatch.jobs.runs import resumable_run
 from deskwatch.operators.calendar import between_days, days_in, on_days, trades_per_day
 from deskwatch.operators.pnl import as_leaderboard, best_rows, daily_pnl, daily_report
 from deskwatch.schemas import PNL, REPORT, REPORT_KEY
@@ -54,7 +54,7 @@ def backfill_reports(
     log: DataFrame,
     first: date | None = None,
     last: date | None = None,
-    trades_per_step: int = TRADES_PER_STEP,
+    trades_per_step: int | None = None,
 ) -> None:
     """Store and export the report of every day with trades, by default of the whole history."""
     with resumable_run(warehouse, "report_backfill", first, last) as run:

@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,8 +14,11 @@ from deskwatch.sources.files import Location
 from deskwatch.sources.scratch import scratch_scope
 from deskwatch.sources.warehouse import Warehouse
 
-# Enough work to keep a large cluster busy for some minutes, and no more than a stop should cost.
-TRADES_PER_STEP = 5_000_000_000
+# Enough work to keep a large cluster busy for some minutes.
+MIN_TRADES_PER_STEP = 5_000_000_000
+# Each step reads again the inputs that are not filed by day, so a long job takes only about this
+# many. A stop then costs about an eighth of its work.
+STEPS_OF_A_LONG_JOB = 8
 
 _logger = logging.getLogger(__name__)
 
@@ -37,7 +41,7 @@ class Run:
         stage: str,
         trades_per_day: Mapping[date, int],
         action: Callable[[Sequence[date]], object],
-        trades_per_step: int = TRADES_PER_STEP,
+        trades_per_step: int | None = None,
     ) -> None:
         """Do ``action`` on a few days at a time, in order, from where this stage was stopped.
 
@@ -45,8 +49,9 @@ class Run:
         """
         finished = self.folder / "done" / stage
         last_done = max(finished.names(), default="")
-        waiting = {day: size for day, size in trades_per_day.items() if str(day) > last_done}
-        for days in _in_steps(waiting, trades_per_step):
+        waiting = {day: count for day, count in trades_per_day.items() if str(day) > last_done}
+        size = trades_per_step or step_size(sum(trades_per_day.values()), MIN_TRADES_PER_STEP)
+        for days in _in_steps(waiting, size):
             with scratch_scope():
                 action(days)
             (finished / str(days[-1])).create()
@@ -61,11 +66,16 @@ class Run:
         return table.spark.read.parquet(table.pattern)
 
 
-def _in_steps(sizes: Mapping[date, int], step_size: int) -> Iterator[list[date]]:
-    """Runs of days whose sizes add up to at most ``step_size``. A larger day is a run by itself."""
+def step_size(total: int, least: int) -> int:
+    """How many of ``total`` things a job should take on in one step."""
+    return max(least, math.ceil(total / STEPS_OF_A_LONG_JOB))
+
+
+def _in_steps(sizes: Mapping[date, int], most: int) -> Iterator[list[date]]:
+    """Runs of days whose sizes add up to ``most`` or less. A larger day is a run by itself."""
     days, total = [], 0
     for day in sorted(sizes):
-        if days and total + sizes[day] > step_size:
+        if days and total + sizes[day] > most:
             yield days
             days, total = [], 0
         days.append(day)

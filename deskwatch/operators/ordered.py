@@ -20,11 +20,17 @@ Computation = Callable[[DataFrame, "Scan"], DataFrame]
 
 @dataclass(frozen=True)
 class Scan:
-    """Running aggregates per ``keys``, row by row in ``order``, which must leave no ties."""
+    """Running aggregates per ``keys``, row by row in ``order``, which must leave no ties.
+
+    Attributes:
+        sliced: whether the rows are those of hot groups, each with its ``SLICE``.
+        partitions: if given, slice n goes to partition n of this many, instead of being hashed.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     sliced: bool = False
+    partitions: int | None = None
     descending: bool = False
 
     def sums(self, rows: DataFrame, amounts: Amounts, inclusive: bool = True) -> DataFrame:
@@ -59,7 +65,8 @@ class Scan:
     ) -> DataFrame:
         parts = [*self.keys, SLICE] if self.sliced else self.keys
         so_far = self._frame(parts, self.order, inclusive)
-        scanned = rows.withColumns(
+        placed = rows.repartitionById(self.partitions, SLICE) if self.partitions else rows
+        scanned = placed.withColumns(
             {name: aggregate(amount).over(so_far) for name, amount in amounts.items()}
         )
         if not self.sliced:
@@ -116,5 +123,5 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
     if hot is None:
         return Scan(keys, order).sums(rows, one)
     whole = Scan(keys, order).sums(hot.others(rows), one)
-    in_sequence = hot.sliced(rows).repartitionById(hot.slices[-1].stop, SLICE)
-    return whole.unionByName(Scan(keys, order, sliced=True).sums(in_sequence, one).drop(SLICE))
+    in_sequence = Scan(keys, order, sliced=True, partitions=hot.slices[-1].stop)
+    return whole.unionByName(in_sequence.sums(hot.sliced(rows), one).drop(SLICE))

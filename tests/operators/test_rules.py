@@ -116,6 +116,18 @@ def test_one_pass_over_all_days_equals_one_run_per_day():
     assert values(find_breaches(trades.repartition(5))) == in_order(sum(apart, []))
 
 
+def test_swapping_sides_keeps_the_breaches_and_looser_limits_add_none():
+    def findings(rows: list[dict], limits: Limits) -> set[tuple]:
+        return set(values(find_breaches(trades_of(rows), limits).drop("threshold")))
+
+    opposite = {BUY: SELL, SELL: BUY}
+    trades = [row for row in awkward_trades(seed=7) if row["trade_type"] in opposite]
+    swapped = [{**row, "trade_type": opposite[row["trade_type"]]} for row in trades]
+    usual = findings(trades, Limits())
+    assert findings(swapped, Limits()) == usual
+    assert findings(trades, Limits(8000, 6_000_000, 30)) < usual
+
+
 def test_a_day_without_breaches_is_summed_up_as_zeros():
     trades = trades_of([*triple_breach(), next_day(trade(12))])
     assert values(daily_summary(trades)) == [(DAY, 11, 1, 1, 1, 3), (NEXT_DAY, 1, 0, 0, 0, 0)]
