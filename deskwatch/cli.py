@@ -96,9 +96,10 @@ def _load_files(spark: SparkSession, options: Namespace) -> None:
 
 
 def _correct(spark: SparkSession, options: Namespace) -> None:
-    """Merge amendments and cancellations into the stored trades."""
+    """Merge amendments and cancellations into the stored trades, and list the changed days."""
     corrections = read_parquet(spark, options.path, "trade_corrections")
-    merge_corrections(_warehouse(spark, options), corrections)
+    for day in merge_corrections(_warehouse(spark, options), corrections):
+        print(day)
 
 
 def _risk(spark: SparkSession, options: Namespace) -> None:

@@ -1,5 +1,7 @@
 """Merging amendments and cancellations into the stored trades."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,20 +21,22 @@ from deskwatch.sources.warehouse import Warehouse
 _AS_BOOKED = [*TRADE.names, "created_at", "source"]
 
 
-def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
-    """Rewrite the days that corrected trades leave or enter, and no others.
+def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> list[date]:
+    """Rewrite the days that corrected trades leave or enter, and no others. Returns those days.
 
     The journal keeps each corrected trade as first booked, with the correction that was applied.
     Corrections can therefore come in any order, over any number of merges, and more than once.
     """
     with resumable_run(warehouse, "merge_corrections") as run:
-        _apply(warehouse, run.table("changes", lambda: _changes(warehouse, corrections)), run)
+        changes = run.table("changes", lambda: _changes(warehouse, corrections))
+        days = _apply(warehouse, changes, run)
     if run.resumed:
         # That completed the merge that was stopped, which may not have known all these corrections.
-        merge_corrections(warehouse, corrections)
+        days += merge_corrections(warehouse, corrections)
+    return sorted(set(days))
 
 
-def _apply(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
+def _apply(warehouse: Warehouse, changes: DataFrame, run: Run) -> list[date]:
     remaining = with_correction_applied(changes).where(~F.col("cancelled"))
     left = changes.select(F.col("stored_date").alias("trade_date"))
     days = days_in(left.union(remaining.select("trade_date")))
@@ -45,6 +49,7 @@ def _apply(warehouse: Warehouse, changes: DataFrame, run: Run) -> None:
     today = F.current_date().alias("applied_date")
     entries = changes.select(*_AS_BOOKED, *recency_of("correction"), today)
     warehouse.correction_journal.append(entries, run.id)
+    return days
 
 
 def _changes(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ SETTINGS = {
     # Joins on a trader, symbol or trade id leave the splitting of a hot key to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark would report only average block sizes, and so see no skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A few rows can still span many days, and so many files: keep such writes parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing a few months of day folders is quicker than starting a job to do it.
