@@ -14,9 +14,11 @@ from deskwatch.jobs import load
 from deskwatch.jobs.close import close_days
 from deskwatch.jobs.corrections import merge_corrections
 from deskwatch.jobs.database import run_database_report, run_database_risk
-from deskwatch.jobs.report import backfill_reports, run_report
+from deskwatch.jobs.extracts import write_blotter
+from deskwatch.jobs.report import append_reports, backfill_reports, run_report
 from deskwatch.jobs.risk import RiskSummary, backfill_risk, log_by_hand, run_risk
 from deskwatch.limits import DEFAULT_LIMITS, RULES, Limits
+from deskwatch.operators.calendar import between_days, days_in
 from deskwatch.operators.pnl import leaderboard_text
 from deskwatch.plans.catalog import ready_made_queries
 from deskwatch.schemas import INPUT_TABLES
@@ -143,6 +145,20 @@ def _backfill_reports(spark: SparkSession, options: Namespace) -> None:
     backfill_reports(warehouse, trades, log, options.first, options.last)
 
 
+def _append_reports(spark: SparkSession, options: Namespace) -> None:
+    """Store and export the report of every day that repeats no stored key, and list those days."""
+    warehouse = _warehouse(spark, options)
+    verdicts = append_reports(warehouse, warehouse.trades.read(), warehouse.breach_log.read())
+    for day in days_in(verdicts.where("appended"), "report_date"):
+        print(day)
+
+
+def _blotter(spark: SparkSession, options: Namespace) -> None:
+    """Export each day's trades in time order, numbered without gaps."""
+    trades = between_days(_warehouse(spark, options).trades.read(), options.first, options.last)
+    write_blotter(trades, Location(spark, options.folder))
+
+
 def _database_risk(spark: SparkSession, options: Namespace) -> None:
     """Run one day's risk job on the configured relational database."""
     _print_summary(run_database_risk(_database(spark), options.date, _limits(options)))
@@ -267,6 +283,8 @@ def _parser() -> ArgumentParser:
     backfill = command("backfill-risk", _backfill_risk, warehouse, days, limits)
     backfill.add_argument("--own-limits", metavar="PATH", help="single traders' dated limits")
     command("backfill-reports", _backfill_reports, warehouse, days)
+    command("append-reports", _append_reports, warehouse)
+    command("blotter", _blotter, warehouse, days).add_argument("folder", help="where to write it")
     command("database-risk", _database_risk, day, limits)
     command("database-report", _database_report, day).add_argument("--exports", metavar="FOLDER")
     stream = command("stream", _stream, data, limits)

@@ -44,6 +44,12 @@ def awkward_tables(tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture(params=["given", "awkward"])
+def data_dir(request, given_tables, awkward_tables) -> Path:
+    """Once the largest of the given samples, and once the awkward tables."""
+    return given_tables / "sf0.1" if request.param == "given" else awkward_tables
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Changes a session setting for the length of one test."""

@@ -12,7 +12,7 @@ from deskwatch.plans import estimates
 from deskwatch.schemas import BUY, SIDES
 from deskwatch.sources.inputs import read_table, read_trades
 from tests.support.compare import assert_matches_sql, column, run_sql, sql_rows, values
-from tests.support.rows import at, table, trade, trades_of
+from tests.support.rows import at, log_entry, table, trade, trades_of
 
 FIRST_DAY = estimates.FIRST_SCORED_DAY
 PROBED_DAY = date(2024, 6, 12)
@@ -49,6 +49,51 @@ def test_triage_scores_ignore_the_verdicts_on_scored_entries(spark, given_tables
     assert values(with_all) == values(with_older)
 
 
+def test_triage_learns_a_planted_rule_and_scores_odd_entries():
+    old, new = at("12:00", date(2024, 5, 31)), at("00:00", FIRST_DAY)
+    log = [
+        log_entry(n, None, breach_value=101 + n % 2 * 400, threshold=100, flagged_at=flagged_at)
+        for n, flagged_at in enumerate([old] * 60 + [new, new, None])
+    ]
+    log.append(log_entry(63, "unknown", breach_type="?", threshold=0, flagged_at=new))
+    verdicts = [*((n, n % 2 == 1) for n in range(60)), (60, True), (60, False), (60, None)]
+    reviews = [
+        {"review_id": number, "breach_id": entry, "upheld": upheld, "reviewed_at": new}
+        for number, (entry, upheld) in enumerate(verdicts)
+    ]
+    inputs = table("breach_log", log), table("breach_reviews", reviews), trades_of([])
+    slight, gross, odd = sorted(triage.score_breaches(*inputs, FIRST_DAY).collect())
+    assert (slight.label, gross.label, odd.breach_id) == (False, None, 63)
+    assert slight.score < 0.2 and gross.score > 0.8 and 0 <= odd.score <= 1
+
+
+def test_propensity_tells_habits_apart_and_scores_newcomers():
+    days = [*(date(2024, 5, day) for day in range(1, 21)), FIRST_DAY]
+    trades = [
+        trade(1, BUY, size, trade_id=f"{name}{day}", trader_id=name, trade_ts=at("10:00", day))
+        for name, size in {"careful": 10, "reckless": 6000}.items()
+        for day in days
+    ]
+    trades.append(trade(1, "HOLD", -5, "-1", trader_id="new", trade_ts=at("10:00", FIRST_DAY)))
+    scored = propensity.score_trader_days(trades_of(trades), FIRST_DAY)
+    careful, new, reckless = sorted(scored.collect())
+    assert (careful.breached, new.breached, reckless.breached) == (False, False, True)
+    assert careful.score < new.score < reckless.score
+
+
+def test_steady_volumes_are_forecast_as_they_are_and_new_symbols_are_left_out():
+    days = [date(2024, 5, day) for day in range(1, 21)]
+    traded = [(day, symbol) for day in days for symbol in ["ACME"] * 7 + [""] * 2]
+    traded += [(FIRST_DAY, "ACME"), (FIRST_DAY, "NEW")]
+    trades = trades_of(
+        trade(n, symbol=symbol, trade_ts=at("10:00", day)) for n, (day, symbol) in enumerate(traded)
+    )
+    assert values(forecast.forecast_volumes(trades, FIRST_DAY)) == [
+        (FIRST_DAY, "", pytest.approx(2, abs=0.01), 0),
+        (FIRST_DAY, "ACME", pytest.approx(7, abs=0.01), 1),
+    ]
+
+
 def test_propensity_ranks_breaching_days_first(spark, data_dir):
     scored = estimates.breach_propensity_model(spark, str(data_dir)).toPandas()
     assert scored.score.between(0, 1).all()
@@ -97,6 +142,11 @@ def test_segments_are_tight_and_repeatable(spark, data_dir):
     assert values(again, "trader_id", "segment") == values(result, "trader_id", "segment")
 
 
+def test_styles_of_awkward_traders(spark, awkward_tables):
+    styles = segments.trading_styles(read_trades(spark, str(awkward_tables)))
+    assert_matches_sql(styles, estimates.TRADING_STYLES_SQL, awkward_tables)
+
+
 def test_four_styles_fill_four_segments_however_rare_three_of_them_are():
     prices = ["1"] * 300 + ["1.5", "2", "900000"]
     trades = trades_of(trade(n, price=price, trader_id=str(n)) for n, price in enumerate(prices))

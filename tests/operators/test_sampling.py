@@ -13,8 +13,7 @@ FROM trades ANTI JOIN breach_log USING (trade_id) LEFT JOIN traders USING (trade
 """
 
 
-def test_five_unflagged_trades_per_stratum_from_all_times_of_day(spark, given_tables):
-    data_dir = given_tables / "sf0.1"
+def test_five_unflagged_trades_per_stratum_from_all_times_of_day(spark, data_dir):
     strata = {(day, desk): ids for day, desk, ids in sql_rows(CANDIDATES_SQL, data_dir)}
     picks, early = defaultdict(dict), []
     for day, desk, pick, trade_id, size in values(audit_sample(spark, str(data_dir))):

@@ -2,7 +2,6 @@
 
 from collections import Counter
 from math import ceil, floor
-from pathlib import Path
 
 import pytest
 
@@ -11,11 +10,6 @@ from deskwatch.plans.sql_parts import measures_sql
 from tests.support.compare import sql_rows, values
 
 
-@pytest.fixture(params=["given", "awkward"])
-def data_dir(request, given_tables, awkward_tables) -> Path:
-    return given_tables / "sf0.1" if request.param == "given" else awkward_tables
-
-
 def is_quantile(estimate, ascending: list, quantile: float, error: float) -> bool:
     count = len(ascending)
     first, last = floor((quantile - error) * count), ceil((quantile + error) * count)

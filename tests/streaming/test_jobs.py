@@ -1,5 +1,6 @@
 """The streaming jobs give the batch results however the rows arrive, and survive being stopped."""
 
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from deskwatch.limits import POSITION_LIMIT, TRADE_FREQUENCY
+from deskwatch.operators.rules import find_breaches
 from deskwatch.plans import reports, risk, streams
 from deskwatch.schemas import BUY, INPUT_TABLES, SELL
 from deskwatch.sources.files import Location
@@ -102,6 +104,14 @@ def test_decisions_do_not_depend_on_the_cut_into_batches(folder, whole_or_sliced
     assert values(job.result()) == in_order(expected)
 
 
+def test_after_every_batch_the_log_holds_the_breaches_so_far(folder):
+    trades = sorted(awkward_trades(seed=8), key=brute_force.by_arrival)
+    job, inbox = LiveBreachLog(folder / "job"), Inbox(folder, "trades")
+    for start, end in pairwise([0, 560, 700, 900]):
+        job.catch_up(inbox.receive(trades[start:end]))
+        assert values(job.result()) == values(find_breaches(trades_of(trades[:end])))
+
+
 def test_a_position_breach_is_raised_and_withdrawn(folder):
     job, inbox = LiveBreachLog(folder / "job", watched=[POSITION_LIMIT]), Inbox(folder, "trades")
     job.catch_up(inbox.receive([trade(2, BUY, 6000), trade(3, SELL, 7000, symbol="OTHER")]))
