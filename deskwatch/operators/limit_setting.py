@@ -80,7 +80,8 @@ def what_if(
         scaled = rows.withColumn("limit_percent", F.explode(F.lit(list(percents))))
         return scaled.withColumn("threshold", limit * F.col("limit_percent") / 100)
 
-    near_limit = measures(trades).where(F.col("breach_value") * 100 > limit * min(percents))
+    measured = measures(trades, peaks_above=limits.frequency * min(percents) // 100)
+    near_limit = measured.where(F.col("breach_value") * 100 > limit * min(percents))
     counts = (
         per_percent(near_limit)
         .where(is_breach())

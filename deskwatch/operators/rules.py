@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.functions.amounts import is_buy, to_money
+from deskwatch.functions.amounts import is_buy, signed_quantity, to_money
 from deskwatch.functions.clock import HOUR
 from deskwatch.limits import (
     DEFAULT_LIMITS,
@@ -28,31 +28,26 @@ FREQUENCY_WINDOW = HOUR
 
 
 def position_entries(trades: DataFrame) -> DataFrame:
-    """What each trade adds to its position."""
-    quantity = F.col("quantity").cast("bigint")
-    return trades.select(
-        *POSITION_KEY,
-        F.when(is_buy(), quantity).otherwise(0).alias("bought_quantity"),
-        F.when(is_buy(), 0).otherwise(quantity).alias("sold_quantity"),
-        F.struct(*TIME_ORDER).alias("last_trade"),
-    )
+    """Each trade as a position of its own."""
+    as_position = {"net_position": signed_quantity(), "last_trade": F.struct(*TIME_ORDER)}
+    return trades.withColumns(as_position)
 
 
 def add_up_positions(entries: DataFrame, *more_totals: Column) -> DataFrame:
     """Add entries, or rows added up earlier, to one position per day, trader and symbol."""
-    bought, sold = F.sum("bought_quantity"), F.sum("sold_quantity")
     return entries.groupBy(*POSITION_KEY).agg(
-        bought.alias("bought_quantity"),
-        sold.alias("sold_quantity"),
-        (bought - sold).alias("net_position"),
-        F.max("last_trade").alias("last_trade"),
         *more_totals,
+        F.sum("net_position").alias("net_position"),
+        F.max("last_trade").alias("last_trade"),
     )
 
 
 def net_positions(trades: DataFrame) -> DataFrame:
-    """End-of-day position and last trade per day, trader and symbol."""
-    positions = add_up_positions(position_entries(trades))
+    """Units bought and sold, end-of-day position and last trade per day, trader and symbol."""
+    quantity = F.col("quantity")
+    bought = F.sum(F.when(is_buy(), quantity).otherwise(0)).alias("bought_quantity")
+    sold = F.sum(F.when(is_buy(), 0).otherwise(quantity)).alias("sold_quantity")
+    positions = add_up_positions(position_entries(trades), bought, sold)
     return positions.withColumn("last_trade_id", F.col("last_trade.trade_id")).drop("last_trade")
 
 
@@ -62,8 +57,8 @@ def rolling_counts(trades: DataFrame) -> DataFrame:
     return trailing_sums(rows, TRADER_DAY, FREQUENCY_WINDOW, {"rolling_count": F.lit(1)})
 
 
-def highest_counts(counts: DataFrame) -> DataFrame:
-    """Of rows like those of ``rolling_counts``, the peak of each trader's day.
+def highest_counts(counts: DataFrame, above: int = 0) -> DataFrame:
+    """Of rows like those of ``rolling_counts``, the peak of each trader's day that is ``above``.
 
     The earliest of equal counts wins and, among trades at that time, the greatest id.
     """
@@ -74,13 +69,14 @@ def highest_counts(counts: DataFrame) -> DataFrame:
         "trade_id",
         "symbol",
     )
-    peaks = counts.groupBy(*TRADER_DAY).agg(F.max(candidate).alias("peak"))
+    contenders = counts.where(F.col("rolling_count") > above)
+    peaks = contenders.groupBy(*TRADER_DAY).agg(F.max(candidate).alias("peak"))
     return peaks.select(*TRADER_DAY, "peak.*").drop("earliness")
 
 
-def peak_windows(trades: DataFrame) -> DataFrame:
+def peak_windows(trades: DataFrame, above: int = 0) -> DataFrame:
     """Each trader's highest rolling count of each day, and the trade that first reached it."""
-    return highest_counts(rolling_counts(trades))
+    return highest_counts(rolling_counts(trades), above)
 
 
 def _as_measures(rows: DataFrame, rule: str, value: Column) -> DataFrame:
@@ -105,16 +101,17 @@ def frequency_measures(peaks: DataFrame) -> DataFrame:
     return _as_measures(named, TRADE_FREQUENCY, F.col("peak_count").cast(MONEY))
 
 
-_MEASURES = {
-    POSITION_LIMIT: lambda trades: position_measures(add_up_positions(position_entries(trades))),
-    EXPOSURE_CAP: exposure_measures,
-    TRADE_FREQUENCY: lambda trades: frequency_measures(peak_windows(trades)),
-}
+def measures(trades: DataFrame, rules: Sequence[str] = RULES, peaks_above: int = 0) -> DataFrame:
+    """The measures of the given rules. Their units differ, so never add values across rules.
 
-
-def measures(trades: DataFrame, rules: Sequence[str] = RULES) -> DataFrame:
-    """The measures of the given rules. Their units differ, so never add values across rules."""
-    return reduce(DataFrame.unionByName, (_MEASURES[rule](trades) for rule in rules))
+    A caller that has no use for low frequency peaks saves their cost by giving ``peaks_above``.
+    """
+    measure = {
+        POSITION_LIMIT: lambda: position_measures(add_up_positions(position_entries(trades))),
+        EXPOSURE_CAP: lambda: exposure_measures(trades),
+        TRADE_FREQUENCY: lambda: frequency_measures(peak_windows(trades, peaks_above)),
+    }
+    return reduce(DataFrame.unionByName, (measure[rule]() for rule in rules))
 
 
 def is_rule(rule: str) -> Column:
@@ -149,7 +146,8 @@ def find_breaches(
     trades: DataFrame, limits: Limits = DEFAULT_LIMITS, rules: Sequence[str] = RULES
 ) -> DataFrame:
     """All breaches of the given rules. One trade can be named by each of them."""
-    return over_limit(measures(trades, rules), limits).select(DATED_BREACH.names)
+    measured = measures(trades, rules, peaks_above=limits.frequency)
+    return over_limit(measured, limits).select(DATED_BREACH.names)
 
 
 def breach_counters() -> list[Column]:

@@ -29,14 +29,7 @@ from deskwatch.streaming.tables import AppendTable, UpsertTable
 
 _KEY_FIELDS = record(trade_date=DATE, trader_id=TEXT, symbol=TEXT)
 _MOMENT = record(trade_ts=TIME, trade_id=TEXT)
-_POSITION = record(
-    _KEY_FIELDS,
-    bought_quantity=LONG,
-    sold_quantity=LONG,
-    net_position=LONG,
-    former_position=LONG,
-    last_trade=_MOMENT,
-)
+_POSITION = record(_KEY_FIELDS, net_position=LONG, former_position=LONG, last_trade=_MOMENT)
 _LOG_KEY = [*TRADER_DAY, "breach_type", "subject"]
 
 
@@ -101,10 +94,10 @@ class LiveBreachLog(StreamJob):
 
     def _positions(self, batch: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
         """Add the batch to its positions; return those that are over the limit or were before."""
-        entries = rules.position_entries(batch)
-        stored = self.positions.lookup(entries, batch_id, days)
-        parts = entries.unionByName(stored, allowMissingColumns=True)
-        former = F.sum("net_position").alias("former_position")
+        stored = self.positions.lookup(batch, batch_id, days)
+        stored = stored.withColumn("former_position", F.col("net_position"))
+        parts = rules.position_entries(batch).unionByName(stored, allowMissingColumns=True)
+        former = F.sum("former_position").alias("former_position")
         self.positions.upsert(rules.add_up_positions(parts, former), batch_id)
         size = F.greatest(F.abs("net_position"), F.abs("former_position"))
         return self.positions.written_by(batch_id, days).where(size > self.limits.position)
@@ -133,7 +126,8 @@ class LiveBreachLog(StreamJob):
         logged_counts = logged.withColumns(
             {"rolling_count": F.col("breach_value").cast("bigint"), CLOCK: micros("trade_ts")}
         )
-        return rules.highest_counts(counts.unionByName(logged_counts.select(counts.columns)))
+        candidates = counts.unionByName(logged_counts.select(counts.columns))
+        return rules.highest_counts(candidates, above=self.limits.frequency)
 
     def result(self) -> DataFrame:
         return self.log.rows().select(DATED_BREACH.names)
