@@ -5,11 +5,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from deskwatch.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folders_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("folders_in_scope")
 
@@ -19,18 +21,17 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="deskwatch-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new, empty folder that all executors can reach.
 
     It lasts until the application ends or, inside a ``scratch_scope``, until that does.
     """
-    folder = TemporaryFolder(Location(spark, _shared_folder(spark)), label)
+    folder = TemporaryFolder(Location(spark, _shared_folder(spark)), f"deskwatch-{label}")
     _folders_in_scope.get([]).append(folder)
     return folder
 
@@ -48,13 +49,50 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, not at a later garbage collection."""
+    former = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, former)
+
+
+def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return a scan of that table.
 
     This cuts the lineage in a way that survives lost executors. It also tells the planner the true
     size of the rows, so that later joins broadcast them only if they are small.
     """
     spark = rows.sparkSession
-    table = scratch_folder(spark, "table") / "rows"
-    rows.write.parquet(table.path)
+    table = (folder or scratch_folder(spark, "table")) / "rows"
+    with releasing_shuffles(spark):
+        rows.write.parquet(table.path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(table.pattern)
+
+
+def materialize_and_count(
+    rows: DataFrame, amount: Column | None = None, folder: Location | None = None
+) -> tuple[DataFrame, int]:
+    """Materialize ``rows``, and count them or add up their ``amount`` while they are written."""
+    seen = Observation()
+    total = F.sum(F.lit(1) if amount is None else amount.cast("bigint")).alias("total")
+    stored = materialize(rows.observe(seen, total), folder)
+    return stored, seen.get["total"] or 0
+
+
+class LoopState:
+    """The table that a loop carries from pass to pass. Only its latest version takes up space."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
+        """Like ``materialize_and_count``. The version before can no longer be read afterwards."""
+        former, self._folder = self._folder, scratch_folder(rows.sparkSession, "pass")
+        stored = materialize_and_count(rows, amount, self._folder)
+        if former:
+            former.discard()
+        return stored
