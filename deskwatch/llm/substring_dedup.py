@@ -12,7 +12,7 @@ suffixes whose first window has a repeated anchor, since all others end in shall
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ from deskwatch.sources.scratch import materialize, materialize_and_count
 # Bounds the broadcast list of prefixes to 8 MB. Beyond it groups grow, but results stay the same.
 MAX_CROWDED_PREFIXES = 1 << 20
 
+_LABEL = "<u2"
 _MIN_GROUP_SIZE = 256
 _SAMPLES_PER_GROUP = 32
 _RESULT = (
@@ -51,9 +52,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove every word covered by ``window`` words that also start in a document of smaller id.
 
-    Windows are judged on the input, and words compare exactly. A repeat within one document stays.
-    Null texts count as empty, and texts shorter than a window lose nothing. Rows without an id are
-    left out, and of rows that share one, the greatest text counts. Other columns are ignored.
+    Windows are judged on the input. Words are taken as they are and compared by 64-bit hashes, and
+    a repeat within one document stays. Null texts count as empty, and texts shorter than a window
+    lose nothing. Rows without an id are left out, and of rows that share one, the greatest text
+    counts. Other columns are ignored.
 
     Args:
         group_size: about the most suffixes that one subtree gets. It never changes the result.
@@ -73,13 +75,11 @@ def remove_repeated_passages(
     suffixes = map_batches(
         passages,
         partial(_deal_suffixes, window=window, crowded=crowded),
-        "prefix bigint, doc_id bigint, place int, words binary",
+        "prefix bigint, doc_id bigint, place int, path binary",
         batch_bytes=4 * BATCH_BYTES // window,
     )
     grouped = suffixes.repartition("prefix").sortWithinPartitions("prefix")
-    repeats = map_partitions(
-        grouped, partial(_search_subtrees, window=window), "doc_id bigint, place int"
-    )
+    repeats = map_partitions(grouped, _search_subtrees, "doc_id bigint, place int")
     places = materialize(repeats.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
 
     is_copy = (F.col("original") < F.col("doc_id")).alias("is_copy")
@@ -88,15 +88,15 @@ def remove_repeated_passages(
     return result.withColumn("text", F.col("text").cast("string"))
 
 
-def deep_nodes(symbols: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-    """Grow the tree of the suffixes at ``starts`` from its root, down to string depth ``depth``.
+def deep_nodes(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Grow the tree of some suffixes from its root, given one row of edge labels for each.
 
-    Each pass divides the suffixes below every open node by their next symbol, and one that is left
+    Each pass divides the suffixes below every open node by their next label, and one that is left
     alone is a leaf. Returns those below the internal nodes at full depth, and each one's node.
     """
-    suffixes, nodes = np.arange(len(starts)), np.zeros(len(starts), np.int64)
-    for level in range(depth):
-        edges = nodes << 32 | symbols[starts[suffixes] + level]
+    suffixes, nodes = np.arange(len(paths)), np.zeros(len(paths), np.int64)
+    for labels in paths.T:
+        edges = nodes << 16 | labels[suffixes]
         order = np.argsort(edges, kind="stable")
         first, last = run_edges(edges[order])
         internal = ~(first & last)
@@ -128,11 +128,12 @@ def _suspect_passages(texts: DataFrame, window: int) -> tuple[DataFrame, int]:
 
 
 def _suffixes_of(passages: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
-    """The batch's word hashes, and each suffix's start among them, document and place in it."""
+    """Each suffix's document, its place there, and the hashes of its prefixes up to a window."""
     hashes, _, offsets = word_hashes(passages["words"].to_pylist())
     starts, passage = window_starts(offsets, window)
     places = starts - offsets[passage] + passages["first"].to_numpy()[passage]
-    return hashes, starts, passages["doc_id"].to_numpy()[passage], places
+    prefixes = accumulate((hashes[starts + length] for length in range(window)), combine)
+    return passages["doc_id"].to_numpy()[passage], places, np.column_stack(list(prefixes))
 
 
 def _crowded_prefixes(passages: DataFrame, window: int, group_size: int) -> np.ndarray:
@@ -140,12 +141,8 @@ def _crowded_prefixes(passages: DataFrame, window: int, group_size: int) -> np.n
     step = max(1, group_size // _SAMPLES_PER_GROUP)
 
     def sample(batch: pa.RecordBatch) -> Columns:
-        hashes, starts, doc_ids, places = _suffixes_of(batch, window)
-        starts = starts[combine(doc_ids, places) % step == 0]
-        prefixes = [hashes[starts]]
-        for length in range(1, window - 1):
-            prefixes.append(combine(prefixes[-1], hashes[starts + length]))
-        return {"prefix": np.concatenate(prefixes).view(np.int64)}
+        doc_ids, places, prefixes = _suffixes_of(batch, window)
+        return {"prefix": prefixes[combine(doc_ids, places) % step == 0].ravel().view(np.int64)}
 
     counts = map_batches(passages, sample, "prefix bigint").groupBy("prefix").count()
     crowded = counts.where(F.col("count") * step > group_size).orderBy(F.desc("count"))
@@ -154,52 +151,51 @@ def _crowded_prefixes(passages: DataFrame, window: int, group_size: int) -> np.n
 
 
 def _deal_suffixes(passages: pa.RecordBatch, window: int, crowded: Broadcast) -> Columns:
-    """Key each suffix by its shortest prefix that is not crowded.
+    """Key each suffix by its shortest prefix that is not crowded, and spell out its ``path``.
+
+    An edge is labelled with 16 bits of the hash of all words down to it, and the last with all 64,
+    so suffixes that differ in any word part at full depth at the latest.
 
-    The batch's own tree settles the repeats within it. Those travel without their words and under
+    The batch's own tree settles the repeats within it. Those travel without a path and under
     arbitrary keys, so that a passage which a third of all documents share swamps no task.
     """
-    hashes, starts, doc_ids, places = _suffixes_of(passages, window)
-    prefixes, growing = hashes[starts], np.arange(len(starts) if len(crowded.value) else 0)
+    doc_ids, places, prefixes = _suffixes_of(passages, window)
+    keys, growing = prefixes[:, 0].copy(), np.arange(len(places) if len(crowded.value) else 0)
     for length in range(1, window):
-        nearest = crowded.value.take(np.searchsorted(crowded.value, prefixes[growing]), mode="clip")
-        growing = growing[nearest == prefixes[growing]]
-        prefixes[growing] = combine(prefixes[growing], hashes[starts[growing] + length])
-
-    words = pc.split_pattern(passages["words"], " ").flatten()
-    settled = _has_earlier_twin(words, starts, doc_ids, window)
-    prefixes[settled] = combine(doc_ids[settled], places[settled])
-    heads = pa.ListArray.from_arrays(
-        window * np.arange(len(starts) + 1, dtype=np.int32),
-        words.take((starts[:, None] + np.arange(window)).ravel()),
-        mask=pa.array(settled),
-    )
-    joined = pc.binary_join(heads, pa.scalar(b" ", words.type))
-    return {"prefix": prefixes.view(np.int64), "doc_id": doc_ids, "place": places, "words": joined}
+        nearest = crowded.value.take(np.searchsorted(crowded.value, keys[growing]), mode="clip")
+        growing = growing[nearest == keys[growing]]
+        keys[growing] = prefixes[growing, length]
+
+    paths = np.hstack([prefixes[:, :-1].astype(_LABEL), prefixes[:, -1:].copy().view(_LABEL)])
+    settled = _has_earlier_twin(paths, doc_ids)
+    keys[settled] = combine(doc_ids[settled], places[settled])
+    size = paths.shape[1] * paths.itemsize
+    packed = pa.Array.from_buffers(pa.binary(size), len(paths), [None, pa.py_buffer(paths)])
+    packed = pc.if_else(settled, None, packed)
+    return {"prefix": keys.view(np.int64), "doc_id": doc_ids, "place": places, "path": packed}
 
 
-def _search_subtrees(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
+def _search_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Find the repeats among suffixes in order of their prefix. Only one group is held over."""
     held = []
     for batch in batches:
-        settled = pc.is_null(batch["words"])
-        suffixes = pa.concat_batches([*held, batch.filter(pc.invert(settled))])
-        words = pc.split_pattern(suffixes["words"], " ").flatten()
-        starts = window * np.arange(suffixes.num_rows)
-        repeats = _has_earlier_twin(words, starts, suffixes["doc_id"].to_numpy(), window)
-        for found in (batch.filter(settled), suffixes.filter(repeats)):
-            yield {"doc_id": found["doc_id"], "place": found["place"]}
-        may_go_on = suffixes["prefix"].to_numpy() == batch["prefix"][-1].as_py()
-        held = [suffixes.filter(may_go_on & ~repeats)]
-
-
-def _has_earlier_twin(
-    words: pa.Array, starts: np.ndarray, doc_ids: np.ndarray, window: int
-) -> np.ndarray:
+        settled = batch.filter(batch["path"].is_null())
+        yield {"doc_id": settled["doc_id"], "place": settled["place"]}
+        suffixes = pa.concat_batches([*held, batch.drop_null()])
+        if suffixes.num_rows:
+            labels = np.frombuffer(b"".join(suffixes["path"].to_numpy(False)), _LABEL)
+            paths = labels.reshape(suffixes.num_rows, -1)
+            repeats = _has_earlier_twin(paths, suffixes["doc_id"].to_numpy())
+            yield {name: suffixes[name].filter(repeats) for name in ("doc_id", "place")}
+            may_go_on = suffixes["prefix"].to_numpy() == batch["prefix"][-1].as_py()
+            held = [suffixes.filter(may_go_on & ~repeats)]
+
+
+def _has_earlier_twin(paths: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """Which suffixes share a deep node with a suffix of an earlier document."""
-    suffixes, nodes = deep_nodes(words.dictionary_encode().indices.to_numpy(), starts, window)
+    suffixes, nodes = deep_nodes(paths)
     earliest = np.minimum.reduceat(doc_ids[suffixes], np.flatnonzero(run_edges(nodes)[0]))
-    later = np.zeros(len(starts), bool)
+    later = np.zeros(len(paths), bool)
     later[suffixes] = doc_ids[suffixes] > earliest[nodes]
     return later
 

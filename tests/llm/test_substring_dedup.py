@@ -47,8 +47,8 @@ def test_spans_are_maximal_and_windows_are_judged_on_the_input(spark):
 @given(_SYMBOLS, st.integers(1, 5))
 def test_deep_nodes_hold_exactly_the_suffixes_with_equal_beginnings(symbols, depth):
     starts = np.arange(max(len(symbols) - depth + 1, 0))
-    suffixes, nodes = deep_nodes(np.array(symbols, np.int32), starts, depth)
     heads = [symbols[start : start + depth] for start in starts]
+    suffixes, nodes = deep_nodes(np.array(heads, np.uint16).reshape(-1, depth))
     alike = {tuple(start for start in starts if heads[start] == head) for head in heads}
     found = {tuple(sorted(suffixes[nodes == node])) for node in nodes}
     assert found == {group for group in alike if len(group) > 1}

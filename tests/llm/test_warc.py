@@ -72,8 +72,8 @@ def test_records_are_joined_across_files_whichever_names_the_other(folder):
     Path(folder.path, "a.warc").write_bytes(b"".join(first))
     Path(folder.path, "b.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
     captures = assemble_captures(read_records(folder))
-    columns = ["response.http_status", "response.payload", "requests.record_id", "metadata.record_id"]
-    assert values(captures, "capture_id", *columns) == [
+    answer = ["capture_id", "response.http_status", "response.payload"]
+    assert values(captures, *answer, "requests.record_id", "metadata.record_id") == [
         ("<q3>", None, None, ["<q3>"], ["<m3>"]),
         ("<r1>", 200, b"hello", ["<q1>"], ["<m1>", "<m2>"]),
         ("<r2>", 404, b"gone", ["<q2>"], []),
