@@ -29,10 +29,23 @@ def utf8(text: Column | str) -> Column:
 
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A 64-bit hash and the length of every word, and the offset of each text among the words."""
-    data = np.frombuffer(b" ".join([b"", *texts, b" " * 8]), np.uint8)
+    joined, starts, lengths, offsets = find_words(texts)
+    return hash_words(joined, starts, lengths), lengths, offsets
+
+
+def find_words(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts joined and padded, each word's start and length there, and each text's offset."""
+    joined = b" ".join([b"", *texts, b" " * 8])
+    data = np.frombuffer(joined, np.uint8)
     inside = (data != 32) & (data - 9 > 4)
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    offsets = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
+    return joined, starts, lengths, offsets
+
+
+def hash_words(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash what ``find_words`` found, eight bytes at a time."""
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
     def chunks(at: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -43,8 +56,7 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
     counts = (lengths[long] - 1) // 8
     words, skipped = np.repeat(long, counts), 8 * ranges(1, counts)
     np.add.at(hashes, words, chunks(starts[words] + skipped, lengths[words] - skipped))
-    offsets = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
-    return mix(hashes), lengths, offsets
+    return mix(hashes)
 
 
 def window_starts(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

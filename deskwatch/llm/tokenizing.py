@@ -1,15 +1,21 @@
 """Turning texts into token ids with a ready-made tokenizer."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain, compress, pairwise
+from operator import eq
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# About 150 MB in each Python worker. Frequent words come early, so later ones can go uncached.
-MAX_CACHED_WORDS = 1_300_000
+from deskwatch.llm.arrays import offsets_of, ranges
+from deskwatch.llm.text import find_words, hash_words
 
+# A Python worker's word table takes about 100 MB. When it is half full, it starts afresh.
+_TABLE_SLOTS = 1 << 22
+_TABLE_ID_BYTES = 32 << 20
+_WORDS_PER_CALL = 100
 _PUNCTUATION = string.punctuation.encode()
 
 
@@ -26,47 +32,126 @@ class TextEncoder:
     def __init__(self, path: str | Path, end_id: int, by_word: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = by_word
-        self._words: _WordCache | None = None
+        self._loaded: _CachingTokenizer | None = None
         self.id_count = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
         self._end = np.array(end_id, self.id_type).tobytes()
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each text and the end id, packed as ``id_type``."""
-        if self._words is None:
-            self._words = _WordCache(Tokenizer.from_str(self._definition), self.id_type)
-        if not self._by_word:
-            return [self._words.tokenize(text) + self._end for text in texts]
-        ids_of = self._words.__getitem__
-        return [b"".join(map(ids_of, text.split())) + self._end for text in texts]
+        if self._loaded is None:
+            self._loaded = _CachingTokenizer(Tokenizer.from_str(self._definition), self.id_type)
+        if self._by_word:
+            return [ids + self._end for ids in self._loaded.word_by_word(texts)]
+        return [self._loaded.whole(text).tobytes() + self._end for text in texts]
 
 
-class _WordCache(dict):
-    """The packed ids of words, worked out when they are first asked for."""
+class _CachingTokenizer:
+    """A tokenizer that remembers the packed ids of the words it has seen."""
 
     def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer, self._id_type = tokenizer, id_type
+        self._tokenizer, self._id_type, self._table = tokenizer, id_type, _WordTable(1, id_type)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         # An added token could tell capitals apart, or reach from letters into the punctuation.
         self._may_simplify = not any(token[0].isalpha() for token in added)
         normalizer = tokenizer.normalizer
         self._ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
 
-    def tokenize(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, self._id_type).tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        letters = word.rstrip(_PUNCTUATION)
-        if self._may_simplify and letters.decode(errors="replace").isalpha():
-            # Only an ASCII letter is sure to be still a letter after it is normalized.
-            if len(letters) < len(word) and letters[-1:].isalpha():
-                return self[letters] + self[word[len(letters) :]]
-            if self._ignores_case and word != word.lower():
-                return self[word.lower()]
-        ids = self.tokenize(word)
-        if len(self) < MAX_CACHED_WORDS and len(word) <= 32:
-            self[word] = ids
-        return ids
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def whole(self, text: bytes) -> np.ndarray:
+        texts = [text.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array(encoding.ids, self._id_type)
+
+    def word_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+        joined, starts, lengths, offsets = find_words(texts)
+        if not self._table.has_room_for(len(starts)):
+            self._table = _WordTable(max(_TABLE_SLOTS, 2 * len(starts)), self._id_type)
+        table = self._table
+        slots = table.slots_of(hash_words(joined, starts, lengths))
+        new = table.first_unknown(slots)
+        spans = zip(starts[new].tolist(), lengths[new].tolist())
+        self._learn([joined[start : start + length] for start, length in spans], slots[new], table)
+        return table.ids_of(slots, offsets)
+
+    def _learn(self, words: list[bytes], slots: np.ndarray, table: "_WordTable") -> None:
+        plainer = list(map(self._respelled, words))
+        is_odd = np.array([spelling is None for spelling in plainer], bool)
+        is_plain = np.array(list(map(eq, words, plainer)), bool)
+        odd, plain = (compress(words, chosen.tolist()) for chosen in (is_odd, is_plain))
+        table.remember(slots[is_odd], (self.whole(word).tobytes() for word in odd))
+        calls = map(self._each_of, batched(plain, _WORDS_PER_CALL))
+        table.remember(slots[is_plain], chain.from_iterable(calls))
+        is_variant = ~(is_odd | is_plain)
+        if variants := list(compress(plainer, is_variant.tolist())):
+            table.remember(slots[is_variant], self.word_by_word(variants))
+
+    def _respelled(self, word: bytes) -> bytes | None:
+        """A word's letters in their usual case, set apart from its punctuation. None for others."""
+        stem = word.rstrip(_PUNCTUATION)
+        if not (self._may_simplify and (stem.isalpha() or stem.decode(errors="replace").isalpha())):
+            return None
+        letters = stem.lower() if self._ignores_case else stem
+        if len(stem) == len(word):
+            return letters
+        # Only an ASCII letter is sure to be still a letter after it is normalized.
+        return letters + b" " + word[len(stem) :] if stem[-1:].isalpha() else None
+
+    def _each_of(self, stems: Sequence[bytes]) -> Iterator[bytes]:
+        """Tokenize many runs of letters in one call, if the tokens show where each of them ends."""
+        ids = self.whole(b" ".join(stems))
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize
+        if len(ends) != len(stems):
+            return (self.whole(stem).tobytes() for stem in stems)
+        packed = ids.tobytes()
+        return (packed[start:end] for start, end in pairwise([0, *ends.tolist()]))
+
+
+class _WordTable:
+    """An open-addressing table from the 64-bit hashes of words to their ids, a batch at a time."""
+
+    def __init__(self, size: int, id_type: np.dtype):
+        self._hashes = np.zeros(size, np.uint64)
+        self._spans = np.full((size, 2), -1, np.int32)
+        self._ids, self._id_type, self._used = bytearray(), id_type, 0
+
+    def has_room_for(self, words: int) -> bool:
+        size = len(self._hashes)
+        return 2 * max(self._used, words) <= size and len(self._ids) < _TABLE_ID_BYTES
+
+    def slots_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Find the slot of each hash. A new one takes the next free slot."""
+        held = self._hashes
+        slots = ((hashes >> 32) * len(held) >> 32).view(np.int64)
+        seeking = np.flatnonzero(held[slots] != hashes)
+        while len(seeking):
+            free = seeking[held[slots[seeking]] == 0]
+            held[slots[free]] = hashes[free]
+            seeking = seeking[held[slots[seeking]] != hashes[seeking]]
+            slots[seeking] = (slots[seeking] + 1) % len(held)
+        return slots
+
+    def first_unknown(self, slots: np.ndarray) -> np.ndarray:
+        """One place among ``slots`` for each that has no ids yet."""
+        unknown = np.flatnonzero(self._spans[slots, 0] < 0)
+        return unknown[np.unique(slots[unknown], return_index=True)[1]]
+
+    def remember(self, slots: np.ndarray, packed: Iterable[bytes]) -> None:
+        packed = list(packed)
+        edges = (len(self._ids) + offsets_of(list(map(len, packed)))) // self._id_type.itemsize
+        self._spans[slots] = np.column_stack([edges[:-1], np.diff(edges)])
+        self._ids += b"".join(packed)
+        self._used += len(slots)
+
+    def ids_of(self, slots: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """The packed ids of the words between each offset and the next."""
+        starts, counts = self._spans.take(slots, axis=0).T
+        packed = np.frombuffer(self._ids, self._id_type)[ranges(starts, counts)].tobytes()
+        edges = offsets_of(counts)[offsets] * self._id_type.itemsize
+        return [packed[start:end] for start, end in pairwise(edges.tolist())]
