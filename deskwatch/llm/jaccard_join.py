@@ -11,6 +11,7 @@ Shingles are compared by 64-bit hashes. Rows without an id are left out, and of
 the greatest text counts. A similarity exactly at the threshold is a link.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -33,11 +34,13 @@ from deskwatch.llm.corpus import (
 from deskwatch.llm.tasks import Columns, map_batches
 from deskwatch.llm.text import word_hashes
 from deskwatch.operators.graphs import connected_components
-from deskwatch.operators.joins import reshuffled, with_group_totals
+from deskwatch.operators.joins import reshuffled
 from deskwatch.sources.scratch import materialize, materialize_and_count
 
 # How much more of the hash range is counted than a set may have to itself and still link.
 _SCREENING_MARGIN = 0.15
+# A set's signature has 64 bits in each of these columns.
+_SIGNATURE = [f"signature_{word}" for word in range(4)]
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ class JaccardJoin:
         members: every ``doc_id`` with its ``n_shingles`` and its ``original``, the least id that
             has exactly its text.
         sets: the originals that may link to another: ``size``, the ``shared`` shingles that are not
-            theirs alone, the ``prefix`` of those, and their ``group``.
+            theirs alone, the ``prefix`` of those, their ``group``, and what the filters need.
     """
 
     members: DataFrame
@@ -72,88 +75,122 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every similar pair of originals, as ``doc_id < other_id`` with their ``similarity``."""
-        members = self.sets.withColumn("part", F.col("group"))
+        members = self.sets.drop("shared").withColumn("part", F.col("group"))
         group = F.struct("group", "part")
         alike = self._entries(members).where("size <= reach")
         within = alike.select(group.alias("one"), group.alias("other"))
-        pairs = self._expand(self._group_pairs(members).union(within).distinct(), members)
+        pairs = self._expand(self._group_pairs(members).union(within), members)
         return self._verify(pairs).toDF("doc_id", "other_id", "similarity")
 
-    def components(self) -> DataFrame:
+    def components(self, delegates: int = 2_000) -> DataFrame:
         """Every ``doc_id`` with ``n_shingles`` and ``component_id``, the least id it can reach.
 
         A family of near copies has quadratically many links, but few are needed to connect it. So
-        documents are first tried against a few leaders. The full join then looks only at pairs that
-        are not connected yet, which leaves the components exact.
+        each set is first tried against a leader and, if similar, joins that leader's *part*. The
+        full join then looks only at pairs from different parts, which leaves the components exact.
+
+        Args:
+            delegates: before that, sets outside a part larger than this are tried against so many
+                of its members. It never changes the result.
         """
-        labels = connected_components(materialize(self._verify(self._pairs_with_leaders())))
-        members = materialize(_labelled(self.sets.drop("shared"), "doc_id", labels, "part"))
-        bridges = self._verify(self._expand(self._group_pairs(members).distinct(), members))
-        bridges, count = materialize_and_count(bridges.select("a", "b"))
-        if count:
-            labels = connected_components(bridges.union(labels))
+        followers = self._verify(self._pairs_with_leaders()).select("a", "b")
+        members = materialize(_labelled(self.sets.drop("shared"), "doc_id", followers, "part"))
+        members = self._join_large_parts(members, delegates)
+        bridges = self._verify(self._expand(self._group_pairs(members), members))
+        edges = bridges.select("a", "b").union(members.select("doc_id", "part"))
 
+        labels = connected_components(materialize(edges))
         found = _labelled(self.members, "original", labels, "component_id")
         component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), "doc_id")
         return found.select("doc_id", "n_shingles", component.alias("component_id"))
 
-    def _entries(self, groups: DataFrame) -> DataFrame:
+    def _entries(self, sets: DataFrame) -> DataFrame:
         """One row per prefix ``shingle``, with its ``reach``.
 
         That is the size of the largest partner with which the set can still be similar enough, if
         this is the first shingle that the two share.
         """
         top, bottom = self.threshold.as_integer_ratio()
-        entries = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        left = _least_overlap(self.threshold) - 1 + F.col("prefix_size") - F.col("place")
+        entries = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
+        left = F.col("size") - F.col("own") - F.col("place")
         reach = _quotient(left * (top + bottom), top) - F.col("size")
-        return entries.withColumn("reach", reach).drop("prefix", "shared")
+        return entries.withColumn("reach", reach).drop("prefix", "shared", "place")
+
+    def _may_be_close(self, one: str, other: str) -> Column:
+        """The bitmap filter (Sandes et al., 2020), on two sets or two summaries of sets.
+
+        Each bit of a signature is the parity of some shingles. So two sets differ in at least
+        as many shared shingles as their signatures differ in bits, and in all of their own.
+        """
+        one, other = F.col(one), F.col(other)
+        apart = one["own"] + other["own"]
+        for name in _SIGNATURE:
+            only_one = one[name]["all"].bitwiseAND(F.bitwise_not(other[name]["any"]))
+            only_other = other[name]["all"].bitwiseAND(F.bitwise_not(one[name]["any"]))
+            apart += F.bit_count(only_one.bitwiseOR(only_other))
+        top, bottom = self.threshold.as_integer_ratio()
+        return apart * (top + bottom) <= (one["largest"] + other["largest"]) * (bottom - top)
 
     def _pairs_with_leaders(self) -> DataFrame:
-        """Each set with the head of its group, and each head with the leader of each shingle."""
-        head = F.min("doc_id").alias("head")
-        heads = materialize(self.sets.groupBy("group", "size", "prefix", "prefix_size").agg(head))
-        in_groups = self.sets.join(heads.select("group", "head"), "group").select("doc_id", "head")
+        """Each set ``a`` with the best ``b`` among the leaders of its prefix shingles.
 
-        # The set with the least to itself is the likeliest to be what the others were made from.
-        rank = F.struct((F.col("size") / F.col("reach")).alias("rank"), "head", "size", "reach")
-        led = with_group_totals(self._entries(heads), ["shingle"], F.min(rank).alias("leader"))
-        led = led.where("size <= leader.reach AND leader.size <= reach")
-        return in_groups.union(led.select("head", "leader.head"))
+        The set that reaches furthest from a shingle is the likeliest to be what the others were
+        made from, and the best leader is that of the shingle with the most followers.
+        """
+        entries = self._entries(self.sets.select("doc_id", "size", "own", "prefix"))
+        rank = F.struct((F.col("size") / F.col("reach")).alias("rank"), "doc_id")
+        leader = F.struct(-F.count("*"), F.min(rank)["doc_id"].alias("doc_id")).alias("leader")
+        leaders = materialize(entries.groupBy("shingle").agg(leader))
+        best = entries.join(leaders, "shingle").groupBy("doc_id").agg(F.min("leader")["doc_id"])
+        return best.toDF("a", "b").where("a != b")
+
+    def _join_large_parts(self, members: DataFrame, delegates: int) -> DataFrame:
+        """Move the members that are similar to a delegate of a large part into that part."""
+        sizes = members.groupBy("part").count().where(F.col("count") > delegates)
+        sizes, large_parts = materialize_and_count(sizes)
+        if not large_parts:
+            return members
+        is_drawn = F.pmod(F.xxhash64("doc_id"), F.col("count")) < delegates
+        drawn = materialize(members.join(sizes, "part").where(is_drawn))
+        outsiders = _as_struct(self._entries(members.join(sizes, "part", "left_anti")), "one")
+        met = outsiders.join(_as_struct(self._entries(drawn), "other"), "shingle")
+        met = met.where("one.size <= other.reach AND other.size <= one.reach")
+        pairs = met.where(self._may_be_close("one", "other")).select("one.doc_id", "other.doc_id")
+        similar = self._verify(pairs.toDF("a", "b").distinct())
+        moves = similar.join(drawn, F.col("b") == F.col("doc_id")).groupBy("a").agg(F.min("part"))
+        moved = members.join(moves.toDF("doc_id", "joined"), "doc_id", "left")
+        return materialize(moved.withColumn("part", F.coalesce("joined", "part")).drop("joined"))
 
     def _group_pairs(self, members: DataFrame) -> DataFrame:
-        """The groups of different parts that pass the prefix, size and position filters.
+        """The groups of different parts that pass the prefix, size, position and bitmap filters.
 
         A shingle's entries are first matched with a summary of each part, so that pairs within one
         part are never formed. Of two sets, the smaller must be able to reach its own size.
         """
-        groups = members.select("group", "part", "size", "prefix", "prefix_size").distinct()
-        entries = self._entries(groups)
+        entries = self._entries(materialize(_summaries(members, ["group", "part", "prefix"])))
         smaller = entries.where("size <= reach")
-        summaries = smaller.groupBy("shingle", "part").agg(
-            F.min("size").alias("size"), F.max("reach").alias("reach")
-        )
-        probe = F.struct("group", "part", "size", "reach").alias("probe")
-        fits = F.expr("size <= least(probe.size, probe.reach) AND probe.size <= reach")
-        met = entries.select("shingle", probe).join(reshuffled(summaries), "shingle")
-        met = met.where(fits).where("part != probe.part").select("shingle", "part", "probe")
-        pairs = met.join(smaller, ["shingle", "part"]).where(fits)
+        parts = _summaries(smaller, ["shingle", "part"], F.max("reach").alias("reach"))
+        fits = F.expr("one.size <= least(other.size, other.reach) AND other.size <= one.reach")
+        fits &= self._may_be_close("one", "other")
+
+        met = _as_struct(entries, "other").join(_as_struct(materialize(parts), "one"), "shingle")
+        met = met.where(fits).where("one.part != other.part").select("shingle", "one.part", "other")
+        pairs = met.join(_as_struct(smaller, "one", "part"), ["shingle", "part"]).where(fits)
         return pairs.select(
-            F.struct("group", "part").alias("one"),
-            F.struct("probe.group", "probe.part").alias("other"),
+            [F.struct(f"{side}.group", f"{side}.part").alias(side) for side in ("one", "other")]
         )
 
-    @staticmethod
-    def _expand(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
-        for side in ("one", "other"):
-            named = members.select(F.struct("group", "part").alias(side), "doc_id")
-            group_pairs = group_pairs.join(named.withColumnRenamed("doc_id", f"{side}_id"), side)
-        return group_pairs.select("one_id", "other_id")
+    def _expand(self, group_pairs: DataFrame, members: DataFrame) -> DataFrame:
+        """The pairs ``a < b`` of those groups' members that pass the bitmap filter."""
+        named = members.select(F.struct("group", "part"), F.struct(*members.drop("prefix").columns))
+        pairs = materialize(group_pairs.distinct())
+        pairs = pairs.join(named.toDF("one", "x"), "one").join(named.toDF("other", "y"), "other")
+        ids = F.col("x.doc_id"), F.col("y.doc_id")
+        close = pairs.where((ids[0] != ids[1]) & self._may_be_close("x", "y"))
+        return close.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        """Of pairs of ids, the similar ones: once each, as ``a < b`` with their ``similarity``."""
-        pairs = pairs.toDF("x", "y").where("x != y").select(F.least("x", "y"), F.greatest("x", "y"))
-        pairs = reshuffled(pairs.toDF("a", "b").distinct())
+        """Of pairs of ids ``a`` and ``b``, the similar ones, with their ``similarity``."""
         for side in ("a", "b"):
             sets = self.sets.select("doc_id", "size", "shared")
             pairs = pairs.join(sets.toDF(side, f"{side}_size", f"{side}_shared"), side)
@@ -185,6 +222,34 @@ def _least_overlap(threshold: Fraction) -> Column:
     return _quotient(F.col("size") * top + bottom - 1, bottom)
 
 
+def _as_struct(entries: DataFrame, name: str, *keys: str) -> DataFrame:
+    return entries.select("shingle", *keys, F.struct(*entries.drop("shingle").columns).alias(name))
+
+
+def _summaries(sets: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Per key, figures that pass every filter which one of its sets passes."""
+    signature = (
+        F.struct(F.bit_and(f"{name}.all").alias("all"), F.bit_or(f"{name}.any").alias("any"))
+        for name in _SIGNATURE
+    )
+    return sets.groupBy(*keys).agg(
+        F.min("size").alias("size"),
+        F.max("largest").alias("largest"),
+        F.min("own").alias("own"),
+        *(bits.alias(name) for name, bits in zip(_SIGNATURE, signature)),
+        *more,
+    )
+
+
+def _signature() -> Iterator[Column]:
+    """Aggregates: a set's signature, as the bits that ``all`` and ``any`` of one set have."""
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    word_of = F.pmod(F.shiftright("shingle", 6), F.lit(len(_SIGNATURE)))
+    for word, name in enumerate(_SIGNATURE):
+        bits = F.bit_xor(F.when(word_of == word, bit).otherwise(0))
+        yield F.struct(bits.alias("all"), bits.alias("any")).alias(name)
+
+
 def _labelled(rows: DataFrame, node: str, labels: DataFrame, name: str) -> DataFrame:
     """Add the component of each row's ``node``, which is that node itself if it has no link."""
     joined = rows.join(labels.toDF(node, name), node, "left")
@@ -249,9 +314,13 @@ def _ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
         entries.join(reshuffled(frequencies), "shingle")
         .repartition("doc_id")
         .groupBy("doc_id", "size")
-        .agg(rarest_first.alias("shared"))
-        .withColumn("prefix_size", (F.size("shared") - _least_overlap(threshold) + 1).cast("int"))
-        .where("prefix_size > 0")
-        .withColumn("prefix", F.slice("shared", 1, F.col("prefix_size")))
+        .agg(rarest_first.alias("shared"), *_signature())
     )
-    return ordered.withColumn("group", F.xxhash64("size", "prefix"))
+    prefix_size = (F.size("shared") - _least_overlap(threshold) + 1).cast("int")
+    figures = {
+        "prefix": F.slice("shared", 1, prefix_size),
+        "own": F.col("size") - F.size("shared"),
+        "largest": F.col("size"),
+    }
+    group = F.struct("size", F.xxhash64("prefix").alias("hash"))
+    return ordered.where(prefix_size > 0).withColumns(figures).withColumn("group", group)

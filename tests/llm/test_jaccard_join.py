@@ -36,12 +36,12 @@ def families() -> list[tuple]:
     return [(1000 + (37 * n) % 61, text) for n, text in enumerate(drifting + orphans)]
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(3, 0.9), (5, 0.8), (1, 0.3)])
-def test_equals_brute_force(spark, width, threshold):
+@pytest.mark.parametrize("width, threshold, delegates", [(3, 0.9, 99), (5, 0.8, 4), (1, 0.3, 20)])
+def test_equals_brute_force(spark, width, threshold, delegates):
     rows = awkward_rows() + families()
     join = JaccardJoin.of(documents(spark, rows), width, threshold)
     components, links = brute_force(rows, width, threshold)
-    assert values(join.components()) == components
+    assert values(join.components(delegates)) == components
     assert values(join.links()) == links
 
 
