@@ -1,14 +1,10 @@
 """The three limits enforced before each trade, instead of checked after the day.
 
 A rejected trade affects neither positions nor counts, so every decision depends on those before it
-in the same trader's day. No window function can express that. Spark partitions and sorts the
-trades, and a small Python loop streams through them, remembering only the accepted ones.
+in the same trader's day. No window function can express that. So each day's trades are folded, in
+order, into the few that are accepted, and every decision is then read off those.
 """
 
-from bisect import bisect_right, insort
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +14,7 @@ from deskwatch.limits import DEFAULT_LIMITS, EXPOSURE_CAP, POSITION_LIMIT, TRADE
 from deskwatch.operators.hot_groups import SLICE, HotGroups
 from deskwatch.operators.rules import FREQUENCY_WINDOW
 from deskwatch.schemas import DATE, LONG, POSITION_KEY, TEXT, TRADER_DAY, record
-from deskwatch.sources.scratch import materialize
+from deskwatch.sources.scratch import LoopState, materialize
 
 ACCEPTED = "accepted"
 
@@ -84,12 +80,12 @@ def _decide_in_slices(
     before_all = F.lit(-1).cast("bigint").alias("passed_in")
     known = materialize(passed.select(*POSITION_KEY, "clock", "change", before_all))
     span = 1 + int(hot.most_slices * _LOOK_AHEAD)
-    open_slices = hot.slices
+    loop, open_slices = LoopState(), hot.slices
     while any(open_slices):
         tried = [number for group in open_slices for number in group[:span]]
         hopeful = queue.where(F.col(SLICE).isin(tried) & ~F.col("over_cap"))
         proposed = _passed(attempt(hopeful, known)).withColumnRenamed(SLICE, "passed_in")
-        proposed = materialize(known.unionByName(proposed.select(known.columns)))
+        proposed, _ = loop.advance(known.unionByName(proposed.select(known.columns)))
         accepting = {number for (number,) in proposed.select("passed_in").distinct().collect()}
         open_slices = [_still_open(group, span, accepting) for group in open_slices]
         premature = [number for group in open_slices for number in group if number in accepting]
@@ -109,44 +105,48 @@ def _decide(queue: DataFrame, passed: DataFrame, keys: list[str], limits: Limits
     """Decide each group's queue. The trades that have ``passed`` get no turn and so sort first."""
     history = passed.select(*keys, "symbol", "clock", "change")
     rows = queue.unionByName(history, allowMissingColumns=True)
-    in_turn = rows.repartition(*keys).sortWithinPartitions(*keys, *_TURN)
-    schema = record(rows.schema, decision=TEXT, position_after=LONG)
-    return in_turn.mapInArrow(_gatekeeper(keys, limits), schema).dropna(subset="turn")
-
-
-def _gatekeeper(keys: list[str], limits: Limits) -> Callable:
-    """The loop for the executors. As a closure over plain values, it needs no install there."""
-    max_position, max_count = limits.position, limits.frequency
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_group, positions, times = None, {}, []
-        for batch in batches:
-            values = {
-                name: batch[name].to_numpy(zero_copy_only=False).tolist()
-                for name in (*keys, "symbol", "clock", "change", "over_cap")
-            }
-            groups = zip(*(values.pop(name) for name in keys))
-            decisions, positions_after = [], []
-            for group, symbol, clock, change, over_cap in zip(groups, *values.values()):
-                if group != current_group:
-                    current_group, positions, times = group, {}, []
-                position = positions.get(symbol, 0)
-                recent = bisect_right(times, clock) - bisect_right(times, clock - FREQUENCY_WINDOW)
-                has_passed = over_cap is None
-                if has_passed:
-                    decision = ACCEPTED
-                elif abs(position + change) > max_position:
-                    decision = POSITION_LIMIT
-                elif over_cap:
-                    decision = EXPOSURE_CAP
-                else:
-                    decision = TRADE_FREQUENCY if recent >= max_count else ACCEPTED
-                if decision == ACCEPTED:
-                    position = positions[symbol] = position + change
-                    insort(times, clock)
-                decisions.append(decision)
-                positions_after.append(position)
-            batch = batch.append_column("decision", pa.array(decisions, pa.string()))
-            yield batch.append_column("position_after", pa.array(positions_after, pa.int64()))
-
-    return decide
+    entry = F.struct(*_TURN, "symbol", "clock", "change", "over_cap")
+    in_turn = F.sort_array(F.collect_list(entry)).alias("queue")
+    groups = rows.repartition(*keys).groupBy(*keys).agg(in_turn)
+
+    def admit(accepted: Column, trade: Column) -> Column:
+        decision = _decision(trade, *_standing(accepted, trade), limits)
+        passes = trade["turn"].isNull() | (decision == ACCEPTED)
+        return F.when(passes, F.concat(accepted, F.array(trade))).otherwise(accepted)
+
+    def with_standing(trade: Column) -> Column:
+        position, recent = _standing(F.col("accepted"), trade)
+        return F.struct(trade.alias("trade"), position.alias("position"), recent.alias("recent"))
+
+    # Passed through a generator, the fold runs once per group and not again for each trade.
+    fold = F.explode(F.array(F.aggregate("queue", F.slice("queue", 1, 0), admit)))
+    judged = groups.withColumn("accepted", fold)
+    judged = judged.select(*keys, F.inline(F.transform("queue", with_standing)))
+    decision = _decision(F.col("trade"), F.col("position"), F.col("recent"), limits)
+    after = F.col("position") + F.when(decision == ACCEPTED, F.col("trade.change")).otherwise(0)
+    decided = judged.withColumns({"decision": decision, "position_after": after})
+    return decided.select(*keys, "trade.*", "decision", "position_after").dropna(subset="turn")
+
+
+def _standing(accepted: Column, trade: Column) -> tuple[Column, Column]:
+    """Of the trades accepted before this one: the position in its symbol, and those in its hour."""
+
+    def add(position: Column, other: Column) -> Column:
+        counts = (other["symbol"] == trade["symbol"]) & (other < trade)
+        return F.when(counts, position + other["change"]).otherwise(position)
+
+    def is_recent(other: Column) -> Column:
+        in_hour = other["clock"] > trade["clock"] - FREQUENCY_WINDOW
+        return in_hour & (other["clock"] <= trade["clock"]) & (other < trade)
+
+    position = F.aggregate(accepted, F.lit(0).cast("bigint"), add)
+    return position, F.size(F.filter(accepted, is_recent))
+
+
+def _decision(trade: Column, position: Column, recent: Column, limits: Limits) -> Column:
+    return (
+        F.when(F.abs(position + trade["change"]) > limits.position, POSITION_LIMIT)
+        .when(trade["over_cap"], EXPOSURE_CAP)
+        .when(recent >= limits.frequency, TRADE_FREQUENCY)
+        .otherwise(ACCEPTED)
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import or_zero
 from deskwatch.operators.joins import reshuffled, with_group_totals
-from deskwatch.sources.scratch import materialize
+from deskwatch.sources.scratch import LoopState, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,8 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     high, low = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")
     stars = edges.where(F.col("a") != F.col("b")).select(high, low)
+    loop = LoopState()
     while True:
-        stars = materialize(_hook_smaller_neighbours(_hook_larger_neighbours(stars)))
+        stars, _ = loop.advance(_hook_smaller_neighbours(_hook_larger_neighbours(stars)))
         if _is_star_forest(stars):
             centres = stars.select(F.col("other").alias("node"), "other").distinct()
             return stars.unionByName(centres).withColumnRenamed("other", "component")
@@ -63,9 +64,9 @@ def totals_over_descendants(nodes: DataFrame, amounts: Sequence[str]) -> DataFra
     state = nodes.join(known, "parent", "left").select(
         "node", "ancestor", F.col("node").alias("least_seen"), *amounts
     )
-    reached_before = None
+    loop, reached_before = LoopState(), None
     while True:
-        state = materialize(_double_reach(state, amounts))
+        state, _ = loop.advance(_double_reach(state, amounts))
         travelling, reached, relabelled = state.agg(
             F.count("ancestor"), F.count_if("reached"), F.count_if("relabelled")
         ).first()

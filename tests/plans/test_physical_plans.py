@@ -43,6 +43,7 @@ def query(spark, awkward_tables) -> Callable[[str], DataFrame]:
         ("split_order_alerts", 1),
         ("trading_bursts", 1),
         ("wash_trade_alerts", 1),
+        ("pre_trade_gate", 1),
         ("breach_summary", 3),
     ],
 )

@@ -1,6 +1,13 @@
 import pytest
 
-from deskwatch.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
+from deskwatch.sources.files import Location
+from deskwatch.sources.scratch import (
+    CHECKPOINT_SETTING,
+    LoopState,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from tests.support.compare import column
 
 
@@ -26,3 +33,11 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one(spark, monkeypatch)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(spark, "anything")
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    loop = LoopState()
+    first, count = loop.advance(spark.range(3))
+    second, total = loop.advance(first.where("id > 0"), first["id"] * 2)
+    assert (count, total, column(second, "id")) == (3, 6, [1, 2])
+    assert not any(Location(spark, path).exists() for path in first.inputFiles())
