@@ -6,9 +6,12 @@ sells in a deal, and they are *linked* once they have crossed at enough distinct
 Pairing all buyers of a deal with all its sellers would blow up on a crowded deal, such as an
 auction. So only deals with a short side are paired trader by trader, which costs a fixed multiple
 of their rows. In crowded deals, traders who always appear together are treated as one *cohort*, and
-only cohorts that are there often enough to be linked are paired. The result is exact either way.
+cohorts are joined on whole combinations of legs, so that only linked ones ever meet. The result is
+exact either way.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +31,8 @@ _COHORT_PAIR = ["lighter", "heavier"]
 def crossing_rings(trades: DataFrame, min_crossings: int = MIN_CROSSINGS) -> DataFrame:
     """Each linked trader's ring, named after its least member, its size, and their partners."""
     legs = _legs_of_two_sided_deals(trades)
-    crossings = _crossings(legs.where(~F.col("crowded")))
-    crowded = legs.where("crowded")
+    small, crowded = legs.where(~F.col("crowded")), legs.where("crowded")
+    crossings = _crossings(small, small)
     if crowded.isEmpty():
         ties = _linked(crossings, min_crossings).withColumn("partners", F.lit(1))
     else:
@@ -51,13 +54,41 @@ def _legs_of_two_sided_deals(trades: DataFrame) -> DataFrame:
     return materialize(legs.join(deals, _DEAL).select(*legs.columns, crowded).distinct())
 
 
-def _crossings(legs: DataFrame) -> DataFrame:
-    """Who met whom on the other side of a deal, and when: ``(a, b, trade_ts)``, both ways."""
+def _crossings(legs: DataFrame, other_legs: DataFrame) -> DataFrame:
+    """Who met whom on the other side of a deal, and when: ``(a, b, trade_ts)``."""
     one = legs.select(*_DEAL, "buys", F.col("trader_id").alias("a"))
-    other = legs.select(*_DEAL, (~F.col("buys")).alias("buys"), F.col("trader_id").alias("b"))
+    other = other_legs.select(*_DEAL, (~F.col("buys")).alias("buys"), F.col("trader_id").alias("b"))
     return one.join(other, [*_DEAL, "buys"]).select(*_PAIR, "trade_ts")
 
 
+def _links_in_crowds(legs: DataFrame, min_crossings: int) -> DataFrame:
+    """The pairs of traders, both ways and with themselves, that cross often enough in ``legs``.
+
+    Two traders are linked if a combination of legs at distinct times of one mirrors a combination
+    of the other. A very active trader has more combinations than counterparties, and meets those
+    directly instead. So each trader costs the lesser of the two.
+    """
+    opposite = legs.groupBy(*_DEAL, (~F.col("buys")).alias("buys")).count()
+    legs = materialize(legs.join(reshuffled(opposite), [*_DEAL, "buys"]))
+    combinations = math.prod((F.count("*") - n) / (n + 1) for n in range(min_crossings))
+    is_active = (combinations > F.sum("count")).alias("is_active")
+    legs = materialize(with_group_totals(legs, ["trader_id"], is_active))
+    direct = materialize(_often_enough(_crossings(legs.where("is_active"), legs), min_crossings))
+
+    sides = (F.array(F.xxhash64(*_DEAL, buys)) for buys in (F.col("buys"), ~F.col("buys")))
+    single = legs.where("NOT is_active").select("trader_id", "trade_ts", *sides)
+    combined = single.toDF("trader_id", "until", "taken", "mirrored")
+    for _ in range(min_crossings - 1):
+        longer = combined.join(single.toDF("trader_id", "time", "leg", "mirror"), "trader_id")
+        longer = longer.where("until < time").select(
+            "trader_id", "time", F.concat("taken", "leg"), F.concat("mirrored", "mirror")
+        )
+        combined = longer.toDF(*combined.columns)
+    one = combined.select("trader_id", "taken").toDF("a", "legs")
+    matched = one.join(combined.select("trader_id", "mirrored").toDF("b", "legs"), "legs")
+    return matched.select(*_PAIR).union(direct).union(direct.select("b", "a")).distinct()
+
+
 def _often_enough(crossings: DataFrame, min_crossings: int) -> DataFrame:
     times = crossings.groupBy(*_PAIR).agg(F.count_distinct("trade_ts").alias("times"))
     return times.where(F.col("times") >= min_crossings).select(*_PAIR)
@@ -89,7 +120,7 @@ def _ties_with_cohorts(crossings: DataFrame, crowded: DataFrame, min_crossings:
     heads = members.where(F.col("trader_id") == F.col("cohort"))
     cohort_legs = materialize(crowded.join(heads, "trader_id"))
     regulars = cohort_legs.where(F.col("times") >= min_crossings)
-    cohort_links = materialize(_often_enough(_crossings(regulars), min_crossings))
+    cohort_links = materialize(_links_in_crowds(regulars, min_crossings))
 
     # Pairs of unlinked cohorts have few crossings, which may complete a link begun elsewhere.
     still_open = _with_cohort_pair(crossings, members).join(

@@ -3,6 +3,7 @@ from random import Random
 
 import pytest
 
+from deskwatch.operators import rings
 from deskwatch.operators.graphs import connected_components, totals_over_descendants
 from deskwatch.operators.rings import crossing_rings
 from deskwatch.plans.surveillance import CROSSING_RINGS_SQL
@@ -63,11 +64,27 @@ def test_rings_through_small_and_crowded_deals_match_all_pairs(tmp_path, seed):
     assert_matches_sql(crossing_rings(trades_of(trades)), CROSSING_RINGS_SQL, tmp_path)
 
 
+def test_overlapping_auctions_pair_up_only_very_active_traders(tmp_path, monkeypatch):
+    paired, crossings = [], rings._crossings
+
+    def counting(*sides):
+        paired.append(crossings(*sides).count())
+        return crossings(*sides)
+
+    monkeypatch.setattr(rings, "_crossings", counting)
+    random = Random(0)
+    auctions = [random.sample(range(40), 40 if trader < 2 else 5) for trader in range(1000)]
+    trades = legs([(a, t, random.choice(SIDES)) for t, some in enumerate(auctions) for a in some])
+    write_tables(tmp_path, {"trades": trades})
+    assert_matches_sql(crossing_rings(trades_of(trades)), CROSSING_RINGS_SQL, tmp_path)
+    assert sum(paired) < 2 * len(trades)
+
+
 def test_auctions_of_thousands_are_not_paired_up():
     sides = [SELL, BUY, BUY, BUY] * 10_000
     taken = [(deal, trader, side) for deal in range(3) for trader, side in enumerate(sides)]
-    rings = crossing_rings(trades_of(legs(taken)))
-    assert values(rings.groupBy("ring_id", "ring_size", "partners").count()) == [
+    members = crossing_rings(trades_of(legs(taken)))
+    assert values(members.groupBy("ring_id", "ring_size", "partners").count()) == [
         ("T00000", 40_000, 10_000, 30_000),
         ("T00000", 40_000, 30_000, 10_000),
     ]
