@@ -17,8 +17,7 @@ from deskwatch.functions.amounts import (
 )
 from deskwatch.operators.calendar import days_in
 from deskwatch.operators.ordered import Scan, scan_groups
-from deskwatch.operators.positions import carried_positions
-from deskwatch.schemas import HOLDING_KEY, POSITION_KEY, TIME_ORDER, TRADER_DAY, WIDE_MONEY
+from deskwatch.schemas import HOLDING_KEY, POSITION_KEY, TIME_ORDER, WIDE_MONEY
 from deskwatch.sources.scratch import materialize
 
 VAR_PERCENT = 95
@@ -51,27 +50,41 @@ def attribute_pnl(trades: DataFrame) -> DataFrame:
 
     ``carry_pnl`` is what the holdings of the night before gained as the close moved, and
     ``trading_pnl`` what the day's trades gained from their price to the close. Over all days they
-    add up to the value of the final holdings less their cost. Only positive prices count.
+    add up to the value of the final holdings less their cost. Every trade counts, but only a
+    positive price sets a close. A day without one keeps the close before it, which at first is 0.
     """
-    priced = trades.where(F.col("price") > 0)
-    close = F.col("close_price")
-    by_day = Window.partitionBy("symbol").orderBy("trade_date")
+    close, by_day = F.col("close"), Window.partitionBy("symbol").orderBy("trade_date")
+    last = F.max(F.when(F.col("price") > 0, F.struct(*TIME_ORDER, "price")))["price"]
     closes = materialize(
-        closing_prices(priced)
-        .withColumn("next_day", F.lead("trade_date").over(by_day))
-        .withColumn("next_move", F.lead(close).over(by_day) - close)
+        trades.groupBy(*_SYMBOL_DAY)
+        .agg(last.alias("close"))
+        .withColumn("close", or_zero(F.last(close, ignorenulls=True).over(by_day)))
+        .withColumn("move", close - or_zero(F.lag(close).over(by_day)))
+        .withColumn("number", F.row_number().over(by_day))
     )
-    carried = carried_positions(priced).join(closes.dropna(), _SYMBOL_DAY)
-    carry = carried.select(
-        F.col("next_day").alias("trade_date"),
-        "trader_id",
-        (F.col("carried_position") * F.col("next_move")).alias("carry"),
+    moves = F.sort_array(F.collect_list(F.struct("trade_date", "move"))).alias("moves")
+    moves = materialize(closes.groupBy("symbol").agg(moves))
+
+    # One row per holding period. All of a trader's periods lie in one partition, so the days that
+    # they span are added up where they are made, and never shuffled.
+    change, cost = F.sum(signed_quantity()), F.sum(signed_quantity() * F.col("price"))
+    in_holding = Window.partitionBy(*HOLDING_KEY).orderBy("number")
+    periods = (
+        trades.groupBy(*POSITION_KEY)
+        .agg(change.alias("change"), cost.cast("decimal(34,2)").alias("cost"))
+        .join(closes, _SYMBOL_DAY)
+        .repartition("trader_id")
+        .withColumn("held", F.sum("change").over(in_holding))
+        .withColumn("until", F.lead("number").over(in_holding))
+        .join(moves, "symbol")
     )
-    gain = (signed_quantity() * (close - F.col("price"))).alias("trading")
-    trading = priced.join(closes, _SYMBOL_DAY).select(*TRADER_DAY, gain)
-
-    from_carry, from_trading = or_zero(F.sum("carry")), or_zero(F.sum("trading"))
-    days = carry.unionByName(trading, allowMissingColumns=True).groupBy(*TRADER_DAY)
+    nights = F.coalesce("until", F.size("moves")) - F.col("number")
+    length = 1 + F.when(F.col("held") != 0, nights).otherwise(0)
+    spanned = F.posexplode(F.slice("moves", F.col("number"), length)).alias("age", "day")
+    gain = (F.col("change") * close - F.col("cost")).alias("gain")
+    days = periods.select("trader_id", "held", gain, spanned).groupBy("day.trade_date", "trader_id")
+    from_carry = or_zero(F.sum(F.when(F.col("age") > 0, F.col("held") * F.col("day.move"))))
+    from_trading = or_zero(F.sum(F.when(F.col("age") == 0, F.col("gain"))))
     return days.agg(
         from_carry.cast(WIDE_MONEY).alias("carry_pnl"),
         from_trading.cast(WIDE_MONEY).alias("trading_pnl"),

@@ -120,15 +120,19 @@ def pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PNL_ATTRIBUTION_SQL = f"""
-WITH closes AS (
+WITH marks AS (
+    SELECT d.*, coalesce(close_price, 0) AS close_price
+    FROM (SELECT DISTINCT trade_ts::DATE AS trade_date, symbol FROM trades) AS d
+    ASOF LEFT JOIN {_CLOSES} AS c ON c.symbol = d.symbol AND c.trade_date <= d.trade_date),
+closes AS (
     SELECT *, close_price - lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS move
-    FROM {_CLOSES}),
+    FROM marks),
 holdings AS (
     SELECT c.trade_date, trader_id, c.symbol, move,
            sum(signed_quantity) FILTER (t.trade_date < c.trade_date) AS overnight,
            sum(signed_quantity * (close_price - price)) FILTER (t.trade_date = c.trade_date) AS gain
     FROM closes AS c
-    JOIN {DATED_TRADES} AS t ON t.symbol = c.symbol AND t.trade_date <= c.trade_date AND price > 0
+    JOIN {DATED_TRADES} AS t ON t.symbol = c.symbol AND t.trade_date <= c.trade_date
     GROUP BY ALL HAVING overnight <> 0 OR gain IS NOT NULL)
 SELECT trade_date, trader_id, coalesce(sum(overnight::BIGINT * move), 0) AS carry_pnl,
        coalesce(sum(gain), 0) AS trading_pnl, carry_pnl + trading_pnl AS total_pnl
