@@ -9,6 +9,7 @@ from deskwatch.functions.amounts import is_buy, or_zero
 from deskwatch.functions.clock import HOUR, SESSION_CLOSE, SESSION_OPEN, day_of, time_of_day
 from deskwatch.limits import RULES
 from deskwatch.models.linear import fit_probability
+from deskwatch.operators.joins import left_join_on_nullable
 from deskwatch.operators.reviews import verdicts
 from deskwatch.sources.scratch import materialize
 
@@ -44,11 +45,8 @@ def score_breaches(
     """
     named = trades.select("trade_id", "trade_type", "trade_value", "trade_ts")
     labels = verdicts(reviews).select("breach_id", F.col("upheld").alias("label"))
-    entries = materialize(
-        log.dropna(subset="flagged_at")
-        .join(named, "trade_id", "left")
-        .join(labels, "breach_id", "left")
-    )
+    entries = left_join_on_nullable(log.dropna(subset="flagged_at"), named, "trade_id")
+    entries = materialize(entries.join(labels, "breach_id", "left"))
     is_past = day_of("flagged_at") < first_scored_day
     score = fit_probability(entries.where(is_past).dropna(subset="label"), _features(), "label")
     return entries.where(~is_past).select("breach_id", score.alias("score"), "label")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def reshuffled(totals: DataFrame) -> DataFrame:
@@ -23,3 +24,9 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
 def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``. Either side may repeat a key any number of times."""
     return rows.join(reshuffled(others.select(*keys).distinct()), list(keys), "left_semi")
+
+
+def left_join_on_nullable(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """A left join in which rows with a null key bypass the shuffle instead of sharing a task."""
+    matched = rows.where(F.col(key).isNotNull()).join(others, key, "left")
+    return matched.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)

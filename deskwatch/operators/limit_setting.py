@@ -13,9 +13,9 @@ from deskwatch.limits import (
     TRADE_FREQUENCY,
     Limits,
 )
-from deskwatch.operators.joins import reshuffled
-from deskwatch.operators.rules import is_breach, is_rule, limit_of_rule, measures
+from deskwatch.operators.rules import exposure_measures, is_breach, is_rule, limit_of_rule, measures
 from deskwatch.schemas import DATED_BREACH, MONEY, TRADER_DAY
+from deskwatch.sources.scratch import materialize
 
 WHAT_IF_PERCENTS = (50, 80, 100, 125, 200)
 WARNING_PERCENT = 80
@@ -51,18 +51,23 @@ def find_breaches_of_own_limits(
     trades: DataFrame, changes: DataFrame, defaults: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Breaches of the limit that bound each trader on the day, or else of the default."""
-    periods = limit_periods(changes, defaults).withColumnsRenamed(
-        {"trader_id": "holder", "breach_type": "rule"}
-    )
+    names = {"trader_id": "holder", "breach_type": "rule"}
+    periods = materialize(limit_periods(changes, defaults).withColumnsRenamed(names))
     in_force = (
         (F.col("trader_id") == F.col("holder"))
         & (F.col("breach_type") == F.col("rule"))
         & (F.col("trade_date") >= F.col("valid_from"))
         & (F.col("valid_to").isNull() | (F.col("trade_date") < F.col("valid_to")))
     )
+    # Most trades lie under the default cap. They meet only the few periods with a lower one.
+    is_lower = (F.col("rule") == EXPOSURE_CAP) & (F.col("threshold") < defaults.exposure)
+    lowered = materialize(periods.where(is_lower))
+    values, over_default = exposure_measures(trades), F.col("breach_value") > defaults.exposure
     return (
-        measures(trades)
-        .join(reshuffled(periods), in_force, "left")
+        measures(trades, [POSITION_LIMIT, TRADE_FREQUENCY])
+        .union(values.where(over_default))
+        .union(values.where(~over_default).join(lowered, in_force & is_breach(), "left_semi"))
+        .join(periods, in_force, "left")
         .withColumn("threshold", F.coalesce("threshold", limit_of_rule(defaults)))
         .where(is_breach())
         .select(DATED_BREACH.names)

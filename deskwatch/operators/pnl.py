@@ -55,11 +55,10 @@ def breach_counts(log: DataFrame, trades: DataFrame) -> DataFrame:
     An entry that names no known trade has no day, and counts nowhere.
     """
     return (
-        log.groupBy("trade_id", *HOLDING_KEY)
-        .count()
+        log.select("trade_id", *HOLDING_KEY)
         .join(trades.select("trade_id", F.col("trade_date").alias("report_date")), "trade_id")
         .groupBy(*REPORT_KEY)
-        .agg(F.sum("count").cast("int").alias("breach_count"))
+        .agg(F.count("*").cast("int").alias("breach_count"))
     )
 
 

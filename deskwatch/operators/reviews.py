@@ -19,11 +19,18 @@ def verdicts(reviews: DataFrame) -> DataFrame:
 def backlog(log: DataFrame, reviews: DataFrame, traders: DataFrame) -> DataFrame:
     """Per desk and breach type, how entries were decided, how fast, and what is still waiting."""
     upheld = F.col("upheld")
-    entries = with_named_desk(log.join(verdicts(reviews), "breach_id", "left"), traders)
-    return entries.groupBy("desk", "breach_type").agg(
-        F.count_if(upheld).alias("upheld_entries"),
-        F.count_if(~upheld).alias("dismissed_entries"),
-        F.count_if(upheld.isNull()).alias("open_entries"),
+    hours = micros_between("flagged_at", "decided_at") / HOUR
+    states = {"upheld": upheld, "dismissed": ~upheld, "open": upheld.isNull()}
+    entries = log.join(verdicts(reviews), "breach_id", "left")
+    per_trader = entries.groupBy("trader_id", "breach_type").agg(
+        *(F.count_if(holds).alias(state) for state, holds in states.items()),
         F.min(F.when(upheld.isNull(), F.col("flagged_at"))).alias("open_since"),
-        F.avg(micros_between("flagged_at", "decided_at") / HOUR).alias("mean_hours_to_verdict"),
+        F.sum(hours).alias("hours"),
+        F.count(hours).alias("timed"),
+    )
+    desks = with_named_desk(per_trader, traders).groupBy("desk", "breach_type")
+    return desks.agg(
+        *(F.sum(state).alias(f"{state}_entries") for state in states),
+        F.min("open_since").alias("open_since"),
+        F.try_divide(F.sum("hours"), F.sum("timed")).alias("mean_hours_to_verdict"),
     )

@@ -25,12 +25,13 @@ def audit_sample(
     """
     flagged = log.select("trade_id").distinct()
     unflagged = trades.select("trade_id", *TRADER_DAY).join(flagged, "trade_id", "left_anti")
-    lottery = Window.partitionBy(*_STRATUM).orderBy(F.xxhash64(F.lit(seed), "trade_id"), "trade_id")
-    drawn = (
-        with_named_desk(unflagged, traders)
-        .withColumn("pick", F.row_number().over(lottery))
-        .where(F.col("pick") <= picks)
-    )
+
+    def draw(rows: DataFrame, keys: list[str]) -> DataFrame:
+        lottery = Window.partitionBy(*keys).orderBy(F.xxhash64(F.lit(seed), "trade_id"), "trade_id")
+        return rows.withColumn("pick", F.row_number().over(lottery)).where(F.col("pick") <= picks)
+
+    # A desk's picks are among those of its traders, so only these need to look up their desk.
+    drawn = draw(with_named_desk(draw(unflagged, TRADER_DAY), traders), _STRATUM)
     sizes = (
         with_named_desk(unflagged.groupBy(*TRADER_DAY).count(), traders)
         .groupBy(*_STRATUM)

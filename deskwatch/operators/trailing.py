@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import or_zero
-from deskwatch.functions.clock import micros
+from deskwatch.functions.clock import DAY, micros
 from deskwatch.operators.hot_groups import ON_CUT, SLICE, HotGroups
 from deskwatch.operators.ordered import Amounts
 
 CLOCK = "clock"
+MAX_BROADCAST_CELLS = 250_000
 
 _PHASE = "_phase"
 _CELL = "_cell"
@@ -69,15 +70,21 @@ def _over_slices(rows: DataFrame, hot: HotGroups, width: int, amounts: Amounts)
         F.when(on_cut, total).otherwise(total - F.col(name)).alias(name)
         for name, total in last_lap.items()
     ]
-    # A slice has two cells for each width that fits into a day, whatever the number of its rows.
-    between = F.broadcast(cells.select(SLICE, _CELL, F.struct(*whole_cells).alias("_between")))
+    between = cells.select(SLICE, _CELL, F.struct(*whole_cells).alias("_between"))
 
     in_slice = Window.partitionBy(*hot.keys, SLICE, "_alone").orderBy(CLOCK)
     ends = {name: F.when(~on_cut, amount) for name, amount in amounts.items()}
-    return (
+    summed = (
         hot.located(rows)
         .withColumns({_CELL: cell, "_alone": F.when(on_cut, F.col("trade_id"))})
         .withColumns(_trailing(ends, in_slice, width))
-        .join(between, [SLICE, _CELL], "left")
-        .withColumns({name: F.col(name) + or_zero(F.col("_between")[name]) for name in amounts})
     )
+    # A slice has two cells for each width that fits into a day, whatever the number of its rows.
+    if 2 * hot.slices[-1].stop * (DAY // width + 1) <= MAX_BROADCAST_CELLS:
+        summed = summed.join(F.broadcast(between), [SLICE, _CELL], "left")
+    else:
+        # Rows outside hot groups get keys that match nothing, or they would all meet in one task.
+        spread = F.coalesce(SLICE, F.bitwise_not(F.pmod(F.hash("trade_id"), F.lit(2**30))))
+        summed = summed.withColumn(SLICE, spread).join(between, [SLICE, _CELL], "left")
+    totals = {name: F.col(name) + or_zero(F.col("_between")[name]) for name in amounts}
+    return summed.withColumns(totals)

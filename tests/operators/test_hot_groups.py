@@ -29,6 +29,16 @@ def test_a_third_of_the_rows_is_cut_into_even_slices(spark):
     assert hot.others(rows).count() == 1_000_000
 
 
+def test_cell_totals_too_many_to_broadcast_give_the_same_sums(sliced, monkeypatch):
+    def counts() -> list[tuple]:
+        trades = trades_of(awkward_trades())
+        return values(trailing_sums(trades, TRADER_DAY, clock.HOUR, {"recent": F.lit(1)}))
+
+    broadcast = counts()
+    monkeypatch.setattr("deskwatch.operators.trailing.MAX_BROADCAST_CELLS", 0)
+    assert counts() == broadcast
+
+
 def test_thousands_of_cuts_keep_the_plan_small(spark, sliced, monkeypatch, capsys):
     monkeypatch.setattr("deskwatch.operators.hot_groups.shuffle_partitions", lambda spark: 2000)
     rows = spark.range(40_000).withColumn("key", F.col("id") >= 0)
