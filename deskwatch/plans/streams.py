@@ -21,8 +21,8 @@ from deskwatch.streaming.replay import Recording, replay
 from deskwatch.streaming.risk import ExposureAlerts, LiveBreachLog
 
 
-def _arriving_trades(spark: SparkSession, data_dir: str) -> Recording:
-    return Recording(read_table(spark, data_dir, "trades"), arrival_time())
+def _arriving_trades(spark: SparkSession, data_dir: str, in_order: bool = False) -> Recording:
+    return Recording(read_table(spark, data_dir, "trades"), arrival_time(), in_order=in_order)
 
 
 def stream_trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +120,4 @@ GROUP BY ALL
 def stream_pre_trade_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving trade accepted or rejected at once, against the trades accepted so far."""
     job = PreTradeDecisions(scratch_folder(spark, "decisions"))
-    return replay(job, _arriving_trades(spark, data_dir))
+    return replay(job, _arriving_trades(spark, data_dir, in_order=True))

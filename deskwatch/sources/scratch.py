@@ -96,3 +96,12 @@ class LoopState:
         if former:
             former.discard()
         return stored
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` while a job uses them more than once. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

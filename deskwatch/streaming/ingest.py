@@ -7,7 +7,8 @@ from deskwatch.functions.clock import day_of
 from deskwatch.operators.feed import judge_messages, typed_trades
 from deskwatch.schemas import DATE, INPUT_TABLES, LONG, TEXT, TRADE, record
 from deskwatch.sources.files import Location
-from deskwatch.streaming.job import StreamJob, cached
+from deskwatch.sources.scratch import cached
+from deskwatch.streaming.job import StreamJob
 from deskwatch.streaming.tables import UpsertTable
 
 

@@ -1,8 +1,6 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -63,12 +61,3 @@ class StreamJob(ABC):
                 table.compact(range(batch_id - self.compact_every, batch_id))
         with scratch_scope():
             self.store(batch, batch_id)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` while a batch uses them more than once. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

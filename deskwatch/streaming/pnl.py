@@ -1,6 +1,6 @@
 """Daily PnL, kept current as trades or their corrections arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from deskwatch.operators.corrections import (
     with_correction_applied,
 )
 from deskwatch.operators.pnl import add_up_pnl, daily_pnl, pnl_entries
-from deskwatch.schemas import DATE, FLAG, LONG, PNL, REPORT_KEY, TIME, TRADE, record
+from deskwatch.schemas import DATE, FLAG, INT, LONG, PNL, REPORT_KEY, TIME, TRADE, record
 from deskwatch.sources.files import Location
 from deskwatch.sources.inputs import with_trade_date
 from deskwatch.sources.scratch import materialize
@@ -46,11 +46,14 @@ class CorrectedPnl(StreamJob):
 
     The ``booked`` trades stay as they are, and the current versions of corrected trades lie over
     them. PnL moves by the difference between a trade's former version and its new one. Corrections
-    do not say on which day their trade was booked, so each batch scans the booked trades once.
+    do not say on which day their trade was booked, so the job files the booked trades once more, in
+    ``parts`` by a hash of their id. A batch reads only the parts that it names.
     """
 
-    def __init__(self, folder: Location, booked: DataFrame):
+    def __init__(self, folder: Location, booked: DataFrame, parts: int = 64):
         super().__init__(folder)
+        self.parts = parts
+        self._by_id = folder / f"booked_in_{parts}_parts"
         self.booked = booked.select(*TRADE.names, "trade_date")
         version = record(_TRADE_VERSION, booked_date=DATE, corrected_at=TIME, correction_id=LONG)
         self.versions = UpsertTable(folder / "versions", version, "booked_date", _VERSION_KEY)
@@ -58,8 +61,21 @@ class CorrectedPnl(StreamJob):
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         self.pnl.upsert(daily_pnl(self.booked), _OPENING_BATCH)
+        if not self._by_id.exists():
+            filed = self.booked.withColumn("part", self._part()).hint("rebalance", "part")
+            filed = filed.sortWithinPartitions("part", "trade_id")
+            self._by_id.publish(filed.write.partitionBy("part").parquet)
         return super().start(*streams, **trigger)
 
+    def _part(self) -> Column:
+        return F.pmod(F.hash("trade_id"), F.lit(self.parts))
+
+    def _booked_near(self, named: DataFrame) -> DataFrame:
+        """The booked trades of the parts that hold the named ones."""
+        parts = [part for (part,) in named.select(self._part()).distinct().collect()]
+        reader = self.folder.spark.read.schema(record(self.booked.schema, part=INT))
+        return reader.parquet(self._by_id.pattern).where(F.col("part").isin(parts)).drop("part")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         changes = materialize(self._changes(batch, batch_id))
         self.versions.upsert(changes, batch_id)
@@ -74,7 +90,7 @@ class CorrectedPnl(StreamJob):
         """The new version of each trade that the batch changes, with its ``former`` one."""
         # Stored first, so that Spark sees how few they are and need not shuffle the booked trades.
         latest = materialize(latest_corrections(corrections))
-        named = materialize(self.booked.join(latest, "trade_id"))
+        named = materialize(self._booked_near(latest).join(latest, "trade_id"))
         named = named.withColumn("booked_date", F.col("trade_date"))
         applied = self.versions.lookup(named, batch_id).select(
             "trade_id",

@@ -10,20 +10,38 @@ from deskwatch.sources.scratch import scratch_folder
 from deskwatch.streaming.job import StreamJob
 
 DELIVERIES = 3
+BYTES_PER_BATCH = 8 << 30
 
 _CUT_ACCURACY = 100
 
 
-def read_inbox(inbox: Location, schema: StructType) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder, as a stream."""
+def read_inbox(
+    inbox: Location, schema: StructType, batch_bytes: int | None = BYTES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that appear anywhere under a folder, as a stream.
+
+    A backlog is worked off in batches of about ``batch_bytes``, oldest files first.
+    """
     reader = inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(inbox.path)
 
 
 class Recording:
-    """Stored rows, unchanged, cut by time of arrival into deliveries of about equal size."""
+    """Stored rows, unchanged, cut by time of arrival into deliveries of about equal size.
+
+    The files of one delivery are in no order. So for a job that needs its rows ``in_order``, each
+    delivery makes a single batch, and more ``deliveries`` are the way to smaller ones.
+    """
 
-    def __init__(self, rows: DataFrame, arrival: Column | str, deliveries: int = DELIVERIES):
+    def __init__(
+        self,
+        rows: DataFrame,
+        arrival: Column | str,
+        deliveries: int = DELIVERIES,
+        in_order: bool = False,
+    ):
         folder = scratch_folder(rows.sparkSession, "recording")
         self.deliveries = deliveries
         self._waiting, self._inbox = folder / "waiting", (folder / "inbox").create()
@@ -34,7 +52,7 @@ class Recording:
         passed = (F.when(time > end, 1).otherwise(0) for end in (ends or [])[:-1])
         numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
         numbered.write.partitionBy("delivery").parquet(self._waiting.path)
-        self.stream = read_inbox(self._inbox, rows.schema)
+        self.stream = read_inbox(self._inbox, rows.schema, None if in_order else BYTES_PER_BATCH)
 
     def deliver(self, number: int) -> None:
         """Let one delivery appear in ``stream``."""

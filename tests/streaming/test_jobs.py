@@ -156,3 +156,11 @@ def test_a_broken_message_is_quarantined_once_with_its_payload(folder):
     assert values(job.quarantine.rows(), "payload", "reasons") == [
         (message["payload"], "payload:malformed")
     ]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(folder):
+    job, inbox = LivePnl(folder / "job"), Inbox(folder, "trades")
+    for number in range(2):
+        inbox.receive([trade(number)])
+    job.catch_up(read_inbox(inbox.folder, inbox.schema, batch_bytes=1))
+    assert values(job.pnl.stored.read(), "batch", "trade_count") == [(0, 1), (1, 2)]
