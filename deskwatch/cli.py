@@ -11,12 +11,20 @@ from decimal import Decimal, InvalidOperation
 from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.jobs import load
-from deskwatch.jobs.close import close_days
+from deskwatch.jobs.archive import Archive, archive_history
+from deskwatch.jobs.close import close_corrections, close_days
 from deskwatch.jobs.corrections import merge_corrections
-from deskwatch.jobs.database import run_database_report, run_database_risk
+from deskwatch.jobs.database import (
+    load_database_batches,
+    load_database_trades,
+    run_database_report,
+    run_database_risk,
+)
 from deskwatch.jobs.extracts import write_blotter
 from deskwatch.jobs.report import append_reports, backfill_reports, run_report
 from deskwatch.jobs.risk import RiskSummary, backfill_risk, log_by_hand, run_risk
+from deskwatch.jobs.runs import DAYS_PER_STEP
+from deskwatch.jobs.takeover import import_tables, import_totals
 from deskwatch.limits import DEFAULT_LIMITS, RULES, Limits
 from deskwatch.operators.calendar import between_days, days_in
 from deskwatch.operators.pnl import leaderboard_text
@@ -25,8 +33,9 @@ from deskwatch.schemas import INPUT_TABLES
 from deskwatch.session import build_session
 from deskwatch.sources.constraints import ConstraintViolation
 from deskwatch.sources.database import URL_SETTING, Database
+from deskwatch.sources.exports import read_export
 from deskwatch.sources.files import Location
-from deskwatch.sources.inputs import read_parquet, read_table, read_trades, with_trade_date
+from deskwatch.sources.inputs import read_parquet, read_table, read_trades
 from deskwatch.sources.warehouse import Warehouse
 from deskwatch.streaming.bars import SymbolBars
 from deskwatch.streaming.enrichment import BreachEnrichment
@@ -34,7 +43,7 @@ from deskwatch.streaming.gate import PreTradeDecisions
 from deskwatch.streaming.ingest import TradeIngest
 from deskwatch.streaming.job import StreamJob
 from deskwatch.streaming.pnl import CorrectedPnl, LivePnl
-from deskwatch.streaming.replay import read_inbox
+from deskwatch.streaming.replay import BYTES_PER_BATCH, read_inbox
 from deskwatch.streaming.risk import ExposureAlerts, LiveBreachLog
 
 # The streaming jobs, and the input tables that each follows.
@@ -65,15 +74,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _init(spark: SparkSession, options: Namespace) -> None:
-    """Create the warehouse's tables, and take over existing Parquet tables if any are given."""
+    """Create the warehouse's tables, and take over Parquet or CSV exports if any are given."""
     warehouse = _warehouse(spark, options)
-    if options.trades:
-        warehouse.import_trades(with_trade_date(read_parquet(spark, options.trades, "trades")))
-    if options.breach_log:
-        log = read_parquet(spark, options.breach_log, "breach_log")
-        warehouse.import_breach_log(log, warehouse.trades.read())
-    if options.reports:
-        warehouse.import_reports(read_parquet(spark, options.reports, "stored_reports"))
+    paths = {
+        "trades": options.trades,
+        "breach_log": options.breach_log,
+        "stored_reports": options.reports,
+    }
+    given = {table: Location(spark, path) for table, path in paths.items() if path}
+    if given:
+        import_tables(warehouse, **{table: read_export(given[table], table) for table in given})
+        totals = import_totals(warehouse).groupBy("table_name", "outcome").sum("row_count")
+        for table, outcome, count in sorted(totals.collect()):
+            print(f"{table}: {count:,} {outcome}")
     if options.register_as:
         warehouse.register(options.register_as)
 
@@ -120,29 +133,43 @@ def _log_entries(spark: SparkSession, options: Namespace) -> None:
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Store and export one day's PnL report, and list its best rows."""
     warehouse = _warehouse(spark, options)
-    trades, log = warehouse.trades.read([options.date]), warehouse.breach_log.read()
+    trades, log = warehouse.trades.read([options.date]), warehouse.breach_log.read([options.date])
     print(leaderboard_text(run_report(warehouse, trades, log, options.date)))
 
 
 def _close(spark: SparkSession, options: Namespace) -> None:
     """Load typed trades, then run risk and report for the days they fall on."""
-    trades = read_parquet(spark, options.path, "trades")
-    close_days(_warehouse(spark, options), trades, options.path, _limits(options))
+    warehouse = _warehouse(spark, options)
+    trades = read_export(Location(spark, options.path), "trades")
+    close_days(warehouse, trades, options.path, _limits(options), options.days_per_step)
+
+
+def _reclose(spark: SparkSession, options: Namespace) -> None:
+    """Merge amendments and cancellations, then run risk and report for the changed days."""
+    warehouse = _warehouse(spark, options)
+    corrections = read_parquet(spark, options.path, "trade_corrections")
+    close_corrections(warehouse, corrections, _limits(options), options.days_per_step)
+
+
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Move old trades, log entries and reports to an archive, and carry their balances forward."""
+    archive = Archive(Location(spark, options.folder))
+    archive_history(_warehouse(spark, options), archive, options.before)
 
 
 def _backfill_risk(spark: SparkSession, options: Namespace) -> None:
     """Log the breaches of a range of days, in place of those logged before."""
     warehouse = _warehouse(spark, options)
     changes = read_parquet(spark, options.own_limits, "risk_limits") if options.own_limits else None
-    trades = warehouse.trades.read()
-    backfill_risk(warehouse, trades, options.first, options.last, _limits(options), changes)
+    trades, days = warehouse.trades.read(), (options.first, options.last)
+    backfill_risk(warehouse, trades, *days, _limits(options), changes, options.days_per_step)
 
 
 def _backfill_reports(spark: SparkSession, options: Namespace) -> None:
     """Store and export the reports of a range of days."""
     warehouse = _warehouse(spark, options)
     trades, log = warehouse.trades.read(), warehouse.breach_log.read()
-    backfill_reports(warehouse, trades, log, options.first, options.last)
+    backfill_reports(warehouse, trades, log, options.first, options.last, options.days_per_step)
 
 
 def _append_reports(spark: SparkSession, options: Namespace) -> None:
@@ -159,9 +186,23 @@ def _blotter(spark: SparkSession, options: Namespace) -> None:
     write_blotter(trades, Location(spark, options.folder))
 
 
+def _database_load(spark: SparkSession, options: Namespace) -> None:
+    """Create the configured database's tables, and load typed trades or a text feed into them."""
+    database = _database(spark)
+    database.create_tables()
+    if options.trades:
+        load_database_trades(database, read_export(Location(spark, options.trades), "trades"))
+    if options.feed:
+        feed = read_parquet(spark, options.feed, "trade_feed")
+        refused = load_database_batches(database, feed).orderBy("batch_id")
+        for batch_id, rows, reason in refused.toLocalIterator():
+            print(f"batch {batch_id} of {rows:,} rows refused: {reason}")
+
+
 def _database_risk(spark: SparkSession, options: Namespace) -> None:
     """Run one day's risk job on the configured relational database."""
-    _print_summary(run_database_risk(_database(spark), options.date, _limits(options)))
+    database = _database(spark)
+    _print_summary(run_database_risk(database, options.date, _limits(options), options.append))
 
 
 def _database_report(spark: SparkSession, options: Namespace) -> None:
@@ -173,8 +214,9 @@ def _database_report(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a streaming job's tables current as files are added to the input tables."""
     job = _stream_job(spark, options)
+    data = Location(spark, options.data)
     streams = [
-        read_inbox(Location(spark, options.data) / f"{table}.parquet", INPUT_TABLES[table])
+        read_inbox(data / f"{table}.parquet", INPUT_TABLES[table], options.batch_bytes)
         for table in _STREAMS[options.job]
     ]
     if options.every:
@@ -243,8 +285,8 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _parser() -> ArgumentParser:
-    spark, warehouse, path, day, days, limits, data = (
-        ArgumentParser(add_help=False) for _ in range(7)
+    spark, warehouse, path, day, days, steps, limits, data = (
+        ArgumentParser(add_help=False) for _ in range(8)
     )
     spark.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the stored tables")
@@ -252,6 +294,7 @@ def _parser() -> ArgumentParser:
     day.add_argument("--date", type=date.fromisoformat, default=date.today(), help="default: today")
     days.add_argument("--first", type=date.fromisoformat, help="default: the earliest day")
     days.add_argument("--last", type=date.fromisoformat, help="default: the latest day")
+    steps.add_argument("--days-per-step", type=int, default=DAYS_PER_STEP)
     limits.add_argument("--position-limit", type=int, default=DEFAULT_LIMITS.position)
     limits.add_argument("--exposure-cap", type=_amount, default=DEFAULT_LIMITS.exposure)
     limits.add_argument("--frequency-limit", type=int, default=DEFAULT_LIMITS.frequency)
@@ -279,18 +322,27 @@ def _parser() -> ArgumentParser:
     risk.add_argument("--append", action="store_true", help="keep the day's earlier entries")
     command("log-entries", _log_entries, warehouse, path)
     command("report", _report, warehouse, day)
-    command("close", _close, warehouse, path, limits)
-    backfill = command("backfill-risk", _backfill_risk, warehouse, days, limits)
+    command("close", _close, warehouse, path, steps, limits)
+    command("reclose", _reclose, warehouse, path, steps, limits)
+    archive = command("archive", _archive, warehouse)
+    archive.add_argument("folder", help="root folder of the archive")
+    archive.add_argument("--before", type=date.fromisoformat, required=True, help="first live day")
+    backfill = command("backfill-risk", _backfill_risk, warehouse, days, steps, limits)
     backfill.add_argument("--own-limits", metavar="PATH", help="single traders' dated limits")
-    command("backfill-reports", _backfill_reports, warehouse, days)
+    command("backfill-reports", _backfill_reports, warehouse, days, steps)
     command("append-reports", _append_reports, warehouse)
     command("blotter", _blotter, warehouse, days).add_argument("folder", help="where to write it")
-    command("database-risk", _database_risk, day, limits)
+    database_load = command("database-load", _database_load)
+    for table in ("--trades", "--feed"):
+        database_load.add_argument(table, metavar="PATH")
+    risk = command("database-risk", _database_risk, day, limits)
+    risk.add_argument("--append", action="store_true", help="keep the day's earlier entries")
     command("database-report", _database_report, day).add_argument("--exports", metavar="FOLDER")
     stream = command("stream", _stream, data, limits)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--folder", required=True, help="where the job keeps its tables")
     stream.add_argument("--every", metavar="INTERVAL", help="default: catch up, then stop")
+    stream.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH)
     stream.add_argument("--rules", nargs="+", choices=RULES, default=RULES, help="for 'breaches'")
     query = command("query", _query, data)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="%(choices)s")

@@ -1,35 +1,68 @@
-"""The end-of-day close: load, risk and report, in that order."""
+"""Closing days: first their trades change, then their breaches are logged and reported on."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from deskwatch.jobs.corrections import merge_corrections
 from deskwatch.jobs.load import load_trades
 from deskwatch.jobs.report import report_days
 from deskwatch.jobs.risk import log_days
-from deskwatch.jobs.runs import resumable_run
+from deskwatch.jobs.runs import DAYS_PER_STEP, Run, resumable_run
 from deskwatch.limits import DEFAULT_LIMITS, Limits
-from deskwatch.operators.calendar import trades_per_day
 from deskwatch.operators.rules import find_breaches
-from deskwatch.sources.inputs import with_trade_date
+from deskwatch.schemas import TRADE
+from deskwatch.sources.fingerprints import NO_ROWS, file_fingerprints
 from deskwatch.sources.warehouse import Warehouse
 
 
 def close_days(
-    warehouse: Warehouse, new_trades: DataFrame, source: str, limits: Limits = DEFAULT_LIMITS
+    warehouse: Warehouse,
+    new_trades: DataFrame,
+    source: str,
+    limits: Limits = DEFAULT_LIMITS,
+    days_per_step: int = DAYS_PER_STEP,
 ) -> None:
     """Load ``new_trades``, then log the breaches of the days they fall on and report on those days.
 
-    Each stage reads what the one before it stored. A restart with the same ``source`` resumes at
-    the unfinished stage.
+    Each stage reads what the one before it stored. A restart with the same ``source`` loads what
+    the delivery has gained since, and does the days that are unfinished or have changed.
+
+    Raises:
+        ConstraintViolation: if a trade is invalid, or its id is repeated or stored. After a stop,
+            that includes a trade which was loaded and now reads differently.
     """
     with resumable_run(warehouse, "close", source, limits) as run:
-        load_trades(warehouse, new_trades, source, run.id)
-        sizes = trades_per_day(with_trade_date(new_trades))
-        trades = warehouse.trades.read(sizes.keys())
+        if run.resumed:
+            loaded = warehouse.trades.read(run.days())
+            new_trades = new_trades.join(loaded, TRADE.names, "left_anti")
+        load_trades(warehouse, new_trades, source, announce=run.take_on)
+        _judge_and_report(warehouse, run, limits, days_per_step)
+
+
+def close_corrections(
+    warehouse: Warehouse,
+    corrections: DataFrame,
+    limits: Limits = DEFAULT_LIMITS,
+    days_per_step: int = DAYS_PER_STEP,
+) -> None:
+    """Merge corrections, then close again the days that corrected trades left or entered.
+
+    The outcome is that of a fresh close of the corrected trades. No other day is touched.
+    """
+    with resumable_run(warehouse, "close_corrections", limits) as run:
+        merge_corrections(warehouse, corrections, announce=run.take_on)
+        _judge_and_report(warehouse, run, limits, days_per_step)
+
 
-        find = partial(find_breaches, limits=limits)
-        run.step_through("risk", sizes, lambda days: log_days(warehouse, trades, days, find, run))
+def _judge_and_report(warehouse: Warehouse, run: Run, limits: Limits, days_per_step: int) -> None:
+    trades = warehouse.trades.read(run.days())
+    inputs = dict.fromkeys(run.days(), NO_ROWS) | file_fingerprints(trades)
+    find = partial(find_breaches, limits=limits)
+    judge = partial(log_days, warehouse, trades, find=find, run=run)
+    run.step_through("risk", inputs, judge, days_per_step)
 
-        log = warehouse.breach_log.read()
-        run.step_through("report", sizes, lambda days: report_days(warehouse, trades, log, days))
+    log = warehouse.breach_log.read(run.days())
+    logged = file_fingerprints(log)
+    inputs = {day: f"{traded}-{logged.get(day, NO_ROWS)}" for day, traded in inputs.items()}
+    run.step_through("report", inputs, partial(report_days, warehouse, trades, log), days_per_step)

@@ -1,5 +1,6 @@
 """Merging amendments and cancellations into the stored trades."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,35 +22,51 @@ from deskwatch.sources.warehouse import Warehouse
 _AS_BOOKED = [*TRADE.names, "created_at", "source"]
 
 
-def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> list[date]:
+def merge_corrections(
+    warehouse: Warehouse,
+    corrections: DataFrame,
+    announce: Callable[[list[date]], None] | None = None,
+) -> list[date]:
     """Rewrite the days that corrected trades leave or enter, and no others. Returns those days.
 
-    The journal keeps each corrected trade as first booked, with the correction that was applied.
-    Corrections can therefore come in any order, over any number of merges, and more than once.
+    Log entries move with their trade, and go if it is cancelled. The journal keeps each corrected
+    trade as first booked, with the correction that was applied. Corrections can therefore come in
+    any order, over any number of merges, and more than once.
+
+    Args:
+        announce: is told the days before any of them is changed.
     """
     with resumable_run(warehouse, "merge_corrections") as run:
         changes = run.table("changes", lambda: _changes(warehouse, corrections))
-        days = _apply(warehouse, changes, run)
+        remaining = with_correction_applied(changes).where(~F.col("cancelled"))
+        left = changes.select(F.col("stored_date").alias("trade_date"))
+        days = days_in(left.union(remaining.select("trade_date")))
+        if announce:
+            announce(days)
+        _apply(warehouse, changes, remaining, days, run)
     if run.resumed:
         # That completed the merge that was stopped, which may not have known all these corrections.
-        days += merge_corrections(warehouse, corrections)
+        days += merge_corrections(warehouse, corrections, announce)
     return sorted(set(days))
 
 
-def _apply(warehouse: Warehouse, changes: DataFrame, run: Run) -> list[date]:
-    remaining = with_correction_applied(changes).where(~F.col("cancelled"))
-    left = changes.select(F.col("stored_date").alias("trade_date"))
-    days = days_in(left.union(remaining.select("trade_date")))
-
+def _apply(
+    warehouse: Warehouse, changes: DataFrame, remaining: DataFrame, days: list[date], run: Run
+) -> None:
     untouched = warehouse.trades.read(days).join(changes, "trade_id", "left_anti")
     amended = remaining.withColumn("amended", F.lit(True)).select(untouched.columns)
     # A correction can neither empty a field nor change an id, so there is nothing to check again.
     warehouse.trades.unchecked().replace_days(untouched.union(amended), days, run.id)
 
+    if set(days).intersection(warehouse.breach_log.days()):
+        log = warehouse.breach_log.read(days)
+        refiled = log.drop("trade_date").join(remaining["trade_id", "trade_date"], "trade_id")
+        refiled = log.join(changes, "trade_id", "left_anti").unionByName(refiled)
+        warehouse.breach_log.unchecked().replace_days(refiled, days, run.id)
+
     today = F.current_date().alias("applied_date")
     entries = changes.select(*_AS_BOOKED, *recency_of("correction"), today)
     warehouse.correction_journal.append(entries, run.id)
-    return days
 
 
 def _changes(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:

@@ -1,25 +1,37 @@
 """Loading trades into the warehouse.
 
-``source`` names a delivery. It is stored with each trade, and a stopped load is resumed by calling
-it again with the same delivery under the same name.
+``source`` names a delivery and is stored with each trade. A stopped load is resumed by calling it
+again; if the delivery has changed meanwhile, it is judged afresh against what is stored. The
+id of a cancelled trade counts as stored, so a delivery that is sent again cannot bring it back.
 """
 
-from itertools import batched, chain
+import logging
+from collections.abc import Callable, Iterable
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.clock import day_of
-from deskwatch.jobs.runs import resumable_run, step_size
-from deskwatch.operators.feed import already_stored, judge_batches, judge_rows, typed_trades
+from deskwatch.jobs.runs import resumable_run
+from deskwatch.operators.calendar import days_in
+from deskwatch.operators.feed import (
+    ALREADY_STORED,
+    already_stored,
+    judge_batches,
+    judge_rows,
+    typed_trades,
+)
+from deskwatch.schemas import INPUT_TABLES, TRADE
 from deskwatch.sources.constraints import refuse_if_any
-from deskwatch.sources.csv_files import read_trade_files, trade_file_names
+from deskwatch.sources.csv_files import is_csv, read_trade_files
 from deskwatch.sources.files import Location
+from deskwatch.sources.fingerprints import file_fingerprints, fingerprint
 from deskwatch.sources.inputs import with_trade_date
 from deskwatch.sources.warehouse import Warehouse
 
-MIN_FILES_PER_STEP = 10_000
+_logger = logging.getLogger(__name__)
 
 
 def _as_stored(trades: DataFrame, source: Column) -> DataFrame:
@@ -27,72 +39,101 @@ def _as_stored(trades: DataFrame, source: Column) -> DataFrame:
     return with_trade_date(trades).withColumns(stamps)
 
 
-def _append_new(warehouse: Warehouse, rows: DataFrame, change_id: str | None = None) -> None:
-    def refuse_stored_ids(staged: DataFrame) -> None:
-        if warehouse.trades.days():
-            clashes = already_stored(staged, warehouse.trades.read()).select("trade_id")
-            refuse_if_any(clashes, "trades are stored already")
-
-    warehouse.trades.append(rows, change_id, audit=refuse_stored_ids)
+def _refuse_used_ids(warehouse: Warehouse, staged: DataFrame) -> None:
+    if warehouse.trades.days() or warehouse.correction_journal.days():
+        clashes = already_stored(staged, warehouse.used_trade_ids()).select("trade_id")
+        refuse_if_any(clashes, "trades are stored already")
 
 
 def load_trades(
-    warehouse: Warehouse, trades: DataFrame, source: str, change_id: str | None = None
+    warehouse: Warehouse,
+    trades: DataFrame,
+    source: str,
+    announce: Callable[[Iterable[date]], None] | None = None,
 ) -> None:
-    """Store typed trades, all or none.
+    """Store typed trades, all or none. ``announce`` is told their days just before they go in.
 
     Raises:
         ConstraintViolation: if a trade is invalid, or its id is repeated or stored.
     """
-    _append_new(warehouse, _as_stored(trades, F.lit(source)), change_id)
+
+    def audit(staged: DataFrame) -> None:
+        _refuse_used_ids(warehouse, staged)
+        if announce:
+            announce(file_fingerprints(staged))
+
+    warehouse.trades.append(_as_stored(trades, F.lit(source)), audit=audit)
 
 
 def load_batches(warehouse: Warehouse, feed: DataFrame, source: str) -> DataFrame:
     """Store each batch of a text feed wholly or not at all. Returns the verdict on every batch."""
-    with resumable_run(warehouse, "load_batches", source) as run:
-        verdicts = run.table("verdicts", lambda: judge_batches(feed, warehouse.trades.read()))
+    with resumable_run(warehouse, "load_batches", source, fingerprint(feed)) as run:
+        verdicts = run.table("verdicts", lambda: judge_batches(feed, warehouse.used_trade_ids()))
         accepted = feed.join(verdicts.where("loaded"), "batch_id", "left_semi")
         warehouse.trades.append(_as_stored(typed_trades(accepted), F.lit(source)), run.id)
     return verdicts
 
 
 def load_with_quarantine(warehouse: Warehouse, feed: DataFrame, source: str) -> None:
-    """Store the good rows of a text feed, and put every other row into quarantine."""
-    with resumable_run(warehouse, "load_with_quarantine", source) as run:
-        judged = run.table("judged", lambda: judge_rows(feed, warehouse.trades.read()))
+    """Store the good rows of a text feed, and put every other row into quarantine.
+
+    A row that an earlier load of this ``source`` stored or set aside is passed over.
+    """
+    with resumable_run(warehouse, "load_with_quarantine", source, fingerprint(feed)) as run:
+        judged = run.table("judged", lambda: judge_rows(feed, warehouse.used_trade_ids()))
         loads = F.col("reasons") == ""
         trades = _as_stored(typed_trades(judged.where(loads)), F.lit(source))
         warehouse.trades.append(trades, run.id)
         origin = {"source": F.lit(source), "run_id": F.lit(run.id)}
-        set_aside = judged.where(~loads).withColumn("received_date", day_of("received_at"))
+        set_aside = _not_seen_before(warehouse, judged.where(~loads), source)
+        set_aside = set_aside.withColumn("received_date", day_of("received_at"))
         warehouse.quarantine.append(set_aside.withColumns(origin), run.id)
 
 
-def load_files(
-    warehouse: Warehouse,
-    folder: Location,
-    files_per_step: int | None = None,
-    max_steps: int | None = None,
-) -> list[str]:
+def _not_seen_before(warehouse: Warehouse, refused: DataFrame, source: str) -> DataFrame:
+    from_source = F.col("source") == source
+    resent = typed_trades(refused.where(F.col("reasons") == ALREADY_STORED), keep=["feed_id"])
+    own = warehouse.trades.read(days_in(resent)).where(from_source)
+    loaded = resent.join(own, TRADE.names, "left_semi").groupBy("trade_id").min("feed_id")
+    fresh = refused.join(loaded.drop("trade_id").toDF("feed_id"), "feed_id", "left_anti")
+    row = F.struct(*INPUT_TABLES["trade_feed"].names)
+    known = warehouse.quarantine.read().where(from_source).select(row.alias("known"))
+    return fresh.join(known, row == F.col("known"), "left_anti")
+
+
+def load_files(warehouse: Warehouse, folder: Location, max_files: int | None = None) -> list[str]:
     """Store the CSV files of a drop folder that are not loaded yet. Returns their names.
 
-    Every trade is stored with its folder and file name as its source, and the files of one step go
-    in together or not at all. The table itself thus tells a restart which files are left.
-    ``max_steps`` stops the call early and leaves the other files for the next.
+    The files of one call go in together or not at all, and ``max_files`` leaves the others for the
+    next call. A ledger keeps the full path, size and modification time of every loaded file.
 
     Raises:
-        ConstraintViolation: if a trade is invalid, or its id is repeated or stored.
+        ConstraintViolation: if a trade is invalid, its id is repeated or stored, or a file has
+            changed since it was loaded.
     """
-    warehouse.prepare()
-    source = F.concat(F.lit(f"{folder.name}/"), "file_name")
-    waiting = trade_file_names(folder)
-    if warehouse.trades.days():
-        files = folder.spark.createDataFrame(pa.table({"file_name": pa.array(waiting, "string")}))
-        loaded = warehouse.trades.read().select("source").distinct()
-        new_files = files.join(loaded, source == F.col("source"), "left_anti")
-        waiting = sorted(name for (name,) in new_files.collect())
-    size = files_per_step or step_size(len(waiting), MIN_FILES_PER_STEP)
-    steps = list(batched(waiting, size))[:max_steps]
-    for names in steps:
-        _append_new(warehouse, _as_stored(read_trade_files(folder, names), source))
-    return list(chain(*steps))
+    source = F.concat(F.lit(f"{folder.address}/"), "file_name")
+    with resumable_run(warehouse, "load_files", folder.address) as run:
+        files = run.table("files", lambda: _waiting_files(warehouse, folder, max_files))
+        names = sorted(name for (name,) in files.select("file_name").collect())
+        if names and not run.resumed:
+            trades = _as_stored(read_trade_files(folder, names), source)
+            warehouse.trades.append(trades, run.id, lambda new: _refuse_used_ids(warehouse, new))
+        if names:
+            warehouse.loaded_files.append(files.withColumn("loaded_date", F.current_date()), run.id)
+    # A resumed run had stored its trades, and only lacked their entries in the ledger.
+    return load_files(warehouse, folder, max_files) if run.resumed else names
+
+
+def _waiting_files(warehouse: Warehouse, folder: Location, max_files: int | None) -> DataFrame:
+    versions = folder.versions()
+    if others := [name for name in versions if not is_csv(name)]:
+        _logger.warning("%d entries are no CSV files and stay, such as %s", len(others), others[:5])
+    names = pa.array(filter(is_csv, versions), "string")
+    listed = {"file_name": names, "version": pa.array(map(versions.get, names.tolist()), "string")}
+    files = folder.spark.createDataFrame(pa.table(listed))
+    files = files.withColumn("folder", F.lit(folder.address))
+    ledger = warehouse.loaded_files.read().where(F.col("folder") == folder.address)
+    waiting = files.join(ledger, ["file_name", "version"], "left_anti")
+    changed = waiting.join(ledger, "file_name", "left_semi").select("file_name")
+    refuse_if_any(changed, "files have changed since they were loaded")
+    return waiting if max_files is None else waiting.orderBy("file_name").limit(max_files)

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import or_zero
 from deskwatch.functions.text import row_id
-from deskwatch.jobs.runs import resumable_run
-from deskwatch.operators.calendar import between_days, days_in, on_days, trades_per_day
+from deskwatch.jobs.runs import DAYS_PER_STEP, resumable_run
+from deskwatch.operators.calendar import between_days, days_in, on_days
 from deskwatch.operators.pnl import as_leaderboard, best_rows, daily_pnl, daily_report
-from deskwatch.schemas import PNL, REPORT, REPORT_KEY
+from deskwatch.schemas import HOLDING_KEY, PNL, REPORT, REPORT_KEY
 from deskwatch.sources.csv_files import export_reports
 from deskwatch.sources.day_table import DayTable
 from deskwatch.sources.files import Location
+from deskwatch.sources.fingerprints import NO_ROWS, day_fingerprints, fingerprint
 from deskwatch.sources.scratch import materialize
 from deskwatch.sources.warehouse import Warehouse
 
+_NAMES = ["trade_id", *HOLDING_KEY]
+
 
 def _stamped_report(trades: DataFrame, log: DataFrame) -> DataFrame:
     """The daily report as it is stored, with ``report_id`` and ``generated_at``."""
@@ -29,9 +32,13 @@ def _stamped_report(trades: DataFrame, log: DataFrame) -> DataFrame:
 def report_days(
     warehouse: Warehouse, trades: DataFrame, log: DataFrame, days: Sequence[date]
 ) -> None:
-    """Replace the stored reports and the exports of ``days``, all of which must have trades."""
-    warehouse.reports.replace_days(_stamped_report(on_days(trades, days), log))
-    export_reports(warehouse.reports.read(days), warehouse.exports)
+    """Replace the stored reports and the exports of ``days``. A day without trades loses both.
+
+    Of a log that is filed by ``trade_date``, only these days are read.
+    """
+    log = on_days(log, days) if "trade_date" in log.columns else log
+    warehouse.reports.replace_days(_stamped_report(on_days(trades, days), log), days)
+    export_reports(warehouse.reports.read(days), warehouse.exports, days)
 
 
 def run_report(
@@ -54,13 +61,22 @@ def backfill_reports(
     log: DataFrame,
     first: date | None = None,
     last: date | None = None,
-    trades_per_step: int | None = None,
+    days_per_step: int = DAYS_PER_STEP,
 ) -> None:
-    """Store and export the report of every day with trades, by default of the whole history."""
+    """Store and export the report of every day with trades, by default of the whole history.
+
+    A restart does only the days that are unfinished, or whose trades or log have changed since.
+    """
     with resumable_run(warehouse, "report_backfill", first, last) as run:
-        sizes = trades_per_day(between_days(trades, first, last))
+        figures = [*_NAMES, "trade_type", "trade_value"]
+        traded = day_fingerprints(between_days(trades, first, last), figures)
+        if "trade_date" in log.columns:
+            logged = day_fingerprints(between_days(log, first, last), log.columns)
+        else:
+            logged = dict.fromkeys(traded, fingerprint(log.select(_NAMES)))
+        inputs = {day: f"{traded[day]}-{logged.get(day, NO_ROWS)}" for day in traded}
         report = partial(report_days, warehouse, trades, log)
-        run.step_through("report", sizes, report, trades_per_step)
+        run.step_through("report", inputs, report, days_per_step)
 
 
 def merge_reports(warehouse: Warehouse, trades: DataFrame, log: DataFrame) -> DataFrame:

@@ -2,23 +2,21 @@
 
 import hashlib
 import logging
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from deskwatch.sources.files import Location
+from deskwatch.sources.fingerprints import NO_ROWS
 from deskwatch.sources.scratch import scratch_scope
 from deskwatch.sources.warehouse import Warehouse
 
-# Enough work to keep a large cluster busy for some minutes.
-MIN_TRADES_PER_STEP = 5_000_000_000
-# Each step reads again the inputs that are not filed by day, so a long job takes only about this
-# many. A stop then costs about an eighth of its work.
-STEPS_OF_A_LONG_JOB = 8
+# A stop loses at most one step's work, but each step reads again the inputs not filed by day.
+DAYS_PER_STEP = 45
 
 _logger = logging.getLogger(__name__)
 
@@ -39,23 +37,35 @@ class Run:
     def step_through(
         self,
         stage: str,
-        trades_per_day: Mapping[date, int],
+        inputs: Mapping[date, str],
         action: Callable[[Sequence[date]], object],
-        trades_per_step: int | None = None,
+        days_per_step: int = DAYS_PER_STEP,
     ) -> None:
-        """Do ``action`` on a few days at a time, in order, from where this stage was stopped.
+        """Do ``action``, a few days at a time, on each day not yet done with its present input.
 
-        The step that a stop interrupts is done again, so ``action`` must be safe to repeat.
+        ``inputs`` holds a fingerprint of each day's input. A finished day is done again if that has
+        changed or gone since. So is a step that a stop interrupted: ``action`` must bear repeating.
         """
         finished = self.folder / "done" / stage
-        last_done = max(finished.names(), default="")
-        waiting = {day: count for day, count in trades_per_day.items() if str(day) > last_done}
-        size = trades_per_step or step_size(sum(trades_per_day.values()), MIN_TRADES_PER_STEP)
-        for days in _in_steps(waiting, size):
+        records = [name.split("_") for name in finished.names()]
+        done = {date.fromisoformat(day): fingerprint for _, day, fingerprint in records}
+        inputs = dict.fromkeys(done, NO_ROWS) | dict(inputs)
+        waiting = sorted(day for day in inputs if inputs[day] != done.get(day))
+        for days in batched(waiting, days_per_step):
             with scratch_scope():
                 action(days)
-            (finished / str(days[-1])).create()
-            _logger.info("%s: %s is done through %s", self.id, stage, days[-1])
+            for day in days:
+                (finished / f"{len(records):09}_{day}_{inputs[day]}").create()
+            _logger.info("%s: %s is done from %s to %s", self.id, stage, days[0], days[-1])
+
+    def take_on(self, days: Iterable[date]) -> None:
+        """Remember that this run has to see to these days, whatever a restart is given."""
+        for day in days:
+            (self.folder / "days" / str(day)).create()
+
+    def days(self) -> list[date]:
+        """All days that this run has taken on."""
+        return [date.fromisoformat(name) for name in (self.folder / "days").names()]
 
     def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Rows computed once per run: a restart sees them as they were, whatever has changed."""
@@ -66,24 +76,6 @@ class Run:
         return table.spark.read.parquet(table.pattern)
 
 
-def step_size(total: int, least: int) -> int:
-    """How many of ``total`` things a job should take on in one step."""
-    return max(least, math.ceil(total / STEPS_OF_A_LONG_JOB))
-
-
-def _in_steps(sizes: Mapping[date, int], most: int) -> Iterator[list[date]]:
-    """Runs of days whose sizes add up to ``most`` or less. A larger day is a run by itself."""
-    days, total = [], 0
-    for day in sorted(sizes):
-        if days and total + sizes[day] > most:
-            yield days
-            days, total = [], 0
-        days.append(day)
-        total += sizes[day]
-    if days:
-        yield days
-
-
 @contextmanager
 def resumable_run(warehouse: Warehouse, job: str, *parameters: object) -> Iterator[Run]:
     """Resume the unfinished run of ``job`` with these parameters, or else begin a new one.
@@ -105,5 +97,6 @@ def resumable_run(warehouse: Warehouse, job: str, *parameters: object) -> Iterat
 
 def _is_half_done(run: Run, warehouse: Warehouse) -> bool:
     progress = run.folder.names()
-    has_effect = "done" in progress or any(table.has_change(run.id) for table in warehouse.tables)
+    has_begun = "done" in progress or "days" in progress
+    has_effect = has_begun or any(table.has_change(run.id) for table in warehouse.tables)
     return has_effect and "finished" not in progress

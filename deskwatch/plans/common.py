@@ -1,7 +1,7 @@
 """What the ready-made queries share: their run date and the places they store things in."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +20,16 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return warehouse
 
 
+def some_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database in the session's settings, or else a new embedded one."""
+    configured = Database.configured(spark)
+    return nullcontext(configured) if configured else embedded_database(spark)
+
+
 @contextmanager
 def database_with_trades(trades: DataFrame) -> Iterator[Database]:
-    """The database in the session's settings, or else a new embedded one, given ``trades``."""
-    spark = trades.sparkSession
-    configured = Database.configured(spark)
-    with nullcontext(configured) if configured else embedded_database(spark) as database:
-        database.create_tables()
-        database.append_trades(trades)
+    """Some database, given those of ``trades`` that it lacks, with names and sides as they are."""
+    with some_database(trades.sparkSession) as database:
+        database.create_tables(strict=False)
+        database.append_trades(trades.join(database.read_all_trades(), "trade_id", "left_anti"))
         yield database

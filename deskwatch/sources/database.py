@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.clock import DAY, SESSION_CLOSE, SESSION_OPEN, to_clock_time, to_instant
 from deskwatch.functions.text import row_id
-from deskwatch.schemas import BREACH, INPUT_TABLES, REPORT, TRADE
+from deskwatch.limits import RULES
+from deskwatch.schemas import (
+    BREACH,
+    INPUT_TABLES,
+    MAX_BREACH_TYPE_LENGTH,
+    MAX_NAME_LENGTH,
+    REPORT,
+    SIDES,
+    TRADE,
+)
 from deskwatch.sources.constraints import ConstraintViolation
 from deskwatch.sources.inputs import with_trade_date
 from deskwatch.sources.scratch import scratch_folder
@@ -32,36 +41,42 @@ URL_SETTING = "spark.deskwatch.database.url"
 TIME_COLUMN_SETTING = "spark.deskwatch.database.timeColumn"
 OPTION_PREFIX = "spark.deskwatch.database.option."
 
+# Keys take in the lengths of their texts, or many databases would ignore trailing spaces.
 _DEFINITIONS = {
     "trades": [
         """CREATE TABLE trades (
-            trade_id VARCHAR(255) NOT NULL, symbol VARCHAR(255) NOT NULL,
-            trader_id VARCHAR(255) NOT NULL, trade_type VARCHAR(255) NOT NULL,
-            quantity INT NOT NULL, price DECIMAL(12,2) NOT NULL, trade_value DECIMAL(16,2) NOT NULL,
-            {time_column} TIMESTAMP NOT NULL, created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP
+            trade_id {name} NOT NULL, symbol {name} NOT NULL, trader_id {name} NOT NULL,
+            trade_type {name} NOT NULL {side_check}, quantity INT NOT NULL,
+            price DECIMAL(12,2) NOT NULL, trade_value DECIMAL(16,2) NOT NULL,
+            {time_column} TIMESTAMP NOT NULL, created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP,
+            id_length INT NOT NULL GENERATED ALWAYS AS (LENGTH(trade_id)) {stored},
+            PRIMARY KEY (trade_id, id_length)
         )""",
         "CREATE INDEX trades_by_time ON trades ({time_column})",
     ],
     "breach_log": [
         """CREATE TABLE breach_log (
-            breach_id BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, trade_id VARCHAR(255),
-            symbol VARCHAR(255) NOT NULL, trader_id VARCHAR(255) NOT NULL,
-            breach_type VARCHAR(255) NOT NULL, breach_value DECIMAL(16,2), threshold DECIMAL(16,2),
-            flagged_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP
+            breach_id BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, trade_id {name},
+            symbol {name} NOT NULL, trader_id {name} NOT NULL, breach_type {kind} NOT NULL,
+            breach_value DECIMAL(16,2), threshold DECIMAL(16,2),
+            flagged_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP,
+            id_length INT GENERATED ALWAYS AS (LENGTH(trade_id)) {stored} {reference}
         )""",
         "CREATE INDEX breaches_by_trade ON breach_log (trade_id)",
     ],
     "pnl_report": [
         """CREATE TABLE pnl_report (
             report_id BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY,
-            report_date DATE NOT NULL, trader_id VARCHAR(255) NOT NULL,
-            symbol VARCHAR(255) NOT NULL, total_bought DECIMAL(16,2), total_sold DECIMAL(16,2),
-            net_pnl DECIMAL(16,2), trade_count INT, breach_count INT,
-            generated_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP
+            report_date DATE NOT NULL, trader_id {name} NOT NULL, symbol {name} NOT NULL,
+            total_bought DECIMAL(16,2), total_sold DECIMAL(16,2), net_pnl DECIMAL(16,2),
+            trade_count INT, breach_count INT, generated_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP,
+            trader_length INT NOT NULL GENERATED ALWAYS AS (LENGTH(trader_id)) {stored},
+            symbol_length INT NOT NULL GENERATED ALWAYS AS (LENGTH(symbol)) {stored},
+            UNIQUE (report_date, trader_id, symbol, trader_length, symbol_length)
         )""",
-        "CREATE INDEX reports_by_day ON pnl_report (report_date)",
     ],
 }
+_LENIENT_TYPES = {"name": "VARCHAR(255)", "kind": "VARCHAR(255)", "side_check": ""}
 _OPTIONS = {"preferTimestampNTZ": "false", "batchsize": "5000", "fetchsize": "5000"}
 
 # A scratch database need not survive a crash, and loads faster for it.
@@ -110,29 +125,55 @@ class Database:
         }
         return cls(spark, url, options, time_column=time_column) if url else None
 
-    def create_tables(self) -> None:
-        """Create the tables that are missing, and leave the others alone."""
+    def create_tables(self, strict: bool = True) -> None:
+        """Create the tables that are missing, with their keys, and leave the others alone.
+
+        Args:
+            strict: whether they also refuse an unknown side and an overlong name.
+        """
+        # Derby counts some characters twice, and has only one kind of generated column.
+        room, stored = (2, "") if self.url.startswith("jdbc:derby:") else (1, "STORED")
+        types = {
+            "name": f"VARCHAR({room * MAX_NAME_LENGTH})",
+            "kind": f"VARCHAR({room * MAX_BREACH_TYPE_LENGTH})",
+            "side_check": f"CHECK ({_is_exactly('trade_type', SIDES)})",
+        }
+        parts = {"time_column": self.time_column, "stored": stored}
+        parts |= types if strict else _LENIENT_TYPES
         with self._transaction() as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
-            existing = set()
-            while found.next():
-                existing.add(found.getString("TABLE_NAME").lower())
-            for table in _DEFINITIONS.keys() - existing:
-                for definition in _DEFINITIONS[table]:
-                    statement = definition.format(time_column=self.time_column)
-                    connection.createStatement().execute(statement)
+            for table, definitions in _DEFINITIONS.items():
+                existing = _table_names(connection)
+                if table not in existing:
+                    reference = _reference_to(connection, existing.get("trades"))
+                    for definition in definitions:
+                        statement = definition.format(**parts, reference=reference)
+                        connection.createStatement().execute(statement)
 
     def append_trades(self, trades: DataFrame) -> None:
-        """Insert trades. A task that Spark repeats may insert some twice, which reading undoes."""
+        """Add trades, all or none. One without a ``created_at`` gets the present time."""
         rows = trades.select(INPUT_TABLES["trades"].names)
-        self._insert(rows.withColumnRenamed("trade_ts", self.time_column), "trades")
+        # One instant for all tasks, so that a repeated one writes the very same rows.
+        rows = rows.withColumn("created_at", F.coalesce("created_at", F.localtimestamp()))
+        self._append_once(rows.withColumnRenamed("trade_ts", self.time_column), "trades")
 
     def import_breach_log(self, log: DataFrame) -> None:
-        """Take over an existing log with its ids. Later entries are numbered on from there."""
-        self._append_once(log.select(INPUT_TABLES["breach_log"].names), "breach_log")
+        """Take over the entries whose ids are new. Later ones are numbered on from there."""
+        stored = self._read_by_id("breach_log", "breach_id")
+        new = log.join(self._columns(stored, ["breach_id"]), "breach_id", "left_anti")
+        self._append_once(new.select(INPUT_TABLES["breach_log"].names), "breach_log")
         _, last_id = self._id_range("breach_log", "breach_id")
         self._execute(f"ALTER TABLE breach_log ALTER COLUMN breach_id RESTART WITH {last_id + 1}")
 
+    def replace_breaches(self, breaches: DataFrame, day: date) -> None:
+        """Put breaches in the place of the rule entries that name a trade of ``day``."""
+        midnight = datetime.combine(day, time())
+        stale = f"""{_is_exactly("breach_type", RULES)} AND EXISTS (
+            SELECT 1 FROM trades AS t
+            WHERE t.trade_id = breach_log.trade_id
+              AND LENGTH(t.trade_id) = LENGTH(breach_log.trade_id)
+              AND {self._is_between(midnight, midnight + timedelta(days=1))})"""
+        self._append_once(breaches.select(BREACH.names), "breach_log", instead_of=stale)
+
     def append_breaches(self, breaches: DataFrame) -> None:
         """Add breaches to the log, all or none."""
         self._append_once(breaches.select(BREACH.names), "breach_log")
@@ -145,6 +186,19 @@ class Database:
         """
         self._append_once(report.select(REPORT.names), "pnl_report", unless_any=_is_report_of(day))
 
+    def read_all_trades(self) -> DataFrame:
+        """Every trade. Each connection fetches an equal stretch of time."""
+        column = self.time_column
+        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM trades) AS bounds"
+        as_text = self._reader().jdbc(self.url, bounds).selectExpr("string(low)", "string(high)")
+        low, high = as_text.first()
+        reader = self._reader()
+        if low:
+            stretches = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+            reader = reader.options(partitionColumn=column, **stretches)
+        rows = reader.jdbc(self.url, "trades").withColumnRenamed(column, "trade_ts")
+        return self._columns(rows, INPUT_TABLES["trades"].names)
+
     def read_trades(self, day: date) -> DataFrame:
         """One day's trades."""
         rows = self._read_by_time("trades", day).withColumnRenamed(self.time_column, "trade_ts")
@@ -161,20 +215,23 @@ class Database:
     def read_report(self, day: date) -> DataFrame:
         """One day's report. Each connection fetches its own range of ids."""
         report = f"(SELECT * FROM pnl_report WHERE {_is_report_of(day)}) AS of_day"
-        low, high = self._id_range(report, "report_id")
-        rows = self._reader().jdbc(self.url, report, "report_id", low, high, self.connections)
+        rows = self._read_by_id(report, "report_id")
         return self._columns(rows, INPUT_TABLES["stored_reports"].names)
 
+    def _read_by_id(self, table: str, column: str) -> DataFrame:
+        low, high = self._id_range(table, column)
+        return self._reader().jdbc(self.url, table, column, low, high, self.connections)
+
+    def _is_between(self, start: datetime, end: datetime) -> str:
+        return f"{self.time_column} >= {{ts '{start}'}} AND {self.time_column} < {{ts '{end}'}}"
+
     def _read_by_time(self, table: str, day: date) -> DataFrame:
         """Each connection fetches an equal part of the session. The outer two add the night."""
         step = (SESSION_CLOSE - SESSION_OPEN) // self.connections
         cuts = [SESSION_OPEN + step * part for part in range(1, self.connections)]
         midnight = datetime.combine(day, time())
         bounds = [midnight + timedelta(microseconds=bound) for bound in (0, *cuts, DAY)]
-        ranges = [
-            f"{self.time_column} >= {{ts '{start}'}} AND {self.time_column} < {{ts '{end}'}}"
-            for start, end in pairwise(bounds)
-        ]
+        ranges = [self._is_between(start, end) for start, end in pairwise(bounds)]
         return self._reader().jdbc(self.url, table, predicates=ranges)
 
     def _id_range(self, table: str, column: str) -> tuple[int, int]:
@@ -182,9 +239,13 @@ class Database:
         low, high = self._reader().jdbc(self.url, bounds).first()
         return low or 0, high or 0
 
-    def _append_once(self, rows: DataFrame, table: str, unless_any: str = "1 = 0") -> None:
+    def _append_once(
+        self, rows: DataFrame, table: str, unless_any: str = "1 = 0", instead_of: str | None = None
+    ) -> None:
         """Add distinct ``rows`` in one transaction, unless a stored row meets ``unless_any``.
 
+        The stored rows that meet ``instead_of`` are deleted in the same transaction.
+
         Spark commits task by task, and may repeat a task. So the rows go to a table of their own
         first. There a hash of each row's bytes tells repeats from rows that merely collate alike.
         """
@@ -199,6 +260,8 @@ class Database:
                 statement = connection.createStatement()
                 if statement.executeQuery(f"SELECT 1 FROM {table} WHERE {unless_any}").next():
                     raise ConstraintViolation(f"{table} already holds rows with {unless_any}")
+                if instead_of:
+                    statement.execute(f"DELETE FROM {table} WHERE {instead_of}")
                 statement.execute(
                     f"INSERT INTO {table} ({columns}) SELECT {columns} "
                     f"FROM (SELECT DISTINCT row_hash, {columns} FROM {staging}) AS staged"
@@ -249,6 +312,31 @@ class Database:
             connection.close()
 
 
+def _is_exactly(column: str, values: Sequence[str]) -> str:
+    """A mark at the end keeps trailing spaces from being ignored."""
+    listed = ", ".join(f"'{value}.'" for value in values)
+    return f"{column} || '.' IN ({listed})"
+
+
+def _listed(found: JavaObject, field: str) -> Iterator[str]:
+    while found.next():
+        yield found.getString(field)
+
+
+def _table_names(connection: JavaObject) -> dict[str, str]:
+    """The tables' names as the database spells them, by their lower case."""
+    found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
+    return {name.lower(): name for name in _listed(found, "TABLE_NAME")}
+
+
+def _reference_to(connection: JavaObject, trades: str | None) -> str:
+    """The log's foreign key, to suit the key that the trade table has, whoever created it."""
+    found = trades and connection.getMetaData().getPrimaryKeys(None, connection.getSchema(), trades)
+    key = {name.lower() for name in _listed(found, "COLUMN_NAME")} if trades else set()
+    columns = ", ".join(name for name in ("trade_id", "id_length") if name in key)
+    return f", FOREIGN KEY ({columns}) REFERENCES trades ({columns})" if columns else ""
+
+
 def _is_report_of(day: date) -> str:
     return f"report_date = {{d '{day}'}}"
 

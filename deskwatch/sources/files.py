@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from typing import Self
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +32,12 @@ class Location:
         """The path as Spark's readers need it, who would take brackets and stars for wildcards."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
+    @property
+    def address(self) -> str:
+        """The full path with its file system, however it was spelled."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     @property
     def parent(self) -> "Location":
         file_system, path = self._resolve()
@@ -53,11 +60,18 @@ class Location:
 
     def names(self) -> list[str]:
         """What lies in this folder, sorted, apart from the entries that Spark treats as hidden."""
+        return sorted(self._entries())
+
+    def versions(self) -> dict[str, str]:
+        """The size and modification time of each entry that ``names`` lists."""
+        entries = sorted(self._entries().items())
+        return {name: f"{entry.getLen()}@{entry.getModificationTime()}" for name, entry in entries}
+
+    def _entries(self) -> dict[str, JavaObject]:
         file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        names = (entry.getPath().getName() for entry in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        listed = file_system.listStatus(path) if file_system.exists(path) else []
+        named = ((entry.getPath().getName(), entry) for entry in listed)
+        return {name: entry for name, entry in named if not name.startswith(("_", "."))}
 
     def move_to(self, target: "Location") -> None:
         """Rename to ``target``, which must not exist but whose parent must."""
@@ -75,11 +89,14 @@ class Location:
         finally:
             hidden.discard()
 
+    def retire(self) -> None:
+        """Move out of the readers' sight, into ``_superseded``, if there is anything to move."""
+        if self.exists():
+            self.move_to((self.parent / "_superseded" / uuid4().hex).create() / self.name)
+
     def supersede(self, target: "Location") -> None:
-        """Move into the place of ``target``. What was there is kept under ``_superseded``."""
-        if target.exists():
-            archive = (target.parent / "_superseded" / uuid4().hex).create()
-            target.move_to(archive / target.name)
+        """Move into the place of ``target``, which is retired."""
+        target.retire()
         self.move_to(target)
 
     def publish(self, write: Callable[[str], None]) -> None:

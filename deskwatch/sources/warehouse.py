@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskwatch.functions.text import row_id
+from deskwatch.operators.joins import left_join_on_nullable
 from deskwatch.schemas import (
     DATE,
     DATED_BREACH,
@@ -21,7 +22,7 @@ from deskwatch.schemas import (
     TRADE,
     record,
 )
-from deskwatch.sources.constraints import Constraints
+from deskwatch.sources.constraints import Constraints, refuse_if_any
 from deskwatch.sources.day_table import DayTable
 from deskwatch.sources.files import Location
 
@@ -53,8 +54,15 @@ QUARANTINED_ROW = record(
 JOURNAL_ENTRY = record(
     TRADE, created_at=TIME, source=TEXT, correction_id=LONG, corrected_at=TIME, applied_date=DATE
 )
+LOADED_FILE = record(folder=TEXT, file_name=TEXT, version=TEXT, loaded_date=DATE)
+UNIMPORTED_ROW = record(
+    table_name=TEXT,
+    outcome=TEXT,
+    **{name: INPUT_TABLES[name] for name in ("trades", "breach_log", "stored_reports")},
+    business_date=DATE,
+)
 
-_IMPORT = "import"
+IMPORT = "import"
 
 
 class Warehouse:
@@ -62,7 +70,7 @@ class Warehouse:
 
     Args:
         strict: whether rows are also refused for an unknown side or an overlong name.
-            Missing fields and repeated keys are refused either way.
+            Missing fields and repeated keys are refused either way, except in imports.
 
     Attributes:
         trades: executed trades, each with the ``source`` it was loaded from.
@@ -71,6 +79,8 @@ class Warehouse:
         reports: daily PnL per trader and symbol, with breach counts.
         quarantine: feed rows that could not be loaded, unchanged and with reasons.
         correction_journal: the corrections applied, each with its trade as first booked.
+        loaded_files: the ledger of the drop files that have been loaded.
+        import_quarantine: rows that could not be imported, each in the column of its table.
         exports: the folder of daily CSV reports.
     """
 
@@ -82,11 +92,14 @@ class Warehouse:
 
         self.root = root
         self.spark = root.spark
+        self.strict = strict
         self.trades = checked("trades", STORED_TRADE, "trade_date", TRADE_CONSTRAINTS)
         self.breach_log = checked("breach_log", LOG_ENTRY, "trade_date", BREACH_CONSTRAINTS)
         self.reports = checked("pnl_report", STORED_REPORT, "report_date", REPORT_CONSTRAINTS)
         self.quarantine = DayTable(root / "quarantine", QUARANTINED_ROW, "received_date")
         self.correction_journal = DayTable(root / "corrections", JOURNAL_ENTRY, "applied_date")
+        self.loaded_files = DayTable(root / "loaded_files", LOADED_FILE, "loaded_date")
+        self.import_quarantine = DayTable(root / "unimported", UNIMPORTED_ROW, "business_date")
         self.exports = root / "reports"
 
     @property
@@ -111,21 +124,33 @@ class Warehouse:
             )
             self.spark.sql("REPAIR TABLE IDENTIFIER(?) SYNC PARTITIONS", [name])
 
-    def import_trades(self, trades: DataFrame) -> None:
+    def used_trade_ids(self) -> DataFrame:
+        """The ``trade_id`` of every trade that is stored, or was until it was cancelled."""
+        journal = self.correction_journal
+        corrected = journal.read(journal.days()).select("trade_id")
+        return self.trades.read().select("trade_id").union(corrected)
+
+    def import_trades(self, trades: DataFrame, change_id: str = IMPORT) -> None:
         """Take over, once, an existing trade table."""
-        rows = trades.withColumns({"source": F.lit(_IMPORT), "amended": F.lit(False)})
-        self.trades.unchecked().append(rows, _IMPORT)
+        rows = trades.withColumns({"source": F.lit(IMPORT), "amended": F.lit(False)})
+        self._import(self.trades, rows, change_id)
 
-    def import_breach_log(self, log: DataFrame, trades: DataFrame) -> None:
+    def import_breach_log(self, log: DataFrame, trades: DataFrame, change_id: str = IMPORT) -> None:
         """Take over, once, an existing log. Entries that name no known trade get no day."""
-        rows = (
-            log.join(trades.select("trade_id", "trade_date"), "trade_id", "left")
-            .withColumnRenamed("breach_id", "imported_id")
-            .withColumns({"breach_id": row_id("imported_id"), "run_id": F.lit(_IMPORT)})
-        )
-        self.breach_log.unchecked().append(rows, _IMPORT)
-
-    def import_reports(self, reports: DataFrame) -> None:
-        """Take over, once, an existing report table."""
-        rows = reports.withColumn("report_id", row_id(*REPORT_KEY))
-        self.reports.unchecked().append(rows, _IMPORT)
+        rows = left_join_on_nullable(log, trades.select("trade_id", "trade_date"), "trade_id")
+        origin = {"imported_id": F.col("breach_id"), "run_id": F.lit(IMPORT)}
+        self._import(self.breach_log, rows.withColumns(origin), change_id)
+
+    def import_reports(self, reports: DataFrame, change_id: str = IMPORT) -> None:
+        """Take over, once, an existing report table. A row without an id gets one."""
+        report_id = F.coalesce(F.col("report_id").cast("string"), row_id(*REPORT_KEY))
+        self._import(self.reports, reports.withColumn("report_id", report_id), change_id)
+
+    def _import(self, table: DayTable, rows: DataFrame, change_id: str) -> None:
+        def refuse_stored_keys(staged: DataFrame) -> None:
+            if table.folder.names():
+                key = list(table.constraints.unique)
+                clashes = table.read().join(staged, key, "left_semi").select(key)
+                refuse_if_any(clashes, "rows are stored already")
+
+        (table if self.strict else table.unchecked()).append(rows, change_id, refuse_stored_keys)

@@ -2,7 +2,7 @@ from deskwatch.jobs.corrections import merge_corrections
 from deskwatch.operators.corrections import AMEND, CANCEL
 from deskwatch.sources.warehouse import Warehouse
 from tests.support.compare import values
-from tests.support.rows import DAY, NEXT_DAY, at, correction, table, trade, trades_of
+from tests.support.rows import DAY, NEXT_DAY, at, correction, log_entry, table, trade, trades_of
 from tests.support.stops import stopped_at_move
 
 
@@ -33,3 +33,14 @@ def test_a_stopped_merge_is_completed_before_new_corrections_are_applied(warehou
         ("#001", DAY, 1, 5, True),
         ("#003", DAY, 1, 100, False),
     ]
+
+
+def test_log_entries_follow_their_trade(warehouse):
+    trades = trades_of([trade(1), trade(2), trade(3)])
+    warehouse.import_trades(trades)
+    log = [log_entry(number, f"#00{number}") for number in (1, 2, 3)]
+    warehouse.import_breach_log(table("breach_log", log), trades)
+    moving = correction(1, "#001", AMEND, trade_ts=at("09:00", NEXT_DAY))
+    merge(warehouse, moving, correction(2, "#002", CANCEL))
+    entries = values(warehouse.breach_log.read(), "trade_id", "trade_date")
+    assert entries == [("#001", NEXT_DAY), ("#003", DAY)]

@@ -3,8 +3,14 @@
 from collections.abc import Iterator
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from deskwatch.jobs.database import run_database_report, run_database_risk
+from deskwatch.jobs.database import (
+    load_database_batches,
+    load_database_trades,
+    run_database_report,
+    run_database_risk,
+)
 from deskwatch.jobs.risk import RiskSummary
 from deskwatch.schemas import TRADE
 from deskwatch.sources.constraints import ConstraintViolation
@@ -18,7 +24,9 @@ from tests.support.compare import column, values
 from tests.support.rows import (
     DAY,
     NEXT_DAY,
+    as_text,
     at,
+    feed_of,
     log_entry,
     next_day,
     table,
@@ -52,7 +60,7 @@ def test_risk_then_report(database, folder):
     database.append_trades(trades_of(triple_breach()))
     database.import_breach_log(table("breach_log", [log_entry(1, "#001"), log_entry(2, None)]))
     for _ in range(2):
-        assert run_database_risk(database, DAY) == RiskSummary(11, 1, 1, 1, 3)
+        assert run_database_risk(database, DAY, append=True) == RiskSummary(11, 1, 1, 1, 3)
     assert column(database.read_breach_log(DAY), "breach_id") == [1, 3, 4, 5]
 
     assert column(run_database_report(database, DAY, folder), "breach_count") == [4]
@@ -76,3 +84,40 @@ def test_repeated_tasks_double_nothing_and_lookalike_names_stay_apart(database,
         ("ACME", 1, 1),
         ("ACME ", 1, 0),
     ]
+
+
+def test_a_rerun_after_a_late_trade_leaves_one_breach_per_subject(database):
+    database.append_trades(trades_of([*triple_breach(), next_day(trade(1, trade_id="#001 "))]))
+    others = [log_entry(1, "#001", breach_type="manual"), log_entry(2, "#001 ")]
+    database.import_breach_log(table("breach_log", others))
+    run_database_risk(database, DAY)
+    database.append_trades(trades_of([trade(12)]))
+    run_database_risk(database, DAY)
+    named = column(database.read_breach_log(DAY), "trade_id")
+    assert named == ["#001", "#001 ", "#011", "#012", "#012"]
+
+
+def test_loads_are_checked_and_a_second_call_doubles_nothing(database):
+    load_database_trades(database, table("trades", [trade(1, symbol="\U0001d538" * 20)]))
+    for bad in (trade(1), trade(3, "HOLD")):
+        with pytest.raises(ConstraintViolation):
+            load_database_trades(database, table("trades", [trade(2), bad]))
+    feed = feed_of([as_text(2)], [as_text(1), as_text(3)], [as_text(4, price="")])
+    assert values(load_database_batches(database, feed)) == [
+        (2, 2, "repeated or stored id"),
+        (3, 1, "invalid rows"),
+    ]
+    assert column(load_database_batches(database, feed), "batch_id") == [1, 2, 3]
+    assert column(database.read_all_trades().dropna(), "trade_id") == ["#001", "#002"]
+
+
+def test_the_tables_themselves_refuse_what_breaks_their_constraints(database):
+    database.append_trades(trades_of([trade(1)]))
+    for bad in (trade(1), trade(2, "BUY ")):
+        with pytest.raises(Py4JJavaError, match="constraint"):
+            database.append_trades(trades_of([bad]))
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.append_breaches(table("breach_log", [log_entry(1, "#001 ")]))
+    key = {"report_date": DAY, "trader_id": "T1", "symbol": "ACME"}
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.append_report(table("stored_reports", [key, {**key, "net_pnl": 1}]), DAY)

@@ -3,12 +3,13 @@ from pathlib import Path
 import pytest
 
 from deskwatch.jobs import load
+from deskwatch.jobs.corrections import merge_corrections
 from deskwatch.schemas import TRADE
 from deskwatch.sources.constraints import ConstraintViolation
 from deskwatch.sources.files import Location
 from deskwatch.sources.warehouse import Warehouse
 from tests.support.compare import column, values
-from tests.support.rows import NEXT_DAY, as_text, feed_of, trade, trades_of
+from tests.support.rows import NEXT_DAY, as_text, correction, feed_of, table, trade, trades_of
 from tests.support.stops import stopped_at_move
 
 
@@ -54,6 +55,16 @@ def test_every_feed_row_is_loaded_or_quarantined_once_despite_a_stop(warehouse):
     ]
     load.load_with_quarantine(warehouse, feed, "monday")
     assert stored_ids(warehouse) == ["#001"]
+    assert column(warehouse.quarantine.read(), "feed_id") == [2, 3]
+
+
+@pytest.mark.parametrize("load_feed", [load.load_batches, load.load_with_quarantine])
+def test_a_feed_that_grew_after_a_stop_is_loaded_wholly(warehouse, load_feed):
+    with stopped_at_move("/trades/_applied"):
+        load_feed(warehouse, feed_of([as_text(1)]), "monday")
+    load_feed(warehouse, feed_of([as_text(1)], [as_text(2)]), "monday")
+    assert stored_ids(warehouse) == ["#001", "#002"]
+    assert warehouse.quarantine.days() == []
 
 
 def test_a_load_stopped_before_any_effect_sees_what_was_loaded_in_the_meantime(warehouse):
@@ -69,8 +80,9 @@ def test_each_dropped_file_is_loaded_once(warehouse, folder):
     names = ["a+b 1%.csv", "b[2].csv", "c.csv"]
     for number, name in enumerate(names, 1):
         drop_file(folder / "drop", name, as_text(number))
-    with stopped_at_move("/trades/trade_date=", after=1):
-        load.load_files(warehouse, folder / "drop", files_per_step=1)
+    assert load.load_files(warehouse, folder / "drop", max_files=1) == names[:1]
+    with stopped_at_move("/trades/trade_date="):
+        load.load_files(warehouse, folder / "drop", max_files=1)
     assert load.load_files(warehouse, folder / "drop") == ["c.csv"]
     assert load.load_files(warehouse, folder / "drop") == []
     assert stored_ids(warehouse) == ["#001", "#002", "#003"]
@@ -83,3 +95,29 @@ def test_files_with_a_missing_field_are_refused_until_repaired(warehouse, folder
     drop_file(folder / "drop", "a.csv", as_text(1), as_text(2))
     load.load_files(warehouse, folder / "drop")
     assert stored_ids(warehouse) == ["#001", "#002"]
+
+
+def test_files_are_known_by_their_full_path_and_content(warehouse, folder, caplog):
+    monday, tuesday = folder / "mon" / "drop", folder / "tue" / "drop"
+    drop_file(monday, "TRADES.CSV", as_text(1))
+    drop_file(tuesday, "TRADES.CSV", as_text(2))
+    drop_file(tuesday, "notes.txt")
+    for drop in (monday, tuesday):
+        assert load.load_files(warehouse, drop) == ["TRADES.CSV"]
+    assert "notes.txt" in caplog.text
+
+    drop_file(monday, "TRADES.CSV", as_text(1), as_text(3))
+    with pytest.raises(ConstraintViolation, match="changed"):
+        load.load_files(warehouse, monday)
+    assert stored_ids(warehouse) == ["#001", "#002"]
+
+
+def test_a_cancelled_trade_stays_gone(warehouse, folder):
+    drop_file(folder / "drop", "a.csv", as_text(1))
+    load.load_files(warehouse, folder / "drop")
+    merge_corrections(warehouse, table("trade_corrections", [correction(1, "#001", "CANCEL")]))
+    assert load.load_files(warehouse, folder / "drop") == []
+    drop_file(folder / "drop", "again.csv", as_text(1))
+    with pytest.raises(ConstraintViolation, match="stored already"):
+        load.load_files(warehouse, folder / "drop")
+    assert stored_ids(warehouse) == []

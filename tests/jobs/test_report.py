@@ -35,6 +35,16 @@ def test_a_rerun_replaces_the_days_rows_and_export(warehouse):
     ]
 
 
+def test_a_days_report_opens_no_other_day_of_the_log(warehouse):
+    trades = trades_of([trade(1), next_day(trade(2))])
+    log = table("breach_log", [log_entry(1, "#001"), log_entry(2, "#002")])
+    warehouse.import_breach_log(log, trades)
+    for file in Path(warehouse.breach_log.folder.path).glob(f"trade_date={NEXT_DAY}/*.parquet"):
+        file.write_text("spoilt by the test, so that reading it fails")
+    leaders = report.run_report(warehouse, trades, warehouse.breach_log.read(), DAY)
+    assert column(leaders, "breach_count") == [1]
+
+
 def test_a_day_without_trades_writes_nothing(warehouse, tmp_path):
     before = set(tmp_path.rglob("*"))
     leaders = report.run_report(warehouse, trades_of([trade(1)]), table("breach_log"), NEXT_DAY)
@@ -45,10 +55,10 @@ def test_a_day_without_trades_writes_nothing(warehouse, tmp_path):
 def test_a_backfill_stopped_before_an_export_completes_it(warehouse):
     trades, log = trades_of([trade(1), next_day(trade(2))]), table("breach_log")
     with stopped_at_move(f"pnl_{NEXT_DAY}"):
-        report.backfill_reports(warehouse, trades, log, trades_per_step=1)
+        report.backfill_reports(warehouse, trades, log, days_per_step=1)
     first_step = values(warehouse.reports.read([DAY]))
 
-    report.backfill_reports(warehouse, trades, log, trades_per_step=1)
+    report.backfill_reports(warehouse, trades, log, days_per_step=1)
     assert column(warehouse.reports.read(), "report_date") == [DAY, NEXT_DAY]
     assert warehouse.exports.names() == [f"pnl_{DAY}", f"pnl_{NEXT_DAY}"]
     assert values(warehouse.reports.read([DAY])) == first_step

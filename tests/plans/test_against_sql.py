@@ -19,6 +19,7 @@ STATED_IN_SQL = {
     loading.trade_load_with_quarantine: loading.LOADABLE_TRADES_SQL,
     loading.trade_file_load: loading.CONTROL_TOTALS_SQL,
     loading.trade_corrections_merge: loading.CORRECTED_TRADES_SQL,
+    loading.history_archive: loading.ARCHIVE_TOTALS_SQL,
     loading.feed_violations: loading.FEED_VIOLATIONS_SQL,
     loading.duplicate_trade_keys: loading.DUPLICATE_TRADE_KEYS_SQL,
     risk.risk_run: risk.BREACHES_OF_RUN_DATE_SQL,
@@ -40,6 +41,7 @@ STATED_IN_SQL = {
     reports.pnl_report_run: reports.REPORT_OF_RUN_DATE_SQL,
     reports.pnl_report_backfill: reports.DAILY_REPORT_SQL,
     reports.end_of_day_close: reports.REPORT_WITH_FRESH_BREACHES_SQL,
+    reports.correction_reclose: reports.CORRECTED_TRADER_DAYS_SQL,
     reports.database_daily_run: reports.REPORT_OF_RUN_DATE_SQL,
     reports.pnl_report_upsert: reports.MERGED_REPORTS_SQL,
     reports.pnl_report_append: reports.APPEND_VERDICTS_SQL,

@@ -10,7 +10,7 @@ from deskwatch.plans.catalog import ready_made_queries
 from tests.plans.test_against_sql import STATED_IN_SQL
 from tests.support import brute_force
 from tests.support.awkward import read_rows, write_tables
-from tests.support.compare import sql_rows, values
+from tests.support.compare import assert_matches_sql, sql_rows, values
 
 QUERIES = ready_made_queries()
 WITHOUT_SQL = [name for name, query in QUERIES.items() if query not in STATED_IN_SQL]
@@ -42,3 +42,16 @@ def test_batch_verdicts_match_loading_one_batch_at_a_time(spark, given_tables, a
         stored = {row["trade_id"] for row in read_rows(data_dir, "trades")}
         expected = brute_force.batch_verdicts(read_rows(data_dir, "trade_feed"), invalid, stored)
         assert values(loading.trade_batch_load(spark, str(data_dir))) == expected
+
+
+def test_the_database_holds_the_trades_and_the_batches_that_load(spark, given_tables):
+    data_dir = given_tables / "sf0.001"
+    invalid = {feed_id for feed_id, *_ in sql_rows(loading.FEED_VIOLATIONS_SQL, data_dir)}
+    stored = {row["trade_id"] for row in read_rows(data_dir, "trades")}
+    verdicts = brute_force.batch_verdicts(read_rows(data_dir, "trade_feed"), invalid, stored)
+    loaded = [batch_id for batch_id, *_, loads in verdicts if loads]
+    expected = f"""
+        WITH fed AS MATERIALIZED (FROM trade_feed WHERE batch_id IN {loaded})
+        SELECT * EXCLUDE (created_at) FROM trades
+        UNION ALL SELECT {loading.TYPED_FIELDS} FROM fed"""
+    assert_matches_sql(loading.database_trade_load(spark, str(data_dir)), expected, data_dir)
