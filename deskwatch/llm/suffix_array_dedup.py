@@ -11,6 +11,7 @@ lengthened until it does not.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import groupby
@@ -42,6 +43,7 @@ from deskwatch.sources.scratch import materialize, materialize_and_count
 
 _ANCHOR_BYTES = 96
 _PIECES_PER_SPLIT = 8
+_BANDS_PER_WINDOW = 16
 _RESULT = (
     "doc_id bigint, n_bytes bigint, n_removed bigint, "
     "removed array<struct<start: bigint, end: bigint>>, kept binary"
@@ -72,10 +74,10 @@ def remove_repeated_bytes(
     segments = _suspect_segments(distinct_texts(texts), min_length, width)
     segments = _fitted_to_blocks(segments, min_length, width, block_bytes)
 
-    distinct = segments.groupBy("anchor", "digest", "bytes").count()
+    distinct = segments.groupBy("anchor", "anchor_at", "digest", "bytes").count()
     repeats = map_partitions(
         distinct.repartition("anchor").sortWithinPartitions("anchor"),
-        lambda batches: (_search(block, min_length) for block in _blocks(batches, block_bytes)),
+        lambda rows: (_search(one, min_length) for one in _blocks(rows, min_length, block_bytes)),
         "digest binary, start int, end int",
     )
     placed = segments.select("doc_id", "first", "digest").join(repeats, "digest")
@@ -146,15 +148,14 @@ def _split(segments: DataFrame, window: int, width: int) -> tuple[DataFrame, int
     return pieces, window - band_size + 1
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[tuple]]:
+def _blocks(batches: Iterator[pa.RecordBatch], window: int, block_bytes: int) -> Iterator[list]:
     """Pack segments in order of their anchor into blocks, without parting those of one anchor."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     block, size = [], 0
     for _, group in groupby(rows, key=itemgetter(0)):
-        segments = [row[1:] for row in group]
-        if sum(count for _, _, count in segments) > 1:
-            block += segments
-            size += sum(len(content) for _, content, _ in segments)
+        segments = _worth_sorting(list(group), window)
+        block += segments
+        size += sum(len(content) for _, content, _ in segments)
         if size >= block_bytes:
             yield block
             block, size = [], 0
@@ -162,6 +163,18 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[lis
         yield block
 
 
+def _worth_sorting(group: list[tuple], window: int) -> list[tuple]:
+    """Digest, bytes and count of those segments of an anchor that also share a much wider one."""
+    band_size = math.ceil(window / _BANDS_PER_WINDOW)
+    width = window - band_size + 1
+    wider, counts = [], Counter()
+    for _, at, _, content, count in group:
+        starts = [start for start in range(at, -1, -band_size) if start + width <= len(content)]
+        wider.append([(at - start, content[start : start + width]) for start in starts])
+        counts.update(dict.fromkeys(wider[-1], count))
+    return [row[2:] for row, own in zip(group, wider) if any(counts[one] > 1 for one in own)]
+
+
 def _search(block: list[tuple], window: int) -> Columns:
     """The spans of a block's segments that repeated windows cover."""
     digests, contents, counts = zip(*block)
