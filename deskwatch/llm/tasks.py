@@ -27,6 +27,9 @@ def map_partitions(
         pieces = (piece for batch in batches for piece in _halved(batch, batch_bytes))
         for columns in function(pieces):
             yield from pa.Table.from_pydict(columns, arrow_schema).to_batches()
+        # Workers outlive their tasks, and would otherwise keep the most that any task has used.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
