@@ -125,8 +125,8 @@ def learn_lexicon(
 
     count = partial(_count_terms, folding=share(spark, _folding()))
     counts = map_batches(examples, count, "term string, toxic bigint, clean bigint")
-    terms = _telling_terms(counts, toxic, total - toxic).limit(max_terms)
-    terms = [term for (term,) in terms.select("term").collect()]
+    telling = _telling_terms(counts, toxic, total - toxic).limit(max_terms)
+    terms = _most_specific(dict(telling.select("term", "toxic").collect()))
 
     measure = partial(_measure, matcher=share(spark, _Matcher(terms, exceptions, _folding())))
     features = map_batches(examples, measure, "toxic int, terms array<int>, amounts array<double>")
@@ -223,6 +223,17 @@ def _telling_terms(counts: DataFrame, toxic_texts: int, clean_texts: int) -> Dat
     )
 
 
+def _most_specific(toxic_texts: Mapping[str, int]) -> list[str]:
+    """Leave out each word beginning that finds no more toxic texts than a longer term does."""
+    needless = {
+        stem
+        for term, count in toxic_texts.items()
+        for stem in (f"{term.rstrip('*')[:size]}*" for size in _STEM_LENGTHS)
+        if stem != term and toxic_texts.get(stem) == count
+    }
+    return [term for term in toxic_texts if term not in needless]
+
+
 def _measure(examples: pa.RecordBatch, matcher: Broadcast) -> Columns:
     found = matcher.value.densities(examples["text"].to_pylist())
     listed = as_columns([(list(one), list(one.values())) for one in found], ["terms", "amounts"])

@@ -39,12 +39,13 @@ def test_weights_are_normalised_by_length_and_every_row_is_scored(spark):
 
 
 def test_learning_finds_the_planted_stem(spark):
-    rows = [(n, prose(n, 40) + f" blorf{chr(97 + n % 26)}" * (n % 5 == 0)) for n in range(300)]
+    rows = [(n, prose(n, 40) + f" grumf{chr(97 + n % 26)}" * (n % 5 == 0)) for n in range(300)]
     marks = [(n, int(n % 5 == 0)) for n in range(300)] + [(None, 1), (1, None), (0, 1), (999, 1)]
     labels = spark.createDataFrame(marks, "doc_id bigint, toxic int")
     table = documents(spark, [*rows, rows[0], (None, None)])
     lexicon = learn_lexicon(table, labels)
-    fresh = documents(spark, [(1, prose(1000, 40)), (2, f"{prose(1001, 40)} BL0RFING")])
+    assert [term for term in lexicon.weights if term.endswith("*")] == ["grumf*"]
+    fresh = documents(spark, [(1, prose(1000, 40)), (2, f"{prose(1001, 40)} 9RUMFING")])
     assert column(score_toxicity(fresh, lexicon).where("score >= 0.7"), "doc_id") == [2]
     assert learn_lexicon(table, labels.where("toxic = 0")).weights == {}
 
