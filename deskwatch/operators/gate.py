@@ -5,7 +5,7 @@ in the same trader's day. No window function can express that. So each day's tra
 order, into the few that are accepted, and every decision is then read off those.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import signed_quantity
@@ -108,45 +108,41 @@ def _decide(queue: DataFrame, passed: DataFrame, keys: list[str], limits: Limits
     entry = F.struct(*_TURN, "symbol", "clock", "change", "over_cap")
     in_turn = F.sort_array(F.collect_list(entry)).alias("queue")
     groups = rows.repartition(*keys).groupBy(*keys).agg(in_turn)
-
-    def admit(accepted: Column, trade: Column) -> Column:
-        decision = _decision(trade, *_standing(accepted, trade), limits)
-        passes = trade["turn"].isNull() | (decision == ACCEPTED)
-        return F.when(passes, F.concat(accepted, F.array(trade))).otherwise(accepted)
-
-    def with_standing(trade: Column) -> Column:
-        position, recent = _standing(F.col("accepted"), trade)
-        return F.struct(trade.alias("trade"), position.alias("position"), recent.alias("recent"))
-
+    nothing = F.slice("queue", 1, 0)
+    fold = F.aggregate("queue", nothing, lambda accepted, trade: _admit(accepted, trade, limits))
     # Passed through a generator, the fold runs once per group and not again for each trade.
-    fold = F.explode(F.array(F.aggregate("queue", F.slice("queue", 1, 0), admit)))
-    judged = groups.withColumn("accepted", fold)
-    judged = judged.select(*keys, F.inline(F.transform("queue", with_standing)))
-    decision = _decision(F.col("trade"), F.col("position"), F.col("recent"), limits)
-    after = F.col("position") + F.when(decision == ACCEPTED, F.col("trade.change")).otherwise(0)
-    decided = judged.withColumns({"decision": decision, "position_after": after})
-    return decided.select(*keys, "trade.*", "decision", "position_after").dropna(subset="turn")
+    folded = groups.withColumn("accepted", F.explode(F.array(fold["trade_id"])))
+    passes = F.col("turn").isNull() | F.array_contains("accepted", F.col("trade_id"))
+    judged = folded.select(*keys, "accepted", F.inline("queue")).withColumn("passes", passes)
+
+    so_far = Window.partitionBy(*keys, "symbol").orderBy(*_TURN)
+    position = F.sum(F.when(F.col("passes"), F.col("change")).otherwise(0)).over(so_far)
+    decision = (
+        F.when(F.col("passes"), ACCEPTED)
+        .when(F.abs(F.col("position_after") + F.col("change")) > limits.position, POSITION_LIMIT)
+        .when(F.col("over_cap"), EXPOSURE_CAP)
+        .otherwise(TRADE_FREQUENCY)
+    )
+    decided = judged.withColumn("position_after", position).withColumn("decision", decision)
+    return decided.drop("accepted", "passes").dropna(subset="turn")
 
 
-def _standing(accepted: Column, trade: Column) -> tuple[Column, Column]:
-    """Of the trades accepted before this one: the position in its symbol, and those in its hour."""
-
-    def add(position: Column, other: Column) -> Column:
-        counts = (other["symbol"] == trade["symbol"]) & (other < trade)
-        return F.when(counts, position + other["change"]).otherwise(position)
+def _admit(accepted: Column, trade: Column, limits: Limits) -> Column:
+    """The trades accepted so far, with this one added unless it breaks a limit."""
 
     def is_recent(other: Column) -> Column:
-        in_hour = other["clock"] > trade["clock"] - FREQUENCY_WINDOW
-        return in_hour & (other["clock"] <= trade["clock"]) & (other < trade)
-
-    position = F.aggregate(accepted, F.lit(0).cast("bigint"), add)
-    return position, F.size(F.filter(accepted, is_recent))
+        return other["clock"].between(trade["clock"] - FREQUENCY_WINDOW + 1, trade["clock"])
 
+    def fill_the_hour(others: Column) -> Column:
+        return F.size(F.filter(others, is_recent)) >= limits.frequency
 
-def _decision(trade: Column, position: Column, recent: Column, limits: Limits) -> Column:
-    return (
-        F.when(F.abs(position + trade["change"]) > limits.position, POSITION_LIMIT)
-        .when(trade["over_cap"], EXPOSURE_CAP)
-        .when(recent >= limits.frequency, TRADE_FREQUENCY)
-        .otherwise(ACCEPTED)
-    )
+    def add(position: Column, other: Column) -> Column:
+        return position + F.when(other["symbol"] == trade["symbol"], other["change"]).otherwise(0)
+
+    # The latest few alone turn away most of a busy trader's trades, so they are asked first.
+    latest = F.slice(accepted, -max(limits.frequency, 1), limits.frequency)
+    position = F.aggregate(accepted, trade["change"], add)
+    is_busy = fill_the_hour(latest) | fill_the_hour(accepted)
+    fails = trade["over_cap"] | is_busy | (F.abs(position) > limits.position)
+    passes = trade["turn"].isNull() | ~fails
+    return F.when(passes, F.concat(accepted, F.array(trade))).otherwise(accepted)
