@@ -110,12 +110,9 @@ class PivotIndex:
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        queries, count = materialize_and_count(_cleaned(queries))
-        blocks = max(1, math.ceil(count / block_size))
+        queries = materialize(_cleaned(queries))
         score = "bigint" if _holds_integers(queries) and _holds_integers(self.entries) else "double"
-        tile = ["pivot", "cell", "block"]
-        cells = self.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        pivots = self.pivots
+        cell, pivots = ["pivot", "cell"], self.pivots
 
         def search_tile(visitors: pa.Table, members: pa.Table) -> pa.Table:
             return _search_cell(visitors, members, pivots.value, k, skip_own_id)
@@ -124,9 +121,16 @@ class PivotIndex:
             route = partial(_route, pivots=pivots, home_only=home_only)
             stops = "stops array<struct<pivot: int, cell: int>>"
             routed = map_batches(asking, route, f"{asking.schema.toDDL()}, {stops}", 1 << 16)
-            block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
-            visitors = routed.select(*asking.columns, block, F.inline("stops"))
-            tiles = visitors.groupBy(*tile).cogroup(cells.groupBy(*tile))
+            visitors = materialize(routed).select(*asking.columns, F.inline("stops"))
+            # A cell is sent out once for each block of its own visitors, and not without any.
+            blocks = F.ceil(F.count("*") / block_size).alias("blocks")
+            demand = materialize(visitors.groupBy(*cell).agg(blocks))
+            own_block = F.pmod(F.xxhash64("vec_id"), "blocks")
+            every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+            visitors = visitors.join(demand, cell).withColumn("block", own_block)
+            members = self.entries.join(demand.toDF(*demand.columns), cell)
+            members = members.withColumn("block", every_block).drop("blocks")
+            tiles = visitors.groupBy(*cell, "block").cogroup(members.groupBy(*cell, "block"))
             return tiles.applyInArrow(search_tile, f"query_id bigint, vec_id bigint, score {score}")
 
         at_home = visit(queries.withColumn("floor", F.lit(None).cast(score)), home_only=True)
