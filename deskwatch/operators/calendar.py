@@ -12,10 +12,6 @@ def days_in(rows: DataFrame, column: str = "trade_date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
-def trades_per_day(trades: DataFrame) -> dict[date, int]:
-    return dict(trades.groupBy("trade_date").count().collect())
-
-
 def between_days(trades: DataFrame, first: date | None, last: date | None) -> DataFrame:
     """The trades from ``first`` to ``last``, both included. None leaves that end open."""
     if first:

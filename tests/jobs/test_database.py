@@ -12,6 +12,7 @@ from deskwatch.jobs.database import (
     run_database_risk,
 )
 from deskwatch.jobs.risk import RiskSummary
+from deskwatch.plans.reports import database_daily_run
 from deskwatch.schemas import TRADE
 from deskwatch.sources.constraints import ConstraintViolation
 from deskwatch.sources.database import (
@@ -20,6 +21,7 @@ from deskwatch.sources.database import (
     Database,
     embedded_database,
 )
+from tests.support.awkward import write_tables
 from tests.support.compare import column, values
 from tests.support.rows import (
     DAY,
@@ -97,6 +99,15 @@ def test_a_rerun_after_a_late_trade_leaves_one_breach_per_subject(database):
     assert named == ["#001", "#001 ", "#011", "#012", "#012"]
 
 
+def test_a_second_daily_run_copies_nothing_and_is_refused(spark, database, tmp_path):
+    log = [log_entry(1, "#001"), log_entry(2, "unknown")]
+    write_tables(tmp_path, {"trades": [trade(1)], "breach_log": log})
+    assert column(database_daily_run(spark, str(tmp_path), DAY), "breach_count") == [1]
+    with pytest.raises(ConstraintViolation, match="already holds"):
+        database_daily_run(spark, str(tmp_path), DAY)
+    assert database.read_all_trades().count() == 1
+
+
 def test_loads_are_checked_and_a_second_call_doubles_nothing(database):
     load_database_trades(database, table("trades", [trade(1, symbol="\U0001d538" * 20)]))
     for bad in (trade(1), trade(3, "HOLD")):

@@ -112,6 +112,14 @@ def test_files_are_known_by_their_full_path_and_content(warehouse, folder, caplo
     assert stored_ids(warehouse) == ["#001", "#002"]
 
 
+def test_files_may_call_the_time_timestamp(warehouse, folder):
+    drop_file(folder / "drop", "a.csv", as_text(1))
+    file = Path(folder.path, "drop", "a.csv")
+    file.write_text(file.read_text().replace("trade_ts", "timestamp"))
+    load.load_files(warehouse, folder / "drop")
+    assert column(warehouse.trades.read(), "trade_ts") == [trade(1)["trade_ts"]]
+
+
 def test_a_cancelled_trade_stays_gone(warehouse, folder):
     drop_file(folder / "drop", "a.csv", as_text(1))
     load.load_files(warehouse, folder / "drop")
