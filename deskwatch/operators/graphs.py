@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import or_zero
-from deskwatch.operators.joins import reshuffled, with_group_totals
+from deskwatch.operators.joins import reshuffled
+from deskwatch.operators.salting import salted_join
 from deskwatch.sources.scratch import LoopState, materialize
 
 
@@ -20,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = edges.where(F.col("a") != F.col("b")).select(high, low)
     loop = LoopState()
     while True:
-        stars, _ = loop.advance(_hook_smaller_neighbours(_hook_larger_neighbours(stars)))
+        hooked = _hook_larger_neighbours(stars)
+        stars, _ = loop.advance(_hook_smaller_neighbours(hooked, stars.groupBy("node").count()))
         if _is_star_forest(stars):
             centres = stars.select(F.col("other").alias("node"), "other").distinct()
             return stars.unionByName(centres).withColumnRenamed("other", "component")
@@ -34,13 +36,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _hook_larger_neighbours(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the least of it and its neighbours."""
     least = edges.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("least"))
-    rewired = edges.join(reshuffled(least), "other", "left")
+    rewired = salted_join(edges, least, ["other"], "node", "left")
     return rewired.select("node", F.coalesce("least", "other").alias("other"))
 
 
-def _hook_smaller_neighbours(edges: DataFrame) -> DataFrame:
-    """Attach each node and its smaller neighbours to the least of them."""
-    edges = with_group_totals(edges, ["node"], F.min("other").alias("least"))
+def _hook_smaller_neighbours(edges: DataFrame, counts: DataFrame) -> DataFrame:
+    """Attach each node and its smaller neighbours, whose ``counts`` are given, to their least."""
+    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    edges = salted_join(edges.distinct(), least, ["node"], "other", counts=counts)
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return edges.select(moved.alias("node"), F.col("least").alias("other")).distinct()
 

@@ -15,7 +15,7 @@ from itertools import accumulate, pairwise, starmap
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskwatch.schemas import INT, record
@@ -33,6 +33,11 @@ _SAMPLES_PER_SLICE = 100
 _SEED = 1
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a group is never cut."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+
+
 @dataclass(frozen=True)
 class HotGroups:
     """The hot groups of some rows, and the points at which each is cut.
@@ -52,7 +57,7 @@ class HotGroups:
         """Sample ``rows`` for hot groups. Returns None if there are none."""
         spark = rows.sparkSession
         wanted = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
-        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+        min_rows = min_slice_rows(spark)
         total, largest = _estimate_sizes(rows, keys, min(1.0, _SAMPLES_PER_SLICE / min_rows))
         if largest <= max(min_rows, _SLICES_PER_PARTITION * total / wanted):
             return None

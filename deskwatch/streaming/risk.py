@@ -18,12 +18,13 @@ from deskwatch.limits import (
 )
 from deskwatch.operators import rules
 from deskwatch.operators.calendar import days_in
-from deskwatch.operators.desks import with_desk
 from deskwatch.operators.joins import reshuffled
+from deskwatch.operators.salting import salted_join
 from deskwatch.operators.trailing import CLOCK
 from deskwatch.schemas import DATE, DATED_BREACH, LONG, POSITION_KEY, TEXT, TIME, TRADER_DAY, record
 from deskwatch.sources.files import Location
 from deskwatch.sources.inputs import with_trade_date
+from deskwatch.sources.scratch import cached
 from deskwatch.streaming.job import StreamJob
 from deskwatch.streaming.tables import AppendTable, UpsertTable
 
@@ -38,16 +39,17 @@ class ExposureAlerts(StreamJob):
 
     def __init__(self, folder: Location, traders: DataFrame, limits: Limits = DEFAULT_LIMITS):
         super().__init__(folder)
-        self.traders = traders
+        self.desks = traders.select("trader_id", "desk")
         self.limits = limits
         self.alerts = AppendTable(folder / "alerts", record(DATED_BREACH, desk=TEXT), "trade_date")
 
     def transform(self, trades: DataFrame) -> DataFrame:
-        breaches = rules.find_breaches(with_trade_date(trades), self.limits, [EXPOSURE_CAP])
-        return with_desk(breaches, self.traders)
+        return rules.find_breaches(with_trade_date(trades), self.limits, [EXPOSURE_CAP])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.append(batch, batch_id)
+        with cached(batch):
+            addressed = salted_join(batch, self.desks, ["trader_id"], "trade_id", "left")
+            self.alerts.append(addressed, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.rows()

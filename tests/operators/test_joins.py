@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskwatch.operators.hot_groups import MIN_SLICE_ROWS_SETTING
 from deskwatch.operators.joins import with_group_totals, with_keys_of
-from tests.support.compare import column
+from deskwatch.operators.salting import salted_join
+from tests.support.compare import column, values
 
 ROWS = 90_000
 
@@ -35,3 +37,31 @@ def test_keys_of_other_rows(skewed):
     sizes = rows_per_task(with_keys_of(skewed, skewed, ["key"]))
     assert sum(sizes) == ROWS
     assert max(sizes) < ROWS / 6
+
+
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_salting_needs_no_adaptive_execution(spark, skewed, configure, hot_key):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure(MIN_SLICE_ROWS_SETTING, 1_000)
+    rows, others = skewed.replace({-1: hot_key}, subset=["key"]), spark.range(-1, 500).toDF("key")
+    sizes = rows_per_task(salted_join(rows, others, ["key"], "x", "left"))
+    assert sum(sizes) == ROWS
+    assert len(sizes) == 32
+    assert max(sizes) < ROWS / 12
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, sliced, how):
+    keys = [("hot", 1)] * 40 + [("unmatched", 1)] * 9 + [(None, 1)] * 9 + [("cold", 1), ("hot", 2)]
+    rows = spark.createDataFrame([(n // 2, *key) for n, key in enumerate(keys)], ["x", "a", "b"])
+    named = [("hot", 1, 1), ("hot", 1, 2), ("cold", 1, 3), (None, 1, 4), ("absent", 1, 5)]
+    others = spark.createDataFrame(named, ["a", "b", "y"])
+    salted = salted_join(rows, others, ["a", "b"], "x", how)
+    plain = rows.join(others, ["a", "b"], how)
+    assert salted.columns == plain.columns
+    assert values(salted) == values(plain)
+
+
+def test_a_join_that_would_repeat_unmatched_copies_is_refused(skewed):
+    with pytest.raises(ValueError, match="full"):
+        salted_join(skewed, skewed, ["key"], "x", "full")
