@@ -110,6 +110,16 @@ def _load_files(spark: SparkSession, options: Namespace) -> None:
     print(f"{len(names):,} files loaded")
 
 
+def _load_stream(spark: SparkSession, options: Namespace) -> None:
+    """Load the trades of one day that the ingest stream has received and that are not stored."""
+    folder = Location(spark, options.folder)
+    if not folder.exists():
+        sys.exit(f"{options.folder} does not exist")
+    trades = TradeIngest(folder).trades_on(options.date)
+    loaded, known = load.load_new_trades(_warehouse(spark, options), trades, folder.address)
+    print(f"{loaded:,} trades loaded, {known:,} with known ids passed over")
+
+
 def _correct(spark: SparkSession, options: Namespace) -> None:
     """Merge amendments and cancellations into the stored trades, and list the changed days."""
     corrections = read_parquet(spark, options.path, "trade_corrections")
@@ -317,6 +327,8 @@ def _parser() -> ArgumentParser:
     command("load-batches", _load_batches, warehouse, path)
     command("load-rows", _load_rows, warehouse, path)
     command("load-files", _load_files, warehouse, path)
+    load_stream = command("load-stream", _load_stream, warehouse, day)
+    load_stream.add_argument("folder", help="where the ingest stream keeps its tables")
     command("correct", _correct, warehouse, path)
     risk = command("risk", _risk, warehouse, day, limits)
     risk.add_argument("--append", action="store_true", help="keep the day's earlier entries")

@@ -29,6 +29,7 @@ from deskwatch.sources.csv_files import is_csv, read_trade_files
 from deskwatch.sources.files import Location
 from deskwatch.sources.fingerprints import file_fingerprints, fingerprint
 from deskwatch.sources.inputs import with_trade_date
+from deskwatch.sources.scratch import materialize_and_count, scratch_scope
 from deskwatch.sources.warehouse import Warehouse
 
 _logger = logging.getLogger(__name__)
@@ -65,6 +66,24 @@ def load_trades(
     warehouse.trades.append(_as_stored(trades, F.lit(source)), audit=audit)
 
 
+def load_new_trades(warehouse: Warehouse, trades: DataFrame, source: str) -> tuple[int, int]:
+    """Store, all or none, the typed trades whose id is not in use. Stored trades stay as they are.
+
+    Returns:
+        How many trades were loaded, and how many were passed over.
+
+    Raises:
+        ConstraintViolation: if a new trade is invalid, or its id is repeated.
+    """
+    with scratch_scope():
+        trades, offered = materialize_and_count(trades)
+        known = already_stored(trades, warehouse.used_trade_ids())
+        new, loaded = materialize_and_count(trades.join(known, "trade_id", "left_anti"))
+        if loaded:
+            warehouse.trades.append(_as_stored(new, F.lit(source)))
+    return loaded, offered - loaded
+
+
 def load_batches(warehouse: Warehouse, feed: DataFrame, source: str) -> DataFrame:
     """Store each batch of a text feed wholly or not at all. Returns the verdict on every batch."""
     with resumable_run(warehouse, "load_batches", source, fingerprint(feed)) as run:

@@ -1,5 +1,7 @@
 """Storing trades that arrive as JSON messages."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from deskwatch.sources.scratch import cached
 from deskwatch.streaming.job import StreamJob
 from deskwatch.streaming.tables import UpsertTable
 
+_AFTER_ALL_BATCHES = 2**63 - 1
+
 
 class TradeIngest(StreamJob):
     """Parses and validates messages; valid ones become trades, the others go into quarantine.
@@ -46,3 +50,9 @@ class TradeIngest(StreamJob):
 
     def result(self) -> DataFrame:
         return self.trades.rows().drop("trade_date")
+
+    def trades_on(self, day: date) -> DataFrame:
+        """One day's part of the result. Only the versions of that day's trade ids are merged."""
+        stored = self.trades.stored
+        trades = self.trades.lookup(stored.read([day]), _AFTER_ALL_BATCHES, stored.days())
+        return trades.where(F.col("trade_date") == day).drop("trade_date")
