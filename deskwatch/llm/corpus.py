@@ -1,13 +1,13 @@
 """Steps that the deduplication operators share: one text per id, exact copies and repeated keys."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.llm.arrays import combine, run_edges
 from deskwatch.llm.tasks import Columns
 from deskwatch.llm.text import utf8
-from deskwatch.operators.joins import reshuffled
+from deskwatch.operators.salting import salted_join
 from deskwatch.sources.scratch import materialize
 
 SIGHTING = "key bigint, repeated boolean, doc_id bigint"
@@ -27,6 +27,13 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     )
 
 
+def copies_among(rows: DataFrame, row_id: str, original: Column) -> DataFrame:
+    """The rows that share their ``digest``, each with its group's aggregate ``original``."""
+    groups = rows.groupBy("digest").agg(original.alias("original"), F.count("*").alias("count"))
+    groups = materialize(groups.where("count > 1"))
+    return salted_join(rows, groups.drop("count"), ["digest"], row_id, counts=groups)
+
+
 def texts_with_copies(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per ``doc_id`` with its greatest ``text``, as bytes, and that text's ``original``.
 
@@ -36,10 +43,7 @@ def texts_with_copies(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     texts = _by_id(rows).groupBy("doc_id").agg(F.max("text").alias("text"))
     digests = materialize(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
-    groups = digests.groupBy("digest").agg(
-        F.min("doc_id").alias("original"), F.count("*").alias("copies")
-    )
-    copies = digests.join(reshuffled(groups.where("copies > 1")), "digest")
+    copies = copies_among(digests, "doc_id", F.min("doc_id"))
     copies = materialize(copies.select("doc_id", "original"))
     return texts.join(copies, "doc_id", "left"), copies
 

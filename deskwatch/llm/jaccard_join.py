@@ -34,7 +34,7 @@ from deskwatch.llm.corpus import (
 from deskwatch.llm.tasks import Columns, map_batches
 from deskwatch.llm.text import word_hashes
 from deskwatch.operators.graphs import connected_components
-from deskwatch.operators.joins import reshuffled
+from deskwatch.operators.salting import salted_join
 from deskwatch.sources.scratch import materialize, materialize_and_count
 
 # How much more of the hash range is counted than a set may have to itself and still link.
@@ -69,7 +69,7 @@ class JaccardJoin:
         hopeful = originals.join(screened.where("may_link"), "doc_id", "left_semi")
 
         sizes = screened.select("doc_id", "size").toDF("original", "n_shingles")
-        later_copies = copies.where("original < doc_id").join(sizes, "original")
+        later_copies = salted_join(copies.where("original < doc_id"), sizes, ["original"], "doc_id")
         members = sizes.withColumn("doc_id", F.col("original")).unionByName(later_copies)
         return cls(members, materialize(_ordered_sets(hopeful, shingle_words, least)), least)
 
@@ -94,14 +94,16 @@ class JaccardJoin:
                 of its members. It never changes the result.
         """
         followers = self._verify(self._pairs_with_leaders()).select("a", "b")
-        members = materialize(_labelled(self.sets.drop("shared"), "doc_id", followers, "part"))
+        members = self.sets.drop("shared").join(followers.toDF("doc_id", "part"), "doc_id", "left")
+        members = materialize(members.withColumn("part", F.coalesce("part", "doc_id")))
         members = self._join_large_parts(members, delegates)
         bridges = self._verify(self._expand(self._group_pairs(members), members))
         edges = bridges.select("a", "b").union(members.select("doc_id", "part"))
 
-        labels = connected_components(materialize(edges))
-        found = _labelled(self.members, "original", labels, "component_id")
-        component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), "doc_id")
+        labels = connected_components(materialize(edges)).toDF("original", "label")
+        found = salted_join(self.members, labels, ["original"], "doc_id", "left")
+        label = F.coalesce("label", "original")
+        component = F.when(F.col("n_shingles") > 0, label).otherwise(F.col("doc_id"))
         return found.select("doc_id", "n_shingles", component.alias("component_id"))
 
     def _entries(self, sets: DataFrame) -> DataFrame:
@@ -139,9 +141,10 @@ class JaccardJoin:
         """
         entries = self._entries(self.sets.select("doc_id", "size", "own", "prefix"))
         rank = F.struct((F.col("size") / F.col("reach")).alias("rank"), "doc_id")
-        leader = F.struct(-F.count("*"), F.min(rank)["doc_id"].alias("doc_id")).alias("leader")
-        leaders = materialize(entries.groupBy("shingle").agg(leader))
-        best = entries.join(leaders, "shingle").groupBy("doc_id").agg(F.min("leader")["doc_id"])
+        leader, count = F.min(rank)["doc_id"].alias("leader"), F.count("*").alias("count")
+        leaders = materialize(entries.groupBy("shingle").agg(leader, count))
+        led = salted_join(entries, leaders, ["shingle"], "doc_id", counts=leaders)
+        best = led.groupBy("doc_id").agg(F.min(F.struct(-F.col("count"), "leader"))["leader"])
         return best.toDF("a", "b").where("a != b")
 
     def _join_large_parts(self, members: DataFrame, delegates: int) -> DataFrame:
@@ -151,8 +154,9 @@ class JaccardJoin:
         if not large_parts:
             return members
         is_drawn = F.pmod(F.xxhash64("doc_id"), F.col("count")) < delegates
-        drawn = materialize(members.join(sizes, "part").where(is_drawn))
-        outsiders = _as_struct(self._entries(members.join(sizes, "part", "left_anti")), "one")
+        sized = salted_join(members, sizes, ["part"], "doc_id", "left", counts=sizes)
+        drawn = materialize(sized.where(is_drawn))
+        outsiders = _as_struct(self._entries(sized.where("count IS NULL")), "one")
         met = outsiders.join(_as_struct(self._entries(drawn), "other"), "shingle")
         met = met.where("one.size <= other.reach AND other.size <= one.reach")
         pairs = met.where(self._may_be_close("one", "other")).select("one.doc_id", "other.doc_id")
@@ -173,9 +177,11 @@ class JaccardJoin:
         fits = F.expr("one.size <= least(other.size, other.reach) AND other.size <= one.reach")
         fits &= self._may_be_close("one", "other")
 
-        met = _as_struct(entries, "other").join(_as_struct(materialize(parts), "one"), "shingle")
+        parts = _as_struct(materialize(parts), "one")
+        met = salted_join(_as_struct(entries, "other"), parts, ["shingle"], "other.group")
         met = met.where(fits).where("one.part != other.part").select("shingle", "one.part", "other")
-        pairs = met.join(_as_struct(smaller, "one", "part"), ["shingle", "part"]).where(fits)
+        smaller = _as_struct(smaller, "one", "part")
+        pairs = salted_join(smaller, met, ["shingle", "part"], "one.group").where(fits)
         return pairs.select(
             [F.struct(f"{side}.group", f"{side}.part").alias(side) for side in ("one", "other")]
         )
@@ -191,9 +197,11 @@ class JaccardJoin:
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """Of pairs of ids ``a`` and ``b``, the similar ones, with their ``similarity``."""
-        for side in ("a", "b"):
+        ids = pairs = materialize(pairs)
+        for side, partner in ("ab", "ba"):
             sets = self.sets.select("doc_id", "size", "shared")
-            pairs = pairs.join(sets.toDF(side, f"{side}_size", f"{side}_shared"), side)
+            sets = sets.toDF(side, f"{side}_size", f"{side}_shared")
+            pairs = salted_join(pairs, sets, [side], partner, counts=ids.groupBy(side).count())
         common = F.size(F.array_intersect("a_shared", "b_shared")).cast("bigint")
         # Passed through a generator, the intersection is computed once and not again in the filter.
         counted = pairs.withColumn("both", F.explode(F.array(common)))
@@ -250,12 +258,6 @@ def _signature() -> Iterator[Column]:
         yield F.struct(bits.alias("all"), bits.alias("any")).alias(name)
 
 
-def _labelled(rows: DataFrame, node: str, labels: DataFrame, name: str) -> DataFrame:
-    """Add the component of each row's ``node``, which is that node itself if it has no link."""
-    joined = rows.join(labels.toDF(node, name), node, "left")
-    return joined.withColumn(name, F.coalesce(name, node))
-
-
 def _shingle_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of the texts, one text after the other, and each one's text."""
     words, _, offsets = word_hashes([text.lower() for text in batch["text"].to_pylist()])
@@ -308,10 +310,10 @@ def _ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
 
     sets = map_batches(texts, listed, "doc_id bigint, size bigint, shingles array<bigint>")
     entries = materialize(sets).select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = entries.groupBy("shingle").count().where("count > 1")
+    frequencies = materialize(entries.groupBy("shingle").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     ordered = (
-        entries.join(reshuffled(frequencies), "shingle")
+        salted_join(entries, frequencies, ["shingle"], "doc_id", counts=frequencies)
         .repartition("doc_id")
         .groupBy("doc_id", "size")
         .agg(rarest_first.alias("shared"), *_signature())

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.llm.tasks import Columns, map_batches, share
 from deskwatch.llm.text import Folding, code_points, is_letter, utf8
-from deskwatch.operators.joins import with_group_totals
+from deskwatch.operators.salting import salted_join
 from deskwatch.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -167,7 +167,8 @@ def identify_languages(
 
     placed = evidence.where("host != ''")
     votes = materialize(_votes_by_level(placed, len(model.languages)))
-    informed = placed.join(votes, "host").unionByName(evidence.where("host = ''"), True)
+    informed = salted_join(placed, votes, ["host"], "id")
+    informed = informed.unionByName(evidence.where("host = ''"), allowMissingColumns=True)
     decided = f"{id_field}, language string, confidence double"
     result = map_batches(informed, partial(_decide, model=shared), decided)
     accepted = (F.col("language") != UNDETERMINED) & (F.col("confidence") >= min_confidence)
@@ -240,11 +241,13 @@ def _votes_by_level(evidence: DataFrame, classes: int) -> DataFrame:
     votes = F.array(*(F.count_if(F.col("vote") == number) for number in range(classes)))
     hosts = evidence.groupBy("suffix", "host").agg(votes.alias("host_votes"))
     domain = F.coalesce(F.nullif(F.regexp_extract("host", _DOMAIN, 1), F.lit("")), "host")
-    hosts = hosts.withColumn("domain", domain)
+    levelled = hosts = materialize(hosts.withColumn("domain", domain))
     totals = F.array(*(F.sum(F.col("host_votes")[number]) for number in range(classes)))
     for level in ("domain", "suffix"):
-        hosts = with_group_totals(hosts, [level], totals.alias(f"{level}_votes"))
-    return hosts.drop("domain", "suffix")
+        level_votes = hosts.groupBy(level).agg(totals.alias(f"{level}_votes"))
+        counts = hosts.groupBy(level).count()
+        levelled = salted_join(levelled, level_votes, [level], "host", counts=counts)
+    return levelled.drop("domain", "suffix")
 
 
 def _decide(batch: pa.RecordBatch, model: Broadcast) -> Columns:

@@ -39,6 +39,7 @@ from deskwatch.llm.corpus import (
 )
 from deskwatch.llm.tasks import Columns, map_batches, map_partitions, map_rows
 from deskwatch.llm.text import window_starts
+from deskwatch.operators.salting import salted_join
 from deskwatch.sources.scratch import materialize, materialize_and_count
 
 _ANCHOR_BYTES = 96
@@ -80,7 +81,8 @@ def remove_repeated_bytes(
         lambda rows: (_search(one, min_length) for one in _blocks(rows, min_length, block_bytes)),
         "digest binary, start int, end int",
     )
-    placed = segments.select("doc_id", "first", "digest").join(repeats, "digest")
+    places = segments.select("doc_id", "first", "digest")
+    placed = salted_join(places, repeats, ["digest"], F.struct("doc_id", "first"))
     span = F.array(F.col("first") + F.col("start"), F.col("first") + F.col("end"))
     spans = materialize(placed.groupBy("doc_id").agg(F.collect_list(span).alias("spans")))
 

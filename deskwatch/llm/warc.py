@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.llm.binary_files import read_files, write_files
+from deskwatch.llm.corpus import copies_among
 from deskwatch.llm.tasks import BATCH_BYTES, Columns, as_columns, map_batches, map_partitions
 from deskwatch.llm.text import utf8
 from deskwatch.llm.warc_format import Record, format_record, parse_records
 from deskwatch.operators.joins import reshuffled
+from deskwatch.operators.salting import salted_join
 from deskwatch.sources.files import Location
 from deskwatch.sources.scratch import materialize, scratch_scope
 
@@ -146,7 +148,9 @@ def with_originals(captures: DataFrame) -> DataFrame:
     captures = materialize(captures)
     holder = F.coalesce("response.refers_to", "capture_id").alias("holder")
     originals = captures.select("capture_id", F.struct("*")).toDF("holder", "original")
-    return captures.select("*", holder).join(originals, "holder", "left").drop("holder")
+    revisits = captures.where(F.col("response.refers_to").isNotNull()).groupBy(holder).count()
+    held = captures.select("*", holder)
+    return salted_join(held, originals, ["holder"], "capture_id", "left", revisits).drop("holder")
 
 
 def _by_record_id(one: Column, other: Column) -> Column:
@@ -157,11 +161,8 @@ def _by_record_id(one: Column, other: Column) -> Column:
 def _revisits(rows: DataFrame) -> DataFrame:
     """The pages whose payload a later page has too, each with the last such as ``original``."""
     digests = materialize(rows.select("page_id", "url", "digest"))
-    groups = digests.groupBy("digest").agg(
-        F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies")
-    )
-    earlier = digests.join(reshuffled(groups.where("copies > 1")), "digest")
-    earlier = earlier.where("page_id < original.page_id")
+    copies = copies_among(digests, "page_id", F.max(F.struct("page_id", "url")))
+    earlier = copies.where("page_id < original.page_id")
     return materialize(earlier.select("page_id", "digest", "original").distinct())
 
 

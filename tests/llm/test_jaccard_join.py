@@ -45,6 +45,12 @@ def test_equals_brute_force(spark, width, threshold, delegates):
     assert values(join.links()) == links
 
 
+def test_salting_changes_no_component(spark, sliced):
+    rows = [*families(), *((n, prose(9, 150)) for n in range(30)), *((-n, "") for n in range(1, 9))]
+    components, _ = brute_force(rows, 5, 0.8)
+    assert values(JaccardJoin.of(documents(spark, rows)).components(delegates=6)) == components
+
+
 def test_one_whole_row_of_each_family_stays_and_the_threshold_itself_links(spark):
     rows = [(3, "a b c d"), (2, "a b c d e"), (2, "a b c d e"), (1, "a b c x")]
     table = documents(spark, [*rows, (4, None), (5, None), (None, "z")])

@@ -27,7 +27,7 @@ def model(spark):
     return train_language_model(documents(spark, rows))
 
 
-def test_surroundings_decide_short_texts_but_not_long_ones(spark, model):
+def test_surroundings_decide_short_texts_but_not_long_ones(spark, model, whole_or_sliced):
     cases = [
         (EITHER, None, "de", "de"),
         (EITHER, None, "en", "en"),

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from deskwatch.llm.burrows_wheeler import common_prefixes, suffix_array, terminated
 from deskwatch.llm.suffix_array_dedup import remove_repeated_bytes
-from tests.llm.corpora import awkward_rows, documents, texts_by_id
+from tests.llm.corpora import awkward_rows, documents, prose, texts_by_id
 from tests.support.compare import values
 
 
@@ -37,6 +37,11 @@ def test_equals_brute_force(spark, length, block_bytes):
     assert values(result) == brute_force(rows, length)
 
 
+def test_salting_changes_no_span(spark, sliced):
+    rows = [(n, f"{prose(min(n, 12), 9)} {prose(99, 90)}") for n in range(24)]
+    assert values(remove_repeated_bytes(documents(spark, rows), 150)) == brute_force(rows, 150)
+
+
 def test_overlaps_count_but_matches_never_cross_documents(spark):
     rows = list(enumerate(["aaaaa", "bbbb", "-cd", "ef-", "cdef", "xyzé", "xyzè"], start=1))
     result = remove_repeated_bytes(documents(spark, rows), min_length=4, block_bytes=8)

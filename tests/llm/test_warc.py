@@ -53,6 +53,14 @@ def test_round_trip_stores_each_large_payload_once(spark, folder):
     assert b"".join(gzip.decompress(file.read_bytes()) for file in files).count(large.encode()) == 1
 
 
+def test_the_many_revisits_of_one_payload_all_find_it(spark, folder, sliced):
+    pages = spark.range(20).selectExpr("id AS page_id", "'' AS url", "repeat('x', 1000) AS html")
+    write_archives(pages, folder / "crawl")
+    captures = with_originals(assemble_captures(read_records(folder / "crawl")))
+    ids = (f"int({side}metadata[0].fields['page-id'])" for side in ("", "original."))
+    assert values(captures.selectExpr(*ids)) == [(n, 19) for n in range(20)]
+
+
 def test_records_are_joined_across_files_whichever_names_the_other(folder):
     first = [
         record("warcinfo", "info"),
