@@ -23,13 +23,29 @@ from deskwatch.llm.tasks import Columns, as_columns, map_batches, share
 from deskwatch.llm.text import Folding, is_letter, utf8
 from deskwatch.sources.scratch import materialize
 
+# Everyday English insults and swear words.
+COMMON_INSULTS = tuple(
+    """
+    arsehole asshole bastard bitch bullshit clown coward creep cretin disgusting douchebag dumb
+    dumbass fool freak fuck* garbage halfwit idiot* imbecile jackass jerk liar loser lowlife moron*
+    nitwit pathetic prick scum* shit* slut stupid* trash twat ugly useless vermin wanker whore
+    worthless
+    """.split()
+)
 # Harmless phrases that hold a common insult.
 DEFAULT_EXCEPTIONS = (
     "circus clown",
     "clown fish",
+    "feature creep",
+    "fool proof",
+    "garbage can",
+    "garbage collect*",
     "idiot proof",
     "keep it simple stupid",
+    "knee jerk",
     "pathetic fallacy",
+    "pin prick",
+    "scope creep",
     "soap scum",
     "take out the trash",
     "trash bag",
@@ -48,6 +64,9 @@ _SYMBOLS = "@$!"
 # Every text counts as this much longer than it is, so that one word does not damn a short one.
 _PADDING_WORDS = 100
 
+# Without labels, it takes about two insults in a hundred words to make a text toxic.
+_UNLEARNED_WEIGHT = 5.0
+
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_TOXIC_TEXTS = 2
 _MIN_LIFT = 4
@@ -72,7 +91,10 @@ class Lexicon:
     exceptions: Sequence[str] = DEFAULT_EXCEPTIONS
 
 
-def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+DEFAULT_LEXICON = Lexicon(dict.fromkeys(COMMON_INSULTS, _UNLEARNED_WEIGHT))
+
+
+def score_toxicity(documents: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and the ``terms`` that were found in it.
 
     Only the text decides. Every row is scored on its own, whatever its id, and nothing is shuffled.
@@ -101,17 +123,20 @@ def learn_lexicon(
     exceptions: Sequence[str] = DEFAULT_EXCEPTIONS,
     max_examples: int = 40_000,
     max_terms: int = 2_000,
+    known_terms: Sequence[str] = COMMON_INSULTS,
 ) -> Lexicon:
     """Learn terms and weights from the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
     Words and word beginnings that are clearly more common in toxic texts are candidates. A sparse
     logistic regression then gives weight to those that it needs. Null labels are ignored, copies of
     a text count once, and where labels disagree, toxic wins. Without examples of both kinds the
-    lexicon has no terms.
+    lexicon holds just the known terms, at a default weight.
 
     Args:
         max_examples: the bound on the labelled rows that are used, drawn by a hash of their id.
         max_terms: the bound on the candidates, and so on the size of the lexicon.
+        known_terms: further candidates. Those that the labels do not speak against also share one
+            weight, so a few examples of some of them vouch for the rest.
     """
     spark = documents.sparkSession
     marked = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
@@ -121,16 +146,17 @@ def learn_lexicon(
     examples = materialize(texts.groupBy("text").agg(F.max("toxic").alias("toxic")))
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if toxic in (0, total):
-        return Lexicon({}, float(np.log((toxic + 1) / (total - toxic + 1))), exceptions)
+        return Lexicon(dict.fromkeys(known_terms, _UNLEARNED_WEIGHT), exceptions=exceptions)
 
     count = partial(_count_terms, folding=share(spark, _folding()))
     counts = map_batches(examples, count, "term string, toxic bigint, clean bigint")
     telling = _telling_terms(counts, toxic, total - toxic).limit(max_terms)
-    terms = _most_specific(dict(telling.select("term", "toxic").collect()))
+    learned = _most_specific(dict(telling.select("term", "toxic").collect()))
+    terms = [*known_terms, *_not_covered(learned, known_terms)]
 
     measure = partial(_measure, matcher=share(spark, _Matcher(terms, exceptions, _folding())))
     features = map_batches(examples, measure, "toxic int, terms array<int>, amounts array<double>")
-    weights, bias = _fit(features.toArrow().combine_chunks(), len(terms))
+    weights, bias = _fit(features.toArrow().combine_chunks(), len(terms), len(known_terms))
     needed = {term: weight for term, weight in zip(terms, weights.round(4).tolist()) if weight}
     return Lexicon(needed, round(bias, 4), exceptions)
 
@@ -234,6 +260,14 @@ def _most_specific(toxic_texts: Mapping[str, int]) -> list[str]:
     return [term for term in toxic_texts if term not in needless]
 
 
+def _not_covered(terms: Sequence[str], known_terms: Sequence[str]) -> list[str]:
+    """The terms that match something which no known term matches."""
+    # A known term that matches a beginning with an arbitrary ending matches it with any.
+    samples = [term.replace("*", "qq").encode() for term in terms]
+    matches = _Matcher(known_terms, (), _folding()).densities(samples)
+    return [term for term, found in zip(terms, matches) if not found]
+
+
 def _measure(examples: pa.RecordBatch, matcher: Broadcast) -> Columns:
     found = matcher.value.densities(examples["text"].to_pylist())
     listed = as_columns([(list(one), list(one.values())) for one in found], ["terms", "amounts"])
@@ -244,21 +278,38 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _fit(features: pa.Table, term_count: int) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias, by accelerated projected gradient descent."""
+def _fit(features: pa.Table, term_count: int, known_count: int) -> tuple[np.ndarray, float]:
+    """Each term's weight and a bias. The first ``known_count`` terms may share a further weight."""
     (batch,) = features.to_batches()
     labels, rows = batch["toxic"].to_numpy(), batch["terms"].value_parent_indices().to_numpy()
     terms, amounts = (batch[name].flatten().to_numpy() for name in ("terms", "amounts"))
-    rows = np.concatenate([rows, np.arange(len(labels))])
-    terms = np.concatenate([terms, np.full(len(labels), term_count)])
-    amounts = np.concatenate([amounts, np.ones(len(labels))])
-    is_term = np.arange(term_count + 1) < term_count
+    in_clean, in_toxic = (
+        np.bincount(terms, labels[rows] == label, term_count) / np.sum(labels == label)
+        for label in (0, 1)
+    )
+    shares = (np.arange(term_count) < known_count) & (in_toxic >= _MIN_LIFT * in_clean)
+    shared_amounts = np.bincount(rows, amounts * shares[terms], len(labels))
+
+    every_row = np.arange(len(labels))
+    *own, shared, bias = _regress(
+        labels,
+        np.concatenate([rows, every_row, every_row]),
+        np.concatenate([terms, np.repeat([term_count, term_count + 1], len(labels))]),
+        np.concatenate([amounts, shared_amounts, np.ones(len(labels))]),
+    )
+    return np.array(own) + shared * shares, float(bias)
+
 
+def _regress(
+    labels: np.ndarray, rows: np.ndarray, terms: np.ndarray, amounts: np.ndarray
+) -> np.ndarray:
+    """Non-negative weights, and last a bias, by accelerated projected gradient descent."""
     curvature = np.bincount(terms, amounts * np.bincount(rows, amounts)[rows]) / 4 + _RIDGE
-    weights = ahead = np.zeros(term_count + 1)
+    is_term = np.arange(len(curvature)) < len(curvature) - 1
+    weights = ahead = np.zeros(len(curvature))
     for step in range(_FITTING_STEPS):
         errors = _logistic(np.bincount(rows, amounts * ahead[terms])) - labels
         slope = np.bincount(terms, amounts * errors[rows]) + is_term * (_LASSO + _RIDGE * ahead)
         moved = np.maximum(ahead - slope / curvature, np.where(is_term, 0, -np.inf))
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-    return weights[:-1], float(weights[-1])
+    return weights

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.llm.queries import toxicity_scores
 from deskwatch.llm.tables import read_corpus_table
-from deskwatch.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
+from deskwatch.llm.toxicity import DEFAULT_LEXICON, Lexicon, learn_lexicon, score_toxicity
 from tests.llm.corpora import documents, prose
 from tests.support.compare import column, values
 
@@ -47,7 +47,25 @@ def test_learning_finds_the_planted_stem(spark):
     assert [term for term in lexicon.weights if term.endswith("*")] == ["grumf*"]
     fresh = documents(spark, [(1, prose(1000, 40)), (2, f"{prose(1001, 40)} 9RUMFING")])
     assert column(score_toxicity(fresh, lexicon).where("score >= 0.7"), "doc_id") == [2]
-    assert learn_lexicon(table, labels.where("toxic = 0")).weights == {}
+    assert learn_lexicon(table, labels.where("toxic = 0"), known_terms=()).weights == {}
+
+
+def test_without_labels_the_common_insults_decide(spark):
+    texts = ["You idiots are pathetic losers, all scum", "a knee jerk garbage collector", None]
+    table = documents(spark, list(enumerate(texts)))
+    lexicon = learn_lexicon(table, spark.createDataFrame([], "doc_id bigint, toxic int"))
+    assert lexicon == DEFAULT_LEXICON
+    assert column(score_toxicity(table).where("score >= 0.7"), "doc_id") == [0]
+
+
+def test_a_few_examples_vouch_for_known_terms_unless_clean_texts_use_them(spark):
+    endings = ["grumf", "blarg", "snork", "wump", *["gizmo"] * 20, *[""] * 20]
+    rows = [(n, f"{prose(n, 40)} {ending}") for n, ending in enumerate(endings)]
+    labels = spark.createDataFrame([(n, int(n < 4)) for n, _ in rows], "doc_id bigint, toxic int")
+    known = ["grumf", "blarg", "snork", "wump", "gizmo", "unseen"]
+    lexicon = learn_lexicon(documents(spark, rows), labels, max_terms=0, known_terms=known)
+    fresh = documents(spark, [(1, f"{prose(100, 40)} gizmo"), (2, f"{prose(101, 40)} unseen")])
+    assert column(score_toxicity(fresh, lexicon).where("score >= 0.7"), "doc_id") == [2]
 
 
 def test_accuracy_on_held_out_documents(spark, given_tables):
