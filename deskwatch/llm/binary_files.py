@@ -4,6 +4,11 @@ That way they can lie on any file system that Spark reaches, and a task that is
 leaves no partial or second file.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,5 +26,37 @@ def write_files(pieces: DataFrame, folder: Location, ending: str, pieces_per_fil
 
 def read_files(folder: Location) -> DataFrame:
     """The ``path`` and ``content`` of every file in or below ``folder``, each of under 2 GB."""
-    reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(folder.pattern).select("path", "content")
+    return _scan(folder, "binaryFile").select("path", "content")
+
+
+def read_pieces(folder: Location, separator: str) -> DataFrame:
+    """Like ``read_files``, but ``.gz`` files of any size are unpacked and cut at ``separator``.
+
+    Such a file cannot be split, so one task gets all its pieces, in order. ``rejoined`` undoes the
+    cuts within that task.
+    """
+    path = F.col("_metadata.file_path")
+    whole = _scan(folder, "binaryFile").where(~path.endswith(".gz"))
+    pieces = _scan(folder, "text", pathGlobFilter="*.gz", lineSep=separator)
+    pieces = pieces.select(path, F.col("value").cast("binary"))
+    return whole.select(path.alias("path"), "content").union(pieces)
+
+
+def rejoined(
+    batches: Iterable[pa.RecordBatch], separator: str
+) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """Each path in a partition of ``read_pieces``, with the file's bytes, a few at a time."""
+
+    def contents(rows: Iterable[tuple]) -> Iterator[bytes]:
+        for number, (_, content) in enumerate(rows):
+            if number:
+                yield separator.encode()
+            yield content
+
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    return ((path, contents(its_rows)) for path, its_rows in groupby(rows, itemgetter(0)))
+
+
+def _scan(folder: Location, source: str, **options: str) -> DataFrame:
+    reader = folder.spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False)
+    return reader.load(folder.pattern, source, **options)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskwatch.llm.binary_files import read_files, write_files
+from deskwatch.llm.binary_files import read_pieces, rejoined, write_files
 from deskwatch.llm.corpus import copies_among
 from deskwatch.llm.tasks import BATCH_BYTES, Columns, as_columns, map_batches, map_partitions
 from deskwatch.llm.text import utf8
@@ -37,6 +37,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _HOST_AND_PATH = re.compile(r"(?:[^:/?#]+:)?(?://([^/?#]*))?([^#]*)")
 _BATCHES_PER_FILE = 32
+_BETWEEN_RECORDS = "\nWARC/"
 _RECORD = (
     "record_id string, record_type string, target_uri string, date string, "
     "concurrent_to array<string>, refers_to string, http_status int, http_head string, "
@@ -81,12 +82,13 @@ def write_archives(
 def read_records(folder: Location, payloads: bool = True) -> DataFrame:
     """One row per record of the plain or gzipped archives in ``folder``. Damage is an error.
 
+    An archive named ``*.gz`` is streamed, so its size does not matter. Any other is read whole.
     Without ``payloads``, the rows carry only the size and the SHA-1 of each payload as it was read.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         records, held = [], 0
-        for record in (record for batch in batches for record in _records_in(batch)):
+        for record in _records_in(batches):
             records.append(record if payloads else record._replace(payload=None))
             held += record.payload_bytes + 500
             if held >= BATCH_BYTES:
@@ -94,7 +96,7 @@ def read_records(folder: Location, payloads: bool = True) -> DataFrame:
                 records, held = [], 0
         yield as_columns(records, Record._fields)
 
-    return map_partitions(read_files(folder), parse, _RECORD)
+    return map_partitions(read_pieces(folder, _BETWEEN_RECORDS), parse, _RECORD)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -221,9 +223,9 @@ def _escaped(url: str) -> str:
     return _UNSAFE_IN_URI.sub(lambda found: quote(found[0]), url)
 
 
-def _records_in(files: pa.RecordBatch) -> Iterator[Record]:
-    for path, content in zip(*files.to_pydict().values()):
+def _records_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+    for path, pieces in rejoined(batches, _BETWEEN_RECORDS):
         try:
-            yield from parse_records(content)
+            yield from parse_records(pieces)
         except ValueError as error:
             raise ValueError(f"{path}: {error}") from error

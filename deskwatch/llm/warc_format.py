@@ -4,10 +4,10 @@ import gzip
 import hashlib
 import io
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FIRST_BYTE = b"\x1f"
 _BLANK_LINES = (b"\r\n", b"\n")
 
 
@@ -35,14 +35,14 @@ def format_record(headers: Mapping[str, str], block: bytes, level: int) -> bytes
     return zlib.compress(head + block + b"\r\n\r\n", level, wbits=31)
 
 
-def parse_records(content: bytes) -> Iterator[Record]:
-    """The records of a plain or gzipped archive, unpacked one at a time.
+def parse_records(pieces: Iterable[bytes]) -> Iterator[Record]:
+    """The records of a plain or gzipped archive, one at a time, however it is cut into pieces.
 
     Raises:
         ValueError: if the archive is damaged or cut short.
     """
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
+    stream = io.BufferedReader(_Concatenation(pieces))
+    if stream.peek().startswith(_GZIP_FIRST_BYTE):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
     try:
         for line in stream:
@@ -54,11 +54,27 @@ def parse_records(content: bytes) -> Iterator[Record]:
         raise ValueError(f"damaged record: {error!r}") from error
 
 
+class _Concatenation(io.RawIOBase):
+    """Pieces of bytes as one stream. A piece is fetched only when it is needed."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._current = filter(None, pieces), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if count := self._current.readinto(buffer):
+            return count
+        self._current = io.BytesIO(next(self._pieces, b""))
+        return self._current.readinto(buffer)
+
+
 def _read_record(stream: BinaryIO) -> Record:
     pairs = _read_fields(stream)
     headers = dict(pairs)
     length = int(headers["content-length"])
-    payload = stream.read(length)
+    payload = stream.read(max(length, 0))
     if len(payload) != length:
         raise EOFError("the block is shorter than its stated length")
 

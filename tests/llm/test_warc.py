@@ -89,6 +89,27 @@ def test_records_are_joined_across_files_whichever_names_the_other(folder):
     ]
 
 
+def test_a_streamed_archive_equals_one_that_is_read_whole(folder, configure):
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    nested = record("response", "inner").decode() * 2 + "\nWARC/\nWARC/ ??"
+    records = [record("resource", f"r{n}", block=f"\r\n{nested * n}") for n in range(9)]
+    records = [one.replace(b"??", b"\xff\0") for one in records]
+    Path(folder.path, "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    Path(folder.path, "b.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    expected = [(one.record_id, one.payload) for one in parse_records([b"".join(records)])]
+    assert len(expected) == 9
+    assert values(read_records(folder), "record_id", "payload") == sorted(expected * 2)
+
+
+def test_a_streamed_archive_that_is_cut_short_is_an_error(folder):
+    # The second record is cut short on purpose.
+    member = gzip.compress(record("response", "r"))
+    Path(folder.path, "a.warc.gz").write_bytes(member + member[:20])
+    with pytest.raises(Exception, match=r"a\.warc\.gz"):
+        read_records(folder).collect()
+
+
 # Archives that are damaged on purpose.
 @pytest.mark.parametrize(
     "content",
@@ -101,4 +122,4 @@ def test_records_are_joined_across_files_whichever_names_the_other(folder):
 )
 def test_damage_is_an_error(content):
     with pytest.raises(ValueError, match="record"):
-        list(parse_records(content))
+        list(parse_records([content]))
