@@ -12,18 +12,20 @@ exact either way.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.functions.amounts import is_buy, moves_units
 from deskwatch.operators.graphs import connected_components
 from deskwatch.operators.joins import reshuffled, with_group_totals
+from deskwatch.operators.salting import salted_join
 from deskwatch.sources.scratch import materialize
 
 MIN_CROSSINGS = 3
 MAX_SHORT_SIDE = 8
 
 _DEAL = ["symbol", "trade_ts", "price", "quantity"]
+_LEG = [*_DEAL, "buys"]
 _PAIR = ["a", "b"]
 _COHORT_PAIR = ["lighter", "heavier"]
 
@@ -32,7 +34,7 @@ def crossing_rings(trades: DataFrame, min_crossings: int = MIN_CROSSINGS) -> Dat
     """Each linked trader's ring, named after its least member, its size, and their partners."""
     legs = _legs_of_two_sided_deals(trades)
     small, crowded = legs.where(~F.col("crowded")), legs.where("crowded")
-    crossings = _crossings(small, small)
+    crossings = _both_ways(_crossings(small.where("is_short"), small.where("NOT is_short")))
     if crowded.isEmpty():
         ties = _linked(crossings, min_crossings).withColumn("partners", F.lit(1))
     else:
@@ -48,32 +50,47 @@ def crossing_rings(trades: DataFrame, min_crossings: int = MIN_CROSSINGS) -> Dat
 def _legs_of_two_sided_deals(trades: DataFrame) -> DataFrame:
     """One row per trader and side of every deal that has both a buyer and a seller."""
     legs = trades.where(moves_units()).select(*_DEAL, "trader_id", is_buy().alias("buys"))
-    short_side = F.least(F.count_if("buys"), F.count_if(~F.col("buys"))).alias("short_side")
-    deals = materialize(legs.groupBy(*_DEAL).agg(short_side).where(F.col("short_side") > 0))
-    crowded = (F.col("short_side") > MAX_SHORT_SIDE).alias("crowded")
-    return materialize(legs.join(deals, _DEAL).select(*legs.columns, crowded).distinct())
+    sides = F.count_if("buys").alias("purchases"), F.count_if(~F.col("buys")).alias("sales")
+    deals = materialize(legs.groupBy(*_DEAL).agg(*sides).where("purchases > 0 AND sales > 0"))
+    sizes = deals.withColumn("count", F.col("purchases") + F.col("sales"))
+    crowded = (F.least("purchases", "sales") > MAX_SHORT_SIDE).alias("crowded")
+    is_short = (F.col("buys") == (F.col("purchases") <= F.col("sales"))).alias("is_short")
+    in_deals = salted_join(legs, deals, _DEAL, "trader_id", counts=sizes)
+    return materialize(in_deals.select(*legs.columns, crowded, is_short).distinct())
 
 
 def _crossings(legs: DataFrame, other_legs: DataFrame) -> DataFrame:
-    """Who met whom on the other side of a deal, and when: ``(a, b, trade_ts)``."""
-    one = legs.select(*_DEAL, "buys", F.col("trader_id").alias("a"))
-    other = other_legs.select(*_DEAL, (~F.col("buys")).alias("buys"), F.col("trader_id").alias("b"))
-    return one.join(other, [*_DEAL, "buys"]).select(*_PAIR, "trade_ts")
+    """Who met whom on the other side of a deal, and when: ``(a, b, trade_ts)``.
+
+    A deal with very many ``other_legs`` is cut into blocks of them.
+    """
+    one = legs.select(*_LEG, F.col("trader_id").alias("a"))
+    return salted_join(_mirrored(other_legs), one, _LEG, "b").select(*_PAIR, "trade_ts")
+
+
+def _mirrored(legs: DataFrame) -> DataFrame:
+    """Each leg's trader ``b``, under the leg that would cross it."""
+    return legs.select(*_DEAL, (~F.col("buys")).alias("buys"), F.col("trader_id").alias("b"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    return pairs.select(F.inline(F.array(F.struct(*_PAIR), turned)), *pairs.drop(*_PAIR).columns)
 
 
 def _links_in_crowds(legs: DataFrame, min_crossings: int) -> DataFrame:
     """The pairs of traders, both ways and with themselves, that cross often enough in ``legs``.
 
     Two traders are linked if a combination of legs at distinct times of one mirrors a combination
-    of the other. A very active trader has more combinations than counterparties, and meets those
-    directly instead. So each trader costs the lesser of the two.
+    of the other. A very active trader has more combinations than counterparties in their prefix,
+    and meets those directly instead. So each trader costs the lesser of the two.
     """
-    opposite = legs.groupBy(*_DEAL, (~F.col("buys")).alias("buys")).count()
-    legs = materialize(legs.join(reshuffled(opposite), [*_DEAL, "buys"]))
+    legs = _with_prefixes(legs, min_crossings)
     combinations = math.prod((F.count("*") - n) / (n + 1) for n in range(min_crossings))
-    is_active = (combinations > F.sum("count")).alias("is_active")
+    counterparties = F.sum(F.when(F.col("in_prefix"), F.col("count")).otherwise(0))
+    is_active = (combinations > counterparties).alias("is_active")
     legs = materialize(with_group_totals(legs, ["trader_id"], is_active))
-    direct = materialize(_often_enough(_crossings(legs.where("is_active"), legs), min_crossings))
+    direct = _often_enough(_crossings_from_prefixes(legs.where("is_active"), legs), min_crossings)
 
     sides = (F.array(F.xxhash64(*_DEAL, buys)) for buys in (F.col("buys"), ~F.col("buys")))
     single = legs.where("NOT is_active").select("trader_id", "trade_ts", *sides)
@@ -86,7 +103,30 @@ def _links_in_crowds(legs: DataFrame, min_crossings: int) -> DataFrame:
         combined = longer.toDF(*combined.columns)
     one = combined.select("trader_id", "taken").toDF("a", "legs")
     matched = one.join(combined.select("trader_id", "mirrored").toDF("b", "legs"), "legs")
-    return matched.select(*_PAIR).union(direct).union(direct.select("b", "a")).distinct()
+    return matched.select(*_PAIR).union(_both_ways(direct)).distinct()
+
+
+def _with_prefixes(legs: DataFrame, min_crossings: int) -> DataFrame:
+    """Add the ``count`` of each leg's counterparties, and whether the leg is ``in_prefix``.
+
+    A trader's prefix leaves out their ``min_crossings - 1`` most crowded legs. Those are too few to
+    make a link, so every partner is also met in the prefix.
+    """
+    opposite = _mirrored(legs).groupBy(*_LEG).count()
+    legs = materialize(legs.join(reshuffled(opposite), _LEG))
+    by_crowd = Window.partitionBy("trader_id").orderBy(F.desc("count"), *_LEG)
+    ranked = legs.select("trader_id", *_LEG, F.row_number().over(by_crowd).alias("rank"))
+    marked = legs.join(ranked.where(F.col("rank") < min_crossings), ["trader_id", *_LEG], "left")
+    return marked.select(*legs.columns, F.col("rank").isNull().alias("in_prefix"))
+
+
+def _crossings_from_prefixes(legs: DataFrame, other_legs: DataFrame) -> DataFrame:
+    """All crossings of the pairs that meet in the prefix of ``a``. The rest are only looked up."""
+    met = materialize(_crossings(legs.where("in_prefix"), other_legs))
+    left_out = legs.where("NOT in_prefix").select(*_LEG, F.col("trader_id").alias("a"))
+    asked = salted_join(met.select(*_PAIR).distinct(), left_out, ["a"], "b")
+    found = asked.join(_mirrored(other_legs), [*_LEG, "b"], "left_semi")
+    return met.union(found.select(met.columns))
 
 
 def _often_enough(crossings: DataFrame, min_crossings: int) -> DataFrame:

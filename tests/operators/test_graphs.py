@@ -64,14 +64,21 @@ def test_rings_through_small_and_crowded_deals_match_all_pairs(tmp_path, seed):
     assert_matches_sql(crossing_rings(trades_of(trades)), CROSSING_RINGS_SQL, tmp_path)
 
 
-def test_overlapping_auctions_pair_up_only_very_active_traders(tmp_path, monkeypatch):
-    paired, crossings = [], rings._crossings
+@pytest.fixture
+def paired(monkeypatch) -> list[int]:
+    """How many pairs each direct pairing of buyers and sellers has formed."""
+    counts, crossings = [], rings._crossings
 
     def counting(*sides):
-        paired.append(crossings(*sides).count())
-        return crossings(*sides)
+        pairs = crossings(*sides)
+        counts.append(pairs.count())
+        return pairs
 
     monkeypatch.setattr(rings, "_crossings", counting)
+    return counts
+
+
+def test_overlapping_auctions_pair_up_only_very_active_traders(tmp_path, paired):
     random = Random(0)
     auctions = [random.sample(range(40), 40 if trader < 2 else 5) for trader in range(1000)]
     trades = legs([(a, t, random.choice(SIDES)) for t, some in enumerate(auctions) for a in some])
@@ -80,6 +87,21 @@ def test_overlapping_auctions_pair_up_only_very_active_traders(tmp_path, monkeyp
     assert sum(paired) < 2 * len(trades)
 
 
+def test_the_largest_deals_of_active_traders_count_without_being_paired(tmp_path, paired, sliced):
+    random, traders, circle, deals = Random(0), 200, 20, 12
+    in_circles = [
+        (first // circle * deals + deal, trader, SIDES[place % 2])
+        for first in range(0, traders, circle)
+        for deal in range(deals)
+        for place, trader in enumerate(random.sample(range(first, first + circle), circle))
+    ]
+    auctions = [(deal, t, random.choice(SIDES)) for deal in (300, 301) for t in range(traders)]
+    trades = legs(in_circles + auctions)
+    write_tables(tmp_path, {"trades": trades})
+    assert_matches_sql(crossing_rings(trades_of(trades)), CROSSING_RINGS_SQL, tmp_path)
+    assert sum(paired) == len(in_circles) * circle // 2
+
+
 def test_auctions_of_thousands_are_not_paired_up():
     sides = [SELL, BUY, BUY, BUY] * 10_000
     taken = [(deal, trader, side) for deal in range(3) for trader, side in enumerate(sides)]
