@@ -8,7 +8,7 @@ from deskwatch.llm.arrays import combine, run_edges
 from deskwatch.llm.tasks import Columns
 from deskwatch.llm.text import utf8
 from deskwatch.operators.salting import salted_join
-from deskwatch.sources.scratch import materialize
+from deskwatch.sources.scratch import materialize, materialize_and_count
 
 SIGHTING = "key bigint, repeated boolean, doc_id bigint"
 
@@ -41,11 +41,27 @@ def texts_with_copies(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     second result lists just the ids that have an original.
     """
     rows = documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    texts = _by_id(rows).groupBy("doc_id").agg(F.max("text").alias("text"))
-    digests = materialize(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
-    copies = copies_among(digests, "doc_id", F.min("doc_id"))
+    copies = copies_among(_digests(rows), "doc_id", F.min("doc_id"))
     copies = materialize(copies.select("doc_id", "original"))
-    return texts.join(copies, "doc_id", "left"), copies
+    return _greatest_texts(rows).join(copies, "doc_id", "left"), copies
+
+
+def _greatest_texts(rows: DataFrame) -> DataFrame:
+    return _by_id(rows).groupBy("doc_id").agg(F.max("text").alias("text"))
+
+
+def _digests(rows: DataFrame) -> DataFrame:
+    """The digest of each id's greatest text. Texts are compared only where an id has several."""
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    disputed = (F.min("digest") != F.max("digest")).alias("disputed")
+    hashed = rows.dropna(subset="doc_id").select("doc_id", digest)
+    per_id = hashed.groupBy("doc_id").agg(disputed, F.max("digest").alias("digest"))
+    per_id, disputes = materialize_and_count(per_id, F.col("disputed"))
+    agreed = per_id.where("NOT disputed").select("doc_id", "digest")
+    if not disputes:
+        return agreed
+    settled = _greatest_texts(rows.join(per_id.where("disputed"), "doc_id", "left_semi"))
+    return agreed.union(materialize(settled.select("doc_id", digest)))
 
 
 def distinct_texts(texts: DataFrame) -> DataFrame:
