@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.clock import day_of
 from deskwatch.limits import DEFAULT_LIMITS, Limits
-from deskwatch.operators.joins import with_keys_of
+from deskwatch.operators.key_filter import KeyFilter
 from deskwatch.operators.rules import breach_subject, find_breaches
 from deskwatch.schemas import TRADE, TRADER_DAY
 from deskwatch.sources.inputs import with_trade_date
@@ -53,15 +53,18 @@ def restated_breaches(
     """The breaches that the corrections raise, clear or change.
 
     No rule looks beyond one trader's day, so only the days of a trader that a corrected trade
-    leaves or enters are evaluated.
+    leaves or enters need evaluating. They are picked without shuffling the trades. The few other
+    days that come along do so whole, and so give the same breaches before and after.
     """
-    fixes = materialize(
-        trades.select("trade_id", *TRADER_DAY).join(latest_corrections(corrections), "trade_id")
-    )
+    trades = trades.select(*TRADE.names, "trade_date")
+    latest = materialize(latest_corrections(corrections))
+    corrected = KeyFilter.of(latest, ["trade_id"])
+    named = corrected.candidates(trades.select("trade_id", *TRADER_DAY))
+    fixes = materialize(named.join(latest, "trade_id"))
     days = F.explode(F.array("trade_date", day_of("correction.trade_ts"))).alias("trade_date")
-    touched = with_keys_of(trades, fixes.select(days, "trader_id"), TRADER_DAY)
-    before = touched.join(fixes.drop(*TRADER_DAY), "trade_id", "left")
-    before = materialize(before.select(*TRADE.names, "trade_date", "correction"))
+    touched = KeyFilter.of(fixes.select(days, "trader_id"), TRADER_DAY).candidates(trades)
+    before = corrected.candidates(touched).join(fixes.drop(*TRADER_DAY), "trade_id", "left")
+    before = materialize(before.unionByName(corrected.others(touched), allowMissingColumns=True))
     after = with_correction_applied(before).where(~F.col("cancelled"))
 
     def values(version: DataFrame, name: str) -> DataFrame:
