@@ -15,6 +15,7 @@ from deskwatch.operators.corrections import (
     recency_of,
     with_correction_applied,
 )
+from deskwatch.operators.key_filter import KeyFilter
 from deskwatch.schemas import TRADE
 from deskwatch.sources.scratch import materialize
 from deskwatch.sources.warehouse import Warehouse
@@ -53,10 +54,13 @@ def merge_corrections(
 def _apply(
     warehouse: Warehouse, changes: DataFrame, remaining: DataFrame, days: list[date], run: Run
 ) -> None:
-    untouched = warehouse.trades.read(days).join(changes, "trade_id", "left_anti")
+    stored, changed = warehouse.trades.read(days), KeyFilter.of(changes, ["trade_id"])
+    untouched = changed.candidates(stored).join(changes, "trade_id", "left_anti")
     amended = remaining.withColumn("amended", F.lit(True)).select(untouched.columns)
+    # Nearly all trades go from their old files to their new ones without a shuffle.
+    trades = changed.others(stored).union(untouched.union(amended).hint("rebalance", "trade_date"))
     # A correction can neither empty a field nor change an id, so there is nothing to check again.
-    warehouse.trades.unchecked().replace_days(untouched.union(amended), days, run.id)
+    warehouse.trades.unchecked().ungathered().replace_days(trades, days, run.id)
 
     if set(days).intersection(warehouse.breach_log.days()):
         log = warehouse.breach_log.read(days)
@@ -72,8 +76,8 @@ def _apply(
 def _changes(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
     """The trades that have a new ``correction``, as first booked, with their ``stored_date``."""
     latest = materialize(latest_corrections(corrections))
-    stored = warehouse.trades.read().join(latest, "trade_id", "left_semi")
-    stored = stored.select(
+    stored = KeyFilter.of(latest, ["trade_id"]).candidates(warehouse.trades.read())
+    stored = stored.join(latest, "trade_id", "left_semi").select(
         "trade_id", F.col("trade_date").alias("stored_date"), F.struct(*_AS_BOOKED).alias("stored")
     )
     applied = (

@@ -11,6 +11,7 @@ from deskwatch.functions.amounts import or_zero
 from deskwatch.functions.text import row_id
 from deskwatch.jobs.runs import DAYS_PER_STEP, resumable_run
 from deskwatch.operators.calendar import between_days, days_in, on_days
+from deskwatch.operators.key_filter import KeyFilter
 from deskwatch.operators.pnl import as_leaderboard, best_rows, daily_pnl, daily_report
 from deskwatch.schemas import HOLDING_KEY, PNL, REPORT, REPORT_KEY
 from deskwatch.sources.csv_files import export_reports
@@ -23,10 +24,12 @@ from deskwatch.sources.warehouse import Warehouse
 _NAMES = ["trade_id", *HOLDING_KEY]
 
 
-def _stamped_report(trades: DataFrame, log: DataFrame) -> DataFrame:
+def _stamped_report(
+    trades: DataFrame, log: DataFrame, logged: KeyFilter | None = None
+) -> DataFrame:
     """The daily report as it is stored, with ``report_id`` and ``generated_at``."""
     stamps = {"report_id": row_id(*REPORT_KEY), "generated_at": F.localtimestamp()}
-    return daily_report(trades, log).withColumns(stamps)
+    return daily_report(trades, log, logged).withColumns(stamps)
 
 
 def report_days(
@@ -36,8 +39,11 @@ def report_days(
 
     Of a log that is filed by ``trade_date``, only these days are read.
     """
-    log = on_days(log, days) if "trade_date" in log.columns else log
-    warehouse.reports.replace_days(_stamped_report(on_days(trades, days), log), days)
+    logged = None
+    if "trade_date" in log.columns:
+        log = on_days(log, days)
+        logged = KeyFilter.of(log, ["trade_id"])
+    warehouse.reports.replace_days(_stamped_report(on_days(trades, days), log, logged), days)
     export_reports(warehouse.reports.read(days), warehouse.exports, days)
 
 

@@ -31,6 +31,7 @@ class DayTable:
     Attributes:
         constraints: checked on the rows of each change.
         sort_by: if given, rows stay in the partitions they come in, and each file is sorted by it.
+        gathers_days: whether, without ``sort_by``, each day's rows are shuffled together first.
     """
 
     folder: Location
@@ -38,6 +39,7 @@ class DayTable:
     day_column: str
     constraints: Constraints | None = None
     sort_by: Sequence[str] = ()
+    gathers_days: bool = True
 
     def prepare(self) -> None:
         """Create the table if it is missing, and finish a change that a stop interrupted."""
@@ -63,6 +65,10 @@ class DayTable:
         """The same table, for writing rows that have passed its constraints before."""
         return replace(self, constraints=None)
 
+    def ungathered(self) -> Self:
+        """The same table, for writing rows whose partitions each hold few days already."""
+        return replace(self, gathers_days=False)
+
     def has_change(self, change_id: str) -> bool:
         return (self.folder / "_applied" / change_id).exists()
 
@@ -115,7 +121,7 @@ class DayTable:
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         """Gather each day into few files, while a large day is still written by many tasks."""
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        if not self.sort_by:
+        if self.gathers_days and not self.sort_by:
             return rows.hint("rebalance", self.day_column)
         return rows.sortWithinPartitions(self.day_column, *self.sort_by)
 

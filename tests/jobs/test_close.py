@@ -1,6 +1,16 @@
-from deskwatch.jobs.close import close_days
+from deskwatch.jobs.close import close_corrections, close_days
 from tests.support.compare import values
-from tests.support.rows import DAY, NEXT_DAY, next_day, trade, trades_of, triple_breach
+from tests.support.joins import sizes_joined_on
+from tests.support.rows import (
+    DAY,
+    NEXT_DAY,
+    correction,
+    next_day,
+    table,
+    trade,
+    trades_of,
+    triple_breach,
+)
 from tests.support.stops import stopped_at_move
 
 
@@ -26,3 +36,13 @@ def test_a_late_trade_reopens_its_own_day_only(warehouse):
     close_days(warehouse, trades_of([late]), "second")
     assert values(warehouse.reports.read([DAY]), "trade_count", "breach_count") == [(11, 3)]
     assert values(warehouse.reports.read([NEXT_DAY])) == untouched
+
+
+def test_closing_corrections_joins_few_of_the_trades_by_id(warehouse):
+    close_days(warehouse, trades_of(trade(n, trader_id=f"T{n}") for n in range(1, 601)), "friday")
+    fixes = [correction(1, "#001", "AMEND", quantity=6000), correction(2, "#002", "CANCEL")]
+    with sizes_joined_on("trade_id") as sizes:
+        close_corrections(warehouse, table("trade_corrections", fixes))
+    assert max(sizes) < 30
+    expected = [("T1", 1), *((f"T{n}", 0) for n in range(3, 601))]
+    assert values(warehouse.reports.read(), "trader_id", "breach_count") == sorted(expected)
