@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from deskwatch.llm.burrows_wheeler import common_prefixes, suffix_array, terminated
+from deskwatch.llm.queries import repeated_bytes
 from deskwatch.llm.suffix_array_dedup import remove_repeated_bytes
 from tests.llm.corpora import awkward_rows, documents, prose, texts_by_id
 from tests.support.compare import values
@@ -49,6 +50,15 @@ def test_overlaps_count_but_matches_never_cross_documents(spark):
     assert values(result, "doc_id", "kept") == list(enumerate(kept, start=1))
 
 
+def test_the_query_measures_a_repeat_in_bytes_not_in_words(spark, folder):
+    # Made-up passages of 80 words each, the first of 399 bytes and the second of 400.
+    short, long = (" ".join(f"{letter}{n:03}" for n in range(80)) for letter in "ab")
+    rows = list(enumerate([f"({short})", f"[{short}]", f"({long}.)", f"[{long}.]"], start=1))
+    documents(spark, rows).write.parquet(f"{folder.path}/documents.parquet")
+    found = values(repeated_bytes(spark, folder.path), "doc_id", "n_bytes", "n_removed")
+    assert found == [(1, 401, 0), (2, 401, 0), (3, 402, 400), (4, 402, 400)]
+
+
 @given(st.lists(st.sampled_from([0, 1, 255]), max_size=60).map(bytes), st.integers(1, 12))
 def test_common_prefixes_from_the_transform_alone(block, limit):
     symbols = terminated(block)
