@@ -1,8 +1,10 @@
 """Closing days: first their trades change, then their breaches are logged and reported on."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deskwatch.jobs.corrections import merge_corrections
 from deskwatch.jobs.load import load_trades
@@ -10,10 +12,11 @@ from deskwatch.jobs.report import report_days
 from deskwatch.jobs.risk import log_days
 from deskwatch.jobs.runs import DAYS_PER_STEP, Run, resumable_run
 from deskwatch.limits import DEFAULT_LIMITS, Limits
+from deskwatch.operators.calendar import days_in
 from deskwatch.operators.rules import find_breaches
 from deskwatch.schemas import TRADE
 from deskwatch.sources.fingerprints import NO_ROWS, file_fingerprints
-from deskwatch.sources.warehouse import Warehouse
+from deskwatch.sources.warehouse import IMPORT, Warehouse
 
 
 def close_days(
@@ -65,4 +68,16 @@ def _judge_and_report(warehouse: Warehouse, run: Run, limits: Limits, days_per_s
     log = warehouse.breach_log.read(run.days())
     logged = file_fingerprints(log)
     inputs = {day: f"{traded}-{logged.get(day, NO_ROWS)}" for day, traded in inputs.items()}
-    run.step_through("report", inputs, partial(report_days, warehouse, trades, log), days_per_step)
+    matched = _matched_days(trades, log, run)
+    report = partial(report_days, warehouse, trades, log, matched_days=matched)
+    run.step_through("report", inputs, report, days_per_step)
+
+
+def _matched_days(trades: DataFrame, log: DataFrame, run: Run) -> set[date]:
+    """The days whose entries were all made by ``run``, from trades whose ids are unique.
+
+    Only imports can repeat an id. Parquet statistics let both filters skip the other files' rows.
+    """
+    foreign = log.where(~F.col("run_id").eqNullSafe(run.id)).select("trade_date")
+    imported = trades.where(F.col("source") == IMPORT).select("trade_date")
+    return set(run.days()).difference(days_in(foreign.union(imported)))

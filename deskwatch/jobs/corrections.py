@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.jobs.runs import Run, resumable_run
-from deskwatch.operators.calendar import days_in
+from deskwatch.operators.calendar import days_in, on_days
 from deskwatch.operators.corrections import (
     RECENCY,
     is_newer_than,
@@ -17,7 +17,7 @@ from deskwatch.operators.corrections import (
 )
 from deskwatch.operators.key_filter import KeyFilter
 from deskwatch.schemas import TRADE
-from deskwatch.sources.scratch import materialize
+from deskwatch.sources.scratch import materialize, scratch_scope
 from deskwatch.sources.warehouse import Warehouse
 
 _AS_BOOKED = [*TRADE.names, "created_at", "source"]
@@ -37,35 +37,50 @@ def merge_corrections(
     Args:
         announce: is told the days before any of them is changed.
     """
-    with resumable_run(warehouse, "merge_corrections") as run:
-        changes = run.table("changes", lambda: _changes(warehouse, corrections))
+    with resumable_run(warehouse, "merge_corrections") as run, scratch_scope():
+        latest = materialize(latest_corrections(corrections))
+        corrected = KeyFilter.of(latest, ["trade_id"])
+        # One search of the trades serves both to work out the changes and to rewrite their days.
+        candidates = materialize(corrected.candidates(warehouse.trades.read()))
+        changes = run.table("changes", lambda: _changes(warehouse, latest, candidates))
         remaining = with_correction_applied(changes).where(~F.col("cancelled"))
         left = changes.select(F.col("stored_date").alias("trade_date"))
         days = days_in(left.union(remaining.select("trade_date")))
         if announce:
             announce(days)
-        _apply(warehouse, changes, remaining, days, run)
+        others = corrected.others(warehouse.trades.read(days))
+        untouched = on_days(candidates, days).join(changes, "trade_id", "left_anti")
+        _apply(warehouse, changes, _merged(others, untouched, remaining), days, run)
     if run.resumed:
         # That completed the merge that was stopped, which may not have known all these corrections.
         days += merge_corrections(warehouse, corrections, announce)
     return sorted(set(days))
 
 
+def _merged(others: DataFrame, untouched: DataFrame, remaining: DataFrame) -> DataFrame:
+    """The trades to store. Nearly all are ``others``, which reach their new files unshuffled."""
+    amended = remaining.withColumn("amended", F.lit(True)).select(untouched.columns)
+    return others.unionByName(untouched.union(amended).hint("rebalance", "trade_date"))
+
+
 def _apply(
-    warehouse: Warehouse, changes: DataFrame, remaining: DataFrame, days: list[date], run: Run
+    warehouse: Warehouse, changes: DataFrame, trades: DataFrame, days: list[date], run: Run
 ) -> None:
-    stored, changed = warehouse.trades.read(days), KeyFilter.of(changes, ["trade_id"])
-    untouched = changed.candidates(stored).join(changes, "trade_id", "left_anti")
-    amended = remaining.withColumn("amended", F.lit(True)).select(untouched.columns)
-    # Nearly all trades go from their old files to their new ones without a shuffle.
-    trades = changed.others(stored).union(untouched.union(amended).hint("rebalance", "trade_date"))
     # A correction can neither empty a field nor change an id, so there is nothing to check again.
     warehouse.trades.unchecked().ungathered().replace_days(trades, days, run.id)
 
     if set(days).intersection(warehouse.breach_log.days()):
-        log = warehouse.breach_log.read(days)
-        refiled = log.drop("trade_date").join(remaining["trade_id", "trade_date"], "trade_id")
-        refiled = log.join(changes, "trade_id", "left_anti").unionByName(refiled)
+        new_date = F.col("trade_date").alias("new_date")
+        moves = with_correction_applied(changes).select("trade_id", "cancelled", new_date)
+        refiled = (
+            warehouse.breach_log.read(days)
+            .join(moves, "trade_id", "left")
+            .where(~F.col("cancelled").eqNullSafe(True))
+            .withColumn(
+                "trade_date",
+                F.when(F.isnull("cancelled"), F.col("trade_date")).otherwise(F.col("new_date")),
+            )
+        )
         warehouse.breach_log.unchecked().replace_days(refiled, days, run.id)
 
     today = F.current_date().alias("applied_date")
@@ -73,11 +88,9 @@ def _apply(
     warehouse.correction_journal.append(entries, run.id)
 
 
-def _changes(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
+def _changes(warehouse: Warehouse, latest: DataFrame, candidates: DataFrame) -> DataFrame:
     """The trades that have a new ``correction``, as first booked, with their ``stored_date``."""
-    latest = materialize(latest_corrections(corrections))
-    stored = KeyFilter.of(latest, ["trade_id"]).candidates(warehouse.trades.read())
-    stored = stored.join(latest, "trade_id", "left_semi").select(
+    stored = candidates.join(latest, "trade_id", "left_semi").select(
         "trade_id", F.col("trade_date").alias("stored_date"), F.struct(*_AS_BOOKED).alias("stored")
     )
     applied = (

@@ -1,6 +1,6 @@
 """The report job: store, export and rank daily PnL with breach counts."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
@@ -24,26 +24,35 @@ from deskwatch.sources.warehouse import Warehouse
 _NAMES = ["trade_id", *HOLDING_KEY]
 
 
-def _stamped_report(
-    trades: DataFrame, log: DataFrame, logged: KeyFilter | None = None
-) -> DataFrame:
+def _stamped_report(trades: DataFrame, log: DataFrame, named: DataFrame | None = None) -> DataFrame:
     """The daily report as it is stored, with ``report_id`` and ``generated_at``."""
     stamps = {"report_id": row_id(*REPORT_KEY), "generated_at": F.localtimestamp()}
-    return daily_report(trades, log, logged).withColumns(stamps)
+    return daily_report(trades, log, named).withColumns(stamps)
 
 
 def report_days(
-    warehouse: Warehouse, trades: DataFrame, log: DataFrame, days: Sequence[date]
+    warehouse: Warehouse,
+    trades: DataFrame,
+    log: DataFrame,
+    days: Sequence[date],
+    matched_days: Collection[date] = (),
 ) -> None:
     """Replace the stored reports and the exports of ``days``. A day without trades loses both.
 
     Of a log that is filed by ``trade_date``, only these days are read.
+
+    Args:
+        matched_days: days on which each entry of such a log is known to name exactly one of
+            ``trades``, and to be filed under its day. Those trades need not be looked up.
     """
-    logged = None
+    trades, named = on_days(trades, days), None
     if "trade_date" in log.columns:
         log = on_days(log, days)
-        logged = KeyFilter.of(log, ["trade_id"])
-    warehouse.reports.replace_days(_stamped_report(on_days(trades, days), log, logged), days)
+        if set(days).issubset(matched_days):
+            named = log.select("trade_id", "trade_date").dropDuplicates(["trade_id"])
+        else:
+            named = KeyFilter.of(log, ["trade_id"]).candidates(trades)
+    warehouse.reports.replace_days(_stamped_report(trades, log, named), days)
     export_reports(warehouse.reports.read(days), warehouse.exports, days)
 
 

@@ -11,7 +11,6 @@ from deskwatch.functions.amounts import or_zero, to_money, value_on_side
 from deskwatch.functions.clock import month_of
 from deskwatch.functions.text import align_left, align_right
 from deskwatch.operators.calendar import days_in, on_days
-from deskwatch.operators.key_filter import KeyFilter
 from deskwatch.schemas import BUY, HOLDING_KEY, REPORT_KEY, SELL, WIDE_MONEY
 
 LEADERBOARD_SIZE = 15
@@ -68,13 +67,13 @@ def with_breach_counts(pnl: DataFrame, log: DataFrame, trades: DataFrame) -> Dat
     return counted.withColumn("breach_count", or_zero("breach_count"))
 
 
-def daily_report(trades: DataFrame, log: DataFrame, logged: KeyFilter | None = None) -> DataFrame:
+def daily_report(trades: DataFrame, log: DataFrame, named: DataFrame | None = None) -> DataFrame:
     """Daily PnL with the number of logged breaches. No rule is evaluated.
 
-    ``logged``, a filter for the log's trade ids, keeps the other trades out of the join to the log.
+    ``named``, the id and day of at least those of ``trades`` that the log names, keeps the other
+    trades out of the join to the log.
     """
-    named = logged.candidates(trades) if logged else trades
-    return with_breach_counts(daily_pnl(trades), log, named)
+    return with_breach_counts(daily_pnl(trades), log, trades if named is None else named)
 
 
 def best_rows(pnl: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:

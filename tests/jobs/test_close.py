@@ -1,10 +1,15 @@
+from unittest.mock import patch
+
 from deskwatch.jobs.close import close_corrections, close_days
+from deskwatch.operators import pnl
+from deskwatch.sources.warehouse import Warehouse
 from tests.support.compare import values
 from tests.support.joins import sizes_joined_on
 from tests.support.rows import (
     DAY,
     NEXT_DAY,
     correction,
+    log_entry,
     next_day,
     table,
     trade,
@@ -46,3 +51,26 @@ def test_closing_corrections_joins_few_of_the_trades_by_id(warehouse):
     assert max(sizes) < 30
     expected = [("T1", 1), *((f"T{n}", 0) for n in range(3, 601))]
     assert values(warehouse.reports.read(), "trader_id", "breach_count") == sorted(expected)
+
+
+def test_a_close_counts_its_own_entries_without_searching_the_trades(warehouse):
+    with patch.object(pnl, "breach_counts", wraps=pnl.breach_counts) as counting:
+        close_days(warehouse, trades_of(triple_breach()), "friday")
+    _, named = counting.call_args.args
+    assert set(named.inputFiles()).isdisjoint(warehouse.trades.read().inputFiles())
+    assert values(warehouse.reports.read(), "breach_count") == [(3,)]
+
+
+def test_a_close_counts_other_entries_only_if_their_trade_is_stored(warehouse):
+    log = [log_entry(number, f"#00{number}", breach_type="manual") for number in (1, 2)]
+    warehouse.import_breach_log(table("breach_log", log), trades_of([trade(1), trade(2)]))
+    close_days(warehouse, trades_of([trade(1, quantity=6000)]), "friday")
+    assert warehouse.breach_log.read().count() == 3
+    assert values(warehouse.reports.read(), "breach_count") == [(2,)]
+
+
+def test_an_entry_counts_for_each_imported_trade_with_its_id(folder):
+    warehouse = Warehouse(folder, strict=False)
+    warehouse.import_trades(trades_of([trade(2, quantity=3000)] * 2))
+    close_days(warehouse, trades_of([trade(1)]), "friday")
+    assert values(warehouse.reports.read(), "trade_count", "breach_count") == [(3, 2)]

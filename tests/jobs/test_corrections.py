@@ -2,7 +2,18 @@ from deskwatch.jobs.corrections import merge_corrections
 from deskwatch.operators.corrections import AMEND, CANCEL
 from deskwatch.sources.warehouse import Warehouse
 from tests.support.compare import values
-from tests.support.rows import DAY, NEXT_DAY, at, correction, log_entry, table, trade, trades_of
+from tests.support.reads import rows_read_from
+from tests.support.rows import (
+    DAY,
+    NEXT_DAY,
+    at,
+    correction,
+    log_entry,
+    next_day,
+    table,
+    trade,
+    trades_of,
+)
 from tests.support.stops import stopped_at_move
 
 
@@ -44,3 +55,27 @@ def test_log_entries_follow_their_trade(warehouse):
     merge(warehouse, moving, correction(2, "#002", CANCEL))
     entries = values(warehouse.breach_log.read(), "trade_id", "trade_date")
     assert entries == [("#001", NEXT_DAY), ("#003", DAY)]
+
+
+def test_a_merge_reads_the_trades_once_to_search_and_once_to_rewrite_them(warehouse):
+    warehouse.import_trades(trades_of(trade(number) for number in range(1, 51)))
+    fixes = [correction(1, "#001", AMEND, quantity=7), correction(2, "#002", CANCEL)]
+    with rows_read_from(warehouse.trades) as reads:
+        merge_corrections(warehouse, table("trade_corrections", fixes))
+    assert reads.value == 2 * 50
+    assert warehouse.trades.read().count() == 49
+
+
+def test_a_merge_keeps_imported_trades_with_a_missing_or_repeated_id(folder):
+    warehouse = Warehouse(folder, strict=False)
+    trades = [trade(1), next_day(trade(1)), trade(2), trade(2), trade(3, trade_id=None)]
+    warehouse.import_trades(trades_of(trades))
+    assert len(merge(warehouse)) == 5
+    fixes = [correction(1, "#001", AMEND, quantity=7), correction(2, None, CANCEL)]
+    assert merge(warehouse, *fixes, *fixes) == [
+        (None, DAY, 1, 100, False),
+        ("#001", DAY, 7, 100, True),
+        ("#001", NEXT_DAY, 7, 100, True),
+        ("#002", DAY, 1, 100, False),
+        ("#002", DAY, 1, 100, False),
+    ]
