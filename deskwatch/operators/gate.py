@@ -32,12 +32,14 @@ def gate(
     limits: Limits = DEFAULT_LIMITS,
     turn: Column | str = "trade_ts",
     earlier: DataFrame | None = None,
+    sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Accept each trade, or name the first limit that it would break. Returns ``GATE_RECORD`` rows.
 
     Args:
         turn: the time by which trades queue at the gate; ties go by trade id.
         earlier: what this function returned for trades that went through the gate before.
+        sizes: the number of ``trades`` in all and in the busiest trader's day, if known.
     """
     queue = trades.select(
         "trade_id",
@@ -48,7 +50,7 @@ def gate(
         micros(turn).alias("turn"),
     )
     passed = queue.where(F.lit(False)) if earlier is None else _passed(earlier)
-    hot = HotGroups.find(queue, TRADER_DAY, _TURN)
+    hot = HotGroups.find(queue, TRADER_DAY, _TURN, sizes)
     if hot is None:
         return _decide(queue, passed, TRADER_DAY, limits).select(GATE_RECORD.names)
     whole = _decide(hot.others(queue), hot.others(passed), TRADER_DAY, limits)

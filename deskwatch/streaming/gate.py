@@ -1,6 +1,7 @@
 """Accepting or rejecting trades as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from deskwatch.functions.clock import arrival_time
 from deskwatch.limits import DEFAULT_LIMITS, Limits
@@ -10,6 +11,7 @@ from deskwatch.operators.joins import with_keys_of
 from deskwatch.schemas import TRADER_DAY
 from deskwatch.sources.files import Location
 from deskwatch.sources.inputs import with_trade_date
+from deskwatch.sources.scratch import materialize
 from deskwatch.streaming.job import StreamJob
 from deskwatch.streaming.tables import AppendTable
 
@@ -30,8 +32,19 @@ class PreTradeDecisions(StreamJob):
         return with_trade_date(trades)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = with_keys_of(self.decisions.before(batch_id, days_in(batch)), batch, TRADER_DAY)
-        self.decisions.append(gate(batch, self.limits, arrival_time(), earlier), batch_id)
+        trader_days, sizes = _trader_days(batch)
+        days = days_in(trader_days)
+        continued = self.decisions.on_stored_days(trader_days, days)
+        earlier = with_keys_of(self.decisions.before(batch_id, days), continued, TRADER_DAY)
+        self.decisions.append(gate(batch, self.limits, arrival_time(), earlier, sizes), batch_id)
 
     def result(self) -> DataFrame:
         return self.decisions.rows().select(DECISION.names)
+
+
+def _trader_days(batch: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
+    """In one pass, a batch's trader-days and its number of trades in all and in the busiest."""
+    seen = Observation()
+    sizes = [F.sum("count").alias("total"), F.max("count").alias("largest")]
+    trader_days = materialize(batch.groupBy(*TRADER_DAY).count().observe(seen, *sizes))
+    return trader_days, (seen.get["total"] or 0, seen.get["largest"] or 0)

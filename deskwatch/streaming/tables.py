@@ -40,6 +40,11 @@ class AppendTable:
         """The stored rows of some days that the given batch wrote."""
         return self.stored.read(days).where(F.col("batch") == batch_id)
 
+    def on_stored_days(self, keys: DataFrame, days: Iterable[date]) -> DataFrame:
+        """Of ``keys`` that fall on ``days``, those whose day has rows here. No others can match."""
+        stored_days = sorted(set(days).intersection(self.stored.days()))
+        return keys.where(F.col(self.stored.day_column).isin(stored_days))
+
     def compact(self, batches: range) -> None:
         """Rewrite into few files the days that ``batches``, the latest ones, have added to."""
         change_id = f"compaction_{batches.stop}"
