stream_risk_run: reuse a batch's totals and nearby trades

Symptom: Each batch, or its stored copy, was scanned up to ten times, mostly to find its days, keys and time spans, and the join to earlier trades ran twice.
Evidence: On 300,000 trades the job read 3,546,805 rows in 80 stages, with 28 scans of the three batches or their stored times.
Fix: The batch's position totals and the nearby earlier trades are each computed once into a scratch table. Days, spans and lookup keys come from the totals, and only keys on days already stored are looked up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1581 -> 1444 s, shuffle 4.04 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 5.18 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5834 -> 4661 s, shuffle 24.34 -> 19.97 GB, spill 0.00 -> 0.00 GB, read 44.32 -> 31.50 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1556 -> 1280 s, shuffle 3.91 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 5.13 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from deskwatch.operators.trailing import CLOCK
 from deskwatch.schemas import DATE, DATED_BREACH, LONG, POSITION_KEY, TEXT, TIME, TRADER_DAY, record
 from deskwatch.sources.files import Location
 from deskwatch.sources.inputs import with_trade_date
-from deskwatch.sources.scratch import cached
+from deskwatch.sources.scratch import cached, materialize
 from deskwatch.streaming.job import StreamJob
 from deskwatch.streaming.tables import AppendTable, UpsertTable
 
@@ -80,11 +80,16 @@ class LiveBreachLog(StreamJob):
         return with_trade_date(trades.drop("price", "created_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_in(batch)
+        # The batch's days, keys and time spans all come from its totals, not from further scans.
+        first_ts = F.min("trade_ts").alias("first_ts")
+        totals = materialize(rules.add_up_positions(rules.position_entries(batch), first_ts))
+        days = days_in(totals)
+        positions = partial(self._positions, totals, batch_id, days)
+        peaks = partial(self._peaks, batch, totals, batch_id, days)
         measure = {
-            POSITION_LIMIT: lambda: rules.position_measures(self._positions(batch, batch_id, days)),
+            POSITION_LIMIT: lambda: rules.position_measures(positions()),
             EXPOSURE_CAP: lambda: rules.exposure_measures(batch),
-            TRADE_FREQUENCY: lambda: rules.frequency_measures(self._peaks(batch, batch_id, days)),
+            TRADE_FREQUENCY: lambda: rules.frequency_measures(peaks()),
         }
         judged = reduce(DataFrame.unionByName, (measure[rule]() for rule in self.watched))
         judged = judged.withColumns(
@@ -94,36 +99,42 @@ class LiveBreachLog(StreamJob):
         changes = judged.where(rules.is_breach() | rules.is_rule(POSITION_LIMIT))
         self.log.upsert(changes, batch_id, remove_if=~rules.is_breach())
 
-    def _positions(self, batch: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
+    def _positions(self, totals: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
         """Add the batch to its positions; return those that are over the limit or were before."""
-        stored = self.positions.lookup(batch, batch_id, days)
+        stored = self.positions.lookup(self.positions.on_stored_days(totals, days), batch_id, days)
         stored = stored.withColumn("former_position", F.col("net_position"))
-        parts = rules.position_entries(batch).unionByName(stored, allowMissingColumns=True)
+        parts = totals.unionByName(stored, allowMissingColumns=True)
         former = F.sum("former_position").alias("former_position")
         self.positions.upsert(rules.add_up_positions(parts, former), batch_id)
         size = F.greatest(F.abs("net_position"), F.abs("former_position"))
         return self.positions.written_by(batch_id, days).where(size > self.limits.position)
 
-    def _peaks(self, batch: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
+    def _peaks(
+        self, batch: DataFrame, totals: DataFrame, batch_id: int, days: list[date]
+    ) -> DataFrame:
         """Count afresh within an hour of the new trades; the logged peak stands for all the rest.
 
         Counts at the early edge of that span come out too low. That does no harm, as their true
         values are unchanged and have lost to the logged peak before.
         """
+        earlier = self.times.before(batch_id, days)
+        continued = self.times.on_stored_days(totals, days)
         self.times.append(batch, batch_id)
         arrived = self.times.written_by(batch_id, days).select(self.times.columns)
-        spans = arrived.groupBy(*TRADER_DAY).agg(
-            add_micros(F.min("trade_ts"), -rules.FREQUENCY_WINDOW).alias("span_start"),
-            add_micros(F.max("trade_ts"), rules.FREQUENCY_WINDOW).alias("span_end"),
+        spans = continued.groupBy(*TRADER_DAY).agg(
+            add_micros(F.min("first_ts"), -rules.FREQUENCY_WINDOW).alias("span_start"),
+            add_micros(F.max("last_trade.trade_ts"), rules.FREQUENCY_WINDOW).alias("span_end"),
         )
-        nearby = (
-            self.times.before(batch_id, days)
-            .join(reshuffled(spans), TRADER_DAY)
+        # Counting reads its rows more than once, and would repeat the join each time.
+        nearby = materialize(
+            earlier.join(reshuffled(spans), TRADER_DAY)
             .where(F.col("trade_ts").between(F.col("span_start"), F.col("span_end")))
+            .select(arrived.columns)
         )
-        counts = rules.rolling_counts(arrived.unionByName(nearby.select(arrived.columns)))
+        counts = rules.rolling_counts(arrived.unionByName(nearby))
 
-        keys = arrived.withColumn("breach_type", F.lit(TRADE_FREQUENCY))
+        keys = self.log.on_stored_days(totals, days).select(*POSITION_KEY, "last_trade.trade_id")
+        keys = keys.withColumn("breach_type", F.lit(TRADE_FREQUENCY))
         logged = self.log.lookup(keys.withColumn("subject", rules.breach_subject()), batch_id, days)
         logged_counts = logged.withColumns(
             {"rolling_count": F.col("breach_value").cast("bigint"), CLOCK: micros("trade_ts")}
